@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import estimated_bytes
+
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 10_000
 
@@ -14,8 +16,7 @@ MAX_SALTED_KEYS = 10_000
 def fits_broadcast(table: DataFrame) -> bool:
     """True if the optimizer's size for `table` is within the session's broadcast threshold."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def lookup(

@@ -1,10 +1,7 @@
--- uses: fact_candidates, user_candidates, song_candidates, artist_candidates
+-- uses: not_null_guard, user_candidates, song_candidates, artist_candidates
 SELECT table_name, null_columns, count(*) AS row_count
 FROM (
-    SELECT 'fact_songplays' AS table_name, concat_ws(',',
-        IF(start_time IS NULL, 'start_time', NULL), IF(user_id IS NULL, 'user_id', NULL),
-        IF(song_id IS NULL, 'song_id', NULL), IF(artist_id IS NULL, 'artist_id', NULL)) AS null_columns
-    FROM fact_candidates
+    SELECT 'fact_songplays' AS table_name, null_columns FROM not_null_guard
     UNION ALL SELECT 'dim_users', 'first_name' FROM user_candidates WHERE first_name IS NULL
     UNION ALL SELECT 'dim_songs',
         concat_ws(',', IF(title IS NULL, 'title', NULL), IF(artist_id IS NULL, 'artist_id', NULL))

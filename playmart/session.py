@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_SPLIT_BYTES = 4 << 20
+_SMALLEST_SHARE_BYTES = 128 << 10
+
 
 def start_session(name: str = "playmart") -> SparkSession:
     """A session for the command line. Master, memory and the rest come from `spark-submit`."""
@@ -38,3 +41,19 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for `rows`. It comes from file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores before costly work on each row.
+
+    Spark gives a task at least 4 MB of files, which can be seconds of parsing. An input that is
+    large enough to keep every core busy anyway is not shuffled.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows

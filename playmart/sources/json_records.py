@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from playmart.functions.cleaning import convert, is_blank, null_if_blank
 from playmart.model import REJECTED_TEXT_FIELDS
+from playmart.session import spread
 from playmart.spec import Table
 
 ACCEPTED, BLANK, MALFORMED, BAD_VALUE = "accepted", "blank", "malformed", "bad_value"
@@ -60,7 +61,7 @@ def top_level_key(path: str) -> str | None:
 
 def json_objects(texts: DataFrame) -> DataFrame:
     """The rows whose `json_text` is exactly one well-formed JSON object."""
-    parsed = _evaluated_once(texts, {"_parsed": _parse(F.col("json_text"), [])})
+    parsed = _evaluated_once(spread(texts), {"_parsed": _parse(F.col("json_text"), [])})
     return parsed.where(_INTACT).drop("_parsed")
 
 
@@ -85,7 +86,7 @@ def raw_values(texts: DataFrame, table: Table, paths: Sequence[str] | None = Non
 
     text = F.col("json_text")
     intact = F.expr(f"{_INTACT} AND _tree IS NOT NULL" if nested else _INTACT)
-    parsed = _evaluated_once(texts, parse(text))
+    parsed = _evaluated_once(spread(texts), parse(text))
 
     # Spark reads a bare number with a point or an exponent as a double, which can alter a 64-bit
     # id or hide a tiny fraction. The rare record at risk is read again with its numbers quoted.

@@ -43,6 +43,10 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def day(offset: int) -> date:
+    return at(days=offset).date()
+
+
 def play(ts: datetime | None = START, **values) -> dict:
     """A complete play record of the default song, with any value overridden."""
     return {
@@ -128,9 +132,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
         raise AssertionError(f"found {len(found)} rows, expected {len(wanted)}")
 
 
-def assert_matches_sql(result: DataFrame, sql_name: str, data_dir: str) -> None:
+def assert_matches_sql(found: pa.Table, sql_name: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL file gives in DuckDB."""
-    found, expected = result.toArrow(), run_sql(sql_for(sql_name), data_dir)
+    expected = run_sql(sql_for(sql_name), data_dir)
     columns = [list(zip(table.schema.names, table.schema.types)) for table in (found, expected)]
     if columns[0] != columns[1]:
         raise AssertionError(f"found columns {columns[0]}, expected {columns[1]}")
@@ -147,10 +151,3 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
-
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def day(offset: int) -> date:
-    return at(days=offset).date()

@@ -130,24 +130,26 @@ def coverage_by_decade(facts: DataFrame, songs: DataFrame) -> DataFrame:
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's twenty most played songs, with their movement since the week before."""
-    return weekly_chart(read_songplays(spark, data_dir))
+    return weekly_chart(read_songplays(spark, data_dir, "start_time", "user_id", "song_id"))
 
 
 def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five songs whose audience grew most against the week before."""
-    return fastest_risers(read_songplays(spark, data_dir))
+    return fastest_risers(read_songplays(spark, data_dir, "start_time", "user_id", "song_id"))
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most played artists in every listener location."""
-    return local_favourites(read_songplays(spark, data_dir), inputs.song_catalog(spark, data_dir))
+    facts = read_songplays(spark, data_dir, "location", "user_id", "artist_id")
+    return local_favourites(facts, inputs.song_catalog(spark, data_dir))
 
 
 def artist_play_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """All artists ranked by true play count, to show how listening concentrates on a few."""
-    return play_shares(read_songplays(spark, data_dir))
+    return play_shares(read_songplays(spark, data_dir, "artist_id", "level"))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By release decade, how much of the catalog is ever played."""
-    return coverage_by_decade(read_songplays(spark, data_dir), inputs.song_catalog(spark, data_dir))
+    facts = read_songplays(spark, data_dir, "user_id", "song_id")
+    return coverage_by_decade(facts, inputs.song_catalog(spark, data_dir))

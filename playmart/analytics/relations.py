@@ -13,7 +13,7 @@ from playmart.operators.graphs import communities, connected_components, page_ra
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_next
 from playmart.operators.similarity import similar_sets
-from playmart.plans.plays import SESSION, filled
+from playmart.plans.plays import SESSION, SESSION_FACT, filled
 from playmart.plans.star import artist_labels, read_songplays
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize
@@ -114,18 +114,18 @@ def similar_listeners(
 
 def artists_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's ten most related artists, from the sessions in which both were played."""
-    return related_artists(read_songplays(spark, data_dir))
+    return related_artists(read_songplays(spark, data_dir, *SESSION, "artist_id"))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre-like communities of artists, from the sessions in which they are played together."""
-    facts, songs = read_songplays(spark, data_dir), inputs.song_catalog(spark, data_dir)
-    return listening_communities(facts, songs)
+    facts = read_songplays(spark, data_dir, *SESSION, "artist_id")
+    return listening_communities(facts, inputs.song_catalog(spark, data_dir))
 
 
 def artist_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists ranked by how listening flows to them from other artists within sessions."""
-    return flow_ranks(read_songplays(spark, data_dir))
+    return flow_ranks(read_songplays(spark, data_dir, *SESSION_FACT))
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +135,4 @@ def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users with a similar taste in artists, found without comparing every pair."""
-    return similar_listeners(read_songplays(spark, data_dir))
+    return similar_listeners(read_songplays(spark, data_dir, "user_id", "artist_id"))

@@ -92,7 +92,7 @@ def usage_by_device(events: DataFrame) -> DataFrame:
 
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners by weekday, hour and subscription level, with every subtotal."""
-    return weekly_pattern(read_songplays(spark, data_dir))
+    return weekly_pattern(read_songplays(spark, data_dir, "start_time", "user_id", "level"))
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:

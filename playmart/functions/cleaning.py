@@ -1,6 +1,8 @@
 """Load-time cleaning: from the text of a JSON value to a value of its declared type.
 
-Every conversion gives null for a value that does not fit, whatever the session's ANSI mode.
+Each function takes the name of a text column. A conversion gives null for a value that does not
+fit, whatever the session's ANSI mode. The rules are written in SQL because a load applies them to
+every column, and one SQL expression costs one call into the JVM instead of dozens.
 """
 
 from __future__ import annotations
@@ -11,70 +13,78 @@ from pyspark.sql import functions as F
 from playmart.functions.times import from_epoch_ms
 from playmart.spec import Field
 
-_SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
+_BLANK = r"\A\s*\z"
+_PADDING = "0+- \t\n\v\f\r"
 _NUMBER = r"\A\s*[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?0*[0-9]{1,4})?\s*\z"
 
 # Epoch milliseconds of 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999.
 _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(name: str) -> Column:
     """True for text that is empty or only ASCII white space."""
-    # White space sorts below "!", so ordinary text never reaches the pattern.
-    return (text < "!") & text.rlike(r"\A\s*\z")
+    return F.expr(_blank_sql(name))
 
 
-def null_if_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+def null_if_empty(name: str) -> Column:
+    return F.expr(f"nullif(`{name}`, '')")
 
 
-def null_if_blank(text: Column) -> Column:
+def null_if_blank(name: str) -> Column:
     """Null for empty or blank text. Other text is not trimmed."""
-    return F.when(~is_blank(text), text)
+    return F.expr(f"IF({_blank_sql(name)}, NULL, `{name}`)")
 
 
-def fit_bytes(text: Column, width: int) -> Column:
+def fit_bytes(name: str, width: int) -> Column:
     """The longest run of whole leading code points that fits in `width` UTF-8 bytes."""
+    text = f"`{name}`"
     # Of the code points that start within width + 1 bytes, only the last does not fit.
-    started = F.length(text.cast("binary").substr(1, width + 1).cast("string"))
-    return F.when(F.octet_length(text) > width, F.left(text, started - 1)).otherwise(text)
-
-
-def to_whole(text: Column) -> Column:
-    """The bigint that `text` denotes exactly, as in `39`, `200.0` or `1.5E12`."""
-    mantissa = F.regexp_extract(text, _NUMBER, 1)
-    digits = F.btrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
-    truncated = text.try_cast("decimal(38,18)").try_cast("bigint")
-    # Truncation lost nothing if the significant digits are still the same.
-    intact = digits == F.btrim(truncated.cast("string"), F.lit("-0"))
-    return F.when(text.rlike(_SHORT_INTEGER), text.cast("bigint")).when(
-        mantissa != "", F.when(intact, truncated)
+    started = f"length(CAST(substr(CAST({text} AS binary), 1, {width + 1}) AS string))"
+    return F.expr(f"IF(octet_length({text}) > {width}, left({text}, {started} - 1), {text})")
+
+
+def to_whole(name: str) -> Column:
+    """The bigint that the text denotes exactly, as in `39`, `200.0` or `1.5E12`."""
+    text = f"`{name}`"
+    plain = f"NOT contains({text}, '.') AND string(try_cast({text} AS bigint)) = {text}"
+    rounded = f"try_cast(try_cast({text} AS decimal(20,0)) AS bigint)"
+    mantissa = f"substring_index(upper({text}), 'E', 1)"
+    # Rounding lost nothing if the significant digits are still the same.
+    intact = f"btrim(replace({mantissa}, '.'), '{_PADDING}') = btrim(string({rounded}), '-0')"
+    return F.expr(
+        f"""CASE WHEN {plain} THEN try_cast({text} AS bigint)
+                 WHEN {text} RLIKE r'{_NUMBER}' AND {intact} THEN {rounded} END"""
     )
 
 
-def to_real(text: Column) -> Column:
-    """The finite double that `text` denotes in decimal notation."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER), F.when(F.abs(value) < float("inf"), value))
+def to_real(name: str) -> Column:
+    """The finite double that the text denotes in decimal notation."""
+    value = f"try_cast(`{name}` AS double)"
+    return F.expr(f"IF(`{name}` RLIKE r'{_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)")
 
 
-def to_time(text: Column) -> Column:
+def to_time(name: str) -> Column:
     """The UTC wall-clock time for whole epoch milliseconds in the years 1 to 9999."""
-    millis = to_whole(text)
+    millis = to_whole(name)
     return from_epoch_ms(F.when(millis.between(_FIRST_MS, _LAST_MS), millis))
 
 
-def convert(text: Column, field: Field) -> Column:
-    """Convert non-blank `text` to the type and width of `field`."""
+def convert(field: Field) -> Column:
+    """Convert the non-blank text in the column of `field` to its declared type and width."""
     match field.type:
         case "string":
-            return text if field.width is None else fit_bytes(text, field.width)
+            return F.col(field.name) if field.width is None else fit_bytes(field.name, field.width)
         case "bigint":
-            return to_whole(text)
+            return to_whole(field.name)
         case "int":
-            return to_whole(text).try_cast("int")
+            return to_whole(field.name).try_cast("int")
         case "double":
-            return to_real(text)
+            return to_real(field.name)
         case "timestamp_ntz":
-            return to_time(text)
+            return to_time(field.name)
     raise ValueError(f"cannot load {field.name} from JSON: unsupported type {field.type}")
+
+
+def _blank_sql(name: str) -> str:
+    # White space sorts below "!", so ordinary text never reaches the pattern.
+    return f"`{name}` < '!' AND `{name}` RLIKE r'{_BLANK}'"

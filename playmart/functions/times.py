@@ -6,6 +6,7 @@ around its clock changes, so they are avoided here.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+# Calendar dates. None stands for the rows that have no time.
+Days = Collection[date | None]
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -38,6 +42,12 @@ def date_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def falls_on(name: str, days: Days) -> Column:
+    """True where the date of the named column is one of `days`."""
+    listed = ",".join(f"DATE '{day}'" for day in sorted(filter(None, days))) or "NULL"
+    return F.expr(f"CAST(`{name}` AS date) IN ({listed}) OR (`{name}` IS NULL AND {None in days})")
+
+
 def hour_start(time: Column | str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), date_of(time).cast("timestamp_ntz"))
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import date_of
-from playmart.jobs.incremental import add_facts, play_days
+from playmart.jobs.incremental import add_facts
 from playmart.model import FACT_SONGPLAYS
-from playmart.plans.plays import last_log_days
+from playmart.plans.plays import last_log_days, play_records
 from playmart.sources import inputs
-from playmart.sources.warehouse import Warehouse, new_label
+from playmart.sources.warehouse import Warehouse, days_of, new_label
 from playmart.spec import ByDay, Table, fields
 
 DAILY_SONG_PLAYS = Table(
@@ -37,8 +37,8 @@ def apply_log(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None
     Distinct listeners cannot be added up, so those dates are recounted from the stored facts.
     That also makes it harmless to apply the same records twice.
     """
-    days = play_days(events)
-    add_facts(warehouse, events, songs, new_label("log"), days)
+    add_facts(warehouse, events, songs, new_label("log"))
+    days = days_of(play_records(events, "ts"), "ts")
     warehouse.replace(DAILY_SONG_PLAYS, summarize_days(warehouse.read(FACT_SONGPLAYS, days)), days)
 
 

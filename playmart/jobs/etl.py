@@ -40,7 +40,6 @@ from playmart.plans.star import Star
 from playmart.session import run_together, small_frame
 from playmart.sources import inputs
 from playmart.sources.inputs import Delivery
-from playmart.sources.json_records import paths_for
 from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import Table
 
@@ -77,7 +76,6 @@ def load(
     run raises `LoadRefused` instead of quarantining. Independent tables load side by side,
     unless the run is strict or `in_order`.
     """
-    paths_for(STAGING_EVENTS, delivery.log_paths)
     run = _Run(new_label("run"), append, strict)
     return _carry_out(run, warehouse, delivery, list(ALL_TABLES), in_order, report)
 
@@ -122,7 +120,6 @@ def verify(warehouse: Warehouse) -> DataFrame:
 
 def refresh(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """The whole sequence from raw files to answers: reset, load, verify."""
-    paths_for(STAGING_EVENTS, delivery.log_paths)
     reset(warehouse)
     load(warehouse, delivery)
     return verify(warehouse)

@@ -3,50 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs.loading import Loaded, cached, insert_unseen
+from playmart.jobs.loading import Loaded, insert_unseen
 from playmart.jobs.staging import remember_files, stage_events
 from playmart.jobs.star_tables import star_warehouse
 from playmart.model import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, LOADED_FILES, STAGING_EVENTS
 from playmart.operators.joins import lookup
-from playmart.plans.plays import play_records
-from playmart.plans.star import songplay_candidates, time_candidates, user_candidates
+from playmart.plans.star import matched_plays, play_details, time_candidates, user_candidates
 from playmart.session import run_together
 from playmart.sources import inputs
-from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import BASE_LOAD, Days, Warehouse, days_of, on_days
+from playmart.sources.scratch import cached, materialize
+from playmart.sources.warehouse import BASE_LOAD, Warehouse
 
 
-def play_days(events: DataFrame) -> set[date | None]:
-    return days_of(play_records(events), "ts")
+def add_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str) -> Loaded:
+    """Append the facts of `events` that are not stored yet."""
+    with cached(matched_plays(play_details(events), songs)) as matched:
+        return insert_unseen(warehouse, FACT_SONGPLAYS, matched, load)
 
 
-def add_facts(
-    warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str, days: Days
-) -> Loaded:
-    """Append the facts of `events` that are not stored yet, searching only their `play_days`."""
-    with cached(songplay_candidates(events, songs)) as found:
-        return insert_unseen(warehouse, FACT_SONGPLAYS, found, load, on_days(FACT_SONGPLAYS, days))
-
-
-def add_to_star(warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str) -> list[Loaded]:
+def add_to_star(
+    warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str
+) -> list[Loaded]:
     """Append the facts, user rows and time rows of `events` that the star lacks."""
-    days = play_days(events)
-    # Plain comparisons with stored columns let Parquet skip the time rows of other months.
-    in_months = F.col("year").isin({day.year for day in days if day}) & F.col("month").isin(
-        {day.month for day in days if day}
-    )
     return run_together(
         warehouse.spark,
         [
-            partial(add_facts, warehouse, events, songs, load, days),
+            partial(add_facts, warehouse, events, songs, load),
             partial(insert_unseen, warehouse, DIM_USERS, user_candidates(events), load),
-            partial(insert_unseen, warehouse, DIM_TIME, time_candidates(events), load, in_months),
+            partial(insert_unseen, warehouse, DIM_TIME, time_candidates(events), load),
         ],
     )
 

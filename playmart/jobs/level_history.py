@@ -6,18 +6,18 @@ half starts. So every observation of a level is kept as well, in date folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR, instant, time_slot
+from playmart.functions.times import HOUR, date_of, instant, time_slot
 from playmart.jobs.loading import append_unseen
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_next, with_running
 from playmart.plans.plays import filled, last_log_days
 from playmart.sources import inputs
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import materialize, materialize_and_measure
 from playmart.sources.warehouse import Warehouse, new_label
-from playmart.spec import ByDay, Table, fields
+from playmart.spec import ByMonth, Table, fields
 
 LEVEL_HISTORY = Table(
     "user_level_history",
@@ -33,7 +33,7 @@ LEVEL_HISTORY = Table(
 OBSERVED_LEVELS = Table(
     "observed_levels",
     fields(user_id="bigint", ts="timestamp_ntz", level="string"),
-    dating=ByDay("ts"),
+    dating=ByMonth("ts"),
     owner=LEVEL_HISTORY,
 )
 
@@ -41,8 +41,8 @@ OBSERVED_LEVELS = Table(
 def level_versions(observations: DataFrame) -> DataFrame:
     """One version per unbroken run of a user's level. At equal times the largest level counts."""
     user, hour = ["user_id"], time_slot("ts", HOUR)
-    instants = observations.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    compared = with_next(instants, user, -hour, [F.desc("ts")], level_before="level")
+    changes = _changes_within_hours(observations)
+    compared = with_next(changes, user, -hour, [F.desc("ts")], level_before="level")
     starts = materialize(compared.where("NOT level <=> level_before").drop("level_before"))
     numbered = with_running(starts, user, hour, ["ts"], version=(F.sum, F.lit(1)))
     return with_next(numbered, user, hour, ["ts"], valid_to="ts").selectExpr(
@@ -55,26 +55,39 @@ def level_versions(observations: DataFrame) -> DataFrame:
     )
 
 
+def _changes_within_hours(observations: DataFrame) -> DataFrame:
+    """Each user's first observation of an hour, and the later ones that change the level."""
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("ts", F.desc("level"))
+    rows = observations.withColumn("hour", time_slot("ts", HOUR))
+    for name in ("ts", "level"):
+        repeated = F.lag(name).over(in_hour).eqNullSafe(F.col(name))
+        rows = rows.withColumn("repeated", repeated).where("NOT repeated")
+    return rows.select(observations.columns)
+
+
 def merge_levels(warehouse: Warehouse, events: DataFrame) -> None:
     """Bring the stored history up to date with `events`, however late or repeated they are.
 
-    Only their users are rebuilt, and only from their earliest date on: before that date the
-    stored versions stand in for the observations.
+    Only their users are rebuilt, each from their earliest new record on. Before that, the stored
+    versions stand in for the observations.
     """
     arrived = events.where(filled(*OBSERVED_LEVELS.columns))
-    days = append_unseen(warehouse, OBSERVED_LEVELS, arrived, new_label("merge"))
-    if not days:
-        warehouse.create(LEVEL_HISTORY)
+    append_unseen(warehouse, OBSERVED_LEVELS, arrived, new_label("merge"))
+    observed = warehouse.read(OBSERVED_LEVELS)
+    if not warehouse.exists(LEVEL_HISTORY):
+        warehouse.replace(LEVEL_HISTORY, level_versions(observed))
         return
-    history = warehouse.read(LEVEL_HISTORY)
-    settled = history.where(F.col("valid_from") < instant(min(days)))
-    recent = warehouse.scan(OBSERVED_LEVELS).where(F.col("day") >= min(days))
-    evidence = recent.select(OBSERVED_LEVELS.columns).unionByName(
-        settled.selectExpr("user_id", "valid_from AS ts", "level")
+
+    users, (earliest,) = materialize_and_measure(
+        arrived.groupBy("user_id").agg(F.min("ts").alias("since")), F.min(date_of("since"))
     )
-    users = arrived.select("user_id").distinct()
-    rebuilt = level_versions(lookup(evidence, users, ["user_id"], "left_semi"))
-    untouched = lookup(history, users, ["user_id"], "left_anti")
+    if earliest is None:
+        return
+    history = lookup(warehouse.read(LEVEL_HISTORY), users, ["user_id"], "left")
+    settled = history.where("valid_from < since").selectExpr("user_id", "valid_from AS ts", "level")
+    recent = lookup(observed.where(F.col("ts") >= instant(earliest)), users, ["user_id"])
+    rebuilt = level_versions(settled.unionByName(recent.where("ts >= since").drop("since")))
+    untouched = history.where("since IS NULL").drop("since")
     warehouse.replace(LEVEL_HISTORY, untouched.unionByName(rebuilt))
 
 

@@ -2,41 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.functions.cleaning import fit_bytes, null_if_blank, null_if_empty, to_time
-from playmart.jobs.loading import PROVENANCE, insert
+from playmart.jobs.loading import insert
 from playmart.jobs.reset import create_tables
 from playmart.jobs.staging import stage_events, staged_warehouse
 from playmart.model import ALL_TABLES, FACT_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
-from playmart.operators.constraints import complete_rows, incomplete_rows, with_identity
+from playmart.operators.constraints import null_columns, with_identity
 from playmart.operators.joins import lookup
 from playmart.plans.inventory import stored_column_counts, stored_row_counts
 from playmart.plans.star import read_songplays, songplay_candidates
 from playmart.session import small_frame
-from playmart.sources import inputs, json_records
+from playmart.sources import inputs
 from playmart.sources.files import read_line_files, write_line_files
+from playmart.sources.json_records import (
+    PROVENANCE,
+    Layout,
+    accepted,
+    conform,
+    layout_of,
+    raw_values,
+)
 from playmart.sources.scratch import materialize, scratch_folder
 from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import Field
 
+_TEXT_FIELDS = [field for field in STAGING_EVENTS.fields if field.type == "string"]
+_TYPED_COLUMNS = [field.name for field in STAGING_EVENTS.fields if field.type != "string"]
 
-def _raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, paths = inputs.log_lines(spark, data_dir), inputs.log_paths(spark, data_dir)
-    return json_records.raw_values(lines, STAGING_EVENTS, paths).where("is_object")
 
+def _log_layout(spark: SparkSession, data_dir: str, columns: Collection[str]) -> Layout:
+    whole = layout_of(STAGING_EVENTS, inputs.log_paths(spark, data_dir))
+    return {field: path for field, path in whole.items() if field.name in columns}
 
-def _conformed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, paths = inputs.log_lines(spark, data_dir), inputs.log_paths(spark, data_dir)
-    return json_records.conform(lines, STAGING_EVENTS, paths)
+
+def _raw_log(spark: SparkSession, data_dir: str, columns: Collection[str]) -> DataFrame:
+    layout = _log_layout(spark, data_dir, columns)
+    return raw_values(inputs.log_lines(spark, data_dir), layout).where("is_object")
+
+
+def _conformed_log(spark: SparkSession, data_dir: str, columns: Collection[str]) -> DataFrame:
+    return conform(inputs.log_lines(spark, data_dir), _log_layout(spark, data_dir, columns))
 
 
-def _texts_after(raw: DataFrame, clean: Callable[[Column, Field], Column]) -> DataFrame:
-    texts = (field for field in STAGING_EVENTS.fields if field.type == "string")
-    return raw.select(*PROVENANCE, *(clean(F.col(f.name), f).alias(f.name) for f in texts))
+def _log_texts(spark: SparkSession, data_dir: str, clean: Callable[[Field], Column]) -> DataFrame:
+    raw = _raw_log(spark, data_dir, [field.name for field in _TEXT_FIELDS])
+    return raw.select(*PROVENANCE, *(clean(field).alias(field.name) for field in _TEXT_FIELDS))
 
 
 def prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,41 +63,40 @@ def prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loadable song file with the row that matching its keys to column names gives."""
-    conformed = json_records.conform(inputs.song_files(spark, data_dir), STAGING_SONGS)
-    return json_records.accepted(conformed).select("file_path", *STAGING_SONGS.columns)
+    conformed = conform(inputs.song_files(spark, data_dir), layout_of(STAGING_SONGS))
+    return accepted(conformed).select("file_path", *STAGING_SONGS.columns)
 
 
 def json_by_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loadable log line with the row that the path file makes of it."""
-    accepted = json_records.accepted(_conformed_log(spark, data_dir))
-    return accepted.select(*PROVENANCE, *STAGING_EVENTS.columns)
+    conformed = _conformed_log(spark, data_dir, STAGING_EVENTS.columns)
+    return accepted(conformed).select(*PROVENANCE, *STAGING_EVENTS.columns)
 
 
 def empty_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's text values with only the empty ones turned into null."""
-    return _texts_after(_raw_log(spark, data_dir), lambda text, field: null_if_empty(text))
+    return _log_texts(spark, data_dir, lambda field: null_if_empty(field.name))
 
 
 def blanks_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's text values with those that hold nothing but white space turned into null."""
-    return _texts_after(_raw_log(spark, data_dir), lambda text, field: null_if_blank(text))
+    return _log_texts(spark, data_dir, lambda field: null_if_blank(field.name))
 
 
 def truncate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's text values cut to the byte widths of their columns."""
-    return _texts_after(_raw_log(spark, data_dir), lambda text, field: fit_bytes(text, field.width))
+    return _log_texts(spark, data_dir, lambda field: fit_bytes(field.name, field.width))
 
 
 def epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log record's epoch milliseconds as a UTC time; null if missing or unreadable."""
-    return _raw_log(spark, data_dir).select(*PROVENANCE, to_time(F.col("ts")).alias("ts"))
+    return _raw_log(spark, data_dir, ["ts"]).select(*PROVENANCE, to_time("ts").alias("ts"))
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log record's numbers and time in their declared types, and the columns that failed."""
-    typed = (field.name for field in STAGING_EVENTS.fields if field.type != "string")
-    records = _conformed_log(spark, data_dir).where("is_object")
-    return records.select(*PROVENANCE, *typed, "bad_columns")
+    records = _conformed_log(spark, data_dir, _TYPED_COLUMNS).where("is_object")
+    return records.select(*PROVENANCE, *_TYPED_COLUMNS, "bad_columns")
 
 
 def stage_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +112,7 @@ def not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact candidate with the `null_columns` that keep it out; null if it is accepted."""
     events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)
     found = songplay_candidates(events, songs)
-    refused = incomplete_rows(found, FACT_SONGPLAYS)
-    return refused.unionByName(complete_rows(found, FACT_SONGPLAYS), allowMissingColumns=True)
+    return found.withColumn("null_columns", null_columns(FACT_SONGPLAYS))
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

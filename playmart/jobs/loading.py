@@ -6,24 +6,26 @@ anything is written. `append_as` names the load to append; without it the table
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.times import Days, date_of, falls_on
 from playmart.model import row_quarantine, text_quarantine
 from playmart.operators.constraints import complete_rows, incomplete_rows, with_identity
-from playmart.operators.joins import unseen
+from playmart.operators.joins import fits_broadcast
+from playmart.operators.repeats import digest, unseen
 from playmart.session import run_together
 from playmart.sources import json_records
-from playmart.sources.warehouse import Days, Warehouse, days_of, on_days
+from playmart.sources.json_records import Layout
+from playmart.sources.scratch import cached
+from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table
 
-PROVENANCE = ("file_path", "line_no")
+MAX_BROADCAST_DIGESTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -46,15 +48,6 @@ class LoadRefused(Exception):
         super().__init__(f"{table} was not loaded. Refused rows: {details}")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Blocks lost with an executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def write(
     warehouse: Warehouse,
     table: Table,
@@ -71,26 +64,19 @@ def load_json(
     warehouse: Warehouse,
     table: Table,
     texts: DataFrame,
-    paths: Sequence[str] | None = None,
+    layout: Layout,
     *,
     append_as: str | None = None,
     strict: bool = False,
 ) -> Loaded:
-    """Parse, clean and store `texts`, which have a `file_path`, `line_no` and `json_text`.
-
-    Path i fills column i; without `paths`, keys are matched to column names. Columns named
-    `file_path` and `line_no` take no path, but record where each row came from.
-    """
-    from_json = Table(table.name, tuple(f for f in table.fields if f.name not in PROVENANCE))
-    conformed = json_records.conform(texts, from_json, paths)
+    """Parse, clean and store `texts`, which have a `file_path`, `line_no` and `json_text`."""
     # Parsing dominates the cost, so it is done once. Only rejects need their text afterwards.
     kept_text = F.when(json_records.is_rejected(), F.col("json_text"))
-    with cached(conformed.withColumn("json_text", kept_text)) as parsed:
-        rejects = json_records.rejected(parsed)
+    with cached(json_records.conform(texts, layout).withColumn("json_text", kept_text)) as parsed:
+        rows, rejects = json_records.accepted(parsed), json_records.rejected(parsed)
         if strict:
             cause = F.coalesce(F.concat(F.lit("bad "), "bad_columns"), F.lit("malformed JSON"))
             _refuse_any(table, rejects.select(cause.alias("cause")))
-        rows = json_records.accepted(parsed)
         return _store(warehouse, {table: rows, text_quarantine(table): rejects}, append_as)
 
 
@@ -116,41 +102,45 @@ def insert(
     return _store(warehouse, {table: rows, row_quarantine(table): rejects}, append_as, days)
 
 
-def insert_unseen(
-    warehouse: Warehouse,
-    table: Table,
-    candidates: DataFrame,
-    load: str,
-    among: Column | None = None,
-) -> Loaded:
-    """Like an appending `insert`, but skip rows that the table or its quarantine already holds."""
-    quarantine = row_quarantine(table)
-    rows = not_yet_stored(warehouse, table, complete_rows(candidates, table), load, among)
-    rejects = not_yet_stored(warehouse, quarantine, incomplete_rows(candidates, table), load, among)
-    keyed = _keyed(warehouse, table, rows, others_remain=True)
-    return _store(warehouse, {table: keyed, quarantine: rejects}, load)
+def insert_unseen(warehouse: Warehouse, table: Table, candidates: DataFrame, load: str) -> Loaded:
+    """Like an appending `insert`, but skip repeats and rows that were stored or refused before."""
+    outputs = {
+        table: complete_rows(candidates, table),
+        row_quarantine(table): incomplete_rows(candidates, table),
+    }
+    appends = (partial(append_unseen, warehouse, t, rows, load) for t, rows in outputs.items())
+    return Loaded(table.name, *run_together(warehouse.spark, appends))
 
 
-def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, load: str) -> set[date]:
-    """Append the distinct `rows` that a dated table lacks. Returns all dates that `rows` touch."""
-    with cached(rows.select(table.columns).distinct()) as arrived:
-        days = days_of(arrived, table.dating.column)
-        new = not_yet_stored(warehouse, table, arrived, load, on_days(table, days))
-        warehouse.append(table, new, load)
-    return days
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, load: str) -> int:
+    """Append the distinct `rows` that no load has stored, but for an earlier attempt at `load`."""
+    rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type})" for f in table.supplied_fields))
+    if warehouse.exists(table):
+        new = unseen(rows, _possible_repeats(warehouse, table, rows).where(F.col("load") != load))
+    else:
+        new = rows.distinct()
+    return warehouse.append(table, _keyed(warehouse, table, new, others_remain=True), load)
 
 
-def not_yet_stored(
-    warehouse: Warehouse, table: Table, rows: DataFrame, load: str, among: Column | None = None
-) -> DataFrame:
-    """The `rows` that no load has stored, apart from an earlier attempt at `load` itself.
+def _possible_repeats(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that could equal one of `rows`, found without shuffling a large table.
 
-    `among` is a condition that all `rows` meet. It narrows the part of the table to be searched.
+    Only the dates that `rows` touch are read. A few late records touch many dates, so the dates
+    with fewest new rows are narrowed further, by as many digests as may be broadcast.
     """
-    if not warehouse.exists(table):
-        return rows
-    stored = warehouse.scan(table).where(F.col("load") != load)
-    return unseen(rows, stored if among is None else stored.where(among))
+    if fits_broadcast(everything := warehouse.scan(table)):
+        return everything
+    day = date_of(table.time_column or F.lit(None))
+    arrived = dict(rows.groupBy(day).count().collect())
+    by_size = sorted(arrived, key=arrived.get)
+    totals = accumulate(map(arrived.get, by_size))
+    sparse = {date for date, total in zip(by_size, totals) if total <= MAX_BROADCAST_DIGESTS}
+
+    marks = {"_day": day, "_digest": digest(rows.columns)}
+    stored = warehouse.scan(table, arrived if table.dating else None).withColumns(marks)
+    digests = rows.withColumns(marks).where(falls_on("_day", sparse)).select("_digest")
+    narrowed = stored.where(falls_on("_day", sparse)).join(F.broadcast(digests), "_digest", "semi")
+    return narrowed.unionByName(stored.where(falls_on("_day", arrived.keys() - sparse)))
 
 
 def _keyed(warehouse: Warehouse, table: Table, rows: DataFrame, others_remain: bool) -> DataFrame:

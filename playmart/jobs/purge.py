@@ -29,7 +29,7 @@ from playmart.plans.star import time_candidates
 from playmart.session import run_together, small_frame
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import Warehouse, in_folders_of
+from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table
 
 
@@ -96,8 +96,8 @@ def _purge_rows(warehouse: Warehouse, table: Table, users: DataFrame) -> Purged:
     )
     if deleted:
         days = [day for (day,) in days] if table.dating else None
-        affected = stored if days is None else stored.where(in_folders_of(table, days))
-        warehouse.replace(table, lookup(affected, users, ["user_id"], "left_anti"), days)
+        remaining = lookup(warehouse.scan(table, days), users, ["user_id"], "left_anti")
+        warehouse.replace(table, remaining, days)
     return Purged(table.name, before or 0, (before or 0) - (deleted or 0), deleted_users)
 
 
@@ -110,7 +110,7 @@ def _purge_texts(warehouse: Warehouse, table: Table, users: DataFrame, user_key:
         parsed.isNotNull(), F.array(F.try_variant_get(parsed, f"$['{user_key}']", "string"))
     ).otherwise(F.regexp_extract_all("json_text", F.lit(pattern)))
     mentions = stored.select("json_text", F.explode(named).alias("user_id"))
-    mentions = mentions.withColumn("user_id", to_whole(F.col("user_id")))
+    mentions = mentions.withColumn("user_id", to_whole("user_id"))
     doomed = lookup(mentions, users, ["user_id"], "left_semi").select("json_text").distinct()
     before = after = stored.count()
     if not doomed.isEmpty():

@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import date_of, instant
-from playmart.jobs.loading import Loaded, insert, insert_unseen, write
+from playmart.jobs.loading import Loaded, append_unseen, insert_unseen, write
 from playmart.jobs.staging import stage_songs
-from playmart.jobs.star_tables import fill_star
-from playmart.model import DIM_ARTISTS, DIM_SONGS, FACT_SONGPLAYS, STAGING_SONGS, text_quarantine
+from playmart.jobs.star_tables import fill_facts
+from playmart.model import (
+    DIM_ARTISTS,
+    DIM_SONGS,
+    FACT_SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    text_quarantine,
+)
 from playmart.operators.constraints import complete_rows
 from playmart.operators.joins import lookup
 from playmart.plans.plays import SONG, filled
@@ -20,15 +27,14 @@ from playmart.plans.star import (
     artist_candidates,
     as_played,
     identified,
-    look_up_songs,
+    matched_plays,
     play_details,
     song_candidates,
-    songplay_candidates,
 )
 from playmart.session import run_together
 from playmart.sources import inputs
-from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import Warehouse, days_of, new_label, on_days
+from playmart.sources.scratch import cached, materialize
+from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import Table, fields
 
 WAITING_PLAYS = Table(
@@ -60,9 +66,8 @@ def replay_waiting(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
     Plays stop waiting only once their facts are stored, so an interrupted replay can be repeated.
     """
     waiting, load = warehouse.read(WAITING_PLAYS), new_label("replay")
-    found = materialize(complete_rows(look_up_songs(waiting, identified(new_songs)), FACT_SONGPLAYS))
-    same_days = on_days(FACT_SONGPLAYS, days_of(found, "start_time"))
-    insert_unseen(warehouse, FACT_SONGPLAYS, found, load, same_days)
+    with cached(complete_rows(matched_plays(waiting, new_songs), FACT_SONGPLAYS)) as found:
+        append_unseen(warehouse, FACT_SONGPLAYS, found, load)
     warehouse.replace(WAITING_PLAYS, _without_song(waiting, new_songs))
     return warehouse.read(FACT_SONGPLAYS, load=load)
 
@@ -95,7 +100,7 @@ def rebuild_month(
     """Replace one month of the facts and their quarantine. No other month's file is touched."""
     first, after = date(year, month, 1), date(year + month // 12, month % 12 + 1, 1)
     in_month = events.where((F.col("ts") >= instant(first)) & (F.col("ts") < instant(after)))
-    return insert(warehouse, FACT_SONGPLAYS, songplay_candidates(in_month, songs), days=[first])
+    return fill_facts(warehouse, in_month, songs, days=[first])
 
 
 def replay_rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +110,7 @@ def replay_rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         [
-            partial(fill_star, warehouse, events, songs, [FACT_SONGPLAYS]),
+            partial(fill_facts, warehouse, events, songs),
             partial(hold_unmatched, warehouse, events, songs),
             partial(stage_songs, warehouse, inputs.song_files(spark, data_dir)),
         ],
@@ -124,7 +129,7 @@ def backfill_fact_month(
         by_day = warehouse.read(FACT_SONGPLAYS).groupBy(date_of("start_time").alias("play_date"))
         return by_day.agg(F.count("*").alias(name))
 
-    fill_star(warehouse, events.where(F.col("log_day") <= date_of("ts")), songs, [FACT_SONGPLAYS])
+    fill_facts(warehouse, events.where(F.col("log_day") <= date_of("ts")), songs)
     before = materialize(facts_per_day("facts_before"))
     rebuild_month(warehouse, events, songs, year, month)
     compared = before.join(facts_per_day("facts_after"), "play_date", "right")

@@ -12,7 +12,7 @@ from playmart.model import LOADED_FILES, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import run_together
 from playmart.sources import inputs
 from playmart.sources.files import read_line_files, read_path_file, read_whole_files
-from playmart.sources.json_records import paths_for
+from playmart.sources.json_records import layout_of
 from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import Field, Table
 
@@ -41,9 +41,9 @@ def stage_events(
     """Load the activity log, given as lines or as a folder, through a path list or path file."""
     spark = warehouse.spark
     listed = read_path_file(spark, paths) if isinstance(paths, str) else paths
-    checked = paths_for(STAGING_EVENTS, listed)
+    layout = layout_of(STAGING_EVENTS, listed)
     lines = read_line_files(spark, log) if isinstance(log, str) else log
-    return load_json(warehouse, STAGING_EVENTS, lines, checked, append_as=append_as, strict=strict)
+    return load_json(warehouse, STAGING_EVENTS, lines, layout, append_as=append_as, strict=strict)
 
 
 def stage_songs(
@@ -55,7 +55,8 @@ def stage_songs(
 ) -> Loaded:
     """Load song files, given as texts or as a folder, matching their keys to column names."""
     texts = read_whole_files(warehouse.spark, songs) if isinstance(songs, str) else songs
-    return load_json(warehouse, STAGING_SONGS, texts, append_as=append_as, strict=strict)
+    layout = layout_of(STAGING_SONGS)
+    return load_json(warehouse, STAGING_SONGS, texts, layout, append_as=append_as, strict=strict)
 
 
 def remember_files(warehouse: Warehouse, lines: DataFrame, append_as: str | None) -> None:
@@ -100,5 +101,5 @@ def load_nested_paths(
 ) -> DataFrame:
     """Load a staging table of the caller's own from values nested inside the log lines."""
     warehouse = Warehouse.scratch(spark)
-    load_json(warehouse, table, inputs.log_lines(spark, data_dir), paths)
+    load_json(warehouse, table, inputs.log_lines(spark, data_dir), layout_of(table, paths))
     return warehouse.read(table)

@@ -22,9 +22,10 @@ from playmart.model import (
 )
 from playmart.plans.inventory import stored_row_counts
 from playmart.plans.questions import answer_all
-from playmart.plans.star import Star, candidates
+from playmart.plans.star import Star, candidates, matched_plays, play_details
 from playmart.session import run_together, small_frame
 from playmart.sources import inputs
+from playmart.sources.scratch import cached
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table
 
@@ -45,6 +46,8 @@ def fill_star(
     """
 
     def fill(table: Table) -> Loaded:
+        if table == FACT_SONGPLAYS:
+            return fill_facts(warehouse, events, songs, append_as=append_as, strict=strict)
         rows = candidates(table, events, songs)
         return insert(warehouse, table, rows, append_as=append_as, strict=strict)
 
@@ -53,6 +56,12 @@ def fill_star(
     return run_together(warehouse.spark, (partial(fill, table) for table in tables))
 
 
+def fill_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame, **options) -> Loaded:
+    """Fill the fact table, with the `options` of `insert`. Facts and rejects share one lookup."""
+    with cached(matched_plays(play_details(events), songs)) as matched:
+        return insert(warehouse, FACT_SONGPLAYS, matched.distinct(), **options)
+
+
 def star_warehouse(
     spark: SparkSession, data_dir: str, tables: Sequence[Table] = STAR_TABLES
 ) -> Warehouse:

@@ -15,7 +15,7 @@ from playmart.analytics.relations import moves_between
 from playmart.operators.graphs import both_ways
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_all, top_rows
-from playmart.plans.plays import SESSION
+from playmart.plans.plays import SESSION_FACT
 from playmart.plans.star import read_songplays
 from playmart.sources.scratch import materialize, materialize_and_measure
 from playmart.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ SONG_VECTORS = Table("song_vectors", fields(song_id="string", plays="bigint", ve
 
 def learn_vectors(facts: DataFrame, dimensions: int = 24, iterations: int = 6) -> DataFrame:
     """Every song of `facts` with its `plays` and a `vector` of length 1."""
-    facts = materialize(facts.select(*SESSION, "start_time", "song_id", "artist_id"))
+    facts = materialize(facts.select(SESSION_FACT))
     counted = facts.groupBy("song_id").agg(F.count("*").alias("plays"))
     songs, (count,) = materialize_and_measure(
         rank_all(counted, ["song_id"], "plays").selectExpr("song_id", "plays", "place AS id"),
@@ -90,5 +90,5 @@ def _dot(left: Column | str, right: Column | str) -> Column:
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a vector for every played song, for similar-song search."""
-    vectors = learn_vectors(read_songplays(spark, data_dir))
+    vectors = learn_vectors(read_songplays(spark, data_dir, *SESSION_FACT))
     return Warehouse.scratch(spark).publish(SONG_VECTORS, vectors)

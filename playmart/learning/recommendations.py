@@ -18,7 +18,7 @@ from playmart.functions.times import instant
 from playmart.operators.graphs import both_ways
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_all, top_per_group
-from playmart.plans.plays import SESSION
+from playmart.plans.plays import SESSION_FACT
 from playmart.plans.star import read_songplays
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ _PLACES_PER_ROW = 10_000
 
 def recommend(facts: DataFrame, count: int = 10) -> DataFrame:
     """For each user, the `count` best-scoring songs among `facts` that they have not played."""
-    facts = materialize(facts.select(*SESSION, "start_time", "song_id", "artist_id"))
+    facts = materialize(facts.select(SESSION_FACT))
     listens = materialize(facts.groupBy("user_id", "song_id").agg(F.count("*").alias("plays")))
     songs = materialize(
         facts.groupBy("song_id")
@@ -121,5 +121,6 @@ def recommend_songs(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 6)
 ) -> DataFrame:
     """Store and return ten unplayed songs for every user, learned from plays before `cutoff`."""
-    earlier = read_songplays(spark, data_dir).where(F.col("start_time") < instant(cutoff))
+    facts = read_songplays(spark, data_dir, *SESSION_FACT)
+    earlier = facts.where(F.col("start_time") < instant(cutoff))
     return Warehouse.scratch(spark).publish(RECOMMENDATIONS, recommend(earlier))

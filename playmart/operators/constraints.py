@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.spec import Table
@@ -14,10 +14,15 @@ def complete_rows(candidates: DataFrame, table: Table) -> DataFrame:
 
 
 def incomplete_rows(candidates: DataFrame, table: Table) -> DataFrame:
-    """The other candidates, with the names of their `null_columns` joined by commas."""
-    names = (F.expr(f"IF(`{name}` IS NULL, '{name}', NULL)") for name in table.required_columns)
+    """The other candidates, with their `null_columns`."""
     refused = candidates.where(f"NOT ({_is_complete(table)})")
-    return refused.withColumn("null_columns", F.concat_ws(",", *names))
+    return refused.withColumn("null_columns", null_columns(table))
+
+
+def null_columns(table: Table) -> Column:
+    """The names of the required columns that a row lacks, joined by commas; null if none."""
+    names = (F.expr(f"IF(`{name}` IS NULL, '{name}', NULL)") for name in table.required_columns)
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
 
 def with_identity(rows: DataFrame, name: str, after: int = 0) -> DataFrame:

@@ -111,7 +111,7 @@ def page_rank(
             F.expr("sum(IF(parts = 0, score, 0))"),
             F.expr("sum(abs(score - before))"),
         )
-    shares = scores.select("node", (F.col("score") / total).alias("score"))
+    shares = scores.select("node", (F.col("score") / (total or 1)).alias("score"))
     return nodes.drop("parts").join(shares, "node")
 
 

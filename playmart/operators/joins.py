@@ -61,16 +61,6 @@ def join_with_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `rows` that have no equal in `stored`, nulls comparing equal.
-
-    An anti-join would have to shuffle all of `stored`. Finding the repeats first lets Spark
-    broadcast `rows` whenever they are few, so that `stored` is only scanned.
-    """
-    repeats = join_with_nulls(stored.select(rows.columns), rows, rows.columns, "left_semi")
-    return join_with_nulls(rows, repeats, rows.columns, "left_anti")
-
-
 def _salts_per_key(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
     """The hashes of the most frequent keys with their number of salts; bounded by the limit."""
     most_useful = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ PLAY_PAGE = "NextSong"
 SONG = ["song", "artist"]
 SESSION = ["user_id", "session_id"]
 PLAY = ["user_id", "ts", *SONG]
+SESSION_FACT = [*SESSION, "start_time", "song_id", "artist_id"]
 LONGEST_SONG_SECONDS = 86_400
 
 

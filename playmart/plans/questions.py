@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import full_name
-from playmart.model import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS
+from playmart.model import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS
 from playmart.operators.ranking import top_rows
 from playmart.plans.star import Star
 
@@ -26,22 +26,22 @@ def plays_by(counted: DataFrame, dimension: DataFrame, key: str, labels: Sequenc
     return labelled.groupBy(*labels).agg(F.sum("plays").alias("plays"))
 
 
-def counted_facts(star: Star) -> DataFrame:
-    """The facts, each as one of `plays`."""
-    return star.read(FACT_SONGPLAYS).withColumn("plays", F.lit(1))
+def counted_facts(star: Star, *columns: str) -> DataFrame:
+    """Some `columns` of the facts, with each fact as one of `plays`."""
+    return star.facts(*columns).withColumn("plays", F.lit(1))
 
 
 def plays_by_title(star: Star) -> DataFrame:
-    return plays_by(counted_facts(star), star.read(DIM_SONGS), "song_id", ["title"])
+    return plays_by(counted_facts(star, "song_id"), star.read(DIM_SONGS), "song_id", ["title"])
 
 
 def plays_by_artist(star: Star) -> DataFrame:
     artists = star.read(DIM_ARTISTS).withColumnRenamed("name", "artist")
-    return plays_by(counted_facts(star), artists, "artist_id", ["artist"])
+    return plays_by(counted_facts(star, "artist_id"), artists, "artist_id", ["artist"])
 
 
 def plays_by_hour(star: Star) -> DataFrame:
-    facts = counted_facts(star)
+    facts = counted_facts(star, "start_time")
     if star.exact_time:
         return facts.groupBy(F.hour("start_time").alias("hour")).agg(F.sum("plays").alias("plays"))
     return plays_by(facts, star.read(DIM_TIME), "start_time", ["hour"])
@@ -49,7 +49,7 @@ def plays_by_hour(star: Star) -> DataFrame:
 
 def plays_by_listener(star: Star, hour: int) -> DataFrame:
     """The plays that start in one hour of the day, by `first_name` and `last_name`."""
-    facts = counted_facts(star).where(F.hour("start_time") == hour)
+    facts = counted_facts(star, "start_time", "user_id").where(F.hour("start_time") == hour)
     if not star.exact_time:
         times = star.read(DIM_TIME).where(F.col("hour") == hour).select("start_time")
         per_instant = facts.groupBy("start_time", "user_id").agg(F.sum("plays").alias("plays"))

@@ -7,9 +7,9 @@ locations has two dimension rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from playmart.functions.times import calendar_fields
 from playmart.model import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS
 from playmart.operators.constraints import complete_rows
 from playmart.operators.joins import lookup
+from playmart.operators.repeats import fold
 from playmart.plans.plays import PLAY, SONG, filled, play_records
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
@@ -56,13 +57,13 @@ def with_song_ids(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return lookup(plays, song_keys(songs), SONG, "left")
 
 
-def look_up_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """The fact candidates for `play_details`."""
-    return with_song_ids(plays, songs).select(FACT_SONGPLAYS.supplied_columns).distinct()
+def matched_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """The fact candidates for `play_details`, with their repeats still among them."""
+    return with_song_ids(plays, songs).select(FACT_SONGPLAYS.supplied_columns)
 
 
 def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
-    return look_up_songs(play_details(events), songs)
+    return matched_plays(play_details(events), songs).distinct()
 
 
 def user_candidates(events: DataFrame) -> DataFrame:
@@ -105,15 +106,26 @@ def candidates(table: Table, events: DataFrame, songs: DataFrame) -> DataFrame:
     return _BUILDERS[table](events, songs)
 
 
-def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The facts that a load would store, without their ids."""
-    found = songplay_candidates(events.where(filled(*PLAY)), identified(songs))
-    return complete_rows(found, FACT_SONGPLAYS)
+def songplays(events: DataFrame, songs: DataFrame, *columns: str) -> DataFrame:
+    """The facts that a load would store, without their ids, or just some of their `columns`."""
+    columns = columns or FACT_SONGPLAYS.supplied_columns
+    return folded_matches(events, songs, columns).distinct().select(*columns)
 
 
-def read_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of a data folder."""
-    return songplays(inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir))
+def folded_matches(events: DataFrame, songs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The facts with their repeats, as `start_time`, `user_id`, `columns` and digests of the rest.
+
+    The rest only tells repeats apart. Folding it first keeps long texts out of the shuffles.
+    """
+    kept = {"start_time", "user_id", *SONG, *columns}
+    plays = fold(play_details(events.where(filled(*PLAY))), kept, "play_digest")
+    keys = fold(song_keys(identified(songs)), kept, "song_digest")
+    return lookup(plays, keys, SONG).drop(*SONG)
+
+
+def read_songplays(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The facts of a data folder, or just some of their `columns`."""
+    return Star.of_folder(spark, data_dir).facts(*columns)
 
 
 def song_labels(songs: DataFrame) -> DataFrame:
@@ -133,16 +145,19 @@ def artist_labels(songs: DataFrame) -> DataFrame:
 class Star:
     """Access to the five tables of a star, whether it is stored or only planned.
 
-    `exact_time` promises that the time dimension has exactly one row for each fact's timestamp.
-    A stored star cannot promise that, because loads may have been appended to it.
+    `read` gives a whole table, and `facts` the named columns of the fact table. `exact_time`
+    promises that the time dimension has exactly one row for each fact's timestamp. A stored star
+    cannot promise that, because loads may have been appended to it.
     """
 
     read: Callable[[Table], DataFrame]
+    facts: Callable[..., DataFrame]
     exact_time: bool
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Star:
-        return cls(cache(warehouse.read), exact_time=False)
+        read = cache(warehouse.read)
+        return cls(read, lambda *columns: read(FACT_SONGPLAYS).select(*columns), exact_time=False)
 
     @classmethod
     def planned(cls, events: DataFrame, songs: DataFrame) -> Star:
@@ -153,7 +168,7 @@ class Star:
                 return songplays(events, songs)
             return complete_rows(candidates(table, events, songs), table)
 
-        return cls(cache(build), exact_time=True)
+        return cls(cache(build), partial(songplays, events, songs), exact_time=True)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str) -> Star:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import full_name
-from playmart.model import DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS, STAGING_EVENTS
+from playmart.model import DIM_SONGS, DIM_TIME, DIM_USERS, STAGING_EVENTS
 from playmart.operators.joins import lookup
 from playmart.plans.plays import filled, play_records
 from playmart.plans.questions import (
@@ -70,23 +70,22 @@ def left_join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 def inner_join_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a fact and a song row: what the ranking of titles counts."""
     star = Star.of_folder(spark, data_dir)
-    facts = star.read(FACT_SONGPLAYS).select("song_id", "start_time", "user_id")
+    facts = star.facts("song_id", "start_time", "user_id")
     return lookup(facts, star.read(DIM_SONGS).drop("artist_id"), ["song_id"])
 
 
 def star_join(spark: SparkSession, data_dir: str, hour: int = 0) -> DataFrame:
     """Every fact of one hour with its time and user rows: what the ranking of listeners counts."""
     star = Star.of_folder(spark, data_dir)
-    facts = star.read(FACT_SONGPLAYS).where(F.hour("start_time") == hour)
+    facts = star.facts("start_time", "user_id", "song_id").where(F.hour("start_time") == hour)
     times = star.read(DIM_TIME).where(F.col("hour") == hour).select("start_time", "hour", "weekday")
     users = star.read(DIM_USERS).select("user_id", "first_name", "last_name")
-    timed = lookup(facts.select("start_time", "user_id", "song_id"), times, ["start_time"])
-    return lookup(timed, users, ["user_id"])
+    return lookup(lookup(facts, times, ["start_time"]), users, ["user_id"])
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of facts."""
-    return read_songplays(spark, data_dir).agg(F.count("*").alias("row_count"))
+    return read_songplays(spark, data_dir, "start_time").agg(F.count("*").alias("row_count"))
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

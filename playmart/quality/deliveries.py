@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from playmart.functions.cleaning import is_blank
 from playmart.model import REJECTED_TEXT_FIELDS, STAGING_EVENTS, STAGING_SONGS
-from playmart.plans.inventory import labelled_union, union_all
+from playmart.plans.inventory import labelled_union
 from playmart.session import small_frame
 from playmart.sources import inputs, json_records
 from playmart.sources.files import list_files, read_line_files, write_line_files
 from playmart.sources.inputs import Delivery
+from playmart.sources.json_records import Layout, conform, layout_of, raw_values, typed_part
 from playmart.sources.scratch import scratch_folder
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Field, Table, fields
@@ -30,17 +31,17 @@ LOG_MANIFEST = Table(
     ),
 )
 
-Check = Callable[[DataFrame, Table, list[str] | None], DataFrame]
+Check = Callable[[DataFrame, Layout], DataFrame]
 
 
-def rejected_texts(texts: DataFrame, table: Table, paths: list[str] | None) -> DataFrame:
-    """The texts that loading `table` would reject, with the reason."""
-    return json_records.rejected(json_records.conform(texts, table, paths))
+def rejected_texts(texts: DataFrame, layout: Layout) -> DataFrame:
+    """The texts that a load would reject, with the reason."""
+    return json_records.rejected(conform(texts, typed_part(layout)))
 
 
-def cleaning_effects(texts: DataFrame, table: Table, paths: list[str] | None) -> DataFrame:
+def cleaning_effects(texts: DataFrame, layout: Layout) -> DataFrame:
     """Per text column, how many raw values are null, empty, blank, too long or fine."""
-    text_fields = [field for field in table.fields if field.type == "string"]
+    text_fields = [field for field in layout if field.type == "string"]
     cells = (
         F.expr(f"named_struct('column_name', '{f.name}', 'value', `{f.name}`)").withField(
             "width", F.lit(f.width)
@@ -51,13 +52,13 @@ def cleaning_effects(texts: DataFrame, table: Table, paths: list[str] | None) ->
     fate = (
         F.when(value.isNull(), "null")
         .when(size == 0, "empty")
-        .when(is_blank(value), "blank")
+        .when(is_blank("value"), "blank")
         .when(size > F.col("width"), "cut")
         .otherwise("intact")
     )
     counts = {f"{name}_values": name for name in ("null", "empty", "blank", "cut", "intact")}
     measured = (
-        json_records.raw_values(texts, table, paths)
+        raw_values(texts, {field: layout[field] for field in text_fields})
         .where("is_object")
         .select(F.inline(F.array(*cells)))
         .select("column_name", fate.alias("fate"), size.alias("size"))
@@ -67,21 +68,18 @@ def cleaning_effects(texts: DataFrame, table: Table, paths: list[str] | None) ->
             F.max("size").alias("max_bytes"),
         )
     )
-    declared = small_frame(
-        texts.sparkSession,
-        ((table.name, field.name) for field in text_fields),
-        "table_name string, column_name string",
-    )
-    report = declared.join(measured, "column_name", "left").fillna(0, list(counts))
-    return report.select("table_name", *measured.columns)
+    names = ([field.name] for field in text_fields)
+    declared = small_frame(texts.sparkSession, names, "column_name string")
+    return declared.join(measured, "column_name", "left").fillna(0, list(counts))
 
 
-def key_usage(texts: DataFrame, table: Table, paths: list[str] | None) -> DataFrame:
-    """Every top-level key that occurs, how widely, and whether loading `table` reads it."""
-    read_keys = {json_records.top_level_key(p) for p in json_records.paths_for(table, paths)}
+def key_usage(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Every top-level key that occurs, how widely, and whether a load reads it."""
+    read_keys = set(map(json_records.top_level_key, layout.values()))
     keys = F.explode(F.array_distinct(F.json_object_keys("json_text"))).alias("json_key")
     return (
-        json_records.json_objects(texts)
+        raw_values(texts, {})
+        .where("is_object")
         .select("file_path", keys)
         .groupBy("json_key", "file_path")
         .count()
@@ -97,8 +95,8 @@ def key_usage(texts: DataFrame, table: Table, paths: list[str] | None) -> DataFr
 def check_delivery(delivery: Delivery, check: Check) -> dict[str, DataFrame]:
     """One check's result for the `log` and for the `song` files."""
     return {
-        "log": check(delivery.log_lines, STAGING_EVENTS, delivery.log_paths),
-        "song": check(delivery.song_files, STAGING_SONGS, None),
+        "log": check(delivery.log_lines, layout_of(STAGING_EVENTS, delivery.log_paths)),
+        "song": check(delivery.song_files, layout_of(STAGING_SONGS)),
     }
 
 
@@ -107,7 +105,7 @@ def folder_manifest(spark: SparkSession, folder: str, paths: list[str]) -> DataF
     lines = read_line_files(spark, folder, numbered=False)
     verdict = F.col("verdict")
     loaded_ts = F.when(verdict == json_records.ACCEPTED, F.col("ts"))
-    judged = json_records.conform(lines, STAGING_EVENTS, paths).select(
+    judged = conform(lines, typed_part(layout_of(STAGING_EVENTS, paths))).select(
         "file_path",
         F.lit(True).alias("lines"),
         (verdict == json_records.BLANK).alias("blank_lines"),
@@ -144,7 +142,9 @@ def log_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staging text column, how many delivered values the load would null or cut short."""
-    return union_all(check_delivery(inputs.delivery(spark, data_dir), cleaning_effects).values())
+    effects = check_delivery(inputs.delivery(spark, data_dir), cleaning_effects)
+    by_table = {STAGING_EVENTS.name: effects["log"], STAGING_SONGS.name: effects["song"]}
+    return labelled_union("table_name", by_table)
 
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:

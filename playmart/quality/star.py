@@ -43,10 +43,11 @@ def repeated_keys(star: Star, tables: tuple[Table, ...] = STAR_TABLES) -> DataFr
 
 def orphan_keys(star: Star) -> DataFrame:
     """The keys that facts use but their dimension lacks. Joins silently lose those facts."""
+    facts = star.facts(*(dimension.key for dimension in DIMENSIONS))
 
     def of(dimension: Table) -> DataFrame:
         key = dimension.key
-        used = star.read(FACT_SONGPLAYS).groupBy(key).agg(
+        used = facts.groupBy(key).agg(
             F.count("*").alias("facts"),
             F.min("start_time").alias("first_play"),
             F.max("start_time").alias("last_play"),
@@ -107,8 +108,9 @@ def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that a load leaves in each of the seven tables."""
     events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)
     star = Star.planned(events, songs)
-    staged = {STAGING_EVENTS.name: events, STAGING_SONGS.name: songs}
-    return row_counts(staged | {table.name: star.read(table) for table in STAR_TABLES})
+    frames = {STAGING_EVENTS: events, STAGING_SONGS: songs, FACT_SONGPLAYS: star.facts("start_time")}
+    frames |= {dimension: star.read(dimension) for dimension in DIMENSIONS}
+    return row_counts({table.name: rows for table, rows in frames.items()})
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +139,4 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the difference between staged records and facts, with the match rate."""
     events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)
-    return reconcile(events, songs, songplays(events, songs))
+    return reconcile(events, songs, songplays(events, songs, "start_time"))

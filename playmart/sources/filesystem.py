@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,14 +54,22 @@ class Location:
     def make_folder(self, relative: str = "") -> None:
         self._fs.mkdirs(self._path(relative))
 
-    def make_transient_folder(self, relative: str) -> None:
-        """Make a new folder that is removed when the application ends."""
-        path = self._path(relative)
-        if self._fs.exists(path):
-            raise FileExistsError(self.uri(relative))
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-
-    def rename(self, source: str, target: str) -> None:
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {self.uri(source)} to {self.uri(target)}")
+    def make_transient_folder(self, prefix: str) -> str:
+        """Make a new folder that is removed when the application ends, and return its URI."""
+        name = self._make_new_folder(prefix)
+        self._fs.deleteOnExit(self._path(name))
+        return self.uri(name)
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a new folder that is removed at the end of the block, and yield its URI."""
+        name = self._make_new_folder(prefix)
+        try:
+            yield self.uri(name)
+        finally:
+            self._fs.delete(self._path(name), True)
+
+    def _make_new_folder(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(name)
+        return name

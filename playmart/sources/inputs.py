@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.model import STAGING_EVENTS, STAGING_SONGS
+from playmart.sources.json_records import layout_of
 
 ACTIVITY_SCHEMA = f"{STAGING_EVENTS.schema}, log_day date"
 LINES_SCHEMA = "file_path string, line_no bigint, json_text string"
@@ -22,6 +23,14 @@ class Delivery:
     log_paths: list[str]
     song_files: DataFrame
 
+    def __post_init__(self) -> None:
+        """Refuse a wrong path list before a job has touched the warehouse."""
+        layout_of(STAGING_EVENTS, self.log_paths)
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
@@ -41,27 +50,27 @@ def read_paths_table(spark: SparkSession, path: str) -> list[str]:
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged log records, with the `log_day` of the file that delivered each."""
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{data_dir}/activity_log.parquet")
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(table_path(data_dir, "activity_log"))
 
 
 def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged song records."""
-    return spark.read.schema(STAGING_SONGS.schema).parquet(f"{data_dir}/song_catalog.parquet")
+    return spark.read.schema(STAGING_SONGS.schema).parquet(table_path(data_dir, "song_catalog"))
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of newly delivered log files."""
-    return read_lines_table(spark, f"{data_dir}/log_lines.parquet")
+    return read_lines_table(spark, table_path(data_dir, "log_lines"))
 
 
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly delivered song files."""
-    return read_files_table(spark, f"{data_dir}/song_files.parquet")
+    return read_files_table(spark, table_path(data_dir, "song_files"))
 
 
 def log_paths(spark: SparkSession, data_dir: str) -> list[str]:
     """The paths that map a log line's keys to the columns of `staging_events`."""
-    return read_paths_table(spark, f"{data_dir}/log_paths.parquet")
+    return read_paths_table(spark, table_path(data_dir, "log_paths"))
 
 
 def delivery(spark: SparkSession, data_dir: str) -> Delivery:

@@ -7,7 +7,7 @@ without a word. The cleaning functions then convert them, and what they refuse i
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +16,25 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from playmart.functions.cleaning import convert, is_blank, null_if_blank
 from playmart.model import REJECTED_TEXT_FIELDS
 from playmart.session import spread
-from playmart.spec import Table
+from playmart.spec import Field, Table
 
 ACCEPTED, BLANK, MALFORMED, BAD_VALUE = "accepted", "blank", "malformed", "bad_value"
 
+# Columns that tell where a text came from. A table that declares them takes no path for them.
+PROVENANCE = ("file_path", "line_no")
+
+Layout = Mapping[Field, str]
+
 _KEY_STEP = r"""\['([^'?]+)'\]|\["([^"?]+)"\]|\.([^.\[*]+)"""
 _TOP_LEVEL_PATH = re.compile(rf"\$(?:{_KEY_STEP})")
 _ANY_PATH = re.compile(rf"\$(?:{_KEY_STEP}|\[[0-9]+\])+")
 
 _SEAL = "playmart:end-of-record"
-_STRICT = {
+_STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_INTACT = (
-    "_parsed.damaged IS NULL AND get(_parsed.items, 0) IS NOT NULL"
-    " AND get(_parsed.items, 1).seal IS NOT NULL AND is_valid_utf8(json_text)"
-)
 
 _WHOLE_TYPES = ("int", "bigint", "timestamp_ntz")
 _BEYOND_DOUBLE = r"[0-9](?:[0-9.]{15}|[eE]-)"
@@ -41,16 +42,22 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_TOKEN = r"(-?[0-9][-+.eE0-9]*+)"
 
 
-def paths_for(table: Table, paths: Sequence[str] | None) -> list[str]:
-    """Check a path list against `table`. Without one, each column takes the key of its name."""
+def layout_of(table: Table, paths: Sequence[str] | None = None) -> Layout:
+    """Pair the fields of `table` with `paths`, in order. By default each takes its name as key."""
+    filled = [field for field in table.fields if field.name not in PROVENANCE]
     if paths is None:
-        return [f"$['{name}']" for name in table.columns]
-    if len(paths) != len(table.fields):
-        raise ValueError(f"{table.name} has {len(table.fields)} columns but got {len(paths)} paths")
+        return {field: f"$['{field.name}']" for field in filled}
+    if len(paths) != len(filled):
+        raise ValueError(f"{table.name} has {len(filled)} columns but got {len(paths)} paths")
     for path in paths:
         if not _ANY_PATH.fullmatch(path):
             raise ValueError(f"{path!r} is not a path of keys and indexes, like $['tags'][0]")
-    return list(paths)
+    return dict(zip(filled, paths))
+
+
+def typed_part(layout: Layout) -> Layout:
+    """The number and time fields. They alone decide a verdict, as any text fits a text column."""
+    return {field: path for field, path in layout.items() if field.type != "string"}
 
 
 def top_level_key(path: str) -> str | None:
@@ -59,73 +66,53 @@ def top_level_key(path: str) -> str | None:
     return match.group(match.lastindex) if match else None
 
 
-def json_objects(texts: DataFrame) -> DataFrame:
-    """The rows whose `json_text` is exactly one well-formed JSON object."""
-    parsed = _evaluated_once(spread(texts), {"_parsed": _parse(F.col("json_text"), [])})
-    return parsed.where(_INTACT).drop("_parsed")
-
-
-def raw_values(texts: DataFrame, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
+def raw_values(texts: DataFrame, layout: Layout) -> DataFrame:
     """Add to `texts` one column per field, holding the decoded but uncleaned text of its value.
 
     `is_object` tells whether `json_text` is one JSON object; the values mean nothing otherwise.
     """
-    by_column = dict(zip(table.columns, paths_for(table, paths)))
-    top_level = {name: key for name, path in by_column.items() if (key := top_level_key(path))}
-    keys = sorted(set(top_level.values()))
-    nested = len(top_level) < len(by_column)
-
-    def value(name: str) -> Column:
-        if name in top_level:
-            return F.expr(f"get(_parsed.items, 0).key{keys.index(top_level[name])}")
-        return F.try_variant_get("_tree", by_column[name], "string")
-
-    def parse(text: Column) -> dict[str, Column]:
-        tree = {"_tree": F.try_parse_json(text)} if nested else {}
-        return {"_parsed": _parse(text, keys), **tree}
-
-    text = F.col("json_text")
-    intact = F.expr(f"{_INTACT} AND _tree IS NOT NULL" if nested else _INTACT)
-    parsed = _evaluated_once(spread(texts), parse(text))
+    found = _extract(spread(texts), "json_text", {f.name: p for f, p in layout.items()}, "is_object")
+    whole = {field.name: path for field, path in layout.items() if field.type in _WHOLE_TYPES}
+    if not whole:
+        return found
 
     # Spark reads a bare number with a point or an exponent as a double, which can alter a 64-bit
     # id or hide a tiny fraction. The rare record at risk is read again with its numbers quoted.
-    if whole := [value(field.name) for field in table.fields if field.type in _WHOLE_TYPES]:
-        at_risk = intact & F.exists(F.array(*whole), _may_have_changed)
-        exact = parse(F.regexp_replace(text, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"'))
-        parsed = _evaluated_once(
-            parsed, {name: F.when(at_risk, exact[name]).otherwise(F.col(name)) for name in exact}
-        )
-    return parsed.select(
-        *texts.columns, intact.alias("is_object"), *(value(name).alias(name) for name in by_column)
+    at_risk = F.col("is_object") & F.expr(" OR ".join(map(_may_have_changed, whole)))
+    quoted = F.regexp_replace("json_text", f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
+    again = _extract(
+        found.withColumn("_quoted", F.when(at_risk, quoted)),
+        "_quoted",
+        {f"_exact_{name}": path for name, path in whole.items()},
+        "_was_read_again",
     )
+    exact = {name: F.expr(f"coalesce(_exact_{name}, `{name}`)") for name in whole}
+    return again.withColumns(exact).select(found.columns)
 
 
-def conform(texts: DataFrame, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
-    """Add to `texts` the cleaned columns of `table`, a `verdict` and any `bad_columns`.
+def conform(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Add to `texts` the cleaned value of each field, a `verdict` and any `bad_columns`.
 
     The verdict is `accepted`, `blank`, `malformed` (not one JSON object) or `bad_value` (a word,
     an overflow or a fraction where it does not fit).
     """
-    typed = sorted(field.name for field in table.fields if field.type != "string")
-    present = raw_values(texts, table, paths).withColumns(
-        {name: null_if_blank(F.col(name)) for name in table.columns}
-    )
-    converted = present.select(
-        *texts.columns,
-        "is_object",
-        *(F.expr(f"`{name}` IS NOT NULL AS _given_{name}") for name in typed),
-        *(convert(F.col(field.name), field).alias(field.name) for field in table.fields),
+    typed = sorted(field.name for field in typed_part(layout))
+    converted = (
+        raw_values(texts, layout)
+        .withColumns({field.name: null_if_blank(field.name) for field in layout})
+        .selectExpr("*", *(f"`{name}` IS NOT NULL AS _given_{name}" for name in typed))
     )
+    converted = _evaluated_once(converted, **{f.name: convert(f) for f in typed_part(layout)})
     lost = (F.expr(f"IF(_given_{name} AND `{name}` IS NULL, '{name}', NULL)") for name in typed)
     bad_columns = F.when(F.col("is_object"), F.nullif(F.concat_ws(",", *lost), F.lit("")))
     verdict = (
         F.when(bad_columns.isNotNull(), BAD_VALUE)
         .when(F.col("is_object"), ACCEPTED)
-        .when(is_blank(F.col("json_text")), BLANK)
+        .when(is_blank("json_text"), BLANK)
         .otherwise(MALFORMED)
     )
-    return _evaluated_once(converted, {"verdict": verdict, "bad_columns": bad_columns})
+    judged = _evaluated_once(converted, verdict=verdict, bad_columns=bad_columns)
+    return judged.withColumns({f.name: convert(f) for f in layout if f.name not in typed})
 
 
 def accepted(conformed: DataFrame) -> DataFrame:
@@ -142,31 +129,54 @@ def rejected(conformed: DataFrame) -> DataFrame:
     return refused.select([field.name for field in REJECTED_TEXT_FIELDS])
 
 
-def _parse(text: Column, keys: list[str]) -> Column:
-    """Parse `text`, followed by a seal, as a two-item array.
+def _extract(rows: DataFrame, text: str, paths: Mapping[str, str], is_object: str) -> DataFrame:
+    """Add the values at `paths` in the column `text`, and whether it holds one JSON object."""
+    keys = sorted(filter(None, set(map(top_level_key, paths.values()))))
+    # JSON keys are case-sensitive and Spark's column names are not, so values go by position.
+    slots = {key: f"_value{position}" for position, key in enumerate([*keys, _SEAL])}
+    items = f"_parsed.`{_SEAL}`"
+    intact = F.expr(
+        f"""_parsed.damaged IS NULL AND get({items}, 0) IS NOT NULL
+            AND get({items}, 1).`{_SEAL}` IS NOT NULL AND is_valid_utf8({text})"""
+    )
+    nested = {name: path for name, path in paths.items() if not top_level_key(path)}
+    parsed = rows.withColumn("_parsed", _parse_sealed(text, keys))
+    if nested:
+        parsed = parsed.withColumn("_tree", F.try_parse_json(text)).withColumns(
+            {name: F.try_variant_get("_tree", path, "string") for name, path in nested.items()}
+        )
+        intact &= F.col("_tree").isNotNull()
+    sources = {name: slots.get(top_level_key(path), name) for name, path in paths.items()}
+    return (
+        _evaluated_once(parsed, **{is_object: intact})
+        .selectExpr("*", f"inline_outer(slice({items}, 1, 1)) AS ({', '.join(slots.values())})")
+        .selectExpr(*rows.columns, is_object, *(f"`{s}` AS `{name}`" for name, s in sources.items()))
+    )
+
+
+def _parse_sealed(text: str, keys: list[str]) -> Column:
+    """Parse a text, followed by a seal, as a two-item array.
 
     Spark stops reading after the first JSON value and ignores whatever follows. The seal arrives
     as the second item only if nothing but white space follows the record.
     """
     item = StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
     schema = StructType([StructField(_SEAL, ArrayType(item)), StructField("damaged", StringType())])
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"1"}}]}}'))
-    # JSON keys are case-sensitive and Spark's field names are not, so number the fields.
-    numbered = "".join(f"key{i}:string," for i in range(len(keys)))
-    renamed = f"struct<items:array<struct<{numbered}seal:string>>,damaged:string>"
-    return F.from_json(sealed, schema, _STRICT).cast(renamed)
+    sealed = F.expr(f"""'{{"{_SEAL}":[' || {text} || ',{{"{_SEAL}":"1"}}]}}'""")
+    return F.from_json(sealed, schema, _STRICT_JSON)
 
 
-def _may_have_changed(number: Column) -> Column:
-    """True if the parser spelled `number` anew and there are more digits than a double keeps."""
-    text = F.col("json_text")
-    before_comma, before_brace = (text.contains(F.concat(number, F.lit(end))) for end in ",}")
-    respelled = number.contains(".") & ~(before_comma | before_brace)
-    return respelled & F.concat(number, text).rlike(_BEYOND_DOUBLE)
+def _may_have_changed(name: str) -> str:
+    """True if the parser spelled a number anew and there are more digits than a double keeps."""
+    as_written = f"contains(json_text, `{name}` || ',') OR contains(json_text, `{name}` || '}}')"
+    too_long = f"`{name}` || json_text RLIKE r'{_BEYOND_DOUBLE}'"
+    return f"(contains(`{name}`, '.') AND NOT ({as_written}) AND {too_long})"
 
 
-def _evaluated_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Set costly columns through a generator, so that later filters do not repeat the work."""
+    if not columns:
+        return rows
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = (name for name in rows.columns if name not in columns)
-    return rows.select(*kept, F.inline(F.array(values)))
+    computed = rows.withColumn("_once", F.explode(F.array(values))).drop(*columns)
+    return computed.selectExpr("*", "_once.*").drop("_once")

@@ -1,45 +1,41 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results that survive the loss of an executor."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playmart.sources.filesystem import Location
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return Location(spark, configured)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return context.getCheckpointDir()
+    return Location(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It lasts until the application ends."""
-    shared = Location(spark, shared_folder(spark))
-    name = f"playmart-{purpose}-{uuid.uuid4().hex}"
-    shared.make_transient_folder(name)
-    return shared.uri(name)
+    return shared_folder(spark).make_transient_folder(f"playmart-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a scratch table, and return that table.
+    """Compute `rows` once, into a table in the shared folder, and return that table.
 
     This cuts the lineage, fixes values that a recomputation could change, and tells the
     optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
 
 
 def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
@@ -49,3 +45,28 @@ def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFra
     stored = materialize(rows.observe(seen, *(m.alias(name) for m, name in zip(measures, names))))
     values = seen.get
     return stored, [values[name] for name in names]
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""
+    with shared_folder(rows.sparkSession).temporary_folder("playmart-rows") as folder:
+        yield _stored_in(folder, rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors' disks for a block's actions. Lost parts are computed again.
+
+    Each row is kept as one struct. Encoding every column would cost more than a few reads save.
+    """
+    packed = rows.selectExpr("struct(*) AS row").persist(StorageLevel.DISK_ONLY)
+    try:
+        yield packed.selectExpr("row.*")
+    finally:
+        packed.unpersist()
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
@@ -21,15 +21,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.functions.times import date_of
+from playmart.functions.times import Days, date_of, falls_on
 from playmart.sources.filesystem import Location
 from playmart.sources.scratch import scratch_folder
 from playmart.spec import ByDay, Field, Table, to_ddl
 
 BASE_LOAD = "base"
 
-Days = Collection[date | None]
-
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,20 +42,6 @@ def days_of(rows: DataFrame, time: Column | str) -> set[date | None]:
     return {day for (day,) in rows.select(date_of(time)).distinct().collect()}
 
 
-def in_folders_of(table: Table, days: Days) -> Column:
-    """A filter for the `scan` of a dated table: the whole folders that hold `days`."""
-    folders = ",".join(f"'{folder}'" for folder in sorted(_date_folders(table, days))) or "NULL"
-    return F.expr(f"({_folder_sql(table.dating.fields)}) IN ({folders})")
-
-
-def on_days(table: Table, days: Days) -> Column:
-    """A filter for the `scan` of a dated table: the rows of `days`. Other folders stay closed."""
-    day = f"CAST(`{table.dating.column}` AS date)"
-    known = ",".join(f"DATE '{d}'" for d in sorted(filter(None, days))) or "NULL"
-    wanted = F.expr(f"{day} IN ({known}) OR ({day} IS NULL AND {None in days})")
-    return in_folders_of(table, days) & wanted
-
-
 class Warehouse:
     """The tables under one location. It writes only inside the folders of declared tables."""
 
@@ -83,25 +67,39 @@ class Warehouse:
             self._write_no_rows(table, _folder_name(table.folder_fields, (*undated, BASE_LOAD)))
 
     def drop(self, table: Table) -> None:
-        """Drop the table with its rows and bookkeeping, if it exists."""
-        if self.location.is_folder(_home(table)):
-            # A partitioned overwrite without rows leaves no file behind, not even a schema.
-            nothing = self._no_rows((Field("value"), Field("load")))
-            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("load").parquet(self.path(table))
-
-    def scan(self, table: Table) -> DataFrame:
-        """The table's rows with their folder columns. An absent table has no rows."""
+        """Drop the table with its rows and bookkeeping, if it exists.
+
+        A folder that bears the table's name but not its layout is someone else's, and is refused.
+        """
+        if not self.location.is_folder(_home(table)):
+            return
+        outermost = f"{table.folder_fields[0].name}="
+        if not all(name.startswith(outermost) for name in self.location.names(_home(table))):
+            raise FileExistsError(f"{self.path(table)} holds files that are not of this warehouse")
+        # A partitioned overwrite without rows leaves no file behind, not even a schema.
+        nothing = self._no_rows((Field("value"), Field("load")))
+        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("load").parquet(self.path(table))
+
+    def scan(self, table: Table, days: Days | None = None) -> DataFrame:
+        """The table, or the whole date folders that hold `days`, with the folder columns.
+
+        An absent table has no rows.
+        """
         declared = (*_file_fields(table), *table.folder_fields)
         if not self.exists(table):
             return self._no_rows(declared)
-        return self.spark.read.schema(to_ddl(declared)).parquet(self.path(table))
+        rows = self.spark.read.schema(to_ddl(declared)).parquet(self.path(table))
+        if days is None:
+            return rows
+        folders = ",".join(f"'{name}'" for name in sorted(_date_folders(table, days))) or "NULL"
+        return rows.where(f"({_folder_sql(table.dating.fields)}) IN ({folders})")
 
     def read(self, table: Table, days: Days | None = None, load: str | None = None) -> DataFrame:
         """The table's rows, or those of some `days` or one `load`, with the declared columns."""
-        rows = self.scan(table)
+        rows = self.scan(table, days)
         if days is not None:
-            rows = rows.where(on_days(table, days))
+            rows = rows.where(falls_on(table.time_column, days))
         if load is not None:
             rows = rows.where(F.col("load") == load)
         return rows.selectExpr(*(f"`{name}`" for name in table.columns))
@@ -111,12 +109,11 @@ class Warehouse:
 
         Rows that come from `scan` keep their load label. Returns the number of rows written.
         """
-        if table.by_load and "load" not in rows.columns:
-            rows = rows.withColumn("load", F.lit(BASE_LOAD))
+        load = BASE_LOAD if table.by_load and "load" not in rows.columns else None
         if days is None:
-            return self._write(table, rows, lambda folder: True)
+            return self._write(table, rows, load, lambda folder: True)
         dated = _date_folders(table, days)
-        return self._write(table, rows, lambda folder: folder.partition("/load=")[0] in dated)
+        return self._write(table, rows, load, lambda folder: folder.partition("/load=")[0] in dated)
 
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> int:
         """Add `rows` as one load, in place of any earlier attempt under the same label."""
@@ -125,8 +122,7 @@ class Warehouse:
             raise ValueError(f"{table.name} has no load folders to append to")
         if not _LABEL.fullmatch(load):
             raise ValueError(f"{load!r} is not a label of letters, digits, '_' and '-'")
-        labelled = rows.withColumn("load", F.lit(load))
-        return self._write(table, labelled, lambda folder: folder.rpartition("=")[2] == load)
+        return self._write(table, rows, load, lambda folder: folder.rpartition("=")[2] == load)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows`, and return it as stored."""
@@ -171,30 +167,32 @@ class Warehouse:
         session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
         return session
 
-    def _write(self, table: Table, rows: DataFrame, supersedes: Callable[[str], bool]) -> int:
+    def _write(
+        self, table: Table, rows: DataFrame, load: str | None, supersedes: Callable[[str], bool]
+    ) -> int:
         """Write `rows` to their folders, and empty the superseded folders that got none."""
+        label = {"load": F.lit(load)} if load else {}
+        dates = table.dating.folder_columns() if table.dating else {}
         partitions = [field.name for field in table.folder_fields]
-        if table.dating:
-            rows = rows.withColumns(table.dating.folder_columns())
-        rows = rows.selectExpr(
+        rows = rows.withColumns(dates | label).selectExpr(
             *(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in _file_fields(table)),
             *partitions,
         )
         if isinstance(table.dating, ByDay):
             # Without this every task would leave a small file in every day's folder.
             rows = rows.hint("rebalance", "day")
+
         superseded = set(filter(supersedes, self._folders(table)))
+        folder = _folder_sql(table.folder_fields) if superseded else "string(NULL)"
         seen = Observation()
-        observed = rows.observe(
-            seen,
-            F.count("*").alias("rows"),
-            F.collect_set(F.expr(_folder_sql(table.folder_fields))).alias("folders"),
-        )
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partitions).parquet(self.path(table))
+        measures = F.expr("count(*) AS rows"), F.expr(f"collect_set({folder}) AS folders")
+        # The writer sorts by every folder column that it cannot see to be a constant.
+        writer = rows.observe(seen, *measures).withColumns(label).write.partitionBy(partitions)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+
         written = seen.get
-        for folder in sorted(superseded - set(written["folders"])):
-            self._write_no_rows(table, folder)
+        for emptied in sorted(superseded - set(written["folders"])):
+            self._write_no_rows(table, emptied)
         if not written["rows"]:
             self.create(table)
         return written["rows"]

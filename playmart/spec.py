@@ -101,6 +101,13 @@ class Table:
     def required_columns(self) -> list[str]:
         return [f.name for f in self.supplied_fields if f.required or f.name == self.key]
 
+    @property
+    def time_column(self) -> str | None:
+        """The column that dates a row, if there is one."""
+        if self.dating:
+            return self.dating.column
+        return next((field.name for field in self.fields if field.type == "timestamp_ntz"), None)
+
     @property
     def folder_fields(self) -> tuple[Field, ...]:
         """The partition columns, outermost first."""

@@ -6,20 +6,22 @@ A batch is first reduced to what has never been seen. Only that is added to the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import hour_start
 from playmart.jobs.loading import append_unseen
-from playmart.model import FACT_SONGPLAYS
-from playmart.operators.joins import unseen
 from playmart.operators.ranking import top_rows
-from playmart.plans.plays import PLAY, play_records
-from playmart.plans.star import FACT_INPUTS, song_labels, songplays
+from playmart.operators.repeats import digest
+from playmart.plans.plays import PLAY, SONG, play_records
+from playmart.plans.star import FACT_INPUTS, folded_matches, song_labels
+from playmart.session import run_together
 from playmart.sources import inputs
-from playmart.sources.warehouse import Warehouse, on_days
-from playmart.spec import ByDay, Table, fields
+from playmart.sources.scratch import cached
+from playmart.sources.warehouse import Warehouse
+from playmart.spec import ByMonth, Table, fields
 from playmart.streaming.runner import Batch, StreamJob, replay_log
 
 HOURLY_PLAYS = Table(
@@ -29,8 +31,14 @@ HOURLY_PLAYS = Table(
 HOURLY_TOTALS = Table("hourly_totals", HOURLY_PLAYS.fields, owner=HOURLY_PLAYS)
 COUNTED_PLAYS = Table(
     "counted_plays",
-    fields(user_id="bigint", ts="timestamp_ntz", song="string", artist="string", level="string"),
-    dating=ByDay("ts"),
+    fields(ts="timestamp_ntz", level="string", user_id="bigint", song_digest="bigint"),
+    dating=ByMonth("ts"),
+    owner=HOURLY_PLAYS,
+)
+COUNTED_LISTENERS = Table(
+    "counted_listeners",
+    fields(hour_start="timestamp_ntz", level="string", user_id="bigint"),
+    dating=ByMonth("hour_start"),
     owner=HOURLY_PLAYS,
 )
 
@@ -39,7 +47,16 @@ LEADERBOARD = Table(
 )
 SONG_TOTALS = Table("song_totals", fields(song_id="string", plays="bigint"), owner=LEADERBOARD)
 COUNTED_FACTS = Table(
-    "counted_facts", FACT_SONGPLAYS.supplied_fields, dating=ByDay("start_time"), owner=LEADERBOARD
+    "counted_facts",
+    fields(
+        start_time="timestamp_ntz",
+        user_id="bigint",
+        song_id="string",
+        play_digest="bigint",
+        song_digest="bigint",
+    ),
+    dating=ByMonth("start_time"),
+    owner=LEADERBOARD,
 )
 
 
@@ -62,25 +79,29 @@ def hourly_plays_job() -> StreamJob:
     group = ["hour_start", "level"]
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        days = append_unseen(warehouse, COUNTED_PLAYS, play_records(batch.rows, *PLAY), batch.label)
-        stored = warehouse.scan(COUNTED_PLAYS).where(on_days(COUNTED_PLAYS, days))
-        heard = stored.select(hour_start("ts").alias("hour_start"), "level", "user_id", "load")
-        new = heard.where(F.col("load") == batch.label).drop("load")
-        new_listeners = unseen(new.distinct(), heard.where(F.col("load") != batch.label))
-        increase = new.selectExpr(*group, "1 AS plays", "0 AS listeners").union(
-            new_listeners.selectExpr(*group, "0 AS plays", "1 AS listeners")
+        hour = {"hour_start": hour_start("ts")}
+        plays = play_records(batch.rows, *PLAY).withColumns({**hour, "song_digest": digest(SONG)})
+        memory = (COUNTED_PLAYS, COUNTED_LISTENERS)
+        appends = (partial(append_unseen, warehouse, table, plays, batch.label) for table in memory)
+        run_together(warehouse.spark, appends)
+        new_plays, new_listeners = (warehouse.read(table, load=batch.label) for table in memory)
+        increase = (
+            new_plays.withColumns(hour)
+            .selectExpr(*group, "1 AS plays", "0 AS listeners")
+            .union(new_listeners.selectExpr(*group, "0 AS plays", "1 AS listeners"))
         )
         totals = add_to_totals(warehouse, HOURLY_TOTALS, group, increase, batch)
         warehouse.replace(HOURLY_PLAYS, totals)
 
-    return StreamJob("hourly_plays", ("page", *COUNTED_PLAYS.columns), apply)
+    return StreamJob("hourly_plays", ("page", "level", *PLAY), apply)
 
 
 def leaderboard_job(songs: DataFrame, places: int = 10) -> StreamJob:
     """Keeps every song's number of facts, and replaces the leaderboard after each batch."""
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        append_unseen(warehouse, COUNTED_FACTS, songplays(batch.rows, songs), batch.label)
+        with cached(folded_matches(batch.rows, songs, ["song_id"])) as matched:
+            append_unseen(warehouse, COUNTED_FACTS, matched, batch.label)
         new = warehouse.read(COUNTED_FACTS, load=batch.label).selectExpr("song_id", "1 AS plays")
         totals = add_to_totals(warehouse, SONG_TOTALS, ["song_id"], new, batch)
         leaders = F.broadcast(top_rows(totals, [F.desc("plays"), "song_id"], places))
@@ -92,10 +113,10 @@ def leaderboard_job(songs: DataFrame, places: int = 10) -> StreamJob:
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity log into live counts per hour and level, and return the final counts."""
-    return replay_log(hourly_plays_job(), inputs.activity_log(spark, data_dir)).read(HOURLY_PLAYS)
+    return replay_log(hourly_plays_job(), spark, data_dir).read(HOURLY_PLAYS)
 
 
 def stream_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity log into a live top ten of songs, and return the final one."""
     job = leaderboard_job(inputs.song_catalog(spark, data_dir))
-    return replay_log(job, inputs.activity_log(spark, data_dir)).read(LEADERBOARD)
+    return replay_log(job, spark, data_dir).read(LEADERBOARD)

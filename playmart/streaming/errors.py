@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY, span, time_slot
-from playmart.jobs.loading import append_unseen
-from playmart.plans.plays import SESSION, SONG, filled, is_play
-from playmart.sources import inputs
-from playmart.sources.scratch import materialize
+from playmart.operators.joins import lookup
+from playmart.plans.plays import SESSION, SONG, filled, play_records
+from playmart.session import run_together
+from playmart.sources.scratch import materialized
 from playmart.sources.warehouse import Warehouse, days_of
-from playmart.spec import ByDay, Table, fields
+from playmart.spec import ByMonth, Table, fields
 from playmart.streaming.runner import Batch, StreamJob, replay_log
 
 ERROR_CONTEXT = Table(
@@ -26,14 +27,19 @@ ERROR_CONTEXT = Table(
         song="string",
         artist="string",
     ),
-    dating=ByDay("error_ts"),
+    dating=ByMonth("error_ts"),
     by_load=False,
 )
-# Plays and errors in one table: an error is a row without a song.
-PLAYS_AND_ERRORS = Table(
-    "plays_and_errors",
-    fields(user_id="bigint", session_id="bigint", ts="timestamp_ntz", song="string", artist="string"),
-    dating=ByDay("ts"),
+SEEN_ERRORS = Table(
+    "seen_errors",
+    fields(user_id="bigint", session_id="bigint", error_ts="timestamp_ntz"),
+    dating=ByMonth("error_ts"),
+    owner=ERROR_CONTEXT,
+)
+SEEN_PLAYS = Table(
+    "seen_plays",
+    tuple(field for field in ERROR_CONTEXT.fields if field.name != "error_ts"),
+    dating=ByMonth("play_ts"),
     owner=ERROR_CONTEXT,
 )
 
@@ -42,17 +48,18 @@ _SLOT = [*SESSION, "slot"]
 
 
 def plays_before(errors: DataFrame, plays: DataFrame, within: timedelta) -> DataFrame:
-    """Each error with every play of its session from `within` before it, or once with nulls.
+    """Each error with every distinct play of its session from `within` before it, or with nulls.
 
     Both sides meet in time slots, so an error is compared only with the plays around it, however
-    long the session is.
+    long the session is. Only those plays are deduplicated.
     """
-    asking = errors.select(*_ERROR, time_slot("error_ts", within).alias("slot")).alias("error")
-    offered = plays.select(*SESSION, F.col("ts").alias("play_ts"), *SONG, _reach(within))
-    same_slot = F.expr(" AND ".join(f"error.{key} = play.{key}" for key in _SLOT))
+    asking = _with_slots(errors, within)
+    offered = plays.withColumn("slot", time_slot("play_ts", within))
     in_time = F.col("play_ts").between(F.col("error_ts") - span(within), F.col("error_ts"))
-    paired = asking.join(offered.alias("play"), same_slot & in_time, "left")
-    return paired.select(*(f"error.{name}" for name in _ERROR), "play_ts", *SONG)
+    nearby = lookup(offered, asking.select(_SLOT).distinct(), _SLOT, "left_semi").distinct()
+    pairs = nearby.join(asking, _SLOT).where(in_time).drop("slot")
+    alone = errors.join(pairs.select(_ERROR).distinct(), _ERROR, "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True)
 
 
 def error_context_job(within: timedelta = timedelta(minutes=10)) -> StreamJob:
@@ -61,38 +68,37 @@ def error_context_job(within: timedelta = timedelta(minutes=10)) -> StreamJob:
         raise ValueError("an error's context reaches back at most one day")
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        arrived = _plays_and_errors(batch.rows)
-        days = append_unseen(warehouse, PLAYS_AND_ERRORS, arrived, batch.label)
-        nearby = warehouse.read(PLAYS_AND_ERRORS, days | {day + DAY for day in days})
-        affected = materialize(
-            nearby.where("song IS NULL")
-            .select(*SESSION, F.col("ts").alias("error_ts"), time_slot("ts", within).alias("slot"))
-            .join(arrived.select(*SESSION, _reach(within)).distinct(), _SLOT, "left_semi")
-            .drop("slot")
+        arrived = batch.rows.where(filled(*SESSION, "ts"))
+        errors = arrived.where(F.col("page") == "Error").withColumnRenamed("ts", "error_ts")
+        plays = play_records(arrived, *SONG).withColumnRenamed("ts", "play_ts")
+        days, _, _ = run_together(
+            warehouse.spark,
+            [
+                partial(days_of, arrived, "ts"),
+                partial(warehouse.append, SEEN_ERRORS, errors, batch.label),
+                partial(warehouse.append, SEEN_PLAYS, plays, batch.label),
+            ],
         )
-        error_days = days_of(affected, "error_ts")
-        if not error_days:
-            return
-        context = warehouse.read(PLAYS_AND_ERRORS, error_days | {day - DAY for day in error_days})
-        pairs = plays_before(affected, context.where("song IS NOT NULL"), within)
-        kept = warehouse.read(ERROR_CONTEXT, error_days).join(affected, _ERROR, "left_anti")
-        warehouse.replace(ERROR_CONTEXT, kept.unionByName(pairs), error_days)
-
-    return StreamJob("error_context", ("page", *PLAYS_AND_ERRORS.columns), apply)
+        error_days = days | {day + DAY for day in days - {date.max}}
+        play_days = error_days | {day - DAY for day in days - {date.min}}
 
+        slots = arrived.select(*SESSION, time_slot("ts", within).alias("slot")).distinct()
+        known = _with_slots(warehouse.read(SEEN_ERRORS, error_days).distinct(), within)
+        with materialized(known.join(slots, _SLOT, "semi").select(_ERROR).distinct()) as affected:
+            pairs = plays_before(affected, warehouse.read(SEEN_PLAYS, play_days), within)
+            stored = warehouse.scan(ERROR_CONTEXT, error_days).select(ERROR_CONTEXT.columns)
+            kept = lookup(stored, affected, _ERROR, "left_anti")
+            warehouse.replace(ERROR_CONTEXT, kept.unionByName(pairs), error_days)
 
-def _plays_and_errors(events: DataFrame) -> DataFrame:
-    relevant = (F.col("page") == "Error") | (is_play() & filled(*SONG))
-    texts = (F.when(is_play(), F.col(name)).alias(name) for name in SONG)
-    return events.where(filled(*SESSION, "ts") & relevant).select(*SESSION, "ts", *texts)
+    return StreamJob("error_context", ("page", *SESSION, "ts", *SONG), apply)
 
 
-def _reach(within: timedelta) -> Column:
-    """The two slots in which an error can lie that comes at most `within` after the row."""
-    slot = time_slot("ts", within)
-    return F.explode(F.array(slot, slot + 1)).alias("slot")
+def _with_slots(errors: DataFrame, within: timedelta) -> DataFrame:
+    """Each error with the two time slots that hold whatever came at most `within` before it."""
+    own = time_slot("error_ts", within)
+    return errors.withColumn("slot", F.explode(F.array(own - 1, own)))
 
 
 def stream_error_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity log into pairs of an error and a song before it; return the pairs."""
-    return replay_log(error_context_job(), inputs.activity_log(spark, data_dir)).read(ERROR_CONTEXT)
+    return replay_log(error_context_job(), spark, data_dir).read(ERROR_CONTEXT)

@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playmart.jobs.incremental import add_facts, play_days
-from playmart.jobs.loading import PROVENANCE, load_json
+from playmart.jobs.incremental import add_facts
+from playmart.jobs.loading import load_json
 from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.plans.star import FACT_INPUTS
 from playmart.sources import inputs
-from playmart.sources.json_records import paths_for
+from playmart.sources.json_records import PROVENANCE, layout_of
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table, fields
-from playmart.streaming.runner import REPLAY_BATCHES, Batch, StreamJob, replay, replay_log
+from playmart.streaming.runner import Batch, StreamJob, replay, replay_log
 
 STREAMED_EVENTS = Table(
     "staging_events_streamed",
@@ -25,10 +24,10 @@ STREAMED_EVENTS = Table(
 
 def log_ingest_job(paths: Sequence[str]) -> StreamJob:
     """Appends each accepted line to staging, with its origin, and quarantines each bad one."""
-    checked = paths_for(STAGING_EVENTS, paths)
+    layout = layout_of(STREAMED_EVENTS, paths)
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        load_json(warehouse, STREAMED_EVENTS, batch.rows, checked, append_as=batch.label)
+        load_json(warehouse, STREAMED_EVENTS, batch.rows, layout, append_as=batch.label)
 
     return StreamJob("log_ingest", (*PROVENANCE, "json_text"), apply)
 
@@ -37,19 +36,19 @@ def songplays_job(songs: DataFrame) -> StreamJob:
     """Appends each new fact to the fact table, and quarantines plays that lack a value."""
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        add_facts(warehouse, batch.rows, songs, batch.label, play_days(batch.rows))
+        add_facts(warehouse, batch.rows, songs, batch.label)
 
     return StreamJob("songplays", FACT_INPUTS, apply)
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered log files into staging, exactly once, and return the stored table."""
-    job, lines = log_ingest_job(inputs.log_paths(spark, data_dir)), inputs.log_lines(spark, data_dir)
-    batch_of = F.pmod(F.xxhash64("file_path"), REPLAY_BATCHES)
-    return replay(job, lines, batch_of, Warehouse.scratch(spark)).read(STREAMED_EVENTS)
+    job = log_ingest_job(inputs.log_paths(spark, data_dir))
+    lines = inputs.table_path(data_dir, "log_lines")
+    return replay(job, lines, inputs.LINES_SCHEMA, Warehouse.scratch(spark)).read(STREAMED_EVENTS)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity log into the fact table, dropping resent plays, and return the table."""
     job = songplays_job(inputs.song_catalog(spark, data_dir))
-    return replay_log(job, inputs.activity_log(spark, data_dir)).read(FACT_SONGPLAYS)
+    return replay_log(job, spark, data_dir).read(FACT_SONGPLAYS)

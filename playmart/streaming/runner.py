@@ -1,26 +1,29 @@
-"""Running a streaming job over an inbox folder, and replaying a stored table through one.
+"""Running a streaming job over a folder of arriving files, and replaying a table through one.
 
 Records can be weeks late and must still count exactly once, so no watermark could ever be right,
-and a state store without one grows for ever. The jobs keep their memory in warehouse tables
-instead, split by date, and open only the dates that a batch touches. Every write carries its
-batch's label or is a merge that can be repeated, so a batch that runs twice counts once.
+and a state store without one grows for ever on the executors. The jobs keep their memory in
+warehouse tables instead, split by date, and open only the dates that a batch touches. Every write
+carries its batch's label or is a merge that can be repeated, so a batch that runs twice counts once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from playmart.sources.filesystem import Location
+from playmart.sources import inputs
 from playmart.sources.scratch import scratch_folder
 from playmart.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
+_ROWS_PER_FEED_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -40,6 +43,16 @@ class StreamJob:
     apply: Callable[[Warehouse, Batch], None]
 
 
+def arriving(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that land in `folder`, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def start(
     job: StreamJob, stream: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -56,27 +69,38 @@ def start(
     return writer.start(checkpointLocation=warehouse.location.uri(f"_streams/{job.name}"))
 
 
-def replay(job: StreamJob, rows: DataFrame, batch_of: Column, warehouse: Warehouse) -> Warehouse:
-    """Feed stored `rows` to `job` through an inbox, stopping and restarting after each batch.
+def replay(
+    job: StreamJob, table: str, schema: str, warehouse: Warehouse, batches: int = REPLAY_BATCHES
+) -> Warehouse:
+    """Stream a Parquet `table` through `job` in several batches, with a restart after the first.
 
-    `batch_of` numbers the batches in the order of their arrival.
+    The table's own files are streamed. Only one with too few of them is first cut into more.
     """
-    spark = warehouse.spark
-    feed = Location(spark, scratch_folder(spark, "feed"))
-    numbered = rows.select(*job.columns, batch_of.cast("int").alias("batch"))
-    numbered.write.partitionBy("batch").parquet(feed.uri("held"))
-    feed.make_folder("inbox")
-    reader = spark.readStream.schema(numbered.drop("batch").schema)
-    stream = reader.option("recursiveFileLookup", True).parquet(feed.uri("inbox"))
-    for name in sorted(feed.names("held"), key=lambda name: int(name.partition("=")[2])):
-        feed.rename(f"held/{name}", f"inbox/{name}")
-        start(job, stream, warehouse).awaitTermination()
+    rows = warehouse.spark.read.schema(schema).parquet(table).select(*job.columns)
+    folder, files = table, len(rows.inputFiles())
+    if files < max(batches, 2):
+        folder, files = _cut_into_files(rows, batches)
+    stream = arriving(warehouse.spark, folder, rows.schema, ceil(files / batches))
+
+    first = start(job, stream, warehouse, every="365 days")
+    try:
+        while not (first.lastProgress or first.awaitTermination(0.02)):
+            continue
+    finally:
+        first.stop()
+    start(job, stream, warehouse).awaitTermination()
     return warehouse
 
 
-def replay_log(job: StreamJob, events: DataFrame, batches: int = REPLAY_BATCHES) -> Warehouse:
-    """Replay an activity log into a scratch warehouse, in the order in which it was delivered."""
-    day = F.unix_date("log_day")
-    first, last = events.agg(F.min(day), F.max(day)).fillna(0).first()
-    batch_of = F.floor(batches * (day - first) / (last - first + 1))
-    return replay(job, events, batch_of, Warehouse.scratch(events.sparkSession))
+def replay_log(job: StreamJob, spark: SparkSession, data_dir: str) -> Warehouse:
+    """Replay the activity log of a data folder into a scratch warehouse."""
+    table = inputs.table_path(data_dir, "activity_log")
+    return replay(job, table, inputs.ACTIVITY_SCHEMA, Warehouse.scratch(spark))
+
+
+def _cut_into_files(rows: DataFrame, at_least: int) -> tuple[str, int]:
+    """Copy `rows` into a scratch folder, and return it with its number of files."""
+    folder = scratch_folder(rows.sparkSession, "feed")
+    per_file = min(ceil(rows.count() / at_least), _ROWS_PER_FEED_FILE)
+    rows.write.option("maxRecordsPerFile", per_file).parquet(folder, "append")
+    return folder, len(rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles())

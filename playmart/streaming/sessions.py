@@ -7,18 +7,20 @@ session, so sessions are built from slots, of which even the busiest account has
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY, date_of, span, time_slot
+from playmart.functions.times import date_of, instant, span, time_slot
 from playmart.jobs.loading import append_unseen
 from playmart.operators.joins import lookup
-from playmart.plans.plays import PLAY, play_records
-from playmart.sources import inputs
-from playmart.sources.scratch import materialize
+from playmart.operators.repeats import digest
+from playmart.plans.plays import PLAY, SONG, play_records
+from playmart.session import run_together
+from playmart.sources.scratch import materialized
 from playmart.sources.warehouse import Warehouse, days_of
-from playmart.spec import ByDay, Table, fields
+from playmart.spec import ByMonth, Table, fields
 from playmart.streaming.runner import Batch, StreamJob, replay_log
 
 LISTENING_SESSIONS = Table(
@@ -30,17 +32,18 @@ LISTENING_SESSIONS = Table(
         plays="bigint",
         artists="bigint",
     ),
-    dating=ByDay("ended_at"),
+    dating=ByMonth("ended_at"),
     by_load=False,
 )
 SESSION_PLAYS = Table(
     "session_plays",
-    fields(user_id="bigint", ts="timestamp_ntz", song="string", artist="string"),
-    dating=ByDay("ts"),
+    fields(user_id="bigint", ts="timestamp_ntz", song_digest="bigint", artist_digest="bigint"),
+    dating=ByMonth("ts"),
     owner=LISTENING_SESSIONS,
 )
 
 _SESSION = ["user_id", "started_at", "ended_at"]
+_SLOT = ["user_id", "slot"]
 
 
 def touched_sessions(stored: DataFrame, plays: DataFrame, idle: timedelta) -> DataFrame:
@@ -71,37 +74,38 @@ def listening_sessions_job(idle: timedelta = timedelta(minutes=30)) -> StreamJob
     """Replaces the sessions that a batch touches, recounting them from the stored plays."""
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        plays = play_records(batch.rows, *PLAY)
-        play_days = append_unseen(warehouse, SESSION_PLAYS, plays, batch.label)
-        if not play_days:
+        digests = {f"{name}_digest": digest([name]) for name in SONG}
+        plays = play_records(batch.rows, *PLAY).withColumns(digests)
+        remember = partial(append_unseen, warehouse, SESSION_PLAYS, plays, batch.label)
+        days, _ = run_together(warehouse.spark, [partial(days_of, plays, "ts"), remember])
+        if not days:
             return
-        reachable = F.date_add("day", (idle + DAY).days) >= min(play_days)
-        stored = warehouse.scan(LISTENING_SESSIONS).where(reachable)
-        touched = materialize(touched_sessions(stored, plays, idle))
-        covered = F.explode(F.sequence(date_of("started_at"), date_of("ended_at"))).alias("day")
-        days = days_of(touched.select(covered), "day")
-
-        slot = ["user_id", "slot"]
-        slots = touched.withColumn(
-            "slot", F.explode(F.sequence(time_slot("started_at", idle), time_slot("ended_at", idle)))
-        )
-        known = warehouse.read(SESSION_PLAYS, days).withColumn("slot", time_slot("ts", idle))
-        recounted = (
-            lookup(known, slots, slot)
-            .groupBy(_SESSION)
-            .agg(F.count("*").alias("plays"), F.count_distinct("artist").alias("artists"))
-        )
-        kept = (
-            warehouse.read(LISTENING_SESSIONS, days)
-            .withColumn("slot", time_slot("ended_at", idle))
-            .join(slots, slot, "left_anti")
-        )
-        warehouse.replace(LISTENING_SESSIONS, kept.drop("slot").unionByName(recounted), days)
+        reachable = F.col("ended_at") >= instant(min(days)) - span(idle)
+        stored = warehouse.read(LISTENING_SESSIONS).where(reachable)
+        with materialized(touched_sessions(stored, plays, idle)) as touched:
+            _recount(warehouse, touched, idle)
 
     return StreamJob("listening_sessions", ("page", *PLAY), apply)
 
 
+def _recount(warehouse: Warehouse, touched: DataFrame, idle: timedelta) -> None:
+    """Store the `touched` sessions with their counts, in place of the sessions that they cover."""
+    covered = F.explode(F.sequence(date_of("started_at"), date_of("ended_at"))).alias("day")
+    days = days_of(touched.select(covered), "day")
+    every_slot = F.sequence(time_slot("started_at", idle), time_slot("ended_at", idle))
+    slots = touched.withColumn("slot", F.explode(every_slot))
+
+    plays = warehouse.read(SESSION_PLAYS, days).withColumn("slot", time_slot("ts", idle))
+    recounted = (
+        lookup(plays, slots, _SLOT)
+        .groupBy(_SESSION)
+        .agg(F.count("*").alias("plays"), F.count_distinct("artist_digest").alias("artists"))
+    )
+    stored = warehouse.scan(LISTENING_SESSIONS, days)
+    kept = stored.withColumn("slot", time_slot("ended_at", idle)).join(slots, _SLOT, "left_anti")
+    warehouse.replace(LISTENING_SESSIONS, kept.select(recounted.columns).union(recounted), days)
+
+
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity log into sessions that end after thirty idle minutes; return them."""
-    events = inputs.activity_log(spark, data_dir)
-    return replay_log(listening_sessions_job(), events).read(LISTENING_SESSIONS)
+    return replay_log(listening_sessions_job(), spark, data_dir).read(LISTENING_SESSIONS)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans.plays import filled, is_play
-from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table, fields
 from playmart.streaming.runner import Batch, StreamJob, replay_log
@@ -65,5 +64,5 @@ def user_state_job() -> StreamJob:
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity log into one current row per user, and return the final rows."""
-    warehouse = replay_log(user_state_job(), inputs.activity_log(spark, data_dir))
+    warehouse = replay_log(user_state_job(), spark, data_dir)
     return warehouse.read(USER_STATE).drop(*(f"{name}_seen" for name in _TRACKED))

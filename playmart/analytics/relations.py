@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR, time_slot
 from playmart.operators.cooccurrence import top_partners
-from playmart.operators.graphs import communities, connected_components, page_rank
+from playmart.operators.graphs import both_ways, communities, connected_components, page_rank
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_next
 from playmart.operators.similarity import similar_sets
@@ -20,15 +20,23 @@ from playmart.sources.scratch import materialize
 
 
 def moves_between(facts: DataFrame, column: str) -> DataFrame:
-    """How often, as `weight`, a session goes from one value of `column` straight to another."""
+    """How often, as `weight`, a session goes from one value of `column` straight to another.
+
+    Every fact counts once. Its `target` is null if no different value follows it in a session.
+    """
     order = ["start_time", "song_id", "artist_id"]
-    in_sessions = facts.where(filled("session_id")).select(*SESSION, *order)
-    return (
-        with_next(in_sessions, SESSION, time_slot("start_time", HOUR), order, target=column)
-        .where(F.col(column) != F.col("target"))
-        .groupBy(F.col(column).alias("source"), "target")
-        .agg(F.count("*").alias("weight"))
+    followed = with_next(
+        facts.select(SESSION_FACT), SESSION, time_slot("start_time", HOUR), order, following=column
     )
+    target = F.when(filled("session_id") & (F.col("following") != F.col(column)), F.col("following"))
+    by_move = followed.groupBy(F.col(column).alias("source"), target.alias("target"))
+    return by_move.agg(F.count("*").alias("weight"))
+
+
+def neighbours(moves: DataFrame) -> DataFrame:
+    """The `weight` of the `moves_between` two values in either direction, once from each end."""
+    either_way = both_ways(moves.where(filled("target")))
+    return either_way.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def related_artists(facts: DataFrame, places: int = 10, min_sessions: int = 2) -> DataFrame:
@@ -75,9 +83,7 @@ def listening_communities(facts: DataFrame, songs: DataFrame, resolution: float
 
 def flow_ranks(facts: DataFrame) -> DataFrame:
     """Every played artist's PageRank over the moves from artist to artist within sessions."""
-    artists = facts.select(F.col("artist_id").alias("node"))
-    ranks = page_rank(artists, moves_between(facts, "artist_id"))
-    return ranks.withColumnRenamed("node", "artist_id")
+    return page_rank(moves_between(facts, "artist_id")).withColumnRenamed("node", "artist_id")
 
 
 def identity_groups(songs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.model import STAR_TABLES, row_quarantine, text_quarantine
 from playmart.spec import Table
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -39,8 +40,10 @@ def all_queries() -> dict[str, Query]:
 
 
 def all_tables() -> list[Table]:
-    """Every table that some job declares, without the quarantines."""
+    """Every table that some job declares, and the quarantines of those that are loaded."""
     found = {item for m in _modules() for item in vars(m).values() if isinstance(item, Table)}
+    found |= {text_quarantine(table) for table in found if table.name.startswith("staging_")}
+    found |= {row_quarantine(table) for table in STAR_TABLES}
     return sorted(found, key=lambda table: table.name)
 
 

@@ -8,10 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.catalog import all_queries
+from playmart.catalog import all_queries, all_tables
 from playmart.jobs import etl
+from playmart.jobs.daily_summary import apply_log
+from playmart.jobs.dimensions import merge_songs, merge_users
 from playmart.jobs.exports import export_wide
 from playmart.jobs.incremental import apply_delivery
+from playmart.jobs.level_history import merge_levels
 from playmart.jobs.loading import LoadRefused
 from playmart.jobs.purge import purge_users
 from playmart.jobs.repairs import add_songs, rebuild_month
@@ -24,6 +27,12 @@ from playmart.quality.star import orphan_keys, quarantine_causes, repeated_keys
 from playmart.session import start_session
 from playmart.sources import files, inputs
 from playmart.sources.warehouse import Warehouse
+from playmart.streaming import runner
+from playmart.streaming.counters import hourly_plays_job, leaderboard_job
+from playmart.streaming.errors import error_context_job
+from playmart.streaming.ingest import log_ingest_job, songplays_job
+from playmart.streaming.sessions import listening_sessions_job
+from playmart.streaming.users import user_state_job
 
 _log = logging.getLogger("playmart")
 
@@ -42,6 +51,19 @@ _OPTIONS = {
     "target": {"required": True, "help": "location under which songplays_wide is kept"},
     "data": {"required": True, "help": "folder that holds the input tables"},
     "output": {"help": "new folder for the whole result as Parquet; otherwise some rows are shown"},
+    "events": {"required": True, "help": "Parquet table of staged log records"},
+    "records": {"required": True, "help": "Parquet table of staged song records"},
+    "inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "every": {"help": "keep running and look for input this often, like '1 minute'"},
+}
+
+_EVENT_STREAMS: dict[str, Callable[[Warehouse], runner.StreamJob]] = {
+    "songplays": lambda warehouse: songplays_job(warehouse.read(STAGING_SONGS)),
+    "top-songs": lambda warehouse: leaderboard_job(warehouse.read(STAGING_SONGS)),
+    "hourly-plays": lambda warehouse: hourly_plays_job(),
+    "user-state": lambda warehouse: user_state_job(),
+    "listening-sessions": lambda warehouse: listening_sessions_job(),
+    "error-context": lambda warehouse: error_context_job(),
 }
 
 
@@ -82,9 +104,15 @@ def _parser() -> ArgumentParser:
     add(_refresh, "warehouse", *sources)
     add(_add_log, "warehouse", "log", "log-paths")
     add(_add_songs, "warehouse", "songs")
+    add(_merge_users, "warehouse", "events")
+    add(_merge_songs, "warehouse", "records")
+    add(_summarize, "warehouse", "events")
     add(_backfill, "warehouse", "year", "month")
     add(_purge, "warehouse", "users")
     add(_export, "warehouse", "target")
+    add(_stream_log, "warehouse", "inbox", "log-paths", "every")
+    add(_stream, "warehouse", "inbox", "every").add_argument("job", choices=_EVENT_STREAMS)
+    add(_sql, "warehouse", "output").add_argument("statement", help="a query in Spark SQL")
     add(_list)
     add(_query, "data", "output").add_argument("name", help="a query that `list` shows")
     return parser
@@ -140,6 +168,28 @@ def _add_songs(options: Namespace) -> None:
     _log.info("%d plays recovered", add_songs(warehouse, _song_files(warehouse.spark, options)))
 
 
+def _merge_users(options: Namespace) -> None:
+    """Merge log records into the current users and into their level history."""
+    warehouse = _loaded_warehouse(options)
+    events = warehouse.spark.read.parquet(options.events)
+    merge_levels(warehouse, events)
+    _show(merge_users(warehouse, events).groupBy("change").count())
+
+
+def _merge_songs(options: Namespace) -> None:
+    """Merge song records into the dimension that has one row per song."""
+    warehouse = _loaded_warehouse(options)
+    records = warehouse.spark.read.parquet(options.records)
+    _show(merge_songs(warehouse, records).groupBy("change").count())
+
+
+def _summarize(options: Namespace) -> None:
+    """Add the facts of some log records, and update the daily summary of their dates."""
+    warehouse = _loaded_warehouse(options)
+    events = warehouse.spark.read.parquet(options.events)
+    apply_log(warehouse, events, warehouse.read(STAGING_SONGS))
+
+
 def _backfill(options: Namespace) -> None:
     """Rebuild one month of the fact table from staging."""
     warehouse = _loaded_warehouse(options)
@@ -162,6 +212,30 @@ def _export(options: Namespace) -> None:
     _log.info("%d plays exported", exported)
 
 
+def _stream_log(options: Namespace) -> None:
+    """Stream arriving log lines into staging, from where the last run stopped."""
+    warehouse = _warehouse(options)
+    lines = runner.arriving(warehouse.spark, options.inbox, inputs.LINES_SCHEMA)
+    job = log_ingest_job(_log_paths(warehouse.spark, options))
+    runner.start(job, lines, warehouse, options.every).awaitTermination()
+
+
+def _stream(options: Namespace) -> None:
+    """Stream arriving log records into a live table, from where the last run stopped."""
+    warehouse = _loaded_warehouse(options)
+    events = runner.arriving(warehouse.spark, options.inbox, STAGING_EVENTS.schema)
+    job = _EVENT_STREAMS[options.job](warehouse)
+    runner.start(job, events, warehouse, options.every).awaitTermination()
+
+
+def _sql(options: Namespace) -> None:
+    """Run a query of your own over the stored tables and their quarantines."""
+    warehouse = _loaded_warehouse(options)
+    for table in filter(warehouse.exists, all_tables()):
+        warehouse.register(table)
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
 def _list(options: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -172,11 +246,7 @@ def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     if options.name not in all_queries():
         raise ValueError(f"there is no query named {options.name!r}")
-    result = all_queries()[options.name](start_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(all_queries()[options.name](start_session(), options.data), options)
 
 
 def _warehouse(options: Namespace) -> Warehouse:
@@ -212,7 +282,15 @@ def _song_files(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _delivery(options: Namespace) -> inputs.Delivery:
     spark = start_session()
-    return inputs.Delivery(*(read(spark, options) for read in (_log_lines, _log_paths, _song_files)))
+    paths = _log_paths(spark, options)
+    return inputs.Delivery(_log_lines(spark, options), paths, _song_files(spark, options))
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _show(result)
 
 
 def _show(result: DataFrame) -> None:

@@ -48,12 +48,12 @@ def to_whole(name: str) -> Column:
     text = f"`{name}`"
     plain = f"NOT contains({text}, '.') AND string(try_cast({text} AS bigint)) = {text}"
     rounded = f"try_cast(try_cast({text} AS decimal(20,0)) AS bigint)"
-    mantissa = f"substring_index(upper({text}), 'E', 1)"
+    digits = f"btrim(replace(substring_index(upper({text}), 'E', 1), '.'), '{_PADDING}')"
     # Rounding lost nothing if the significant digits are still the same.
-    intact = f"btrim(replace({mantissa}, '.'), '{_PADDING}') = btrim(string({rounded}), '-0')"
+    exact = f"CASE {digits} WHEN '' THEN 0 WHEN btrim(string({rounded}), '-0') THEN {rounded} END"
     return F.expr(
         f"""CASE WHEN {plain} THEN try_cast({text} AS bigint)
-                 WHEN {text} RLIKE r'{_NUMBER}' AND {intact} THEN {rounded} END"""
+                 WHEN {text} RLIKE r'{_NUMBER}' THEN {exact} END"""
     )
 
 

@@ -14,15 +14,7 @@ from playmart.catalog import all_tables
 from playmart.functions.cleaning import to_whole
 from playmart.functions.times import date_of
 from playmart.jobs.star_tables import fill_star
-from playmart.model import (
-    DIM_TIME,
-    DIM_USERS,
-    FACT_SONGPLAYS,
-    STAGING_EVENTS,
-    STAR_TABLES,
-    row_quarantine,
-    text_quarantine,
-)
+from playmart.model import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.operators.joins import lookup
 from playmart.plans.plays import filled, last_log_days
 from playmart.plans.star import time_candidates
@@ -59,18 +51,12 @@ def purge_users(warehouse: Warehouse, users: DataFrame, user_key: str = "userId"
     """
     # The list is fixed first, because it may have been derived from the tables about to change.
     users = materialize(users.select("user_id").distinct())
-    declared = all_tables()
-    typed = [*declared, *map(row_quarantine, STAR_TABLES)]
-    raw = [text_quarantine(table) for table in declared if table not in STAR_TABLES]
-    deletions = [
-        partial(_purge_rows, warehouse, table, users)
-        for table in typed
-        if "user_id" in table.columns and warehouse.exists(table)
-    ]
-    deletions += [
-        partial(_purge_texts, warehouse, table, users, user_key)
-        for table in filter(warehouse.exists, raw)
-    ]
+    deletions = []
+    for table in filter(warehouse.exists, all_tables()):
+        if "user_id" in table.columns:
+            deletions.append(partial(_purge_rows, warehouse, table, users))
+        elif "json_text" in table.columns:
+            deletions.append(partial(_purge_texts, warehouse, table, users, user_key))
     purged = run_together(warehouse.spark, deletions)
     if warehouse.exists(DIM_TIME):
         purged.append(_purge_times(warehouse))

@@ -11,8 +11,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.analytics.relations import moves_between
-from playmart.operators.graphs import both_ways
+from playmart.analytics.relations import moves_between, neighbours
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_all, top_rows
 from playmart.plans.plays import SESSION_FACT
@@ -26,8 +25,8 @@ SONG_VECTORS = Table("song_vectors", fields(song_id="string", plays="bigint", ve
 
 def learn_vectors(facts: DataFrame, dimensions: int = 24, iterations: int = 6) -> DataFrame:
     """Every song of `facts` with its `plays` and a `vector` of length 1."""
-    facts = materialize(facts.select(SESSION_FACT))
-    counted = facts.groupBy("song_id").agg(F.count("*").alias("plays"))
+    moves = materialize(moves_between(facts, "song_id"))
+    counted = moves.groupBy(F.col("source").alias("song_id")).agg(F.sum("weight").alias("plays"))
     songs, (count,) = materialize_and_measure(
         rank_all(counted, ["song_id"], "plays").selectExpr("song_id", "plays", "place AS id"),
         F.count("*"),
@@ -49,7 +48,7 @@ def learn_vectors(facts: DataFrame, dimensions: int = 24, iterations: int = 6) -
         numItemBlocks=blocks,
         seed=1,
     )
-    factors = factorization.fit(materialize(_affinities(facts, songs))).itemFactors
+    factors = factorization.fit(materialize(_affinities(moves, songs))).itemFactors
     sized = songs.join(factors, "id").withColumn("norm", F.sqrt(_dot("features", "features")))
     vector = F.expr("transform(features, x -> CAST(coalesce(try_divide(x, norm), 0) AS float))")
     return sized.select("song_id", "plays", vector.alias("vector"))
@@ -65,15 +64,12 @@ def similar_songs(vectors: DataFrame, song_id: str, count: int = 10) -> DataFram
     return top_rows(scored, [F.desc("similarity"), "song_id"], count)
 
 
-def _affinities(facts: DataFrame, songs: DataFrame) -> DataFrame:
+def _affinities(moves: DataFrame, songs: DataFrame) -> DataFrame:
     """Positive pointwise mutual information of neighbouring songs, by their numeric ids.
 
     Every song also counts as its own neighbour, so that one heard only alone gets a vector too.
     """
-    adjacent = both_ways(moves_between(facts, "song_id")).groupBy("source", "target")
-    pairs, (total,) = materialize_and_measure(
-        adjacent.agg(F.sum("weight").alias("weight")), F.sum("weight")
-    )
+    pairs, (total,) = materialize_and_measure(neighbours(moves), F.sum("weight"))
     degrees = pairs.groupBy(F.col("source").alias("song_id")).agg(F.sum("weight").alias("degree"))
     known = materialize(songs.join(degrees, "song_id").select("song_id", "id", "degree"))
     for end in ("source", "target"):

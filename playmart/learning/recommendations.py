@@ -13,9 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.analytics.relations import moves_between
+from playmart.analytics.relations import moves_between, neighbours
 from playmart.functions.times import instant
-from playmart.operators.graphs import both_ways
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_all, top_per_group
 from playmart.plans.plays import SESSION_FACT
@@ -50,7 +49,8 @@ def recommend(facts: DataFrame, count: int = 10) -> DataFrame:
     order = ["shelf", F.desc("listeners"), "song_id"]
     stock = materialize(rank_all(songs, order, "listeners").withColumnRenamed("place", "position"))
 
-    likings = _likings(lookup(listens, songs.select("song_id", "shelf"), ["song_id"]), facts)
+    shelved = lookup(listens, songs.select("song_id", "shelf"), ["song_id"])
+    likings = _likings(shelved, materialize(_nearby_shelves(facts)))
     offered = _positions_to_try(likings, stock, count)
     scored = (
         lookup(offered, stock.select("position", "song_id", "listeners"), ["position"])
@@ -66,23 +66,28 @@ def _shelf_of(artist_column: str) -> Column:
     return F.concat(F.lit("artist/"), artist_column)
 
 
-def _likings(shelved_listens: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per user and shelf, the `liking` and the number of its songs that are already `known`."""
-    moves = both_ways(moves_between(facts, "artist_id")).groupBy("source", "target").sum("weight")
-    nearest = top_per_group(moves, ["source"], [F.desc("sum(weight)"), "target"], NEIGHBOURS)
-    share = F.col("sum(weight)") / F.sum("sum(weight)").over(Window.partitionBy("source"))
-    neighbours = materialize(
-        nearest.select(
-            _shelf_of("source").alias("shelf"), _shelf_of("target").alias("near"), share.alias("share")
-        )
+def _nearby_shelves(facts: DataFrame) -> DataFrame:
+    """For each artist's `shelf`, the `share` of its liking that goes to each shelf `near` it."""
+    adjacent = neighbours(moves_between(facts, "artist_id"))
+    nearest = top_per_group(adjacent, ["source"], [F.desc("weight"), "target"], NEIGHBOURS)
+    return nearest.select(
+        _shelf_of("source").alias("shelf"),
+        _shelf_of("target").alias("near"),
+        (F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))).alias("share"),
     )
+
+
+def _likings(shelved_listens: DataFrame, nearby: DataFrame) -> DataFrame:
+    """Per user and shelf, the `liking` and the number of its songs that are already `known`."""
     played = shelved_listens.groupBy("user_id", "shelf").agg(
         F.sum("plays").alias("plays"), F.count("*").alias("known")
     )
     rate = F.when(F.col("shelf") == _ALL_SONGS, ANY_SONG_LIKING).otherwise(OWN_ARTIST_LIKING)
     direct = played.select("user_id", "shelf", (rate * F.col("plays")).alias("liking"), "known")
-    passed_on = lookup(played, neighbours, ["shelf"]).selectExpr("user_id", "near", "share * plays", "0")
-    by_shelf = direct.union(passed_on).groupBy("user_id", "shelf")
+    passed_on = lookup(played, nearby, ["shelf"]).selectExpr(
+        "user_id", "near AS shelf", "share * plays AS liking", "0 AS known"
+    )
+    by_shelf = direct.unionByName(passed_on).groupBy("user_id", "shelf")
     return by_shelf.agg(F.sum("liking").alias("liking"), F.sum("known").alias("known"))
 
 

@@ -55,64 +55,69 @@ def _are_stars(links: DataFrame) -> bool:
     return per_node.where("unsettled").isEmpty()
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` with its `in_weight`, `out_weight` and weighted PageRank `score`.
 
-    Edges have a `weight`. A node without outgoing edges passes its score evenly to all. Iteration
-    ends when one more step moves the scores, which add up to 1, by less than `tolerance` in all.
+    Edges have a `weight`; one without a `target` only makes its source a node. A node without
+    outgoing edges passes its score evenly to all. Iteration ends when a step moves the scores,
+    which add up to 1, by less than `tolerance` in all.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie from 0 to below 1, not {damping}")
-    edges = materialize(edges.select("source", "target", "weight"))
-    ends = edges.selectExpr(
-        "stack(2, source, 0L, weight, 1, target, weight, 0L, 0) AS (node, into, out_of, degree)"
-    )
-    nodes, (count,) = materialize_and_measure(
-        ends.union(nodes.selectExpr("node", "0", "0", "0"))
-        .groupBy("node")
-        .agg(
-            F.sum("into").alias("in_weight"),
-            F.sum("out_of").alias("out_weight"),
-            F.ceil(F.sum("degree") / ROWS_PER_SALT).alias("parts"),
-        ),
-        F.count("*"),
-    )
-    # A hub's edges are cut into parts once, and its score is sent to every part in each step.
-    flows = materialize(
-        lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).selectExpr(
-            "source AS node",
-            "pmod(xxhash64(target), parts) + 1 AS part",
-            "target",
-            f"{damping}D * weight / out_weight AS share",
-        )
-    )
-
-    def step(scores: DataFrame, baseline: float) -> DataFrame:
-        sent = scores.where("parts > 0").withColumn("part", F.expr("explode(sequence(1, parts))"))
-        arriving = sent.join(flows, ["node", "part"]).selectExpr("target", "0L", "score * share")
-        everyone = nodes.select("node", "parts", F.lit(baseline).alias("score"))
-        by_node = everyone.union(arriving).groupBy("node")
-        return by_node.agg(F.max("parts").alias("parts"), F.sum("score").alias("score"))
+    edges = materialize(edges.selectExpr("source", "target", "nvl2(target, weight, 0) AS weight"))
+    nodes, (count,) = materialize_and_measure(_numbered_nodes(edges), F.count("*"))
+    flows = materialize(_flows(edges, nodes, damping))
 
-    scores = nodes.select("node", "parts", F.lit(1.0).alias("score"))
+    scores = nodes.select("id", "parts", F.lit(1.0).alias("score"))
     total, stuck, moved = float(count), 0.0, float(count)
     while moved > tolerance * total:
         # The baseline is held for several steps, so that they run as one query. It only scales
         # the fixed point, and the scale is divided out at the end.
         baseline = ((1 - damping) * total + damping * stuck) / count
-        for _ in range(_STEPS_PER_CHECK - 1):
-            scores = step(scores, baseline)
-        before = materialize(scores)
+        for _ in range(_STEPS_PER_CHECK):
+            scores = _pass_on(scores, flows, baseline)
         scores, (total, stuck, moved) = materialize_and_measure(
-            step(before, baseline).join(before.selectExpr("node", "score AS before"), "node"),
+            scores,
             F.sum("score"),
             F.expr("sum(IF(parts = 0, score, 0))"),
             F.expr("sum(abs(score - before))"),
         )
-    shares = scores.select("node", (F.col("score") / (total or 1)).alias("score"))
-    return nodes.drop("parts").join(shares, "node")
+    shares = scores.select("id", F.try_divide("score", F.lit(total)).alias("score"))
+    return nodes.join(shares, "id").drop("id", "parts")
+
+
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each node with its weights, a compact `id`, and the number of `parts` to cut its edges into."""
+    ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, inward, outward)")
+    nodes = ends.where("node IS NOT NULL").groupBy("node")
+    return nodes.agg(
+        F.sum("inward").alias("in_weight"),
+        F.sum("outward").alias("out_weight"),
+        F.ceil(F.count_if(F.col("outward") > 0) / ROWS_PER_SALT).alias("parts"),
+    ).withColumn("id", F.monotonically_increasing_id())
+
+
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each `part` of a node sends `to` another node.
+
+    Every node also has a flow to itself, without a share, that carries its state to the next step.
+    """
+    from_node = lookup(edges.where("weight > 0"), nodes.withColumnRenamed("node", "source"), ["source"])
+    onward = lookup(from_node, nodes.selectExpr("node AS target", "id AS `to`"), ["target"])
+    return onward.selectExpr(
+        "id", "pmod(xxhash64(`to`), parts) AS part", "`to`", f"{damping}D * weight / out_weight AS share"
+    ).union(nodes.selectExpr("id", "0", "id", "NULL"))
+
+
+def _pass_on(scores: DataFrame, flows: DataFrame, baseline: float) -> DataFrame:
+    """One step of PageRank: each node's new `score`, with the one `before` it."""
+    sent = scores.selectExpr("*", "explode(sequence(0L, greatest(parts - 1, 0))) AS part")
+    by_receiver = sent.join(flows, ["id", "part"]).groupBy(F.expr("`to` AS id"))
+    return by_receiver.agg(
+        F.expr("max(IF(share IS NULL, parts, NULL)) AS parts"),
+        F.expr("max(IF(share IS NULL, score, NULL)) AS before"),
+        F.expr(f"{baseline}D + coalesce(sum(score * share), 0) AS score"),
+    )
 
 
 def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:

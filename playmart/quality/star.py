@@ -58,6 +58,24 @@ def orphan_keys(star: Star) -> DataFrame:
     return labelled_union("dimension", {dimension.name: of(dimension) for dimension in DIMENSIONS})
 
 
+def join_effects(star: Star) -> DataFrame:
+    """Per dimension, how many facts a join to it loses or multiplies, and how many rows it gives."""
+    facts = star.facts(*(dimension.key for dimension in DIMENSIONS))
+
+    def of(dimension: Table) -> DataFrame:
+        used = facts.groupBy(dimension.key).agg(F.count("*").alias("facts"))
+        held = star.read(dimension).groupBy(dimension.key).agg(F.count("*").alias("held"))
+        return used.join(held, dimension.key, "left").agg(
+            F.expr("sum(facts) AS facts"),
+            F.expr("sum(facts) FILTER (WHERE held IS NULL) AS lost_facts"),
+            F.expr("sum(facts) FILTER (WHERE held > 1) AS multiplied_facts"),
+            F.expr("sum(facts * held) AS joined_rows"),
+        )
+
+    effects = {dimension.name: of(dimension) for dimension in DIMENSIONS}
+    return labelled_union("dimension", effects).fillna(0)
+
+
 def quarantine_causes(warehouse: Warehouse) -> DataFrame:
     """How many rows each star table has refused, by the required columns that were null."""
     causes = {t.name: warehouse.read(row_quarantine(t)).select("null_columns") for t in STAR_TABLES}
@@ -136,6 +154,11 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_keys(Star.of_folder(spark, data_dir))
 
 
+def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and missing dimension keys distort any count that joins the star."""
+    return join_effects(Star.of_folder(spark, data_dir))
+
+
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the difference between staged records and facts, with the match rate."""
     events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)

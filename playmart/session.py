@@ -20,7 +20,7 @@ _SMALLEST_SHARE_BYTES = 128 << 10
 
 def start_session(name: str = "playmart") -> SparkSession:
     """A session for the command line. Master, memory and the rest come from `spark-submit`."""
-    return SparkSession.builder.appName(name).getOrCreate()
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

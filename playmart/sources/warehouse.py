@@ -129,6 +129,10 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
+    def register(self, table: Table) -> None:
+        """Make the table, as it is now, available to `spark.sql` under its name."""
+        self.read(table).createOrReplaceTempView(table.name)
+
     def loads(self, table: Table) -> set[str]:
         """The labels under which the table has been written."""
         return {folder.rpartition("=")[2] for folder in self._folders(table)}

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -13,11 +14,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playmart.catalog import sql_for
-from playmart.model import STAGING_SONGS
+from playmart.model import STAGING_EVENTS, STAGING_SONGS
+from playmart.session import small_frame
 from playmart.sources.inputs import ACTIVITY_SCHEMA, FILES_SCHEMA, LINES_SCHEMA
 
 INPUT_SCHEMAS = {
@@ -79,6 +82,28 @@ def frame(spark: SparkSession, table: str, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(records, schema), StructType.fromDDL(schema))
 
 
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame that is spread over several partitions."""
+    return small_frame(spark, rows, schema).repartition(3)
+
+
+def log_line(ts: datetime = START, **values) -> str:
+    """The raw line of a `play`, with any value overridden by its column name."""
+    record = {**play(ts, **values), "ts": (ts - datetime(1970, 1, 1)) // timedelta(milliseconds=1)}
+    keys = dict(zip(STAGING_EVENTS.columns, LOG_KEYS))
+    return json.dumps({keys[name]: value for name, value in record.items() if name in keys})
+
+
+def files_under(folder: str) -> set[Path]:
+    """The data files below a local folder or `file:` URI."""
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """`rows`, except that any task which reads one of them fails."""
+    return rows.where(F.assert_true(F.monotonically_increasing_id() < 0, "made-up fault").isNull())
+
+
 def lines(texts: list[str], file_path: str = "log/a.json") -> list[dict]:
     return [
         {"file_path": file_path, "line_no": number, "json_text": text}
@@ -107,6 +132,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def result_of(sql_name: str, data_dir: str) -> pa.Table:
+    """What one of the library's SQL files gives in DuckDB."""
+    return run_sql(sql_for(sql_name), data_dir)
+
+
 def _order(row: tuple) -> list:
     return [f"{value + 0.0:.9g}" if isinstance(value, float) else repr(value) for value in row]
 
@@ -134,7 +164,7 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
 
 def assert_matches_sql(found: pa.Table, sql_name: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL file gives in DuckDB."""
-    expected = run_sql(sql_for(sql_name), data_dir)
+    expected = result_of(sql_name, data_dir)
     columns = [list(zip(table.schema.names, table.schema.types)) for table in (found, expected)]
     if columns[0] != columns[1]:
         raise AssertionError(f"found columns {columns[0]}, expected {columns[1]}")

@@ -57,7 +57,8 @@ def fastest_risers(facts: DataFrame, places: int = 5) -> DataFrame:
 
     One listener is added above and below the line, so that newcomers do not rise infinitely.
     """
-    week_before = Window.partitionBy("song_id").orderBy(F.unix_date("play_date")).rangeBetween(-7, -1)
+    by_date = Window.partitionBy("song_id").orderBy(F.unix_date("play_date"))
+    week_before = by_date.rangeBetween(-7, -1)
     daily = (
         facts.groupBy(date_of("start_time").alias("play_date"), "song_id")
         .agg(F.count_distinct("user_id").alias("listeners"))

@@ -46,7 +46,8 @@ def rolling_activity(events: DataFrame) -> DataFrame:
     counts once per date, and plain sums replace a distinct count over every window.
     """
     lasts = F.least(F.datediff("day_after", "day"), F.lit(28)).alias("lasts")
-    stays = listening_days(events).groupBy("day", lasts, F.isnull("day_before").alias("new")).count()
+    is_new = F.isnull("day_before").alias("new")
+    stays = listening_days(events).groupBy("day", lasts, is_new).count()
 
     def users(condition: str) -> Column:
         return F.sum(F.expr(f"IF({condition}, count, 0)"))
@@ -125,8 +126,9 @@ def listening_profiles(events: DataFrame) -> DataFrame:
 def weekly_retention(events: DataFrame) -> DataFrame:
     """For each week's newly registered users, how many of them listen in each later week."""
     registration = F.col("registration")
-    plausible = F.when((registration >= 0) & (registration < _IMPLAUSIBLE_REGISTRATION), registration)
+    plausible = F.when(registration.between(0, _IMPLAUSIBLE_REGISTRATION - 1), registration)
     of_user = Window.partitionBy("user_id")
+    week_offset = F.expr("CAST(datediff(week, cohort_week) div 7 AS int) AS week_offset")
     counted = (
         events.where(filled("user_id"))
         .groupBy("user_id", F.when(is_play(), week_start("ts")).alias("week"))
@@ -137,7 +139,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
                 "stands_for_user": F.row_number().over(of_user.orderBy("week")) == 1,
             }
         )
-        .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) div 7 AS int) week_offset"))
+        .groupBy("cohort_week", week_offset)
         .agg(F.count_if("stands_for_user").alias("users"), F.count("*").alias("active_users"))
     )
     return (

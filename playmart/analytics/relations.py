@@ -28,7 +28,7 @@ def moves_between(facts: DataFrame, column: str) -> DataFrame:
     followed = with_next(
         facts.select(SESSION_FACT), SESSION, time_slot("start_time", HOUR), order, following=column
     )
-    target = F.when(filled("session_id") & (F.col("following") != F.col(column)), F.col("following"))
+    target = F.when(filled("session_id"), F.nullif("following", column))
     by_move = followed.groupBy(F.col(column).alias("source"), target.alias("target"))
     return by_move.agg(F.count("*").alias("weight"))
 

@@ -1,6 +1,6 @@
 """What happens within listening sessions: skips, likes, what follows what, and overlaps.
 
-A shared account can have a session of any size, so sessions are ordered hour by hour.
+A shared account can have a session of any size, so large sessions are ordered hour by hour.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR, seconds_between, span, time_slot
 from playmart.operators.ranking import top_per_group
-from playmart.operators.sequences import with_latest, with_next, with_running
-from playmart.plans.plays import SESSION, SONG, filled, is_play, play_records, session_plays
+from playmart.operators.repeats import digest
+from playmart.operators.sequences import consecutive, with_latest, with_running
+from playmart.plans.plays import SESSION, SONG, filled, is_play, play_records, session_records
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table, fields
@@ -37,7 +38,8 @@ SESSION_FACTS = Table(
 
 def consecutive_plays(events: DataFrame, **of_next: str) -> DataFrame:
     """The distinct session plays, each with the named columns of the play that follows it."""
-    return with_next(session_plays(events), SESSION, time_slot("ts", HOUR), ["ts", *SONG], **of_next)
+    hour = time_slot("ts", HOUR)
+    return consecutive(session_records(events), SESSION, hour, ["ts", *SONG], **of_next)
 
 
 def skip_rates(events: DataFrame, within: timedelta = timedelta(seconds=30)) -> DataFrame:
@@ -58,7 +60,7 @@ def likes_per_song(events: DataFrame, within: timedelta = timedelta(minutes=10))
     """Credit each like to its session's latest play, if that started at most `within` before."""
     moment = [*SESSION, "ts"]
     likes = events.where((F.col("page") == "Like") & filled(*moment)).select(moment).distinct()
-    plays = session_plays(events)
+    plays = session_records(events).distinct()
     liked = (
         with_latest(likes, plays, SESSION, "ts", within, "play")
         .select(*SESSION, "play.*")
@@ -91,7 +93,7 @@ def likely_successors(events: DataFrame, places: int = 3) -> DataFrame:
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """One row per user and session: its span, its distinct actions, and how it began and ended."""
     required = [*SESSION, "ts", "page"]
-    actions = events.where(filled(*required)).select(*required, *SONG).distinct()
+    actions = events.where(filled(*required)).select(*required, digest(SONG)).distinct()
     # Choosing a page needs a sort, so the actions are first reduced to one row per page.
     pages = actions.groupBy(*SESSION, "page").agg(
         F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("actions")

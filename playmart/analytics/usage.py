@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import device_of, player_of
-from playmart.functions.times import HOUR, hour_start, span, time_slot, weekday
+from playmart.functions.times import HOUR, calendar_fields, hour_start, span, time_slot
 from playmart.plans.plays import SESSION, is_play, plays_with_length
 from playmart.plans.star import read_songplays
 from playmart.sources import inputs
@@ -18,9 +18,8 @@ def weekly_pattern(facts: DataFrame) -> DataFrame:
     `rolled_up` adds 4 if weekday is summed over, 2 for hour and 1 for level. Facts are reduced to
     one row per user and finest cell before the cube multiplies them by eight.
     """
-    cells = facts.groupBy(
-        weekday("start_time").alias("weekday"), F.hour("start_time").alias("hour"), "level", "user_id"
-    ).count()
+    timed = facts.withColumns(calendar_fields("start_time"))
+    cells = timed.groupBy("weekday", "hour", "level", "user_id").count()
     cube = cells.cube("weekday", "hour", "level").agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("count").alias("plays"),
@@ -37,7 +36,7 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
     """
     start, end, hour = F.col("ts"), F.col("end"), F.col("hour_start")
     pieces = (
-        plays_with_length(events)
+        plays_with_length(events, named=False)
         .where("length IS NOT NULL")
         .select(start, F.timestamp_add("SECOND", F.ceil("length"), start).alias("end"))
         .withColumn(

@@ -266,7 +266,7 @@ def _is_table(location: str) -> bool:
 
 
 def _log_lines(spark: SparkSession, options: Namespace) -> DataFrame:
-    read = inputs.read_lines_table if _is_table(options.log) else files.read_line_files
+    read = inputs.read_lines_table if _is_table(options.log) else files.read_numbered_lines
     return read(spark, options.log)
 
 

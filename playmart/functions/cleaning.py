@@ -60,7 +60,8 @@ def to_whole(name: str) -> Column:
 def to_real(name: str) -> Column:
     """The finite double that the text denotes in decimal notation."""
     value = f"try_cast(`{name}` AS double)"
-    return F.expr(f"IF(`{name}` RLIKE r'{_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)")
+    fits = f"`{name}` RLIKE r'{_NUMBER}' AND abs({value}) < double('infinity')"
+    return F.expr(f"IF({fits}, {value}, NULL)")
 
 
 def to_time(name: str) -> Column:

@@ -98,7 +98,9 @@ def resolve_artists(songs: DataFrame) -> DataFrame:
 
     def ballot(question: str, text: Column | None = None, point: Column | None = None) -> Column:
         return F.struct(
-            F.lit(question).alias("question"), F.lit(text).alias("text"), F.lit(point).alias("point")
+            F.lit(question).alias("question"),
+            F.lit(text).alias("text"),
+            F.lit(point).alias("point"),
         )
 
     def on(question: str) -> Column:

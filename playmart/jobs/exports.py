@@ -10,8 +10,9 @@ from playmart.jobs.star_tables import star_warehouse
 from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.operators.joins import lookup
 from playmart.plans.plays import filled, is_play
-from playmart.plans.star import artist_labels, song_labels
+from playmart.plans.star import artist_labels, identified, song_labels
 from playmart.sources import inputs
+from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import ByMonth, Table, fields
 
@@ -32,11 +33,16 @@ SAMPLED_LOG = Table("activity_log_sample", (*STAGING_EVENTS.fields, *fields(log_
 
 
 def widen(facts: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each fact once, with its song's and artist's labels and its calendar fields."""
-    plain = facts.select(FACT_SONGPLAYS.supplied_columns)
-    with_song = lookup(plain, song_labels(songs), ["song_id"], "left")
-    with_artist = lookup(with_song, artist_labels(songs), ["artist_id"], "left")
-    return with_artist.withColumns(calendar_fields("start_time")).select(WIDE_SONGPLAYS.columns)
+    """Each fact once, with its song's and artist's labels and its calendar fields.
+
+    Both labels are brought together on the catalog's side, so the facts are joined only once.
+    """
+    ids = ["song_id", "artist_id"]
+    labels = identified(songs).select(ids).distinct()
+    labels = lookup(labels, song_labels(songs), ["song_id"])
+    labels = materialize(lookup(labels, artist_labels(songs), ["artist_id"]))
+    labelled = lookup(facts.select(FACT_SONGPLAYS.supplied_columns), labels, ids, "left")
+    return labelled.withColumns(calendar_fields("start_time")).select(WIDE_SONGPLAYS.columns)
 
 
 def export_wide(target: Warehouse, facts: DataFrame, songs: DataFrame) -> int:

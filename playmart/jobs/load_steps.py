@@ -57,7 +57,7 @@ def prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the delivered log into its nested folders, and read every line back from the top."""
     folder = scratch_folder(spark, "logs")
     written = write_line_files(inputs.log_lines(spark, data_dir), folder)
-    lines = read_line_files(spark, folder, numbered=False).toDF("stored_path", "json_text")
+    lines = read_line_files(spark, folder).toDF("stored_path", "json_text")
     return lookup(lines, written, ["stored_path"]).select("file_path", "json_text")
 
 
@@ -124,7 +124,8 @@ def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fact query to an empty fact table, which generates the ids; return the table."""
     warehouse = Warehouse.scratch(spark)
     warehouse.create(FACT_SONGPLAYS)
-    insert(warehouse, FACT_SONGPLAYS, read_songplays(spark, data_dir), append_as=new_label("insert"))
+    facts = read_songplays(spark, data_dir)
+    insert(warehouse, FACT_SONGPLAYS, facts, append_as=new_label("insert"))
     return warehouse.read(FACT_SONGPLAYS)
 
 

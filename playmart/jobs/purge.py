@@ -37,7 +37,8 @@ class Purged:
 
 def inactive_users(events: DataFrame, idle_days: int = 30) -> DataFrame:
     """The users whose last record was delivered more than `idle_days` before the newest one."""
-    last_seen = events.where(filled("user_id")).groupBy("user_id").agg(F.max("log_day").alias("day"))
+    by_user = events.where(filled("user_id")).groupBy("user_id")
+    last_seen = by_user.agg(F.max("log_day").alias("day"))
     newest = last_log_days(events, 1)
     is_idle = F.col("day") < newest[0] - timedelta(idle_days) if newest else F.lit(False)
     return last_seen.where(is_idle).select("user_id")

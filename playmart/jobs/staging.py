@@ -11,7 +11,7 @@ from playmart.jobs.loading import Loaded, load_json, write
 from playmart.model import LOADED_FILES, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import run_together
 from playmart.sources import inputs
-from playmart.sources.files import read_line_files, read_path_file, read_whole_files
+from playmart.sources.files import read_numbered_lines, read_path_file, read_whole_files
 from playmart.sources.json_records import layout_of
 from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import Field, Table
@@ -42,7 +42,7 @@ def stage_events(
     spark = warehouse.spark
     listed = read_path_file(spark, paths) if isinstance(paths, str) else paths
     layout = layout_of(STAGING_EVENTS, listed)
-    lines = read_line_files(spark, log) if isinstance(log, str) else log
+    lines = read_numbered_lines(spark, log) if isinstance(log, str) else log
     return load_json(warehouse, STAGING_EVENTS, lines, layout, append_as=append_as, strict=strict)
 
 

@@ -1,57 +1,51 @@
 """A vector for every played song, close to those of songs that are heard in the same company.
 
-Songs are described by how much more often than by chance each other song is played right next to
-them, and that matrix is factorized (Levy and Goldberg, 2014). Unlike Spark's Word2Vec, alternating
-least squares keeps both the vocabulary and the vectors spread over the cluster.
+Every song starts from a random vector and is then, step by step, replaced by a weighted mean of
+the songs played right next to it. This is a random projection of the powers of the neighbour
+matrix; see Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection"
+(CIKM 2019). Unlike Word2Vec it needs only joins and sums, so neither the vocabulary nor a hit's
+many neighbours ever have to fit in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.analytics.relations import moves_between, neighbours
 from playmart.operators.joins import lookup
-from playmart.operators.ranking import rank_all, top_rows
+from playmart.operators.ranking import top_rows
 from playmart.plans.plays import SESSION_FACT
 from playmart.plans.star import read_songplays
 from playmart.sources.scratch import materialize, materialize_and_measure
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table, fields
 
-SONG_VECTORS = Table("song_vectors", fields(song_id="string", plays="bigint", vector="array<float>"))
+SONG_VECTORS = Table(
+    "song_vectors", fields(song_id="string", plays="bigint", vector="array<float>")
+)
 
 
-def learn_vectors(facts: DataFrame, dimensions: int = 24, iterations: int = 6) -> DataFrame:
-    """Every song of `facts` with its `plays` and a `vector` of length 1."""
+def learn_vectors(facts: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
+    """Every song of `facts` with its `plays` and a `vector` of length 1.
+
+    More `steps` bring out broad genres, and fewer a song's immediate company.
+    """
     moves = materialize(moves_between(facts, "song_id"))
-    counted = moves.groupBy(F.col("source").alias("song_id")).agg(F.sum("weight").alias("plays"))
-    songs, (count,) = materialize_and_measure(
-        rank_all(counted, ["song_id"], "plays").selectExpr("song_id", "plays", "place AS id"),
-        F.count("*"),
+    songs = moves.groupBy("source").agg(F.sum("weight").alias("plays"))
+    # Every song is also its own neighbour, so that one heard only alone keeps a vector.
+    own = songs.selectExpr("source", "source AS target", "1D AS affinity")
+    links = materialize(_affinities(moves).unionByName(own))
+
+    axes = [f"x{number}" for number in range(dimensions)]
+    random = (f"signum(hash(target, '{axis}')) AS {axis}" for axis in axes)
+    vectors = _mean_directions(links.selectExpr("*", *random), axes)
+    for _ in range(steps - 1):
+        of_targets = _centred(vectors, axes).withColumnRenamed("source", "target")
+        vectors = _mean_directions(lookup(links, of_targets, ["target"]), axes)
+    return songs.join(vectors, "source").selectExpr(
+        "source AS song_id", "plays", f"array({', '.join(axes)}) AS vector"
     )
-    if not count:
-        return counted.withColumn("vector", F.lit(None).cast("array<float>"))
-
-    blocks = facts.sparkSession.sparkContext.defaultParallelism
-    factorization = ALS(
-        userCol="source_id",
-        itemCol="target_id",
-        ratingCol="affinity",
-        implicitPrefs=True,
-        rank=dimensions,
-        maxIter=iterations,
-        alpha=10.0,
-        regParam=1.0,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=1,
-    )
-    factors = factorization.fit(materialize(_affinities(moves, songs))).itemFactors
-    sized = songs.join(factors, "id").withColumn("norm", F.sqrt(_dot("features", "features")))
-    vector = F.expr("transform(features, x -> CAST(coalesce(try_divide(x, norm), 0) AS float))")
-    return sized.select("song_id", "plays", vector.alias("vector"))
 
 
 def similar_songs(vectors: DataFrame, song_id: str, count: int = 10) -> DataFrame:
@@ -59,29 +53,37 @@ def similar_songs(vectors: DataFrame, song_id: str, count: int = 10) -> DataFram
     wanted = vectors.where(F.col("song_id") == song_id).select("vector").first()
     if wanted is None:
         raise KeyError(song_id)
+    products = F.zip_with("vector", F.lit(wanted.vector), lambda own, other: own * other)
+    similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     others = vectors.where(F.col("song_id") != song_id)
-    scored = others.select("song_id", _dot("vector", F.lit(wanted.vector)).alias("similarity"))
+    scored = others.select("song_id", similarity.alias("similarity"))
     return top_rows(scored, [F.desc("similarity"), "song_id"], count)
 
 
-def _affinities(moves: DataFrame, songs: DataFrame) -> DataFrame:
-    """Positive pointwise mutual information of neighbouring songs, by their numeric ids.
-
-    Every song also counts as its own neighbour, so that one heard only alone gets a vector too.
-    """
+def _affinities(moves: DataFrame) -> DataFrame:
+    """The pairs of songs that are neighbours more often than by chance, with their `affinity`."""
     pairs, (total,) = materialize_and_measure(neighbours(moves), F.sum("weight"))
-    degrees = pairs.groupBy(F.col("source").alias("song_id")).agg(F.sum("weight").alias("degree"))
-    known = materialize(songs.join(degrees, "song_id").select("song_id", "id", "degree"))
+    degrees = pairs.groupBy("source").agg(F.sum("weight"))
     for end in ("source", "target"):
-        pairs = lookup(pairs, known.toDF(end, f"{end}_id", f"{end}_degree"), [end])
-    information = f"ln(weight / source_degree * {total or 0} / target_degree)"
-    related = pairs.selectExpr("source_id", "target_id", f"sqrt(weight) * {information} AS affinity")
-    return related.where("affinity > 0").union(songs.selectExpr("id", "id", "1D"))
+        pairs = lookup(pairs, degrees.toDF(end, f"{end}_degree"), [end])
+    by_chance = F.col("source_degree") / F.lit(total) * F.col("target_degree")
+    affinity = F.sqrt("weight") * F.ln(F.col("weight") / by_chance)
+    return pairs.select("source", "target", affinity.alias("affinity")).where("affinity > 0")
+
+
+def _mean_directions(reached: DataFrame, axes: list[str]) -> DataFrame:
+    """Per `source`, the affinity-weighted sum of the vectors that reach it, scaled to length 1."""
+    sums = reached.groupBy("source").agg(*(F.expr(f"sum(affinity * {x}) AS {x}") for x in axes))
+    length = F.expr(f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})")
+    scaled = (f"float(IF(length > 0, {x} / length, {len(axes) ** -0.5}D)) AS {x}" for x in axes)
+    return sums.withColumn("length", length).selectExpr("source", *scaled)
 
 
-def _dot(left: Column | str, right: Column | str) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _centred(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """The vectors less their mean. Without this they would all drift towards the same hits."""
+    stored, means = materialize_and_measure(vectors, *(F.expr(f"avg({x})") for x in axes))
+    shifted = (f"{x} - {mean or 0}D AS {x}" for x, mean in zip(axes, means))
+    return stored.selectExpr("source", *shifted)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

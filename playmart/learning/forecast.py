@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import WEEK, date_of, hour_start, instant, span, weekday
-from playmart.plans.plays import distinct_plays
+from playmart.plans.plays import play_times
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ _HOURS_PER_WEEK = 168
 
 
 def hourly_plays(events: DataFrame) -> DataFrame:
-    by_hour = distinct_plays(events).groupBy(hour_start("ts").alias("hour_start"))
+    by_hour = play_times(events).groupBy(hour_start("ts").alias("hour_start"))
     return by_hour.agg(F.count("*").alias("plays"))
 
 
@@ -40,7 +40,9 @@ def forecast_week(hourly: DataFrame, start: date) -> DataFrame:
     )
     days = history.groupBy(day, "weekday", "weight").agg(F.sum("volume").alias("volume"))
     mean_volume = F.try_divide(F.sum("volume"), F.sum("weight"))
-    weekdays = days.groupBy("weekday").agg(mean_volume.alias("mean"), F.sum("volume").alias("of_day"))
+    weekdays = days.groupBy("weekday").agg(
+        mean_volume.alias("mean"), F.sum("volume").alias("of_day")
+    )
     hours = history.groupBy("hour").agg(F.sum("volume").alias("of_hour"))
     cells = history.groupBy("weekday", "hour").agg(F.sum("volume").alias("of_cell"))
 

@@ -135,8 +135,8 @@ def _within_horizon(events: DataFrame, start: date) -> DataFrame:
 
 
 def _population(task: Propensity, events: DataFrame, cutoff: date) -> DataFrame:
-    inputs_column = F.array(*map(F.expr, task.features)).cast("array<double>")
-    return recent_behaviour(events, cutoff).where(task.population).withColumn("inputs", inputs_column)
+    features = F.array(*map(F.expr, task.features)).cast("array<double>")
+    return recent_behaviour(events, cutoff).where(task.population).withColumn("inputs", features)
 
 
 def predict_churn(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -34,7 +34,7 @@ ANY_SONG_LIKING = 0.05
 NEIGHBOURS = 10
 
 _ALL_SONGS = "all"
-_PLACES_PER_ROW = 10_000
+_POSITIONS_PER_PIECE = 10_000
 
 
 def recommend(facts: DataFrame, count: int = 10) -> DataFrame:
@@ -99,26 +99,27 @@ def _positions_to_try(likings: DataFrame, stock: DataFrame, count: int) -> DataF
         F.max("listeners").alias("most_listeners"),
         F.sum("listeners").alias("all_listeners"),
     )
-    valued = lookup(likings, shelves, ["shelf"]).withColumns(
-        {
-            "worth": F.col("liking") / F.col("all_listeners"),
-            "last": F.least("end", F.col("first") + F.col("known") + (count - 1)),
-        }
+    valued = materialize(
+        lookup(likings, shelves, ["shelf"]).selectExpr(
+            *("user_id", "known", "first", "end", "most_listeners"),
+            "liking / all_listeners AS worth",
+        )
     )
-    # Each untouched shelf offers its first song, so only the best `count` of them can matter.
+    # Each untouched shelf offers its first song. So the shelf in place p already has p - 1 songs
+    # ahead of it, and those beyond place `count` cannot matter.
     best_offer = F.col("worth") * F.col("most_listeners")
     untouched = top_per_group(
-        valued.where("known = 0"), ["user_id"], [best_offer.desc(), "shelf"], count
+        valued.where("known = 0"), ["user_id"], [best_offer.desc(), "first"], count
+    ).withColumn("depth", count - F.col("place"))
+    touched = valued.where("known > 0").withColumn("depth", F.col("known") + (count - 1))
+    ranges = touched.unionByName(untouched.drop("place")).selectExpr(
+        "user_id", "worth", "first", "least(end, first + depth) AS last"
     )
-    return (
-        valued.where("known > 0")
-        .unionByName(untouched.drop("place"))
-        .withColumn("start", F.expr(f"explode(sequence(first, last, {_PLACES_PER_ROW}))"))
-        .selectExpr(
-            "user_id",
-            "worth",
-            f"explode(sequence(start, least(last, start + {_PLACES_PER_ROW - 1}))) AS position",
-        )
+    # A shared account knows much of the catalog. Its range is dealt out in pieces.
+    pieces = ranges.selectExpr("*", f"explode(sequence(first, last, {_POSITIONS_PER_PIECE})) start")
+    positions = F.sequence("start", F.least("last", F.col("start") + (_POSITIONS_PER_PIECE - 1)))
+    return pieces.repartition("user_id", "start").select(
+        "user_id", "worth", F.explode(positions).alias("position")
     )
 
 

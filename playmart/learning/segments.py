@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans.plays import distinct_plays
+from playmart.plans.plays import play_times
 from playmart.session import run_together, small_frame
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize
@@ -28,7 +28,7 @@ _HOURS = range(24)
 def hourly_profiles(events: DataFrame) -> DataFrame:
     """Each user's `plays`, and as `profile` the 24 shares of them that fall in each hour."""
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
-    hours = distinct_plays(events).select("user_id", F.hour("ts").alias("hour"))
+    hours = play_times(events).select("user_id", F.hour("ts").alias("hour"))
     return hours.groupBy("user_id").agg(
         F.count("*").alias("plays"), F.expr(f"array({shares})").alias("profile")
     )

@@ -30,9 +30,8 @@ def closest_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     titles = records.groupBy(SONG).agg(
         F.count_distinct("ids").alias("candidates"), F.min("ids").alias("first_ids")
     )
-    asked = materialize(
-        play_records(events, *PLAY).select(*SONG, usable_seconds("length").alias("length")).distinct()
-    )
+    reported = play_records(events, *PLAY).withColumn("length", usable_seconds("length"))
+    asked = materialize(reported.select(_QUESTION).distinct())
     choices = materialize(
         lookup(asked, titles, SONG)
         .join(_nearest_records(asked, records), _QUESTION, "left")
@@ -50,10 +49,14 @@ def _nearest_records(asked: DataFrame, records: DataFrame) -> DataFrame:
     Only the nearest duration below and the nearest above can win. Lengths and durations are
     sorted together, once upwards and once downwards, and each length takes the last one it passed.
     """
-    offered = records.where("duration IS NOT NULL").groupBy(*SONG, F.col("duration").alias("length"))
+    offered = (
+        records.where("duration IS NOT NULL")
+        .groupBy(*SONG, F.col("duration").alias("length"))
+        .agg(F.min("ids").alias("ids"))
+    )
     lined_up = (
         asked.where("length IS NOT NULL")
-        .unionByName(offered.agg(F.min("ids").alias("ids")), allowMissingColumns=True)
+        .unionByName(offered, allowMissingColumns=True)
         .withColumn("direction", F.explode(F.lit([1, -1])))
         .withColumn("position", F.col("direction") * F.col("length"))
     )

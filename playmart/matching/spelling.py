@@ -14,9 +14,10 @@ from playmart.matching.diagnosis import unmatched_plays
 from playmart.operators.edit_distance import join_within_edits
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
-from playmart.plans.plays import SONG, distinct_plays
+from playmart.plans.plays import SONG, distinct_plays, filled
 from playmart.plans.star import as_played, identified, song_keys
 from playmart.sources import inputs
+from playmart.sources.scratch import materialize
 
 _PLAIN = ["plain_song", "plain_artist"]
 
@@ -35,17 +36,18 @@ def normalized_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
     loose = exact.withColumns(plain_texts).groupBy(_PLAIN).agg(F.min("exact").alias("loose"))
     tried = played.withColumns(plain_texts).join(exact, SONG, "left")
-    kind = F.when(F.col("exact").isNotNull(), "exact").when(F.col("loose").isNotNull(), "normalized")
+    kind = F.when(filled("exact"), "exact").when(filled("loose"), "normalized").otherwise("none")
     return (
         lookup(tried, loose, _PLAIN, "left")
-        .withColumns({"match_kind": kind.otherwise("none"), "ids": F.coalesce("exact", "loose")})
+        .withColumns({"match_kind": kind, "ids": F.coalesce("exact", "loose")})
         .select(*SONG, "plays", "match_kind", "ids.*")
     )
 
 
 def near_matches(events: DataFrame, songs: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each unmatched played title, the closest catalog song with only one text misspelt."""
-    missed = unmatched_plays(events, songs).groupBy(SONG).agg(F.count("*").alias("plays"))
+    by_text = unmatched_plays(events, songs).groupBy(SONG)
+    missed = materialize(by_text.agg(F.count("*").alias("plays")))
     catalog = song_keys(identified(songs)).toDF("title", "artist_name", "song_id", "artist_id")
     close = join_within_edits(
         missed.select("*", _either_way(*SONG, doubtful="written")),

@@ -69,10 +69,11 @@ def _with_wide_sets(
     fingerprints = members.groupBy("item").agg(F.concat_ws(":", *sums).alias("class"))
     classes = materialize(fingerprints.join(totals, "item"))
 
-    spokesmen = classes.groupBy("class").agg(F.min("item").alias("item"))
-    class_sets = lookup(members, spokesmen, ["item"]).select("set_id", "class")
+    delegates = classes.groupBy("class").agg(F.min("item").alias("item"))
+    class_sets = lookup(members, delegates, ["item"]).select("set_id", "class")
+    partner_sets = class_sets.toDF("set_id", "partner_class")
     overlaps = materialize(
-        lookup(class_sets, class_sets.toDF("set_id", "partner_class"), ["set_id"], rows_per_salt=100)
+        lookup(class_sets, partner_sets, ["set_id"], rows_per_salt=100)
         .groupBy("class", "partner_class")
         .agg(F.count("*").alias("overlap"))
     )

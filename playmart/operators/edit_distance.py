@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
+from playmart.sources.scratch import materialize
+
+MOST_DIRECT_COMPARISONS = 128
+
+# By how much a text has grown, which of its segments is meant, and how far that has moved.
+Position = tuple[int, int, int]
 
 
 def join_within_edits(
@@ -22,41 +28,42 @@ def join_within_edits(
     table_text: str,
     keys: Sequence[str],
     max_edits: int,
+    few: int = MOST_DIRECT_COMPARISONS,
 ) -> DataFrame:
     """The distinct pairs with equal `keys` whose texts are at most `max_edits` `edits` apart.
 
-    An edit inserts, deletes or replaces one code point.
+    An edit inserts, deletes or replaces one code point. Where a key has only a `few` table rows,
+    comparing them directly is cheaper than cutting texts into segments.
     """
-    segments = max_edits + 1
-    on_keys = ", ".join(f"`{key}`" for key in keys)
+    crowded = materialize(table.groupBy(*keys).count().where(F.col("count") > few).select(*keys))
+    pairs = lookup(rows, lookup(table, crowded, keys, "left_anti"), keys)
+    if not crowded.isEmpty():
+        asking, offered = (lookup(side, crowded, keys, "left_semi") for side in (rows, table))
+        in_place = [(0, segment, 0) for segment in range(max_edits + 1)]
+        indexed = _with_signatures(offered, table_text, in_place, max_edits + 1)
+        probing = _with_signatures(asking, text, _probe_positions(max_edits), max_edits + 1)
+        # Each row of a crowded segment meets many others, so far fewer rows make a task's share.
+        met = lookup(probing, indexed, ["_signature", *keys], rows_per_salt=500)
+        pairs = pairs.unionByName(met.drop("_signature"))
+    compared = pairs.withColumn("edits", F.levenshtein(text, table_text, max_edits))
+    return compared.where(F.col("edits") >= 0).distinct()
 
-    def signature(column: str, length: str, segment: str, shift: str) -> str:
-        """A hash of where a segment of a text of `length` lies, and of what `column` has there."""
-        start, end = (f"({length}) * ({n}) div {segments}" for n in (segment, f"{segment} + 1"))
-        found = f"substring(`{column}`, {start} + {shift} + 1, {end} - {start})"
-        return f"xxhash64({on_keys}, {length}, {segment}, {found})"
 
-    own = signature(table_text, f"length(`{table_text}`)", "segment", "0")
-    indexed = table.withColumn(
-        "_signature", F.expr(f"explode(transform(sequence(0, {max_edits}), segment -> {own}))")
-    )
-    probe = signature(text, f"length(`{text}`) - p[0]", "p[1]", "p[2]")
-    positions = ", ".join(f"array{position}" for position in _probe_positions(max_edits))
-    probing = rows.withColumn(
-        "_signature", F.expr(f"explode(array_distinct(transform(array({positions}), p -> {probe})))")
-    )
-    # Each row of a crowded segment meets many others, so far fewer rows make a task's share.
-    return (
-        lookup(probing, indexed, [*keys, "_signature"], rows_per_salt=500)
-        .withColumn("edits", F.levenshtein(text, table_text, max_edits))
-        .where(F.col("edits") >= 0)
-        .drop("_signature")
-        .distinct()
-    )
+def _with_signatures(
+    rows: DataFrame, text: str, positions: list[Position], segments: int
+) -> DataFrame:
+    """One row per position, with a hash of the segment meant and of what `text` has there."""
+    listed = ", ".join(f"struct{position}" for position in positions)
+    placed = rows.selectExpr("*", f"inline(array({listed})) AS (_growth, _segment, _shift)")
+    length = f"(length(`{text}`) - _growth)"
+    start, end = (f"{length} * {n} div {segments}" for n in ("_segment", "(_segment + 1)"))
+    found = f"substring(`{text}`, {start} + _shift + 1, {end} - {start})"
+    signature = F.expr(f"xxhash64({length}, _segment, {found}) AS _signature")
+    return placed.select(*rows.columns, signature)
 
 
-def _probe_positions(max_edits: int) -> list[tuple[int, int, int]]:
-    """Each way an intact segment can lie: (growth of the text, segment, shift of the segment).
+def _probe_positions(max_edits: int) -> list[Position]:
+    """Each way in which an intact segment can lie in an edited text.
 
     Some intact segment i has at most i edits before it and at most `max_edits` - i after it.
     """

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import ROWS_PER_SALT, lookup
+from playmart.operators.joins import ROWS_PER_SALT, fits_broadcast, lookup
 from playmart.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_CHECK = 8
@@ -28,22 +28,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star steps shorten chains geometrically; see Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014). Links always point downwards.
     """
-    ordered = edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
-    links = materialize(ordered.where("source <> target").distinct())
+    down = edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
+    links = materialize(down.where("source <> target").distinct())
     while not _are_stars(links):
-        lowest = _lowest_targets(links).toDF("target", "lowest")
-        shortened = lookup(links, lowest, ["target"], "left")
-        links = materialize(
-            shortened.selectExpr("source", "coalesce(lowest, target) AS target").distinct()
-        )
-        gathered = lookup(links, _lowest_targets(links), ["source"])
-        links = materialize(
-            gathered.selectExpr("IF(target = lowest, source, target) AS source", "lowest AS target")
-            .distinct()
-        )
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links.toDF("node", "component")
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each link at the lowest node that its target points to."""
+    onward = lookup(links, _lowest_targets(links).toDF("target", "lowest"), ["target"], "left")
+    return onward.selectExpr("source", "coalesce(lowest, target) AS target").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node, and all that it points to, at the lowest of them."""
+    gathered = lookup(links, _lowest_targets(links), ["source"])
+    source = "IF(target = lowest, source, target) AS source"
+    return gathered.selectExpr(source, "lowest AS target").distinct()
+
+
 def _lowest_targets(links: DataFrame) -> DataFrame:
     return links.groupBy("source").agg(F.min("target").alias("lowest"))
 
@@ -51,8 +55,8 @@ def _lowest_targets(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """True if every node that points down has no other link."""
     ends = links.selectExpr("stack(2, source, true, target, false) AS (node, points_down)")
-    per_node = ends.groupBy("node").agg(F.expr("bool_or(points_down) AND count(*) > 1 AS unsettled"))
-    return per_node.where("unsettled").isEmpty()
+    unsettled = F.expr("bool_or(points_down) AND count(*) > 1 AS unsettled")
+    return ends.groupBy("node").agg(unsettled).where("unsettled").isEmpty()
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -87,35 +91,48 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
-    """Each node with its weights, a compact `id`, and the number of `parts` to cut its edges into."""
-    ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, inward, outward)")
-    nodes = ends.where("node IS NOT NULL").groupBy("node")
-    return nodes.agg(
-        F.sum("inward").alias("in_weight"),
-        F.sum("outward").alias("out_weight"),
-        F.ceil(F.count_if(F.col("outward") > 0) / ROWS_PER_SALT).alias("parts"),
-    ).withColumn("id", F.monotonically_increasing_id())
+    """Each node with its weights, a compact `id`, and how many `parts` its edges are cut into."""
+    return (
+        edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, gets, gives)")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(
+            F.sum("gets").alias("in_weight"),
+            F.sum("gives").alias("out_weight"),
+            F.ceil(F.count_if(F.col("gives") > 0) / ROWS_PER_SALT).alias("parts"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The `share` of its score that each `part` of a node sends `to` another node.
+    """The `share` of its score that each `part` of a node sends to a `receiver`.
 
     Every node also has a flow to itself, without a share, that carries its state to the next step.
     """
-    from_node = lookup(edges.where("weight > 0"), nodes.withColumnRenamed("node", "source"), ["source"])
-    onward = lookup(from_node, nodes.selectExpr("node AS target", "id AS `to`"), ["target"])
-    return onward.selectExpr(
-        "id", "pmod(xxhash64(`to`), parts) AS part", "`to`", f"{damping}D * weight / out_weight AS share"
-    ).union(nodes.selectExpr("id", "0", "id", "NULL"))
+    senders = nodes.withColumnRenamed("node", "source")
+    receivers = nodes.selectExpr("node AS target", "id AS receiver")
+    numbered = lookup(lookup(edges.where("weight > 0"), senders, ["source"]), receivers, ["target"])
+    onward = numbered.select(
+        "id",
+        F.pmod(F.xxhash64("receiver"), "parts").alias("part"),
+        "receiver",
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    own = nodes.selectExpr("id", "0 AS part", "id AS receiver")
+    return onward.unionByName(own, allowMissingColumns=True)
 
 
 def _pass_on(scores: DataFrame, flows: DataFrame, baseline: float) -> DataFrame:
     """One step of PageRank: each node's new `score`, with the one `before` it."""
     sent = scores.selectExpr("*", "explode(sequence(0L, greatest(parts - 1, 0))) AS part")
-    by_receiver = sent.join(flows, ["id", "part"]).groupBy(F.expr("`to` AS id"))
+    if not fits_broadcast(flows):
+        # A hash table of a task's few scores spares sorting all edges anew in every step.
+        sent = sent.hint("shuffle_hash")
+    by_receiver = sent.join(flows, ["id", "part"]).groupBy(F.expr("receiver AS id"))
     return by_receiver.agg(
-        F.expr("max(IF(share IS NULL, parts, NULL)) AS parts"),
-        F.expr("max(IF(share IS NULL, score, NULL)) AS before"),
+        F.expr("max(parts) FILTER (WHERE share IS NULL) AS parts"),
+        F.expr("max(score) FILTER (WHERE share IS NULL) AS before"),
         F.expr(f"{baseline}D + coalesce(sum(score * share), 0) AS score"),
     )
 
@@ -153,22 +170,26 @@ def _move_nodes(graph: DataFrame, penalty: float) -> DataFrame | None:
         degrees.withColumn("label", F.col("source")), F.count("*")
     )
     for sweep in range(_MAX_SWEEPS_PER_LEVEL):
-        pulls = _relabelled(graph.where("source <> target"), "target", labels)
-        staying = labels.selectExpr("source", "label AS target", "0D AS weight")
-        volumes = labels.groupBy(F.col("label").alias("target")).agg(F.sum("degree").alias("volume"))
-        options = lookup(_merged(pulls.unionByName(staying)), volumes, ["target"])
-        loss = F.expr(f"{penalty}D * degree * (volume - IF(target = label, degree, 0)) - weight")
-        best = F.min(F.struct(loss.cast("float"), F.expr("target <> label"), "target"))["target"]
         # If all moved at once, neighbours would swap places for ever. So sweeps take turns at
         # allowing moves to a smaller and to a larger label.
         choose = F.greatest if sweep % 2 else F.least
-        labels, (restless,) = materialize_and_measure(
-            lookup(options, labels.select("source", "degree", "label"), ["source"])
-            .groupBy("source", "degree", "label")
-            .agg(best.alias("best"))
-            .withColumns({"restless": F.expr("best <> label"), "label": choose("best", "label")}),
-            F.count_if("restless"),
+        moved = _best_labels(graph, labels, penalty).withColumns(
+            {"restless": F.expr("best <> label"), "label": choose("best", "label")}
         )
+        labels, (restless,) = materialize_and_measure(moved, F.count_if("restless"))
         if not restless:
             break
     return labels if labels.select("label").distinct().count() < nodes else None
+
+
+def _best_labels(graph: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
+    """Each node with the label, its own or a neighbour's, that is `best` for modularity."""
+    pulls = _relabelled(graph.where("source <> target"), "target", labels)
+    staying = labels.selectExpr("source", "label AS target", "0D AS weight")
+    volumes = labels.groupBy(F.expr("label AS target")).agg(F.sum("degree").alias("volume"))
+    options = lookup(_merged(pulls.unionByName(staying)), volumes, ["target"])
+    loss = f"{penalty}D * degree * (volume - IF(target = label, degree, 0)) - weight"
+    # Rounding the loss keeps the order of a sum from breaking ties. A tie favours staying.
+    best = F.expr(f"min(struct(float({loss}), target <> label, target)).target AS best")
+    node = ["source", "degree", "label"]
+    return lookup(options, labels.select(node), ["source"]).groupBy(node).agg(best)

@@ -1,4 +1,4 @@
-"""Equi-joins for a large side whose keys may be very uneven."""
+"""Joining and splitting large inputs whose keys may be very uneven."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.session import estimated_bytes
 
 ROWS_PER_SALT = 20_000
-MAX_SALTED_KEYS = 10_000
+MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -40,11 +40,13 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, keys, how)
 
-    salts = F.broadcast(_salts_per_key(rows, keys, rows_per_salt))
+    most_useful = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.coalesce("_hot_rows", F.lit(1)) / rows_per_salt)
+    salts = F.least(needed, F.lit(most_useful))
+    hot = _hot_keys(rows, keys, rows_per_salt)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        marked = side.join(salts, F.xxhash64(*keys) == F.col("_key"), "left")
-        return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")
+        return _marked(side, hot, keys).withColumn("_salts", salts).drop("_hot_rows")
 
     # The salt depends on the row alone, so a retried task sends it to the same place.
     salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
@@ -61,15 +63,23 @@ def join_with_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def _salts_per_key(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
-    """The hashes of the most frequent keys with their number of salts; bounded by the limit."""
-    most_useful = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_useful))
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key")
-        .limit(MAX_SALTED_KEYS)
-        .select("_key", salts.alias("_salts"))
-    )
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose group is small enough for one task, and the rows of the hot groups."""
+    marked = _marked(rows, _hot_keys(rows, keys, ROWS_PER_SALT), keys)
+    is_hot = F.col("_hot_rows").isNotNull()
+    return marked.where(~is_hot).drop("_hot_rows"), marked.where(is_hot).drop("_hot_rows")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
+    """The hashes of the most frequent keys, with their number of `_hot_rows`.
+
+    The limit bounds the broadcast. A key that it leaves out holds too small a share to matter,
+    and is simply not treated as hot.
+    """
+    counted = rows.groupBy(F.xxhash64(*keys)).count().toDF("_hot_key", "_hot_rows")
+    frequent = counted.where(F.col("_hot_rows") > more_than)
+    return F.broadcast(frequent.orderBy(F.desc("_hot_rows"), "_hot_key").limit(MAX_HOT_KEYS))
+
+
+def _marked(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left").drop("_hot_key")

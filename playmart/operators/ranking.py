@@ -37,8 +37,9 @@ def rank_all(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     The rows are split into sorted ranges that are numbered side by side. Only one count and one
     sum per range are collected, to tell each range where it starts.
     """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample. Storing the ranges keeps them the same for both readers.
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(ranged)
     sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.sum(amount)).collect())
     places = list(accumulate((count for _, count, _ in sizes), initial=0))
     totals = list(accumulate((subtotal for _, _, subtotal in sizes), initial=0))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.times import span, time_slot
+from playmart.operators.joins import split_hot
 
 Order = Sequence[Column | str]
 Aggregate = tuple[Callable[[str], Column], Column]
@@ -44,6 +45,26 @@ def with_next(
     return marked.where("NOT _last").unionByName(block_ends).drop("_first", "_last")
 
 
+def consecutive(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Order,
+    collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+    **values: Column | str,
+) -> DataFrame:
+    """`with_next` for rows that have repeats to `collapse`, in groups that are nearly all small.
+
+    Small groups are collapsed and ordered after one and the same shuffle. Only the hot ones are
+    collapsed on the map side first, and then cut into blocks.
+    """
+    small, hot = split_hot(rows, keys)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    following = {name: F.lead(value).over(in_group) for name, value in values.items()}
+    whole = collapse(small.repartition(*keys)).withColumns(following)
+    return whole.unionByName(with_next(collapse(hot), keys, block, order, **values))
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Order, **aggregates: Aggregate
 ) -> DataFrame:
@@ -75,7 +96,12 @@ def with_running(
 
 
 def with_latest(
-    rows: DataFrame, earlier: DataFrame, keys: Sequence[str], time: str, within: timedelta, name: str
+    rows: DataFrame,
+    earlier: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    within: timedelta,
+    name: str,
 ) -> DataFrame:
     """An as-of join: give each row, as the struct `name`, the latest `earlier` row of its keys.
 

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.repeats import digest
+
 PLAY_PAGE = "NextSong"
 SONG = ["song", "artist"]
 SESSION = ["user_id", "session_id"]
@@ -34,10 +36,16 @@ def distinct_plays(events: DataFrame) -> DataFrame:
     return play_records(events, *PLAY).select(PLAY).distinct()
 
 
-def session_plays(events: DataFrame) -> DataFrame:
-    """The distinct plays that are known to belong to a session."""
+def play_times(events: DataFrame) -> DataFrame:
+    """The `user_id` and `ts` of each distinct play, found without shuffling any text."""
+    records = play_records(events, *PLAY).select("user_id", "ts", digest(SONG))
+    return records.distinct().select("user_id", "ts")
+
+
+def session_records(events: DataFrame) -> DataFrame:
+    """The plays that are known to belong to a session, resent copies included."""
     columns = [*SESSION, "ts", *SONG]
-    return play_records(events, *columns).select(columns).distinct()
+    return play_records(events, *columns).select(columns)
 
 
 def usable_seconds(column: str) -> Column:
@@ -46,10 +54,14 @@ def usable_seconds(column: str) -> Column:
     return F.when((seconds > 0) & (seconds <= LONGEST_SONG_SECONDS), seconds)
 
 
-def plays_with_length(events: DataFrame) -> DataFrame:
-    """The distinct plays, each with the largest usable `length` that was reported for it."""
-    records = play_records(events, *PLAY)
-    return records.groupBy(PLAY).agg(F.max(usable_seconds("length")).alias("length"))
+def plays_with_length(events: DataFrame, *, named: bool = True) -> DataFrame:
+    """The distinct plays, each with the largest usable `length` that was reported for it.
+
+    Unless `named`, they come without their song and artist.
+    """
+    song = SONG if named else [digest(SONG).alias("song_digest")]
+    plays = play_records(events, *PLAY).groupBy("user_id", "ts", *song)
+    return plays.agg(F.max(usable_seconds("length")).alias("length"))
 
 
 def last_log_days(events: DataFrame, count: int) -> list[date]:

@@ -7,19 +7,17 @@ song or user then enters it as one row. Ties go to the smallest label, with null
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import full_name
 from playmart.model import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS
 from playmart.operators.ranking import top_rows
+from playmart.plans.inventory import labelled_union
 from playmart.plans.star import Star
 
 
-def plays_by(counted: DataFrame, dimension: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
+def plays_by(counted: DataFrame, dimension: DataFrame, key: str, labels: list[str]) -> DataFrame:
     """Total the `plays` of `counted` by the `labels` of the dimension rows that share `key`."""
     per_key = counted.groupBy(key).agg(F.sum("plays").alias("plays"))
     labelled = per_key.join(dimension.select(key, *labels), key)
@@ -95,12 +93,12 @@ QUESTIONS = {
 def answer_all(star: Star) -> DataFrame:
     """All four answers in one plan, as `question`, `place`, `answer` and `plays`."""
 
-    def as_answers(question: str, leaders: DataFrame) -> DataFrame:
-        answer = leaders[leaders.columns[0]].cast("string").alias("answer")
-        return leaders.select(F.lit(question).alias("question"), "place", answer, "plays")
+    def as_answers(leaders: DataFrame) -> DataFrame:
+        label = leaders[leaders.columns[0]]
+        return leaders.select("place", label.cast("string").alias("answer"), "plays")
 
-    answers = (as_answers(question, ask(star)) for question, ask in QUESTIONS.items())
-    return reduce(DataFrame.unionByName, answers)
+    answers = {question: as_answers(ask(star)) for question, ask in QUESTIONS.items()}
+    return labelled_union("question", answers)
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def check_delivery(delivery: Delivery, check: Check) -> dict[str, DataFrame]:
 
 def folder_manifest(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     """What each log file under `folder` would contribute to a load. Empty files are listed too."""
-    lines = read_line_files(spark, folder, numbered=False)
+    lines = read_line_files(spark, folder)
     verdict = F.col("verdict")
     loaded_ts = F.when(verdict == json_records.ACCEPTED, F.col("ts"))
     judged = conform(lines, typed_part(layout_of(STAGING_EVENTS, paths))).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import date_of
 from playmart.model import STAGING_EVENTS, STAGING_SONGS
-from playmart.operators.sequences import with_next
+from playmart.operators.sequences import consecutive
 from playmart.plans.inventory import labelled_union
 from playmart.plans.plays import filled
 from playmart.session import small_frame
@@ -90,15 +90,15 @@ def lateness(events: DataFrame) -> DataFrame:
 def item_gaps(events: DataFrame) -> DataFrame:
     """The runs of item numbers that are missing between 0 and each session's last item."""
     item = F.col("item_in_session")
-    items = (
-        events.where(filled("session_id") & (item >= 0))
-        .groupBy("session_id", item)
-        .agg(F.min("ts").alias("resumed_at"))
-    )
+    items = events.where(filled("session_id") & (item >= 0))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("session_id", item).agg(F.min("ts").alias("resumed_at"))
+
     block = -F.floor(item / _ITEMS_PER_BLOCK)
     first_missing = F.coalesce(F.col("item_before") + 1, F.lit(0))
     return (
-        with_next(items, ["session_id"], block, [item.desc()], item_before=item)
+        consecutive(items, ["session_id"], block, [item.desc()], earliest, item_before=item)
         .where(first_missing < item)
         .select(
             "session_id",

@@ -53,13 +53,13 @@ def orphan_keys(star: Star) -> DataFrame:
             F.max("start_time").alias("last_play"),
         )
         orphans = used.join(star.read(dimension).select(key).distinct(), key, "left_anti")
-        return orphans.withColumn(key, F.col(key).cast("string")).withColumnRenamed(key, "key_value")
+        return orphans.selectExpr(f"CAST({key} AS string) AS key_value", *used.columns[1:])
 
     return labelled_union("dimension", {dimension.name: of(dimension) for dimension in DIMENSIONS})
 
 
 def join_effects(star: Star) -> DataFrame:
-    """Per dimension, how many facts a join to it loses or multiplies, and how many rows it gives."""
+    """Per dimension, the facts that a join to it loses or multiplies, and the rows it gives."""
     facts = star.facts(*(dimension.key for dimension in DIMENSIONS))
 
     def of(dimension: Table) -> DataFrame:
@@ -126,7 +126,7 @@ def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that a load leaves in each of the seven tables."""
     events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)
     star = Star.planned(events, songs)
-    frames = {STAGING_EVENTS: events, STAGING_SONGS: songs, FACT_SONGPLAYS: star.facts("start_time")}
+    frames = {STAGING_EVENTS: events, STAGING_SONGS: songs, FACT_SONGPLAYS: star.facts("user_id")}
     frames |= {dimension: star.read(dimension) for dimension in DIMENSIONS}
     return row_counts({table.name: rows for table, rows in frames.items()})
 

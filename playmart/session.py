@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_MAX_THREADS = 32
 _SPLIT_BYTES = 4 << 20
 _SMALLEST_SHARE_BYTES = 128 << 10
 
@@ -23,6 +24,16 @@ def start_session(name: str = "playmart") -> SparkSession:
     return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed, so that the caller's stay as they are."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so one's slow tail overlaps the others' work.
 
@@ -31,7 +42,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     actions = list(actions)
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _MAX_THREADS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

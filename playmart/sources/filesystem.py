@@ -54,6 +54,13 @@ class Location:
     def make_folder(self, relative: str = "") -> None:
         self._fs.mkdirs(self._path(relative))
 
+    def rename(self, source: str, target: str) -> None:
+        """Give a file a new name, in folders that are made as needed. Nothing is overwritten."""
+        new = self._path(target)
+        self._fs.mkdirs(new.getParent())
+        if self._fs.exists(new) or not self._fs.rename(self._path(source), new):
+            raise OSError(f"could not rename {self.uri(source)} to {self.uri(target)}")
+
     def make_transient_folder(self, prefix: str) -> str:
         """Make a new folder that is removed when the application ends, and return its URI."""
         name = self._make_new_folder(prefix)

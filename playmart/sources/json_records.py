@@ -30,6 +30,11 @@ _TOP_LEVEL_PATH = re.compile(rf"\$(?:{_KEY_STEP})")
 _ANY_PATH = re.compile(rf"\$(?:{_KEY_STEP}|\[[0-9]+\])+")
 
 _SEAL = "playmart:end-of-record"
+_ITEMS = f"_parsed.`{_SEAL}`"
+_IS_SEALED_OBJECT = f"""
+    _parsed.damaged IS NULL AND is_valid_utf8(json_text)
+    AND get({_ITEMS}, 0) IS NOT NULL AND get({_ITEMS}, 1).`{_SEAL}` IS NOT NULL
+"""
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -71,23 +76,25 @@ def raw_values(texts: DataFrame, layout: Layout) -> DataFrame:
 
     `is_object` tells whether `json_text` is one JSON object; the values mean nothing otherwise.
     """
-    found = _extract(spread(texts), "json_text", {f.name: p for f, p in layout.items()}, "is_object")
-    whole = {field.name: path for field, path in layout.items() if field.type in _WHOLE_TYPES}
-    if not whole:
-        return found
+    keys = sorted(filter(None, set(map(top_level_key, layout.values()))))
+    parsed = spread(texts).withColumn("_parsed", _parse_sealed(keys))
+    is_object = F.expr(_IS_SEALED_OBJECT)
+    if nested := {field.name: path for field, path in layout.items() if not top_level_key(path)}:
+        parsed = parsed.withColumn("_tree", F.try_parse_json("json_text")).withColumns(
+            {name: F.try_variant_get("_tree", path, "string") for name, path in nested.items()}
+        )
+        is_object &= F.col("_tree").isNotNull()
 
-    # Spark reads a bare number with a point or an exponent as a double, which can alter a 64-bit
-    # id or hide a tiny fraction. The rare record at risk is read again with its numbers quoted.
-    at_risk = F.col("is_object") & F.expr(" OR ".join(map(_may_have_changed, whole)))
-    quoted = F.regexp_replace("json_text", f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
-    again = _extract(
-        found.withColumn("_quoted", F.when(at_risk, quoted)),
-        "_quoted",
-        {f"_exact_{name}": path for name, path in whole.items()},
-        "_was_read_again",
+    # JSON keys are case-sensitive and Spark's column names are not, so values go by position.
+    slots = {key: f"_value{position}" for position, key in enumerate([*keys, _SEAL])}
+    values = (f"`{slots.get(top_level_key(p), f.name)}` AS `{f.name}`" for f, p in layout.items())
+    found = (
+        parsed.withColumn("is_object", _evaluated_once(is_object))
+        .selectExpr("*", f"inline_outer(slice({_ITEMS}, 1, 1)) AS ({', '.join(slots.values())})")
+        .selectExpr(*texts.columns, "is_object", *values)
     )
-    exact = {name: F.expr(f"coalesce(_exact_{name}, `{name}`)") for name in whole}
-    return again.withColumns(exact).select(found.columns)
+    whole = {field.name: path for field, path in layout.items() if field.type in _WHOLE_TYPES}
+    return _with_exact_numbers(found, whole) if whole else found
 
 
 def conform(texts: DataFrame, layout: Layout) -> DataFrame:
@@ -97,12 +104,14 @@ def conform(texts: DataFrame, layout: Layout) -> DataFrame:
     an overflow or a fraction where it does not fit).
     """
     typed = sorted(field.name for field in typed_part(layout))
-    converted = (
+    rows = (
         raw_values(texts, layout)
         .withColumns({field.name: null_if_blank(field.name) for field in layout})
         .selectExpr("*", *(f"`{name}` IS NOT NULL AS _given_{name}" for name in typed))
     )
-    converted = _evaluated_once(converted, **{f.name: convert(f) for f in typed_part(layout)})
+    for field in typed_part(layout):
+        rows = rows.withColumn(field.name, _evaluated_once(convert(field)))
+
     lost = (F.expr(f"IF(_given_{name} AND `{name}` IS NULL, '{name}', NULL)") for name in typed)
     bad_columns = F.when(F.col("is_object"), F.nullif(F.concat_ws(",", *lost), F.lit("")))
     verdict = (
@@ -111,8 +120,8 @@ def conform(texts: DataFrame, layout: Layout) -> DataFrame:
         .when(is_blank("json_text"), BLANK)
         .otherwise(MALFORMED)
     )
-    judged = _evaluated_once(converted, verdict=verdict, bad_columns=bad_columns)
-    return judged.withColumns({f.name: convert(f) for f in layout if f.name not in typed})
+    cut_texts = {field.name: convert(field) for field in layout if field.name not in typed}
+    return rows.withColumns({**cut_texts, "verdict": verdict, "bad_columns": bad_columns})
 
 
 def accepted(conformed: DataFrame) -> DataFrame:
@@ -129,43 +138,31 @@ def rejected(conformed: DataFrame) -> DataFrame:
     return refused.select([field.name for field in REJECTED_TEXT_FIELDS])
 
 
-def _extract(rows: DataFrame, text: str, paths: Mapping[str, str], is_object: str) -> DataFrame:
-    """Add the values at `paths` in the column `text`, and whether it holds one JSON object."""
-    keys = sorted(filter(None, set(map(top_level_key, paths.values()))))
-    # JSON keys are case-sensitive and Spark's column names are not, so values go by position.
-    slots = {key: f"_value{position}" for position, key in enumerate([*keys, _SEAL])}
-    items = f"_parsed.`{_SEAL}`"
-    intact = F.expr(
-        f"""_parsed.damaged IS NULL AND get({items}, 0) IS NOT NULL
-            AND get({items}, 1).`{_SEAL}` IS NOT NULL AND is_valid_utf8({text})"""
-    )
-    nested = {name: path for name, path in paths.items() if not top_level_key(path)}
-    parsed = rows.withColumn("_parsed", _parse_sealed(text, keys))
-    if nested:
-        parsed = parsed.withColumn("_tree", F.try_parse_json(text)).withColumns(
-            {name: F.try_variant_get("_tree", path, "string") for name, path in nested.items()}
-        )
-        intact &= F.col("_tree").isNotNull()
-    sources = {name: slots.get(top_level_key(path), name) for name, path in paths.items()}
-    return (
-        _evaluated_once(parsed, **{is_object: intact})
-        .selectExpr("*", f"inline_outer(slice({items}, 1, 1)) AS ({', '.join(slots.values())})")
-        .selectExpr(*rows.columns, is_object, *(f"`{s}` AS `{name}`" for name, s in sources.items()))
-    )
-
-
-def _parse_sealed(text: str, keys: list[str]) -> Column:
-    """Parse a text, followed by a seal, as a two-item array.
+def _parse_sealed(keys: list[str]) -> Column:
+    """Parse `json_text`, followed by a seal, as a two-item array.
 
     Spark stops reading after the first JSON value and ignores whatever follows. The seal arrives
     as the second item only if nothing but white space follows the record.
     """
     item = StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
     schema = StructType([StructField(_SEAL, ArrayType(item)), StructField("damaged", StringType())])
-    sealed = F.expr(f"""'{{"{_SEAL}":[' || {text} || ',{{"{_SEAL}":"1"}}]}}'""")
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "json_text", F.lit(f',{{"{_SEAL}":"1"}}]}}'))
     return F.from_json(sealed, schema, _STRICT_JSON)
 
 
+def _with_exact_numbers(found: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Restore the values at `paths` that the parser may have rounded.
+
+    Spark reads a bare number with a point or an exponent as a double, which can alter a 64-bit id
+    or hide a tiny fraction. The rare record at risk is read again with its numbers quoted.
+    """
+    at_risk = F.col("is_object") & F.expr(" OR ".join(map(_may_have_changed, paths)))
+    quoted = F.regexp_replace("json_text", f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
+    again = found.withColumn("_exact", _evaluated_once(F.when(at_risk, F.try_parse_json(quoted))))
+    exact = {name: F.try_variant_get("_exact", path, "string") for name, path in paths.items()}
+    return again.withColumns({name: F.coalesce(exact[name], name) for name in paths}).drop("_exact")
+
+
 def _may_have_changed(name: str) -> str:
     """True if the parser spelled a number anew and there are more digits than a double keeps."""
     as_written = f"contains(json_text, `{name}` || ',') OR contains(json_text, `{name}` || '}}')"
@@ -173,10 +170,10 @@ def _may_have_changed(name: str) -> str:
     return f"(contains(`{name}`, '.') AND NOT ({as_written}) AND {too_long})"
 
 
-def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Set costly columns through a generator, so that later filters do not repeat the work."""
-    if not columns:
-        return rows
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    computed = rows.withColumn("_once", F.explode(F.array(values))).drop(*columns)
-    return computed.selectExpr("*", "_once.*").drop("_once")
+def _evaluated_once(costly: Column) -> Column:
+    """The same value, through a generator.
+
+    Spark would otherwise copy the expression into every later filter, and compile all of them
+    into one method that is too long for the JVM to optimize.
+    """
+    return F.explode(F.array(costly))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.times import Days, date_of, falls_on
+from playmart.session import session_with
 from playmart.sources.filesystem import Location
 from playmart.sources.scratch import scratch_folder
 from playmart.spec import ByDay, Field, Table, to_ddl
@@ -30,6 +31,10 @@ BASE_LOAD = "base"
 
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_AGGREGATE_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 def new_label(kind: str) -> str:
@@ -162,14 +167,7 @@ class Warehouse:
     @cached_property
     def _footer_session(self) -> SparkSession:
         """A copy of the session whose Parquet reader answers MIN and MAX from statistics."""
-        session = self.spark.newSession()
-        inherited = session.conf.getAll
-        for key, value in self.spark.conf.getAll.items():
-            if inherited.get(key) != value:
-                session.conf.set(key, value)
-        session.conf.set("spark.sql.sources.useV1SourceList", "")
-        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-        return session
+        return session_with(self.spark, _AGGREGATE_FROM_FOOTERS)
 
     def _write(
         self, table: Table, rows: DataFrame, load: str | None, supersedes: Callable[[str], bool]

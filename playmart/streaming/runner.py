@@ -3,7 +3,7 @@
 Records can be weeks late and must still count exactly once, so no watermark could ever be right,
 and a state store without one grows for ever on the executors. The jobs keep their memory in
 warehouse tables instead, split by date, and open only the dates that a batch touches. Every write
-carries its batch's label or is a merge that can be repeated, so a batch that runs twice counts once.
+carries its batch's label or is a merge that can be repeated: a batch that runs twice counts once.
 """
 
 from __future__ import annotations

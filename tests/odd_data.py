@@ -76,6 +76,7 @@ def _event(chance: random.Random) -> dict:
     pick = chance.choice
     ts = pick(MOMENTS) + timedelta(milliseconds=pick(OFFSETS_MS))
     user_id = pick([417] * 4 + [1, 2, 3, -5, 2**40, chance.randrange(10, 40)])
+    registration = 1_733_011_199_999 + user_id % 5 * 10**8
     return {
         "artist": _sometimes(chance, pick(ARTISTS[:3] * 3 + ARTISTS + ["north  pier", "Glas Fox"])),
         "auth": pick(["Logged In", None]),
@@ -88,7 +89,7 @@ def _event(chance: random.Random) -> dict:
         "location": pick(["Bergen", "Bergen", "Oslo", "oslo", None]),
         "method": "PUT",
         "page": pick(PAGES),
-        "registration": pick([None, -1, 4_102_444_800_000, 1_733_011_199_999 + user_id % 5 * 10**8]),
+        "registration": pick([None, -1, 4_102_444_800_000, registration]),
         "session_id": _sometimes(chance, pick([1, 1, 2, 2**35, chance.randrange(3, 12)])),
         "song": pick(TITLES * 3 + MISSPELT),
         "status": pick([200, 200, 399, 400, 503, None]),

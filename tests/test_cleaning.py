@@ -18,7 +18,7 @@ from playmart.functions.cleaning import (
 )
 from tests.support import rows_of, settings, table_of
 
-NOT_NUMBERS = ["abc", "1,000", "1 2", "0x10", "1d", "1f", "NaN", "Infinity", "-", ".", "1e", "٣", None]
+NOT_NUMBERS = ["abc", "1,000", "1 2", "0x10", "1d", "1f", "NaN", "Infinity", "-", ".", "1e", "٣"]
 
 
 def outcomes(spark: SparkSession, cleaned: Column, texts) -> dict:
@@ -61,14 +61,14 @@ def test_whole_numbers_are_exact_or_refused(spark, ansi):
         "-9.223372036854775808E18": -(2**63),
     }
     inexact = ["1.5", "0.1", "0.5", "9.99", "1e-400", "1." + "0" * 40 + "1", str(2**63), "1e19"]
-    expected = exact | dict.fromkeys([*inexact, *NOT_NUMBERS, "1e99999999999"])
+    expected = exact | dict.fromkeys([*inexact, *NOT_NUMBERS, "1e99999999999", None])
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert outcomes(spark, to_whole("text"), expected) == expected
 
 
 def test_real_numbers_are_finite_and_decimal(spark):
     expected = {"200.5": 200.5, "-1e-3": -0.001, ".5": 0.5, "7": 7.0}
-    expected |= dict.fromkeys([*NOT_NUMBERS, "1e999"])
+    expected |= dict.fromkeys([*NOT_NUMBERS, "1e999", None])
     assert outcomes(spark, to_real("text"), expected) == expected
 
 

@@ -65,10 +65,11 @@ def test_quantiles_are_real_lengths_at_nearly_the_right_rank(spark, folder):
 def test_a_heavy_song_is_found_among_far_more_songs_than_counters(spark):
     events = spark.range(0, 50_000, 1, 4).selectExpr(
         "'NextSong' AS page",
-        "CASE WHEN id < 50 THEN 'early' WHEN id % 1000 = 999 THEN 'thin' ELSE string(id) END AS song",
+        "IF(id < 50, 'early', IF(id % 1000 = 999, 'thin', string(id))) AS song",
         "'North Pier' AS artist",
     )
-    assert_rows(heavy_songs(events), [(song, "North Pier", 50, 50_000) for song in ("early", "thin")])
+    expected = [(song, "North Pier", 50, 50_000) for song in ("early", "thin")]
+    assert_rows(heavy_songs(events), expected)
 
 
 def test_a_sample_has_the_whole_logs_of_about_a_tenth_of_the_users(spark, folder):

@@ -10,6 +10,7 @@ import pytest
 from playmart.quality.deliveries import folder_manifest
 from playmart.sources.files import (
     read_line_files,
+    read_numbered_lines,
     read_path_file,
     read_whole_files,
     write_line_files,
@@ -26,7 +27,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     expected = [("2025/a b+c/long.json", number, text) for number, text in enumerate(texts, 1)]
     expected += [("packed.json.gz", 1, "first"), ("packed.json.gz", 2, "second")]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert_rows(read_line_files(spark, str(tmp_path)), expected)
+        assert_rows(read_numbered_lines(spark, str(tmp_path)), expected)
+
+
+def test_numbering_holds_when_the_cluster_changes_size_between_its_passes(spark, tmp_path):
+    texts = [f"line {number}" for number in range(1, 401)]
+    (tmp_path / "long.json").write_text("\n".join(texts))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    numbered = read_numbered_lines(session, str(tmp_path / "long.json"))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "37")
+    assert_rows(numbered, [("long.json", number, text) for number, text in enumerate(texts, 1)])
 
 
 def test_song_files_are_read_whole_at_any_depth(spark, tmp_path):
@@ -38,14 +49,16 @@ def test_song_files_are_read_whole_at_any_depth(spark, tmp_path):
 
 
 def test_unpacked_lines_come_back_unchanged_and_stay_inside_the_folder(spark, tmp_path):
-    records = lines([f"é {n}" for n in range(25)], "log/long.json") + lines(["x", ""], "../out.json")
+    records = lines([f"é {n}" for n in range(25)], "log/long.json")[::-1]
+    records += lines(["x", ""], "../out.json")
     folder = tmp_path / "unpacked"
     written = write_line_files(frame(spark, "log_lines", records), str(folder), lines_per_file=10)
 
-    stored = read_line_files(spark, str(folder), numbered=False).toDF("stored_path", "json_text")
+    stored = read_line_files(spark, str(folder)).toDF("stored_path", "json_text")
     found = stored.join(written, "stored_path").select("file_path", "json_text")
     assert_rows(found, [(record["file_path"], record["json_text"]) for record in records])
     assert written.count() == 4
+    assert (folder / "log" / "long.json").read_text().splitlines() == [f"é {n}" for n in range(10)]
     assert list(tmp_path.iterdir()) == [folder]
 
 

@@ -77,6 +77,7 @@ def test_artists_of_one_genre_share_a_community(spark, tmp_path):
         for minute, artist in enumerate(artists)
     ]
     songs = [song(artist_name=a, artist_id=a, song_id=a) for a in {e["artist"] for e in events}]
-    found = artist_communities(spark, write_data_folder(tmp_path, activity_log=events, song_catalog=songs))
+    folder = write_data_folder(tmp_path, activity_log=events, song_catalog=songs)
+    found = artist_communities(spark, folder)
     communities = groups_of(rows_of(found.select("artist_id", "community_id")))
     assert communities == set(map(frozenset, [*genres, ["hermit"]]))

@@ -37,7 +37,6 @@ from tests.support import (
     at,
     day,
     failing,
-    files,
     files_under,
     frame,
     lines,
@@ -59,7 +58,7 @@ def catalog(spark):
 
 
 def delivery_of(spark, texts: list[str]) -> Delivery:
-    song_files = frame(spark, "log_lines", [{**f, "line_no": 1} for f in files([json.dumps(song())])])
+    song_files = frame(spark, "log_lines", lines([json.dumps(song())], "songs/a.json"))
     return Delivery(frame(spark, "log_lines", lines(texts)), LOG_PATHS, song_files)
 
 
@@ -104,7 +103,7 @@ def test_a_strict_load_keeps_the_tables_before_the_first_violation(warehouse, lo
     assert not warehouse.exists(DIM_USERS) and not warehouse.exists(DIM_SONGS)
 
 
-def test_a_delivery_that_stopped_halfway_can_be_applied_again(spark, warehouse, catalog, monkeypatch):
+def test_an_interrupted_delivery_can_be_applied_again(spark, warehouse, catalog, monkeypatch):
     delivered = frame(spark, "log_lines", lines([log_line(), log_line(user_id=""), "{"]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(incremental, "remember_files", fault)
@@ -118,7 +117,9 @@ def test_a_delivery_that_stopped_halfway_can_be_applied_again(spark, warehouse,
 
 
 @pytest.mark.parametrize("budget", [0, 3, 100])
-def test_repeats_are_found_whichever_days_fit_the_broadcast(unusual_spark, tmp_path, monkeypatch, budget):
+def test_repeats_are_found_whichever_days_fit_the_broadcast(
+    unusual_spark, tmp_path, monkeypatch, budget
+):
     monkeypatch.setattr(loading, "MAX_BROADCAST_DIGESTS", budget)
     warehouse = Warehouse(unusual_spark, str(tmp_path))
     songs = frame(unusual_spark, "song_catalog", [song()])

@@ -112,8 +112,9 @@ def test_a_stored_model_owes_nothing_to_records_after_its_cutoff(spark, tmp_path
 
 
 def test_segments_are_tight_and_users_lie_nearest_their_own_centre(spark):
-    users = listener_segments(spark, data_folder("sf0.1")).toPandas().set_index("user_id").sort_index()
-    plays = result_of("distinct_plays", data_folder("sf0.1")).to_pandas()
+    folder = data_folder("sf0.1")
+    users = listener_segments(spark, folder).toPandas().set_index("user_id").sort_index()
+    plays = result_of("distinct_plays", folder).to_pandas()
     profiles = pd.crosstab(plays.user_id, plays.ts.dt.hour, normalize="index")
     centres = profiles.groupby(users.segment).mean()
     distances = np.square(profiles.to_numpy()[:, None] - centres.to_numpy()).sum(axis=2)
@@ -126,12 +127,13 @@ def test_segments_are_tight_and_users_lie_nearest_their_own_centre(spark):
 
 
 def test_the_forecast_beats_repeating_last_week(spark):
-    week = forecast_hourly_plays(spark, data_folder("sf0.1")).toPandas().set_index("hour_start")
-    hourly = result_of("distinct_plays", data_folder("sf0.1")).to_pandas().ts.dt.floor("h").value_counts()
+    folder = data_folder("sf0.1")
+    week = forecast_hourly_plays(spark, folder).toPandas().set_index("hour_start")
+    hourly = result_of("distinct_plays", folder).to_pandas().ts.dt.floor("h").value_counts()
     assert week.plays.tolist() == hourly.reindex(week.index, fill_value=0).tolist()
     assert (week.forecast >= 0).all()
-    error, easy_error = ((week[c] - week.plays).abs().sum() for c in ("forecast", "previous_week_plays"))
-    assert error <= 0.9 * easy_error
+    errors = week.sub(week.plays, axis="index").abs().sum()
+    assert errors.forecast <= 0.9 * errors.previous_week_plays
 
 
 def test_the_forecast_owes_nothing_to_its_own_week(spark, odd_folder):

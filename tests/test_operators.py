@@ -13,12 +13,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playmart.operators import joins
 from playmart.operators.cooccurrence import top_partners
 from playmart.operators.edit_distance import join_within_edits
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, split_hot
 from playmart.operators.ranking import exact_medians, rank_all, top_rows
 from playmart.operators.repeats import digest, unseen
-from playmart.operators.sequences import with_latest, with_next, with_running
+from playmart.operators.sequences import consecutive, with_latest, with_next, with_running
 from playmart.operators.similarity import similar_sets
 from tests.support import assert_rows, at, rows_of, settings, table_of
 
@@ -36,7 +37,8 @@ def random_sets(count: int, items: int) -> dict[int, set[int]]:
     """Sets of very different sizes, among them copies and one that holds every item."""
     chance = random.Random(items)
     weights = [1 / (item + 1) for item in range(items)]
-    sets = [set(chance.choices(range(items), weights, k=chance.randint(1, 14))) for _ in range(count)]
+    sizes = (chance.randint(1, 14) for _ in range(count))
+    sets = [set(chance.choices(range(items), weights, k=size)) for size in sizes]
     return dict(enumerate([*sets, *sets[:3], set(range(items))]))
 
 
@@ -72,11 +74,22 @@ def test_windows_in_blocks_equal_one_window(skewed):
     assert_rows(following, rows_of(skewed.withColumn("after", F.lead("amount").over(in_order))))
 
     amount = F.col("amount")
-    running = with_running(skewed, ["key"], block, ["position"], a=(F.sum, amount), b=(F.max, amount))
+    aggregates = {"total": (F.sum, amount), "highest": (F.max, amount)}
+    running = with_running(skewed, ["key"], block, ["position"], **aggregates)
     plain = skewed.select("*", F.sum(amount).over(in_order), F.max(amount).over(in_order))
     assert_rows(running, rows_of(plain))
 
 
+def test_hot_and_small_groups_are_ordered_alike(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    resent = skewed.union(skewed)
+    assert_rows(split_hot(resent, ["key"])[1].select("key").distinct(), [(0,)])
+
+    block, in_order = F.floor(F.col("position") / 50), Window.partitionBy("key").orderBy("position")
+    following = consecutive(resent, ["key"], block, ["position"], after="amount")
+    assert_rows(following, rows_of(skewed.withColumn("after", F.lead("amount").over(in_order))))
+
+
 def test_the_as_of_join_finds_the_latest_row_within_reach(spark):
     chance, within = random.Random(1), timedelta(minutes=10)
     asking = [(chance.randrange(2), at(minutes=chance.randrange(400))) for _ in range(150)]
@@ -161,13 +174,13 @@ def edit_distance(left: str, right: str) -> int:
     return above[-1]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_the_edit_distance_join_misses_no_pair(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "few"), [(1, 0), (2, 0), (2, 60)])
+def test_the_edit_distance_join_misses_no_pair(spark, max_edits, few):
     chance = random.Random(max_edits)
 
     def words() -> set[tuple[int, str]]:
         texts = ("".join(chance.choices("aé😀", k=chance.randrange(9))) for _ in range(200))
-        return {(chance.randrange(2), text) for text in texts}
+        return {(chance.choice([0, 0, 0, 1]), text) for text in texts}
 
     written, meant = words(), words()
     expected = [
@@ -175,6 +188,6 @@ def test_the_edit_distance_join_misses_no_pair(spark, max_edits):
         for (key, left), (other_key, right) in product(written, meant)
         if key == other_key and (edits := edit_distance(left, right)) <= max_edits
     ]
-    rows, table = (table_of(spark, "key int, text string", side) for side in (written, meant))
-    found = join_within_edits(rows, "text", table.toDF("key", "meant"), "meant", ["key"], max_edits)
-    assert_rows(found, expected)
+    rows = table_of(spark, "key int, text string", written)
+    table = table_of(spark, "key int, meant string", meant)
+    assert_rows(join_within_edits(rows, "text", table, "meant", ["key"], max_edits, few), expected)

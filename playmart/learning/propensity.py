@@ -1,7 +1,7 @@
 """Who will leave, and who will start paying, within the next four weeks.
 
-Users are described by their four weeks before a cutoff. The model is trained one horizon earlier,
-where the outcomes were already known at the cutoff, so nothing later can influence it.
+Users are described by their `daily_activity` before a cutoff. The model is trained one horizon
+earlier, where the outcomes were already known at the cutoff, so nothing later can influence it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from playmart.sources import inputs
 from playmart.sources.scratch import materialize, scratch_folder
 
 HORIZON = timedelta(days=28)
+# Views of the offer are rare, so they are counted over a longer time.
+OFFER_MEMORY = 2 * HORIZON
 DEFAULT_CUTOFF = date(2024, 12, 23)
 
 
@@ -53,57 +55,69 @@ CHURN = Propensity(
 UPGRADE = Propensity(
     label="upgraded",
     population="level = 'free'",
-    features=("log1p(offer_views)", "offer_views / (records + 50)", "log1p(records)", "idle_days"),
+    features=(
+        # How often the user looks at the offer, drawn towards a usual rate if little is known.
+        "ln((offer_views + 0.5) / (free_records + 40))",
+        "log1p(records)",
+        "idle_days",
+    ),
     outcome="later_paid_records > 0",
 )
 
 
-def recent_behaviour(events: DataFrame, cutoff: date) -> DataFrame:
-    """One row per user with a record in the horizon before `cutoff`."""
-    daily = (
-        _within_horizon(events, cutoff - HORIZON)
-        .groupBy("user_id", date_of("ts").alias("day"), "level")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.col("page") == "Upgrade").alias("offer_views"),
-            F.min("ts").alias("first"),
-            F.max("ts").alias("last"),
-        )
+def daily_activity(events: DataFrame) -> DataFrame:
+    """All that the models need of the log: one row per user, day and level."""
+    timed = events.where(filled("user_id", "ts"))
+    return timed.groupBy("user_id", date_of("ts").alias("day"), "level").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("page") == "Upgrade").alias("offer_views"),
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
     )
-    lately = F.when(F.col("day") >= cutoff - HORIZON / 2, F.col("day"))
+
+
+def recent_behaviour(daily: DataFrame, cutoff: date) -> DataFrame:
+    """One row per user with a record in the horizon before `cutoff`."""
+
+    def recent(name: str, period: timedelta = HORIZON) -> Column:
+        return F.when(F.col("day") >= cutoff - period, F.col(name))
 
     def days_since(time: Column) -> Column:
         return seconds_between(time, instant(cutoff)).cast("double") / 86_400
 
-    return daily.groupBy("user_id").agg(
-        F.size(F.collect_set("day")).alias("active_days"),
-        F.size(F.collect_set(lately)).alias("active_days_lately"),
-        F.sum("records").alias("records"),
-        F.sum("offer_views").alias("offer_views"),
-        days_since(F.min("first")).alias("known_days"),
+    known_level = F.when(recent("level").isNotNull(), F.struct("last", "level"))
+    users = _between(daily, cutoff - OFFER_MEMORY, cutoff).groupBy("user_id")
+    return users.agg(
+        F.size(F.collect_set(recent("day"))).alias("active_days"),
+        F.size(F.collect_set(recent("day", HORIZON / 2))).alias("active_days_lately"),
+        F.sum(recent("records")).alias("records"),
+        days_since(F.min(recent("first"))).alias("known_days"),
         days_since(F.max("last")).alias("idle_days"),
-        F.max(F.when(filled("level"), F.struct("last", "level")))["level"].alias("level"),
-    )
+        F.max(known_level)["level"].alias("level"),
+        F.sum("offer_views").alias("offer_views"),
+        F.sum(F.expr("IF(level = 'free', records, 0)")).alias("free_records"),
+    ).where(F.col("active_days") > 0)
 
 
-def with_outcome(users: DataFrame, task: Propensity, events: DataFrame, cutoff: date) -> DataFrame:
+def with_outcome(users: DataFrame, task: Propensity, daily: DataFrame, cutoff: date) -> DataFrame:
     """Add what really happened in the horizon from `cutoff` on, as the task's label column."""
-    later = _within_horizon(events, cutoff).groupBy("user_id").agg(
-        F.count("*").alias("later_records"),
-        F.count_if(F.col("level") == "paid").alias("later_paid_records"),
+    by_user = _between(daily, cutoff, cutoff + HORIZON).groupBy("user_id")
+    later = by_user.agg(
+        F.sum("records").alias("later_records"),
+        F.sum(F.expr("IF(level = 'paid', records, 0)")).alias("later_paid_records"),
     )
     followed = users.join(later, "user_id", "left").fillna(0, later.columns[1:])
     return followed.select(*users.columns, F.expr(task.outcome).alias(task.label))
 
 
-def train(task: Propensity, events: DataFrame, cutoff: date, path: str) -> LogisticRegressionModel:
+def train(task: Propensity, daily: DataFrame, cutoff: date, path: str) -> LogisticRegressionModel:
     """Fit the task on what was known at `cutoff`, and store the model at the new `path`."""
     then = cutoff - HORIZON
-    examples = with_outcome(_population(task, events, then), task, events, then).selectExpr(
+    examples = with_outcome(_population(task, daily, then), task, daily, then).selectExpr(
         "inputs", f"CAST({task.label} AS double) AS label", "1D AS weight"
     )
     # A faint prior for either outcome keeps the fit defined when history shows one or none.
-    prior = events.sparkSession.range(0, 2, 1, 1).selectExpr(
+    prior = daily.sparkSession.range(0, 2, 1, 1).selectExpr(
         f"array_repeat(0D, {len(task.features)})", "CAST(id AS double)", "0.01D"
     )
     training = materialize(examples.union(prior)).withColumn("features", array_to_vector("inputs"))
@@ -113,30 +127,30 @@ def train(task: Propensity, events: DataFrame, cutoff: date, path: str) -> Logis
 
 
 def score(
-    task: Propensity, model: LogisticRegressionModel | str, events: DataFrame, cutoff: date
+    task: Propensity, model: LogisticRegressionModel | str, daily: DataFrame, cutoff: date
 ) -> DataFrame:
     """The task's users at any `cutoff` with their `probability`, by a model or a model's path."""
     fitted = LogisticRegressionModel.load(model) if isinstance(model, str) else model
     terms = (float(weight) * F.col("inputs")[i] for i, weight in enumerate(fitted.coefficients))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept))))
-    return _population(task, events, cutoff).withColumn("probability", probability).drop("inputs")
+    return _population(task, daily, cutoff).withColumn("probability", probability).drop("inputs")
 
 
 def backtest(task: Propensity, events: DataFrame, cutoff: date) -> DataFrame:
     """Train and score at a past `cutoff`, and put the real outcome next to each probability."""
+    daily = materialize(daily_activity(events))
     path = f"{scratch_folder(events.sparkSession, 'model')}/{task.label}"
-    scored = score(task, train(task, events, cutoff, path), events, cutoff)
-    return with_outcome(scored, task, events, cutoff)
+    scored = score(task, train(task, daily, cutoff, path), daily, cutoff)
+    return with_outcome(scored, task, daily, cutoff)
 
 
-def _within_horizon(events: DataFrame, start: date) -> DataFrame:
-    in_time = (F.col("ts") >= instant(start)) & (F.col("ts") < instant(start + HORIZON))
-    return events.where(filled("user_id") & in_time)
+def _between(daily: DataFrame, start: date, end: date) -> DataFrame:
+    return daily.where((F.col("day") >= start) & (F.col("day") < end))
 
 
-def _population(task: Propensity, events: DataFrame, cutoff: date) -> DataFrame:
+def _population(task: Propensity, daily: DataFrame, cutoff: date) -> DataFrame:
     features = F.array(*map(F.expr, task.features)).cast("array<double>")
-    return recent_behaviour(events, cutoff).where(task.population).withColumn("inputs", features)
+    return recent_behaviour(daily, cutoff).where(task.population).withColumn("inputs", features)
 
 
 def predict_churn(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

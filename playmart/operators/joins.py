@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.session import estimated_bytes
@@ -48,8 +49,7 @@ def lookup(
     def with_salts(side: DataFrame) -> DataFrame:
         return _marked(side, hot, keys).withColumn("_salts", salts).drop("_hot_rows")
 
-    # The salt depends on the row alone, so a retried task sends it to the same place.
-    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    salted = with_salts(rows).withColumn("_salt", F.pmod(_stable_hash(rows), "_salts"))
     repeated = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     joined = salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt")
@@ -81,5 +81,14 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame
     return F.broadcast(frequent.orderBy(F.desc("_hot_rows"), "_hot_key").limit(MAX_HOT_KEYS))
 
 
+def _stable_hash(rows: DataFrame) -> Column:
+    """A hash of each row that a retried task is sure to reproduce, so that no row goes astray.
+
+    Floating-point sums and collected lists depend on the order of their input and are left out.
+    """
+    stable = (name for name, kind in rows.dtypes if not re.search("float|double|array|map", kind))
+    return F.xxhash64(F.lit(0), *stable)
+
+
 def _marked(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left").drop("_hot_key")

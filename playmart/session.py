@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every expression costs several more calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _MAX_THREADS = 32
 _SPLIT_BYTES = 4 << 20
 _SMALLEST_SHARE_BYTES = 128 << 10
@@ -21,7 +27,7 @@ _SMALLEST_SHARE_BYTES = 128 << 10
 
 def start_session(name: str = "playmart") -> SparkSession:
     """A session for the command line. Master, memory and the rest come from `spark-submit`."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -15,14 +15,14 @@ import re
 import uuid
 from collections.abc import Callable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.times import Days, date_of, falls_on
-from playmart.session import session_with
+from playmart.session import run_together, session_with
 from playmart.sources.filesystem import Location
 from playmart.sources.scratch import scratch_folder
 from playmart.spec import ByDay, Field, Table, to_ddl
@@ -193,8 +193,8 @@ class Warehouse:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
 
         written = seen.get
-        for emptied in sorted(superseded - set(written["folders"])):
-            self._write_no_rows(table, emptied)
+        emptied = superseded - set(written["folders"])
+        run_together(self.spark, (partial(self._write_no_rows, table, name) for name in emptied))
         if not written["rows"]:
             self.create(table)
         return written["rows"]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from playmart.session import SETTINGS
 from playmart.sources.warehouse import Warehouse
 from tests.odd_data import odd_tables
 from tests.support import write_data_folder
@@ -15,13 +16,12 @@ SHORT_JOB_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m
 def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM_OPTIONS)
         .config("spark.buffer.pageSize", "2m")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )

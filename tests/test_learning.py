@@ -103,8 +103,9 @@ def test_a_stored_model_owes_nothing_to_records_after_its_cutoff(spark, tmp_path
     everything = inputs.activity_log(spark, data_folder("sf0.01"))
 
     def probabilities(events, name: str) -> dict[int, float]:
-        propensity.train(task, events, cutoff, str(tmp_path / name))
-        scored = propensity.score(task, str(tmp_path / name), events, cutoff)
+        daily = propensity.daily_activity(events)
+        propensity.train(task, daily, cutoff, str(tmp_path / name))
+        scored = propensity.score(task, str(tmp_path / name), daily, cutoff)
         return dict(rows_of(scored.select("user_id", "probability")))
 
     blind = probabilities(everything.where(F.col("ts") < instant(cutoff)), "blind")

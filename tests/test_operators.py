@@ -68,6 +68,17 @@ def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(unusual_spark, skewe
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
+def test_a_recomputed_sum_does_not_move_a_salted_row_to_another_task(unusual_spark, skewed):
+    table = table_of(unusual_spark, "key int", [(0,)])
+
+    def tasks(total: float) -> list[tuple]:
+        joined = lookup(skewed.withColumn("total", F.lit(total)), table, ["key"], rows_per_salt=30)
+        return rows_of(joined.select("position", F.spark_partition_id()))
+
+    with settings(unusual_spark, UNCOALESCED):
+        assert tasks(0.1 + 0.2 + 0.3) == tasks(0.3 + 0.2 + 0.1)
+
+
 def test_windows_in_blocks_equal_one_window(skewed):
     block, in_order = F.floor(F.col("position") / 50), Window.partitionBy("key").orderBy("position")
     following = with_next(skewed, ["key"], block, ["position"], after="amount")

@@ -6,6 +6,8 @@ account is no larger there than any other.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -150,7 +152,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def funnel(events: DataFrame, stages: dict[str, str]) -> DataFrame:
+def funnel(events: DataFrame, stages: Mapping[str, str] = UPGRADE_STAGES) -> DataFrame:
     """How many users pass the `stages`, given as SQL conditions, in order, and how fast.
 
     A user reaches a stage at their first such record strictly after reaching the one before.
@@ -207,4 +209,4 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many free listeners view the offer, upgrade and play as paying users, and how fast."""
-    return funnel(inputs.activity_log(spark, data_dir), UPGRADE_STAGES)
+    return funnel(inputs.activity_log(spark, data_dir))

@@ -9,19 +9,20 @@ from playmart.functions.times import date_of, week_start
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_all
 from playmart.plans.plays import filled
-from playmart.plans.star import songplays
+from playmart.plans.star import read_songplays
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize
 
 
-def royalty_shares(paid_facts: DataFrame) -> DataFrame:
-    """Per month, each artist's share of the subscription fees under the two usual models.
+def royalty_shares(facts: DataFrame) -> DataFrame:
+    """Per month, each artist's share of the fees for paid plays, under the two usual models.
 
     `pro_rata_share` pools all fees and divides them by plays, so one very busy account sways it.
     `user_centric_share` divides each listener's fee among the artists that this listener played.
     """
     month = F.trunc(date_of("start_time"), "month").alias("month")
-    listens = materialize(paid_facts.groupBy(month, "user_id", "artist_id").count())
+    paid = facts.where(F.col("level") == "paid")
+    listens = materialize(paid.groupBy(month, "user_id", "artist_id").count())
     users = listens.groupBy("month", "user_id").agg(F.sum("count").alias("user_plays"))
     one_per_month = users.groupBy("month").agg(
         F.sum("user_plays").alias("all_plays"), F.count("*").alias("all_listeners")
@@ -76,9 +77,8 @@ def weekly_movements(events: DataFrame) -> DataFrame:
 
 def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly share of the subscription fees, pooled and listener by listener."""
-    paid = inputs.activity_log(spark, data_dir).where(F.col("level") == "paid")
-    songs = inputs.song_catalog(spark, data_dir)
-    return royalty_shares(songplays(paid, songs, "start_time", "user_id", "artist_id"))
+    facts = read_songplays(spark, data_dir, "start_time", "user_id", "artist_id", "level")
+    return royalty_shares(facts)
 
 
 def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:

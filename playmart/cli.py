@@ -24,6 +24,7 @@ from playmart.plans.inventory import stored_columns, stored_row_counts
 from playmart.plans.questions import answer_all
 from playmart.plans.star import Star
 from playmart.quality.star import orphan_keys, quarantine_causes, repeated_keys
+from playmart.reports import REPORTS, run_report
 from playmart.session import start_session
 from playmart.sources import files, inputs
 from playmart.sources.warehouse import Warehouse
@@ -74,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         options.command(options)
-    except LoadRefused as refusal:
+    except (LoadRefused, FileNotFoundError, FileExistsError, ValueError) as refusal:
         _log.error("%s", refusal)
         return 1
     except Exception:
@@ -112,6 +113,7 @@ def _parser() -> ArgumentParser:
     add(_export, "warehouse", "target")
     add(_stream_log, "warehouse", "inbox", "log-paths", "every")
     add(_stream, "warehouse", "inbox", "every").add_argument("job", choices=_EVENT_STREAMS)
+    add(_report, "warehouse", "output").add_argument("name", choices=REPORTS, metavar="name")
     add(_sql, "warehouse", "output").add_argument("statement", help="a query in Spark SQL")
     add(_list)
     add(_query, "data", "output").add_argument("name", help="a query that `list` shows")
@@ -228,6 +230,11 @@ def _stream(options: Namespace) -> None:
     runner.start(job, events, warehouse, options.every).awaitTermination()
 
 
+def _report(options: Namespace) -> None:
+    """Run one of the reports that `list` marks with a star on the stored tables."""
+    _deliver(run_report(_loaded_warehouse(options), options.name), options)
+
+
 def _sql(options: Namespace) -> None:
     """Run a query of your own over the stored tables and their quarantines."""
     warehouse = _loaded_warehouse(options)
@@ -237,9 +244,9 @@ def _sql(options: Namespace) -> None:
 
 
 def _list(options: Namespace) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries. A star marks those that also run as reports."""
     for name, query in all_queries().items():
-        print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        print(f"{'*' if name in REPORTS else ' '} {name:30}{query.__doc__.splitlines()[0]}")
 
 
 def _query(options: Namespace) -> None:

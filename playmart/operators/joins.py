@@ -32,8 +32,7 @@ def lookup(
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A table within the broadcast threshold is
     left to Spark, which broadcasts it. Otherwise the rows of each frequent key are salted in
     proportion to their number, and only those keys' table rows are repeated. The result is always
-    that of the plain join. Both sides remain plain shuffles, so adaptive execution can still split
-    a partition that is full of identical rows.
+    that of the plain join.
     """
     keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -85,9 +84,10 @@ def _stable_hash(rows: DataFrame) -> Column:
     """A hash of each row that a retried task is sure to reproduce, so that no row goes astray.
 
     Floating-point sums and collected lists depend on the order of their input and are left out.
+    The number of the task is included, which spreads even a flood of identical rows.
     """
     stable = (name for name, kind in rows.dtypes if not re.search("float|double|array|map", kind))
-    return F.xxhash64(F.lit(0), *stable)
+    return F.xxhash64(F.spark_partition_id(), *stable)
 
 
 def _marked(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

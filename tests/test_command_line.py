@@ -107,6 +107,8 @@ def test_from_raw_files_to_answers_and_back_to_empty(warehouse, run, sources, ca
     assert "2018/12/events.json:10" in capsys.readouterr().out
     assert run("answer") == 0
     assert "Ada Lane" in capsys.readouterr().out
+    assert run("report", "unmatched_songs") == 0
+    assert "unknown_title" in capsys.readouterr().out
     assert run("check") == 0
 
     assert run("reset") == 0

@@ -8,11 +8,23 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
-from playmart.analytics.relations import artist_communities, moves_between
+from playmart.analytics.relations import artist_communities, artist_flow_rank, moves_between
 from playmart.operators import graphs
+from playmart.plans.plays import SESSION_FACT
 from playmart.plans.star import songplays
-from tests.support import assert_rows, at, frame, play, rows_of, song, table_of, write_data_folder
+from tests.support import (
+    assert_rows,
+    at,
+    frame,
+    play,
+    result_of,
+    rows_of,
+    song,
+    table_of,
+    write_data_folder,
+)
 
 
 def test_components_follow_long_chains_and_hubs(spark):
@@ -23,25 +35,38 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_rows(found, expected)
 
 
-def test_page_rank_reaches_the_fixed_point_with_hubs_and_dead_ends(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "ROWS_PER_SALT", 4)
-    chance, count = np.random.default_rng(1), 20
-    weights = chance.integers(1, 6, (count, count)) * (chance.random((count, count)) < 0.3)
-    weights[0, :], weights[-3:, :], weights[:, -1] = 1, 0, 0
-    edges = [(int(s), int(t), int(weights[s, t])) for s, t in zip(*weights.nonzero())]
-
-    leaving = weights.sum(axis=1, keepdims=True)
+def assert_ranks(ranks: DataFrame, weights: np.ndarray) -> None:
+    """The ranks, in the order of their nodes, solve PageRank's equations for these weights."""
+    count, leaving = len(weights), weights.sum(axis=1, keepdims=True)
     moves = np.where(leaving > 0, weights / np.maximum(leaving, 1), 1 / count)
     exact = np.linalg.solve(np.eye(count) - 0.85 * moves.T, np.full(count, 0.15 / count))
 
-    schema = "source int, target int, weight bigint"
-    ranks = graphs.page_rank(table_of(spark, schema, [*edges, (count - 1, None, 5)]))
     _, in_weights, out_weights, scores = zip(*sorted(rows_of(ranks)))
     assert list(in_weights) == weights.sum(axis=0).tolist()
     assert list(out_weights) == weights.sum(axis=1).tolist()
     assert scores == pytest.approx(exact, abs=1e-9)
 
 
+def test_page_rank_reaches_the_fixed_point_with_hubs_and_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "ROWS_PER_SALT", 4)
+    chance, count = np.random.default_rng(1), 20
+    weights = chance.integers(1, 6, (count, count)) * (chance.random((count, count)) < 0.3)
+    weights[0, :], weights[-3:, :], weights[:, -1] = 1, 0, 0
+    edges = [(int(s), int(t), int(weights[s, t])) for s, t in zip(*weights.nonzero())]
+    table = table_of(spark, "source int, target int, weight bigint", [*edges, (count - 1, None, 5)])
+    assert_ranks(graphs.page_rank(table), weights)
+
+
+def test_artists_are_ranked_by_the_moves_within_sessions(spark, odd_folder):
+    facts = result_of("facts", odd_folder).select(SESSION_FACT)
+    artists = sorted(set(facts["artist_id"].to_pylist()))
+    weights = np.zeros((len(artists), len(artists)), dtype=int)
+    for earlier, later in pairwise(sorted(rows_of(facts.drop_null()))):
+        if earlier[:2] == later[:2] and earlier[-1] != later[-1]:
+            weights[artists.index(earlier[-1]), artists.index(later[-1])] += 1
+    assert_ranks(artist_flow_rank(spark, odd_folder), weights)
+
+
 def test_moves_count_each_fact_once_and_stay_within_sessions(spark):
     heard = [("A", 0, 1), ("B", 59, 1), ("B", 61, 1), ("A", 300, 1), ("B", 301, 2)]
     heard += [("A", 400, None), ("B", 401, None)]

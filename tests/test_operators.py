@@ -60,10 +60,11 @@ def test_a_salted_lookup_gives_the_plain_join(unusual_spark, skewed, how):
     assert_rows(found, rows_of(skewed.join(table, "key", how)))
 
 
-def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(unusual_spark, skewed):
-    table = table_of(unusual_spark, "key int", ([key] for key in range(12)))
+@pytest.mark.parametrize("other_column", ["id", "'copy'"])
+def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(unusual_spark, other_column):
+    rows = unusual_spark.range(0, 4000, 1, 50).selectExpr("IF(id < 2000, 0, id) key", other_column)
     with settings(unusual_spark, UNCOALESCED):
-        joined = lookup(skewed, table, ["key"], rows_per_salt=30)
+        joined = lookup(rows, unusual_spark.range(4000).toDF("key"), ["key"], rows_per_salt=30)
         per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert max(per_task.values()) < 0.3 * per_task.total()
 

@@ -48,6 +48,12 @@ def test_a_question_reads_only_plays_and_shuffles_no_long_text(unusual_spark, pl
     assert shuffled and not any("user_agent" in columns for columns in shuffled)
 
 
+def test_plays_of_other_hours_are_dropped_before_the_salted_shuffle(unusual_spark, plan_of):
+    plan = plan_of(all_queries()["top_listeners"](unusual_spark, data_folder("sf0.001")), "simple")
+    stages = plan.split("Exchange ")
+    assert any(re.match(r"hashpartitioning\(song.*Filter .*hour\(", s, re.DOTALL) for s in stages)
+
+
 def test_the_loader_parses_once_in_methods_that_the_jvm_compiles(spark, plan_of):
     lines = inputs.log_lines(spark, data_folder("sf0.001"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

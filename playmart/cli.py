@@ -13,7 +13,7 @@ from playmart.jobs import etl
 from playmart.jobs.daily_summary import apply_log
 from playmart.jobs.dimensions import merge_songs, merge_users
 from playmart.jobs.exports import export_wide
-from playmart.jobs.incremental import apply_delivery
+from playmart.jobs.incremental import add_dimensions, apply_delivery
 from playmart.jobs.level_history import merge_levels
 from playmart.jobs.loading import LoadRefused
 from playmart.jobs.purge import purge_users
@@ -27,11 +27,11 @@ from playmart.quality.star import orphan_keys, quarantine_causes, repeated_keys
 from playmart.reports import REPORTS, run_report
 from playmart.session import start_session
 from playmart.sources import files, inputs
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Warehouse, new_label
 from playmart.streaming import runner
 from playmart.streaming.counters import hourly_plays_job, leaderboard_job
 from playmart.streaming.errors import error_context_job
-from playmart.streaming.ingest import log_ingest_job, songplays_job
+from playmart.streaming.ingest import log_ingest_job, star_job
 from playmart.streaming.sessions import listening_sessions_job
 from playmart.streaming.users import user_state_job
 
@@ -59,7 +59,7 @@ _OPTIONS = {
 }
 
 _EVENT_STREAMS: dict[str, Callable[[Warehouse], runner.StreamJob]] = {
-    "songplays": lambda warehouse: songplays_job(warehouse.read(STAGING_SONGS)),
+    "star": lambda warehouse: star_job(warehouse.read(STAGING_SONGS)),
     "top-songs": lambda warehouse: leaderboard_job(warehouse.read(STAGING_SONGS)),
     "hourly-plays": lambda warehouse: hourly_plays_job(),
     "user-state": lambda warehouse: user_state_job(),
@@ -186,9 +186,10 @@ def _merge_songs(options: Namespace) -> None:
 
 
 def _summarize(options: Namespace) -> None:
-    """Add the facts of some log records, and update the daily summary of their dates."""
+    """Add some log records to the star, and update the daily summary of their dates."""
     warehouse = _loaded_warehouse(options)
     events = warehouse.spark.read.parquet(options.events)
+    add_dimensions(warehouse, events, new_label("log"))
     apply_log(warehouse, events, warehouse.read(STAGING_SONGS))
 
 

@@ -1,8 +1,5 @@
 """Expressions over names, titles and user agents."""
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,14 +11,11 @@ def full_name(first_name: Column | str, last_name: Column | str) -> Column:
 
 def normalized(text: Column | str) -> Column:
     """Text in Unicode NFC and lower case, with single spaces between words. Accents stay."""
-
-    # Spark has no Unicode normalization. A nested function travels to the workers by value, so
-    # they need not have this package installed.
-    @F.pandas_udf("string")
-    def compose_and_lower(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: unicodedata.normalize("NFC", v).lower(), na_action="ignore")
-
-    return F.trim(F.regexp_replace(compose_and_lower(text), r"\s+", " "))
+    # Spark has no function for NFC, but it ships the ICU library for its collations.
+    normalizer, with_compatibility_forms = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
+    composed = F.java_method(normalizer, F.lit("compose"), text, with_compatibility_forms)
+    spaced = F.trim(F.regexp_replace(F.lower(composed), r"\s+", " "))
+    return F.when(F.isnotnull(text), spaced)
 
 
 def _agent_part(user_agent: Column | str, pattern: str) -> Column:

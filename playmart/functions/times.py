@@ -35,6 +35,7 @@ def span(length: timedelta) -> Column:
 
 
 def from_epoch_ms(millis: Column) -> Column:
+    """The UTC wall-clock time for milliseconds since 1970."""
     return F.timestamp_add("MILLISECOND", millis, instant(date(1970, 1, 1)))
 
 
@@ -49,6 +50,7 @@ def falls_on(name: str, days: Days) -> Column:
 
 
 def hour_start(time: Column | str) -> Column:
+    """The time rounded down to the hour."""
     return F.timestamp_add("HOUR", F.hour(time), date_of(time).cast("timestamp_ntz"))
 
 

@@ -24,6 +24,7 @@ DAILY_SONG_PLAYS = Table(
 
 
 def summarize_days(facts: DataFrame) -> DataFrame:
+    """The plays, paid plays and distinct listeners of each date and song."""
     return facts.groupBy(date_of("start_time").alias("play_date"), "song_id").agg(
         F.count("*").alias("plays"),
         F.count_if(F.col("level") == "paid").alias("paid_plays"),

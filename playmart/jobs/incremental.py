@@ -26,18 +26,25 @@ def add_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: s
         return insert_unseen(warehouse, FACT_SONGPLAYS, matched, load)
 
 
+def add_dimensions(warehouse: Warehouse, events: DataFrame, load: str) -> list[Loaded]:
+    """Append the user and time rows of `events` that are not stored yet."""
+    found = {DIM_USERS: user_candidates(events), DIM_TIME: time_candidates(events)}
+    inserts = (partial(insert_unseen, warehouse, t, rows, load) for t, rows in found.items())
+    return run_together(warehouse.spark, inserts)
+
+
 def add_to_star(
     warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str
 ) -> list[Loaded]:
-    """Append the facts, user rows and time rows of `events` that the star lacks."""
-    return run_together(
+    """Append the facts of `events` that the star lacks, and the dimension rows that they need."""
+    facts, dimensions = run_together(
         warehouse.spark,
         [
             partial(add_facts, warehouse, events, songs, load),
-            partial(insert_unseen, warehouse, DIM_USERS, user_candidates(events), load),
-            partial(insert_unseen, warehouse, DIM_TIME, time_candidates(events), load),
+            partial(add_dimensions, warehouse, events, load),
         ],
     )
+    return [facts, *dimensions]
 
 
 def apply_delivery(

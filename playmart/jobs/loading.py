@@ -55,6 +55,7 @@ def write(
     append_as: str | None,
     days: Days | None = None,
 ) -> int:
+    """Append or replace without any check, and return the number of rows written."""
     if append_as is None:
         return warehouse.replace(table, rows.select(table.columns), days)
     return warehouse.append(table, rows, append_as)

@@ -21,6 +21,7 @@ _HOURS_PER_WEEK = 168
 
 
 def hourly_plays(events: DataFrame) -> DataFrame:
+    """The distinct `plays` of each clock hour that has any."""
     by_hour = play_times(events).groupBy(hour_start("ts").alias("hour_start"))
     return by_hour.agg(F.count("*").alias("plays"))
 

@@ -32,6 +32,7 @@ def row_counts(frames: Mapping[str, DataFrame], column: str = "row_count") -> Da
 def stored_row_counts(
     warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES, column: str = "row_count"
 ) -> DataFrame:
+    """One row per `table_name` with its number of stored rows, as `column`."""
     return row_counts({table.name: warehouse.read(table) for table in tables}, column)
 
 
@@ -51,5 +52,6 @@ def stored_columns(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) -
 
 
 def stored_column_counts(warehouse: Warehouse, column: str = "column_count") -> DataFrame:
+    """One row per `table_name` with its number of stored columns, as `column`."""
     by_table = stored_columns(warehouse).groupBy("table_name")
     return by_table.agg(F.max("position").alias(column))

@@ -30,15 +30,18 @@ def counted_facts(star: Star, *columns: str) -> DataFrame:
 
 
 def plays_by_title(star: Star) -> DataFrame:
+    """The plays of every song `title`."""
     return plays_by(counted_facts(star, "song_id"), star.read(DIM_SONGS), "song_id", ["title"])
 
 
 def plays_by_artist(star: Star) -> DataFrame:
+    """The plays of every `artist` name."""
     artists = star.read(DIM_ARTISTS).withColumnRenamed("name", "artist")
     return plays_by(counted_facts(star, "artist_id"), artists, "artist_id", ["artist"])
 
 
 def plays_by_hour(star: Star) -> DataFrame:
+    """The plays in every `hour` of the day. The join is spared where it can change nothing."""
     facts = counted_facts(star, "start_time")
     if star.exact_time:
         return facts.groupBy(F.hour("start_time").alias("hour")).agg(F.sum("plays").alias("plays"))

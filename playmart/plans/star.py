@@ -63,6 +63,7 @@ def matched_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each distinct play once per song that it matches, or once without ids."""
     return matched_plays(play_details(events), songs).distinct()
 
 
@@ -83,6 +84,7 @@ def artist_attributes(songs: DataFrame) -> DataFrame:
 
 
 def artist_candidates(songs: DataFrame) -> DataFrame:
+    """The artists that have an id, whether or not their songs have one."""
     return artist_attributes(songs).where(filled("artist_id")).distinct()
 
 

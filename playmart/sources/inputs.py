@@ -74,6 +74,7 @@ def log_paths(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    """The newly delivered log and song files of a data folder, with the log's paths."""
     return Delivery(
         log_lines(spark, data_dir), log_paths(spark, data_dir), song_files(spark, data_dir)
     )

@@ -125,6 +125,7 @@ def conform(texts: DataFrame, layout: Layout) -> DataFrame:
 
 
 def accepted(conformed: DataFrame) -> DataFrame:
+    """The texts that can be loaded, with their cleaned values."""
     return conformed.where(F.col("verdict") == ACCEPTED)
 
 

@@ -48,7 +48,7 @@ def days_of(rows: DataFrame, time: Column | str) -> set[date | None]:
 
 
 class Warehouse:
-    """The tables under one location. It writes only inside the folders of declared tables."""
+    """The tables under one location. Whatever else lies there is left alone."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark

@@ -125,4 +125,5 @@ def fields(**types: str) -> tuple[Field, ...]:
 
 
 def to_ddl(declared: tuple[Field, ...]) -> str:
+    """The fields as a schema string for Spark."""
     return ", ".join(f"`{field.name}` {field.type}" for field in declared)

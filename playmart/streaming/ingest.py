@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs.incremental import add_facts
+from playmart.jobs.incremental import add_facts, add_to_star
 from playmart.jobs.loading import load_json
 from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.plans.star import FACT_INPUTS
@@ -41,6 +41,15 @@ def songplays_job(songs: DataFrame) -> StreamJob:
     return StreamJob("songplays", FACT_INPUTS, apply)
 
 
+def star_job(songs: DataFrame) -> StreamJob:
+    """Like `songplays_job`, but also adds user and time rows, so that no fact is an orphan."""
+
+    def apply(warehouse: Warehouse, batch: Batch) -> None:
+        add_to_star(warehouse, batch.rows, songs, batch.label)
+
+    return StreamJob("star", (*FACT_INPUTS, "first_name", "last_name", "gender"), apply)
+
+
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered log files into staging, exactly once, and return the stored table."""
     job = log_ingest_job(inputs.log_paths(spark, data_dir))

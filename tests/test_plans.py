@@ -18,7 +18,7 @@ LAZY_REPORTS = """
     late_arrival_report listening_streaks most_liked_songs next_song_transitions orphan_fact_keys
     peak_concurrent_plays peak_hours session_item_gaps shared_account_sessions song_skip_rates
     staging_profile top_artists top_artists_by_location top_listeners top_songs trending_songs
-    unmatched_songs usage_cube user_listening_profile
+    match_songs_normalized unmatched_songs usage_cube user_listening_profile
 """.split()
 
 # The JVM only ever interprets a method with more bytes of code than this.

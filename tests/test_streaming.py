@@ -9,13 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from playmart.model import FACT_SONGPLAYS, text_quarantine
+from playmart.model import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, text_quarantine
 from playmart.session import run_together
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.counters import HOURLY_PLAYS, LEADERBOARD, hourly_plays_job, leaderboard_job
 from playmart.streaming.errors import ERROR_CONTEXT, error_context_job
-from playmart.streaming.ingest import STREAMED_EVENTS, log_ingest_job, songplays_job
+from playmart.streaming.ingest import STREAMED_EVENTS, log_ingest_job, songplays_job, star_job
 from playmart.streaming.runner import StreamJob, arriving, replay, start
 from playmart.streaming.sessions import LISTENING_SESSIONS, listening_sessions_job
 from playmart.streaming.users import USER_STATE, user_state_job
@@ -87,6 +87,13 @@ def test_each_bad_line_is_quarantined_once(recovered, odd_folder):
     assert_rows(recovered.read(text_quarantine(STREAMED_EVENTS)), expected)
 
 
+def test_a_streamed_star_gets_the_dimension_rows_of_a_full_load(spark, warehouse, odd_folder):
+    job = star_job(inputs.song_catalog(spark, odd_folder))
+    replay(job, inputs.table_path(odd_folder, "activity_log"), inputs.ACTIVITY_SCHEMA, warehouse)
+    for table in (DIM_USERS, DIM_TIME):
+        assert_matches_sql(warehouse.read(table).toArrow(), table.name, odd_folder)
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, tmp_path, files):
     batches = []

@@ -3,13 +3,15 @@
 Items are ordered from rare to common. Two sets that overlap enough must already share items early
 in that order, so sets meet only on their rarer items, and the items that nearly every set has pair
 up nobody. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
+Most chance meetings are then dismissed before any shuffle, by a small bitmap of each set; see
+Sandes et al., "Bitmap Filter" (Information Systems, 2020).
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
@@ -18,6 +20,7 @@ from playmart.sources.scratch import materialize
 
 ITEMS_PER_CHUNK = 4_096
 
+_BITMAP_WORDS = 4
 _PAIR = ["small", "small_size", "large", "large_size"]
 
 
@@ -33,20 +36,21 @@ def similar_sets(
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and at most at 1, not {threshold}")
     distinct = materialize(members.select("set_id", "item").distinct())
-    sizes = distinct.groupBy("set_id").agg(F.count("*").alias("size"))
-    spread = distinct.groupBy("item").agg(F.count("*").alias("sets"))
+    sizes = distinct.groupBy("set_id").agg(F.count("*").alias("size"), _bitmap().alias("bits"))
+    popularity = distinct.groupBy("item").agg(F.count("*").alias("sets"))
     sized = lookup(distinct, sizes.where(F.col("size") >= min_size), ["set_id"])
 
     tie_break = F.xxhash64("item")
     block = F.when(F.col("size") > chunk, F.struct("sets", F.shiftright(tie_break, 58)))
     ordered = with_running(
-        lookup(sized, spread, ["item"]),
+        lookup(sized, popularity, ["item"]),
         ["set_id"],
         block,
         ["sets", tie_break, "item"],
         position=(F.sum, F.lit(1)),
     )
-    ranked = materialize(ordered.selectExpr("set_id", "size", "size - position AS rest", "item"))
+    rest = (F.col("size") - F.col("position")).alias("rest")
+    ranked = materialize(ordered.select("set_id", "size", rest, "bits", "item"))
 
     similarity = F.col("shared") / F.expr("small_size + large_size - shared")
     return (
@@ -67,24 +71,35 @@ def _suffices(shared: str, both_sizes: str, threshold: Fraction) -> str:
     return f"({shared}) * {above + below} >= ({both_sizes}) * {above}"
 
 
+def _bitmap() -> Column:
+    """An aggregate of a set's items, in which each item sets one bit that its hash picks."""
+    word, bit = f"pmod(hash(item), {_BITMAP_WORDS})", "shiftleft(1L, int(xxhash64(item) & 63))"
+    words = (f"bit_or(IF({word} = {n}, {bit}, 0)) AS word{n}" for n in range(_BITMAP_WORDS))
+    return F.struct(*map(F.expr, words))
+
+
 def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs whose first two shared items leave enough items after them in both sets."""
     above, below = threshold.as_integer_ratio()
     small = ranked.where(_suffices("rest + 2", "2 * size", threshold))
     large = ranked.where(f"(rest + 2) * {below} >= size * {above}")
     met = lookup(
-        large.toDF("large", "large_size", "large_rest", "item"),
-        small.toDF("small", "small_size", "small_rest", "item"),
+        large.toDF("large", "large_size", "large_rest", "large_bits", "item"),
+        small.toDF("small", "small_size", "small_rest", "small_bits", "item"),
         ["item"],
         rows_per_salt=500,
     )
+    # Every bit in which two bitmaps differ takes an item that only one of the sets has.
+    words = (f"small_bits.word{n} ^ large_bits.word{n}" for n in range(_BITMAP_WORDS))
+    unshared, both = " + ".join(f"bit_count({word})" for word in words), "small_size + large_size"
     return (
         met.where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"small_size * {below} >= large_size * {above}")
-        .where(_suffices("least(small_rest, large_rest) + 2", "small_size + large_size", threshold))
+        .where(_suffices("least(small_rest, large_rest) + 2", both, threshold))
+        .where(_suffices(f"({both} - ({unshared})) div 2", both, threshold))
         .groupBy(_PAIR)
         .count()
-        .where(f"count >= 2 OR {_suffices('1', 'small_size + large_size', threshold)}")
+        .where(f"count >= 2 OR {_suffices('1', both, threshold)}")
         .drop("count")
     )
 

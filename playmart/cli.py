@@ -159,8 +159,9 @@ def _refresh(options: Namespace) -> None:
 def _add_log(options: Namespace) -> None:
     """Add the log files that were not loaded before, without doubling resent plays."""
     warehouse = _loaded_warehouse(options)
-    lines, paths = _log_lines(warehouse.spark, options), _log_paths(warehouse.spark, options)
-    for loaded in apply_delivery(warehouse, lines, paths, warehouse.read(STAGING_SONGS)):
+    spark, songs = warehouse.spark, warehouse.read(STAGING_SONGS)
+    log = inputs.read_lines_table(spark, options.log) if _is_table(options.log) else options.log
+    for loaded in apply_delivery(warehouse, log, _log_paths(spark, options), songs):
         etl.log_progress(loaded)
 
 
@@ -273,11 +274,6 @@ def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _log_lines(spark: SparkSession, options: Namespace) -> DataFrame:
-    read = inputs.read_lines_table if _is_table(options.log) else files.read_numbered_lines
-    return read(spark, options.log)
-
-
 def _log_paths(spark: SparkSession, options: Namespace) -> list[str]:
     read = inputs.read_paths_table if _is_table(options.log_paths) else files.read_path_file
     return read(spark, options.log_paths)
@@ -290,8 +286,12 @@ def _song_files(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _delivery(options: Namespace) -> inputs.Delivery:
     spark = start_session()
-    paths = _log_paths(spark, options)
-    return inputs.Delivery(_log_lines(spark, options), paths, _song_files(spark, options))
+    paths, songs = _log_paths(spark, options), _song_files(spark, options)
+    if _is_table(options.log):
+        return inputs.Delivery(inputs.read_lines_table(spark, options.log), paths, songs)
+    # Listing first makes sure that no file is remembered without having been read.
+    listed = files.list_files(spark, options.log)
+    return inputs.Delivery(files.read_numbered_lines(spark, options.log), paths, songs, listed)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

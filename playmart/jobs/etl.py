@@ -154,7 +154,8 @@ def _fill(run: _Run, warehouse: Warehouse, delivery: Delivery, table: Table) ->
     options = {"append_as": run.label if run.append else None, "strict": run.strict}
     if table == STAGING_EVENTS:
         loaded = stage_events(warehouse, delivery.log_lines, delivery.log_paths, **options)
-        remember_files(warehouse, delivery.log_lines, options["append_as"])
+        files = delivery.log_lines if delivery.log_files is None else delivery.log_files
+        remember_files(warehouse, files, options["append_as"])
         return loaded
     if table == STAGING_SONGS:
         return stage_songs(warehouse, delivery.song_files, **options)

@@ -16,6 +16,7 @@ from playmart.operators.joins import lookup
 from playmart.plans.star import matched_plays, play_details, time_candidates, user_candidates
 from playmart.session import run_together
 from playmart.sources import inputs
+from playmart.sources.files import list_files, read_numbered_lines
 from playmart.sources.scratch import cached, materialize
 from playmart.sources.warehouse import BASE_LOAD, Warehouse
 
@@ -48,27 +49,34 @@ def add_to_star(
 
 
 def apply_delivery(
-    warehouse: Warehouse, lines: DataFrame, paths: Sequence[str], songs: DataFrame
+    warehouse: Warehouse, log: DataFrame | str, paths: Sequence[str], songs: DataFrame
 ) -> list[Loaded]:
-    """Stage the files among `lines` that were not loaded before, and add their plays to the star.
+    """Stage the files of `log` that were not loaded before, and add their plays to the star.
 
-    Files are remembered last, and a delivery takes its number from those remembered before it.
-    After a failure the next attempt thus gets the same number and replaces what was half done.
+    The log is given as lines or as a folder, of which only the new files are opened. Files are
+    remembered last, and a delivery takes its number from those remembered before it. After a
+    failure the next attempt thus gets the same number and replaces what was half done.
     """
-    delivered = lines.select("file_path").distinct()
+    listed = list_files(warehouse.spark, log) if isinstance(log, str) else log
+    delivered = listed.select("file_path").distinct()
     new_files = materialize(delivered.join(warehouse.read(LOADED_FILES), "file_path", "left_anti"))
     if new_files.isEmpty():
         return []
     finished = sum(label.startswith("delivery-") for label in warehouse.loads(LOADED_FILES))
     load = f"delivery-{finished + 1}"
 
-    new_lines = lookup(lines, new_files, ["file_path"], "left_semi")
-    staged = stage_events(warehouse, new_lines, paths, append_as=load)
+    staged = stage_events(warehouse, _lines_of(new_files, log), paths, append_as=load)
     added = add_to_star(warehouse, warehouse.read(STAGING_EVENTS, load=load), songs, load)
     remember_files(warehouse, new_files, load)
     return [staged, *added]
 
 
+def _lines_of(files: DataFrame, log: DataFrame | str) -> DataFrame:
+    if isinstance(log, str):
+        return read_numbered_lines(files.sparkSession, log, only=files)
+    return lookup(log, files, ["file_path"], "left_semi")
+
+
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, then add the delivered log files in two deliveries, the second sent twice.
 

@@ -59,9 +59,9 @@ def stage_songs(
     return load_json(warehouse, STAGING_SONGS, texts, layout, append_as=append_as, strict=strict)
 
 
-def remember_files(warehouse: Warehouse, lines: DataFrame, append_as: str | None) -> None:
-    """Record the log files that `lines` come from, so that incremental loads skip them."""
-    write(warehouse, LOADED_FILES, lines.select("file_path").distinct(), append_as)
+def remember_files(warehouse: Warehouse, files: DataFrame, append_as: str | None) -> None:
+    """Record each `file_path` as loaded, so that incremental loads skip it."""
+    write(warehouse, LOADED_FILES, files.select("file_path").distinct(), append_as)
 
 
 def staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -17,11 +17,15 @@ FILES_SCHEMA = "file_path string, json_text string"
 
 @dataclass(frozen=True)
 class Delivery:
-    """Raw input for a full load. Both frames have `file_path`, `line_no` and `json_text`."""
+    """Raw input for a full load. Lines and songs have `file_path`, `line_no` and `json_text`.
+
+    `log_files` may list the log's `file_path`s, which spares a pass over all lines to find them.
+    """
 
     log_lines: DataFrame
     log_paths: list[str]
     song_files: DataFrame
+    log_files: DataFrame | None = None
 
     def __post_init__(self) -> None:
         """Refuse a wrong path list before a job has touched the warehouse."""

@@ -9,6 +9,7 @@ import pytest
 
 from playmart.quality.deliveries import folder_manifest
 from playmart.sources.files import (
+    list_files,
     read_line_files,
     read_numbered_lines,
     read_path_file,
@@ -40,6 +41,21 @@ def test_numbering_holds_when_the_cluster_changes_size_between_its_passes(spark,
     assert_rows(numbered, [("long.json", number, text) for number, text in enumerate(texts, 1)])
 
 
+def test_files_that_are_not_asked_for_are_never_opened(spark, tmp_path):
+    (tmp_path / "new one.json").write_text("first")
+    (tmp_path / "old.json.gz").write_text("made-up damage that would fail any read")
+    wanted = list_files(spark, str(tmp_path)).where("file_path LIKE 'new%'")
+    assert_rows(read_numbered_lines(spark, str(tmp_path), wanted), [("new one.json", 1, "first")])
+
+
+def test_files_are_unpacked_and_read_on_a_file_system_with_a_host(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    folder, records = "viewfs://lake/data/logs", lines(["a", "b"], "2025/01/day.json")
+    write_line_files(frame(session, "log_lines", records), folder)
+    assert_rows(read_numbered_lines(session, folder), [tuple(row.values()) for row in records])
+
+
 def test_song_files_are_read_whole_at_any_depth(spark, tmp_path):
     (tmp_path / "A" / "B").mkdir(parents=True)
     (tmp_path / "A" / "B" / "deep.json").write_text('{\n"year": 0\n}')

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every expression costs several more calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a micro-batch generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _MAX_THREADS = 32

@@ -22,7 +22,6 @@ def spark() -> SparkSession:
         .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM_OPTIONS)
         .config("spark.buffer.pageSize", "2m")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import ROWS_PER_SALT, fits_broadcast, lookup
-from playmart.sources.scratch import materialize, materialize_and_measure
+from playmart.operators.joins import (
+    ROWS_PER_SALT,
+    HotKeys,
+    counted_hot_keys,
+    fits_broadcast,
+    lookup,
+)
+from playmart.sources.scratch import materialize, materialize_and_measure, release
 
 _STEPS_PER_CHECK = 8
 _MAX_SWEEPS_PER_LEVEL = 6
@@ -25,38 +31,39 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is not the smallest of its component, with that smallest as `component`.
 
-    Alternating large-star and small-star steps shorten chains geometrically; see Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014). Links always point downwards.
+    Small-star and large-star steps shorten chains geometrically; see Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (SoCC 2014). Links always point downwards, and the work is
+    done when a node that points down has no other link. The result is a materialized table.
     """
-    down = edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
-    links = materialize(down.where("source <> target").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.toDF("node", "component")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link at the lowest node that its target points to."""
-    onward = lookup(links, _lowest_targets(links).toDF("target", "lowest"), ["target"], "left")
-    return onward.selectExpr("source", "coalesce(lowest, target) AS target").distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each node, and all that it points to, at the lowest of them."""
-    gathered = lookup(links, _lowest_targets(links), ["source"])
-    source = "IF(target = lowest, source, target) AS source"
-    return gathered.selectExpr(source, "lowest AS target").distinct()
-
-
-def _lowest_targets(links: DataFrame) -> DataFrame:
-    return links.groupBy("source").agg(F.min("target").alias("lowest"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """True if every node that points down has no other link."""
-    ends = links.selectExpr("stack(2, source, true, target, false) AS (node, points_down)")
-    unsettled = F.expr("bool_or(points_down) AND count(*) > 1 AS unsettled")
-    return ends.groupBy("node").agg(unsettled).where("unsettled").isEmpty()
+    down = edges.selectExpr("greatest(source, target)", "least(source, target)")
+    links = materialize(down.toDF("node", "component").where("node <> component").distinct())
+    while True:
+        pointers, (unsettled, widest) = materialize_and_measure(
+            _pointers(links), F.expr("count_if(lowest IS NOT NULL AND degree > 1)"), F.max("degree")
+        )
+        if not unsettled:
+            release(pointers)
+            return links
+        has_hubs = widest > ROWS_PER_SALT
+        hubs = counted_hot_keys(pointers, ["node"], F.col("degree")) if has_hubs else {}
+        longer, links = links, materialize(_shortened(links, pointers, hubs))
+        release(longer, pointers)
+
+
+def _pointers(links: DataFrame) -> DataFrame:
+    """Each `node` with its `degree` and the `lowest` node that it points to, if any."""
+    ends = links.selectExpr("stack(2, node, component, component, NULL) AS (node, below)")
+    return ends.groupBy("node").agg(F.min("below").alias("lowest"), F.count("*").alias("degree"))
+
+
+def _shortened(links: DataFrame, pointers: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Point each node, and all that it points to, one step beyond the lowest of them."""
+    lowest = pointers.where("lowest IS NOT NULL").select("node", "lowest")
+    gathered = lookup(links, lowest, ["node"], hot=hubs).selectExpr(
+        "IF(component = lowest, node, component) AS node", "lowest AS component"
+    )
+    onward = lookup(gathered, lowest.toDF("component", "lowest"), ["component"], "left", hot=hubs)
+    return onward.selectExpr("node", "coalesce(lowest, component) AS component").distinct()
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import estimated_bytes
+from playmart.session import estimated_bytes, small_frame
 
 ROWS_PER_SALT = 20_000
 MAX_HOT_KEYS = 10_000
 
+# The hashes of a table's frequent keys, each with its number of rows.
+HotKeys = Mapping[int, int]
+
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """True if the optimizer's size for `table` is within the session's broadcast threshold."""
@@ -20,30 +25,57 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int = ROWS_PER_SALT) -> HotKeys:
+    """The keys that about `more_than` rows or more share, judged from a sample of the key columns.
+
+    They only decide how work is divided, so an error of the estimate never changes a result.
+    """
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / more_than)
+    counted = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return counted_hot_keys(counted, keys, F.col("count") / share, more_than)
+
+
+def counted_hot_keys(
+    counted: DataFrame, keys: Sequence[str], rows: Column, more_than: int = ROWS_PER_SALT
+) -> HotKeys:
+    """`hot_keys` from a table that already has each key once, with its number of `rows`.
+
+    At most `MAX_HOT_KEYS` are returned. Any other holds too small a share to hold up a task.
+    """
+    sizes = counted.select(F.xxhash64(*keys).alias("key"), rows.cast("bigint").alias("size"))
+    frequent = sizes.where(F.col("size") > more_than).orderBy(F.desc("size"), "key")
+    return dict(frequent.limit(MAX_HOT_KEYS).collect())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` without sending all rows of a hot key to one task.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A table within the broadcast threshold is
-    left to Spark, which broadcasts it. Otherwise the rows of each frequent key are salted in
-    proportion to their number, and only those keys' table rows are repeated. The result is always
-    that of the plain join.
+    left to Spark, which broadcasts it. Otherwise the rows of each `hot` key are salted in
+    proportion to their number, and only those keys' table rows are repeated. Unless the caller
+    knows the hot keys, they are looked for here and now, so each input enters the plan only once.
+    The result is always that of the plain join. Filter `rows` first: no filter passes a salt.
     """
     keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     if fits_broadcast(table):
         return rows.join(table, keys, how)
+    if hot is None:
+        hot = hot_keys(rows, keys, rows_per_salt)
+    if not hot:
+        return rows.join(table, keys, how)
 
     most_useful = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = F.ceil(F.coalesce("_hot_rows", F.lit(1)) / rows_per_salt)
     salts = F.least(needed, F.lit(most_useful))
-    hot = _hot_keys(rows, keys, rows_per_salt)
 
     def with_salts(side: DataFrame) -> DataFrame:
         return _marked(side, hot, keys).withColumn("_salts", salts).drop("_hot_rows")
@@ -64,22 +96,11 @@ def join_with_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose group is small enough for one task, and the rows of the hot groups."""
-    marked = _marked(rows, _hot_keys(rows, keys, ROWS_PER_SALT), keys)
+    marked = _marked(rows, hot_keys(rows, keys, ROWS_PER_SALT), keys)
     is_hot = F.col("_hot_rows").isNotNull()
     return marked.where(~is_hot).drop("_hot_rows"), marked.where(is_hot).drop("_hot_rows")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
-    """The hashes of the most frequent keys, with their number of `_hot_rows`.
-
-    The limit bounds the broadcast. A key that it leaves out holds too small a share to matter,
-    and is simply not treated as hot.
-    """
-    counted = rows.groupBy(F.xxhash64(*keys)).count().toDF("_hot_key", "_hot_rows")
-    frequent = counted.where(F.col("_hot_rows") > more_than)
-    return F.broadcast(frequent.orderBy(F.desc("_hot_rows"), "_hot_key").limit(MAX_HOT_KEYS))
-
-
 def _stable_hash(rows: DataFrame) -> Column:
     """A hash of each row that a retried task is sure to reproduce, so that no row goes astray.
 
@@ -90,5 +111,7 @@ def _stable_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *stable)
 
 
-def _marked(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left").drop("_hot_key")
+def _marked(rows: DataFrame, hot: HotKeys, keys: Sequence[str]) -> DataFrame:
+    sizes = small_frame(rows.sparkSession, hot.items(), "_hot_key bigint, _hot_rows bigint")
+    found = F.xxhash64(*keys) == F.col("_hot_key")
+    return rows.join(F.broadcast(sizes), found, "left").drop("_hot_key")

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -61,22 +60,21 @@ class Location:
         if self._fs.exists(new) or not self._fs.rename(self._path(source), new):
             raise OSError(f"could not rename {self.uri(source)} to {self.uri(target)}")
 
-    def make_transient_folder(self, prefix: str) -> str:
-        """Make a new folder that is removed when the application ends, and return its URI."""
-        name = self._make_new_folder(prefix)
-        self._fs.deleteOnExit(self._path(name))
-        return self.uri(name)
-
-    @contextmanager
-    def temporary_folder(self, prefix: str) -> Iterator[str]:
-        """Make a new folder that is removed at the end of the block, and yield its URI."""
-        name = self._make_new_folder(prefix)
-        try:
-            yield self.uri(name)
-        finally:
-            self._fs.delete(self._path(name), True)
-
-    def _make_new_folder(self, prefix: str) -> str:
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(name)
-        return name
+
+class OwnFolder(Location):
+    """A new folder below `parent`. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._root)
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

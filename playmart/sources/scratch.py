@@ -5,37 +5,44 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playmart.sources.filesystem import Location
+from playmart.sources.filesystem import OwnFolder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
-def shared_folder(spark: SparkSession) -> Location:
+
+def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return Location(spark, configured)
+        return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return Location(spark, context.getCheckpointDir())
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It lasts until the application ends."""
-    return shared_folder(spark).make_transient_folder(f"playmart-{purpose}")
+    return _new_folder(spark, purpose).uri()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder, and return that table.
 
     This cuts the lineage, fixes values that a recomputation could change, and tells the
-    optimizer the true size of the result.
+    optimizer the true size of the result. The table lasts until `release` or the application's end.
     """
-    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
+    folder = _new_folder(rows.sparkSession, "rows")
+    rows.write.mode("append").parquet(folder.uri())
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri())
+    _FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
@@ -47,11 +54,43 @@ def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFra
     return stored, [values[name] for name in names]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
+
+
+class Workspace:
+    """Materializes the intermediate tables of a `with` block, and releases them when it ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[DataFrame] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        release(*self._tables)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return self.adopt(materialize(rows))
+
+    def store_and_measure(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+        stored, values = materialize_and_measure(rows, *measures)
+        return self.adopt(stored), values
+
+    def adopt(self, stored: DataFrame) -> DataFrame:
+        """Release a table that was materialized elsewhere together with the block's own."""
+        self._tables.append(stored)
+        return stored
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""
-    with shared_folder(rows.sparkSession).temporary_folder("playmart-rows") as folder:
-        yield _stored_in(folder, rows)
+    with Workspace() as space:
+        yield space.store(rows)
 
 
 @contextmanager
@@ -67,6 +106,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         packed.unpersist()
 
 
-def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), f"playmart-{purpose}")

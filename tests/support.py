@@ -39,6 +39,8 @@ START = datetime(2024, 12, 2)
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -84,7 +84,7 @@ class Mixture:
         A document that is taken whole keeps its text. Otherwise the text holds the words taken,
         each with the white space that followed it.
         """
-        span = F.struct(F.col("start").cast("int"), F.col("length").cast("int"))
+        span = F.expr("struct(int(start) AS start, int(length) AS length)")
         epochs = self.pieces.groupBy("key", "first_word", "size", "epoch").agg(
             F.when(F.sum("length") < F.col("size"), F.sort_array(F.collect_list(span))).alias("cut")
         )

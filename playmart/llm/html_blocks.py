@@ -36,6 +36,8 @@ _CLUTTER_WORDS = set(
 _ARTICLE_WORDS = set("article articlebody content entry main post story".split())
 # Class names that begin with these describe a state or a topic, not the element.
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+# How much more prose weighs inside an element that claims to be the article.
+_CLAIM_FACTOR = 10
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -71,14 +73,14 @@ BLOCK_TYPE = pa.struct([(name, _ARROW_TYPES[kind]) for name, kind in get_type_hi
 class _Element:
     __slots__ = (
         *("tag", "parent", "number", "depth", "box", "container", "unseen", "linked"),
-        *("clutter", "article", "core", "chars", "prose", "holds_main", "holds_title"),
+        *("clutter", "article", "claimed", "core", "chars", "prose", "holds_main", "holds_title"),
     )
 
     def __init__(self, tag: str, hints: tuple, parent: _Element | None, number: int) -> None:
         self.tag, self.parent, self.number = tag, parent, number
         self.unseen, self.clutter, self.article = hints
         self.depth, self.box, self.container, self.linked = 0, self, self, tag == "a"
-        self.chars, self.prose, self.core = 0, 0, False
+        self.chars, self.prose, self.claimed, self.core = 0, 0, False, False
         self.holds_main, self.holds_title = tag == "main", tag == "h1"
         if parent:
             self.unseen |= parent.unseen
@@ -93,33 +95,52 @@ class _Element:
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks in page order. Markup that is broken or cut off is read leniently."""
     elements, runs = _parse(_HUGE_REFERENCE.sub("\ufffd", html))
+    _mark_clutter(elements, runs)
+    _mark_article(elements, runs)
+    return [
+        Block(
+            *(text, text.count(" ") + 1, linked / len(text), element.box.tag in _HEADINGS),
+            *(element.article, element.clutter, element.core, element.container.number, distance),
+        )
+        for element, text, linked, distance in runs
+    ]
+
+
+def _mark_clutter(elements: list[_Element], runs: list[tuple]) -> None:
+    """Pass the marks of clutter down the tree, except from elements that wrap the article."""
     for element, text, linked, _ in runs:
         element.chars += len(text) - linked
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.holds_main |= element.holds_main
         element.parent.holds_title |= element.holds_title
-
     for element in elements[1:]:
         # A form or a "sidebar-layout" around the whole article is none of its clutter, and neither
         # is the header that holds the article's own title.
         leads = element.parent.article or 2 * element.chars > elements[0].chars
         wraps = element.holds_main or (element.holds_title and leads)
         element.clutter = element.parent.clutter or (element.clutter and not wraps)
-        element.article = (element.article or element.parent.article) and not element.clutter
+
+
+def _mark_article(elements: list[_Element], runs: list[tuple]) -> None:
+    """Mark the core, which directly holds the most prose, and the one article around it.
+
+    Of the nested elements that claim to be the article, the innermost with a title is believed.
+    """
     for element, text, linked, _ in runs:
         element.container.prose += 0 if element.clutter else len(text) - linked
-    max(elements, key=lambda element: (element.article and element.prose > 0, element.prose)).core = True
+    for element in elements[1:]:
+        element.claimed = element.article or element.parent.claimed
+    core = max(elements, key=lambda e: e.prose * (_CLAIM_FACTOR if e.claimed else 1))
+    core.core, claims = True, []
+    while core:
+        claims += [core] if core.article else []
+        core = core.parent
+    titled, tagged = [e for e in claims if e.holds_title], [e for e in claims if e.tag == "article"]
+    article = next(iter(titled or tagged or claims[::-1]), None)
     for element in elements[1:]:
         element.core |= element.parent.core
-
-    return [
-        Block(
-            *(text, text.count(" ") + 1, linked / len(text), element.box.tag in _HEADINGS),
-            *(element.article, element.clutter, element.core, element.container.number, distance),
-        )
-        for element, text, linked, distance in runs
-    ]
+        element.article = element is article or element.parent.article
 
 
 def _parse(html: str) -> tuple[list[_Element], list[tuple]]:

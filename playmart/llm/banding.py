@@ -63,7 +63,9 @@ def near_duplicate_components(
             with_texts = fetch_texts(seats).join(seats, "id")
             return map_tiles(with_texts, ["tile"], verified, "source bigint, target bigint")
 
-        equal = repeated(space, items.select("id", "digest"), ["digest"], F.min("id").alias("first"))
+        equal = repeated(
+            space, items.select("id", "digest"), ["digest"], F.min("id").alias("first")
+        )
         copies = space.store(equal.where("id <> first").select("id", "digest", "first"))
         distinct = sparse_join(items.drop("sketch"), copies, ["id", "digest"], "left_anti")
         members, (most_blocks,) = space.store_and_measure(
@@ -123,12 +125,11 @@ def _seats_across_components(
     grouped = lookup(labelled, buckets, ["bucket"], hot=hot).selectExpr(
         "group", "id", "weight", "component", "component <> main AS outside"
     )
-    outer, inner = (
-        F.expr(f"ceil(sum(IF({side}, weight, 0)) / {block_items})") for side in ("outside", "!outside")
-    )
-    sized = repeated(
-        space, space.store(grouped.distinct()), ["group"], outer.alias("outers"), inner.alias("inners")
+    blocks = (
+        F.expr(f"ceil(sum(IF({side}, weight, 0)) / {block_items}) AS {name}")
+        for name, side in (("outers", "outside"), ("inners", "NOT outside"))
     )
+    sized = repeated(space, space.store(grouped.distinct()), ["group"], *blocks)
     block = "IF(outside, pmod(xxhash64(id), outers), outers + pmod(xxhash64(id), inners))"
     seats = in_tiles(sized, F.expr(block), F.expr("outers + IF(outside, inners, 0)"))
     return seats.withColumn("tile", F.xxhash64("group", "low", "high"))

@@ -19,7 +19,7 @@ _LEVELS = 127
 
 
 class Codes(NamedTuple):
-    """What stands in for unit vectors. In a comparison, one side gives signs and the other levels."""
+    """What stands in for unit vectors. Of a pair, one gives its signs and the other its levels."""
 
     signs: np.ndarray
     factor: np.ndarray
@@ -38,7 +38,9 @@ class Quantizer:
 
     def __init__(self, dimensions: int, seed: int) -> None:
         self.bits = code_bits(dimensions)
-        gaussian = np.random.default_rng([seed, dimensions]).standard_normal((self.bits, dimensions))
+        gaussian = np.random.default_rng([seed, dimensions]).standard_normal(
+            (self.bits, dimensions)
+        )
         basis, triangle = np.linalg.qr(gaussian)
         self._rotation = basis * np.sign(np.diag(triangle))
 

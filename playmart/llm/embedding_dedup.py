@@ -58,7 +58,9 @@ class Search:
     def keys(self, signs: np.ndarray) -> np.ndarray:
         """Each code's bucket in every band: some of its bits, drawn at random."""
         bits = np.unpackbits(signs, axis=1)
-        drawn = np.random.default_rng(self.seed).integers(bits.shape[1], size=self.bands * self.band_bits)
+        drawn = np.random.default_rng(self.seed).integers(
+            bits.shape[1], size=self.bands * self.band_bits
+        )
         keys = np.zeros((len(signs), self.bands), np.int64)
         for positions in drawn.reshape(self.band_bits, self.bands):
             keys = 2 * keys + bits[:, positions]
@@ -116,7 +118,8 @@ def find_near_vectors(
     usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND size(vector) > 0")
     risk = miss_probability / 2
     if band_bits is None:
-        (largest,) = rows.dropna(subset="label").groupBy("label").count().agg(F.max("count")).first()
+        labels = rows.dropna(subset="label").groupBy("label").count()
+        (largest,) = labels.agg(F.max("count")).first()
         band_bits = cheapest_band_bits(largest or 0, cosine, risk)
     search = Search(cosine, risk, band_bits, bands_needed(band_bits, cosine, risk), seed)
 
@@ -150,7 +153,7 @@ def find_near_vectors(
 def _linked(
     space: Workspace, codes: DataFrame, vectors: DataFrame, search: Search, block_vectors: int
 ) -> DataFrame:
-    """For each tile, the `id`, number of `links` and smallest connected id of its linked vectors."""
+    """Per tile, each linked `id` with its `links` and the smallest id of its `component` there."""
     entries = codes.select("*", F.posexplode("keys").alias("band", "key"))
     bucket = ["label", "dimensions", "band", "key"]
     members = repeated(space, entries, bucket, F.min("id").alias("leader"))
@@ -176,7 +179,11 @@ def _unit_vectors(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _encode(batches: Iterable[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    parts = (batch.slice(at, BLOCK_VECTORS) for batch in batches for at in range(0, len(batch), BLOCK_VECTORS))
+    parts = (
+        batch.slice(at, BLOCK_VECTORS)
+        for batch in batches
+        for at in range(0, len(batch), BLOCK_VECTORS)
+    )
     for part in parts:
         lengths = part["vector"].value_lengths().to_numpy()
         for dimensions in set(lengths.tolist()):
@@ -191,7 +198,9 @@ def _encode(batches: Iterable[pa.RecordBatch], search: Search) -> Iterator[pa.Re
                     "dimensions": np.full(len(rows), dimensions, np.int32),
                     "digest": pa.array(digests(units), pa.binary()),
                     "keys": to_lists(search.keys(codes.signs).ravel(), [search.bands] * len(rows)),
-                    **codes._replace(signs=to_binary(codes.signs), levels=to_binary(codes.levels))._asdict(),
+                    **codes._replace(
+                        signs=to_binary(codes.signs), levels=to_binary(codes.levels)
+                    )._asdict(),
                     "label": rows["label"],
                 }
             )

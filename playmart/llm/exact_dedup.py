@@ -56,7 +56,9 @@ def find_exact_duplicates(
     with Workspace() as space:
         suspects = space.store(_suspects(space, digests, false_alarms))
         fetched = sparse_join(texts, suspects, ["id"], "left_semi")
-        compared = space.store(fetched.select("id", normalized("text").cast("binary").alias("text")))
+        compared = space.store(
+            fetched.select("id", normalized("text").cast("binary").alias("text"))
+        )
         equal = repeated(space, compared, ["text"], F.min("id").alias("keep_id"))
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         copies = materialize(equal.select("id", digest, "keep_id", "group_size").distinct())

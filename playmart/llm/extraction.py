@@ -73,8 +73,8 @@ def extract_main_text(
 
     A null or empty page, or one without content, gives an empty text. Pages are read whole, however
     long. A block that costs the same either way is left out. Each row is treated alone, so repeated
-    rows stay and an empty table stays empty. Other columns pass through, nulls included, unless they
-    have the name of a new one. Nothing is shuffled.
+    rows stay and an empty table stays empty. Other columns pass through, nulls included, unless
+    they have the name of a new one. Nothing is shuffled.
     """
     others = pages.drop(html_col, "text", "n_blocks", "n_content_blocks").columns
     carried = [F.col(f"`{name}`").alias(f"carried_{number}") for number, name in enumerate(others)]

@@ -26,12 +26,12 @@ _FAMILIES |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 
 # Words that sites commonly use in the class, id or role of what surrounds an article, or holds it.
 _CLUTTER_WORDS = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb
-    breadcrumbs comment comments commentlist complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget widgets""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner
+    breadcrumb breadcrumbs comment comments commentlist complementary consent contentinfo cookie
+    cookies copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply respond search share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget widgets""".split()
 )
 _ARTICLE_WORDS = set("article articlebody content entry main post story".split())
 # Class names that begin with these describe a state or a topic, not the element.

@@ -31,7 +31,7 @@ MAX_LANGUAGES = 256
 _SMOOTHING = 0.01
 _EM_TOLERANCE = 1e-4
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_GUESS = "struct<lang: string, score: double, languages: array<struct<lang: string, share: double>>>"
+_GUESS = "lang string, score double, languages array<struct<lang: string, share: double>>"
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,9 @@ class LanguageModel:
         return guess(utf8(text_col))
 
 
-def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def learn_languages(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
+) -> LanguageModel:
     """Count the n-grams of all rows that have a language. Repeated rows count each time.
 
     Rows with a null language or without letters teach nothing, nor does an empty table. Other

@@ -96,6 +96,8 @@ TEMPLATES = (
     ),
     *(
         Template(license, f"SPDX-License-Identifier: {license}")
-        for license in ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", *_GNU)
+        for license in (
+            "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", *_GNU
+        )
     ),
 )

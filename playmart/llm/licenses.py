@@ -88,13 +88,14 @@ def find_licenses(
 ) -> DataFrame:
     """Each row's id with its sorted `licenses` and their `matches`.
 
-    A match has its `license`, the `containment` of the template, and its `start` and `end` among the
-    text's runs of letters and digits. Each template is reported where it fits best, the earliest
-    place on a tie. Of templates that match the same passage, only those that fit it best stay.
+    A match has its `license`, the `containment` of the template, and its `start` and `end` among
+    the text's runs of letters and digits. Each template is reported where it fits best, the
+    earliest place on a tie. Of templates that match the same passage, only those that fit it best
+    stay.
 
     A null or empty text has no license, and a long one is scanned to its end. Every input row gives
-    one output row, also if its id is null or repeated. Other columns are ignored, and an empty table
-    gives an empty result. Only the passages that collide with a template are shuffled.
+    one output row, also if its id is null or repeated. Other columns are ignored, and an empty
+    table gives an empty result. Only the passages that collide with a template are shuffled.
     """
     spark = docs.sparkSession
     known, bands = _template_table(spark, templates, scan)
@@ -156,7 +157,9 @@ def _banded_windows(texts: DataFrame, scan: Scan, stride: int, bands: Column) ->
     """
     last = F.size("words") - scan.shingle_words
     final_start = F.greatest(last - scan.window + stride, F.lit(0))
-    windows = texts.withColumn("position", F.explode(F.sequence(F.lit(0), final_start, F.lit(stride))))
+    windows = texts.withColumn(
+        "position", F.explode(F.sequence(F.lit(0), final_start, F.lit(stride)))
+    )
 
     def shingle(offset: int) -> Column:
         start = F.least(F.col("position") + offset, last)

@@ -101,7 +101,9 @@ class Mixture:
         # Passing the words as a lambda's argument splits the text once, not once for each span.
         partial = F.transform(F.array(words), cut_from)[0]
         mixed = F.when(F.col("cut").isNull(), text).otherwise(partial)
-        return taken.select(F.col("row").withField(self.text_col, mixed).alias("row")).select("row.*")
+        return taken.select(
+            F.col("row").withField(self.text_col, mixed).alias("row")
+        ).select("row.*")
 
 
 def mix_sources(
@@ -132,7 +134,9 @@ def mix_sources(
     origin = F.struct(F.col(source_col).alias("name"))
     with Workspace() as space:
         sized = space.store(
-            docs.select(key.alias("key"), origin.alias("origin"), word_count(text_col).alias("size"))
+            docs.select(
+                key.alias("key"), origin.alias("origin"), word_count(text_col).alias("size")
+            )
         )
         targets = _targets(sized, weights, budget, max_epochs)
         sources, (draws,) = materialize_and_measure(
@@ -170,7 +174,9 @@ def _with_draws(targets: DataFrame, block_words: int) -> DataFrame:
     """Add how many blocks each source `draws`, and how many the sources before it draw."""
     quota, per_epoch = "floor(target)", _blocks_in("source_size", block_words)
     last_epoch = _blocks_in(f"{quota} % source_size", block_words)
-    draws = F.expr(f"IF(source_size = 0, 0, ({quota} DIV source_size) * {per_epoch} + {last_epoch})")
+    draws = F.expr(
+        f"IF(source_size = 0, 0, ({quota} DIV source_size) * {per_epoch} + {last_epoch})"
+    )
     earlier = sum_before(F.col("draws"), Window.orderBy("source_no"))
     return targets.withColumn("draws", draws).withColumn("earlier_draws", earlier)
 
@@ -182,7 +188,9 @@ def _blocks_in(words: str, block_words: int) -> str:
 def _laid_end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each document with its `first_word` in a pseudorandom order of its source."""
     figures = sources.select("origin", "source_no", "source_size", "target")
-    hot = {} if fits_broadcast(figures) else counted_hot_keys(sources, ["origin"], F.col("documents"))
+    hot = {} if fits_broadcast(figures) else counted_hot_keys(
+        sources, ["origin"], F.col("documents")
+    )
     numbered = lookup(sized, figures, ["origin"], hot=hot).drop("origin")
     stripe = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(STRIPES))
     return with_offsets(numbered, "source_no", stripe, ["key"], F.col("size"), "first_word")
@@ -216,7 +224,9 @@ def _filled_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
 
     A source's short last block comes last in every epoch, and its last draw stops at the target.
     """
-    per_epoch, full_blocks = _blocks_in("source_size", block_words), f"source_size DIV {block_words}"
+    per_epoch, full_blocks = _blocks_in(
+        "source_size", block_words
+    ), f"source_size DIV {block_words}"
     drawn = counts.withColumn(
         "draw", F.expr("explode(sequence(first_draw, first_draw + blocks - 1))")
     ).selectExpr("*", f"draw DIV {per_epoch} AS epoch", f"draw % {per_epoch} AS turn")
@@ -229,7 +239,9 @@ def _filled_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     block = F.when(F.expr(f"turn < {full_blocks}"), shuffled).otherwise(F.col("turn"))
     wanted = f"floor(target) - epoch * source_size - turn * {block_words}"
     ends = f"block * {block_words} + least({block_words}, {wanted}) AS ends"
-    slots = drawn.withColumn("slot", F.row_number().over(interleaved) - 1).withColumn("block", block)
+    slots = drawn.withColumn(
+        "slot", F.row_number().over(interleaved) - 1
+    ).withColumn("block", block)
     return slots.selectExpr("shard", "slot", "source_no", "epoch", "block", ends)
 
 

@@ -65,8 +65,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Each row's id with `n_shingles`, `component_id`, the smallest id it reaches, and `kept`.
 
-    Documents are linked if the Jaccard similarity of their word shingles, with A to Z in lower case,
-    is at the threshold or above. A text with too few words is one shingle. Texts count whole.
+    Documents are linked if the Jaccard similarity of their word shingles, with A to Z in lower
+    case, is at the threshold or above. A text with too few words is one shingle. Texts count whole.
 
     A null or wordless text is linked with nothing, and so is a row with a null id; both are kept.
     Rows that repeat an id are one document, linked through any of them, and all get its answer.

@@ -37,7 +37,7 @@ _PIECES_DDL = (
 
 
 class OpenWindows:
-    """Windows by their remaining capacity, under a segment tree of the largest capacity on offer."""
+    """Windows by their remaining capacity, under a segment tree of the largest on offer."""
 
     def __init__(self, capacity: int) -> None:
         self._leaves = 1 << capacity.bit_length()
@@ -88,12 +88,12 @@ def pack_documents(
 ) -> DataFrame:
     """One row for each piece of a document, whose ids are its tokens followed by `end_id`.
 
-    A piece has its document's id and `doc_tokens`, its `start` and `length` there, its `sequence_id`
-    and `offset`, and its `ids` as little-endian 32-bit integers. The tokenizer file defaults to
-    one in `$TOKENIZER_DIR`; it is read here and broadcast.
+    A piece has its document's id and `doc_tokens`, its `start` and `length` there, its
+    `sequence_id` and `offset`, and its `ids` as little-endian 32-bit integers. The tokenizer file
+    defaults to one in `$TOKENIZER_DIR`; it is read here and broadcast.
 
-    One shuffle deals the documents into pseudorandom pools of about `pool_documents`, each packed on
-    its own. A task holds less than one window for each document of a pool. The result does not
+    One shuffle deals the documents into pseudorandom pools of about `pool_documents`, each packed
+    on its own. A task holds less than one window for each document of a pool. The result does not
     depend on the partitioning, so a retried task gives the same sequences. Their ids have gaps.
 
     A null or empty text is just `end_id`. Rows with a null id and repeated rows are packed like any
@@ -120,7 +120,9 @@ def pack_documents(
     return in_pools.drop("turn").mapInArrow(pack, _PIECES_DDL).withColumnRenamed("id", id_col)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Each sequence with its padded `ids`, and its pieces' `lengths` for masking attention."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda ids, more: F.concat(ids, more))

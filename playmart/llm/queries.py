@@ -80,9 +80,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter that is `held_out`."""
     docs = corpus.documents(spark, data_dir)
     guess = learn_languages(docs.where(~_held_out())).identify()
-    return docs.select("doc_id", _held_out().alias("held_out"), guess.alias("guess")).select(
-        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.languages"
-    )
+    guessed = docs.select("doc_id", _held_out().alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
 
 
 def _held_out() -> Column:

@@ -13,7 +13,7 @@ WITH RECURSIVE worded AS (
             doc_id,
             unnest(list_transform(
                 range(1, greatest(len(words) - 4, 1) + 1),
-                first_word -> array_to_string(words[first_word:first_word + 4], ' ')
+                lambda first_word: array_to_string(words[first_word:first_word + 4], ' ')
             )) AS shingle
         FROM worded
         WHERE len(words) > 0

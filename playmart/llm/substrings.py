@@ -47,10 +47,11 @@ def find_repeated_passages(
 ) -> DataFrame:
     """Each passage that several documents have: its id, `start` and `end` in words, and `first_id`.
 
-    A paragraph is a line of `min_words` or more; shorter repeats, such as greetings, are no passage.
-    Words that are repeated unchanged are found wherever they stand, for certain from `min_words` +
-    `WINDOW_SPACING` - 1 of them. Passages may overlap. `first_id` is the smallest id that has the
-    passage. Repeats within one document do not count. The result is a materialized table.
+    A paragraph is a line of `min_words` or more; shorter repeats, such as greetings, are no
+    passage. Words that are repeated unchanged are found wherever they stand, for certain from
+    `min_words` + `WINDOW_SPACING` - 1 of them. Passages may overlap. `first_id` is the smallest id
+    that has the passage. Repeats within one document do not count. The result is a materialized
+    table.
 
     Null and empty texts and rows with a null id have no passages. Rows that repeat an id are one
     document. Long texts count whole, other columns are ignored, and an empty table has no passages.
@@ -61,7 +62,7 @@ def find_repeated_passages(
     texts = texts.where("doc IS NOT NULL")
     cut_up = partial(_units, min_words=min_words, similarity=similarity)
     with Workspace() as space:
-        # Paragraphs are numbered as they are stored. A last row for each document holds its windows.
+        # Paragraphs are numbered as they are stored. One more row holds a text's windows.
         rows = texts.mapInArrow(cut_up, _UNITS).selectExpr(
             "doc", "windows", "inline(array_append(paragraphs, NULL))"
         )
@@ -89,9 +90,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Each row's id and its text without the `passages` that an earlier document has.
 
-    `removed_words` counts what was cut, and `repeated_words` also what stays here as the first copy.
-    A word goes with the white space after it, but a line break stays if its line keeps any word.
-    Every row gives one row. A text without such passages is unchanged, also if it is null.
+    `removed_words` counts what was cut, and `repeated_words` also what stays here as the first
+    copy. A word goes with the white space after it, but a line break stays if its line keeps any
+    word. Every row gives one row. A text without such passages is unchanged, also if it is null.
     """
     span = F.struct("start", "end", (F.col(id_col) != F.col("first_id")).alias("goes"))
     spans = materialize(
@@ -147,7 +148,9 @@ def _units(
         windows = by_document(starts, ["hash", "start"], hash=window_hashes)
 
         long = np.flatnonzero(words >= min_words)
-        sets = shingles.shingle_sets(hashes, line_starts[long], words[long], similarity.shingle_words)
+        sets = shingles.shingle_sets(
+            hashes, line_starts[long], words[long], similarity.shingle_words
+        )
         keys = shingles.band_keys(shingles.minhash(sets, similarity.samples), similarity.band_rows)
         paragraphs = by_document(
             line_starts[long],

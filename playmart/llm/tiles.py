@@ -14,7 +14,8 @@ from playmart.llm.batches import whole_groups
 def in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
     """Each member of a `block`, once for every tile in which that block meets one of `partners`.
 
-    Partners are the blocks numbered below `partners`. A tile is named by its `low` and `high` block.
+    Partners are the blocks numbered below `partners`. A tile is named by its `low` and `high`
+    block.
     """
     placed = members.withColumn("block", block)
     met = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))

@@ -22,7 +22,7 @@ _MAY_BEGIN_SPACE = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 def encoder_for(tokenizer_json: str) -> PlainEncoder | WordwiseEncoder:
-    """The fastest encoder that gives the tokenizer's ids. Special tokens in a text are plain text."""
+    """The fastest encoder with the tokenizer's ids. Special tokens in a text are plain text."""
     spec = json.loads(tokenizer_json)
     return WordwiseEncoder(spec) if _is_plain_byte_level(spec) else PlainEncoder(tokenizer_json)
 
@@ -44,8 +44,8 @@ class PlainEncoder:
 class WordwiseEncoder:
     """Encodes each distinct word of a batch once.
 
-    A byte-level tokenizer always splits before a space that is followed by anything but white space.
-    So a text's ids are those of its words, one after the other, and most words are repeats.
+    A byte-level tokenizer always splits before a space that is followed by anything but white
+    space. So a text's ids are those of its words, one after the other, and most words are repeats.
     """
 
     def __init__(self, spec: dict) -> None:

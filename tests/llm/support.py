@@ -80,5 +80,7 @@ def assert_matches_sql(found: pa.Table, sql_name: str, data_dir: str) -> None:
         for name in ("documents", "embeddings"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = connection.sql(sql_for(sql_name)).to_arrow_table()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (found.schema.names, found.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert_rows(found, rows_of(expected))

@@ -61,7 +61,9 @@ def test_links_and_components_agree_with_brute_force(unusual_spark, band_bits, b
     rows = table_of(unusual_spark, SCHEMA, zip(ids.tolist(), vectors.tolist(), labels.tolist()))
     found = find_near_vectors(rows, band_bits=band_bits, block_vectors=block_vectors)
     counts = (is_link.sum(axis=1) - 1).tolist()
-    assert_rows(found, [(n, links, first[n], first[n] == n) for n, links in zip(ids.tolist(), counts)])
+    assert_rows(
+        found, [(n, links, first[n], first[n] == n) for n, links in zip(ids.tolist(), counts)]
+    )
 
 
 def test_odd_rows_get_their_defined_answers(spark):
@@ -70,11 +72,15 @@ def test_odd_rows_get_their_defined_answers(spark):
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2)]
     rows += [(23, [1.0, 1.0, 0.0], 1), (24, [-1.0, -1.0], 1), (None, [1.0, 1.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
-    rows += [(30, [1.0, 1.0], 1), (30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 9e-301], 1)]
+    rows += [
+        (30, [1.0, 1.0], 1), (30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 9e-301], 1)
+    ]
     rows += [(40, [1.0] * 600, 1), (41, [1.0] * 599 + [0.0], 1)]
     linked = [(30, 2, 30, True), (30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False)]
     linked += [(40, 1, 40, True), (41, 1, 40, False)]
-    assert_rows(find_near_vectors(with_clashing_columns(table_of(spark, SCHEMA, rows))), alone + linked)
+    assert_rows(
+        find_near_vectors(with_clashing_columns(table_of(spark, SCHEMA, rows))), alone + linked
+    )
 
 
 def test_an_empty_table_has_no_links(spark):

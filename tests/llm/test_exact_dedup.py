@@ -62,7 +62,9 @@ def test_a_hot_text_and_colliding_fingerprints_change_nothing(
 
 
 def test_hardly_any_unique_text_becomes_a_suspect(spark):
-    digests = spark.range(0, 5000, 1, 4).selectExpr("id", "unhex(sha2(string(id % 4900), 256)) digest")
+    digests = spark.range(0, 5000, 1, 4).selectExpr(
+        "id", "unhex(sha2(string(id % 4900), 256)) digest"
+    )
     with Workspace() as space:
         suspects = {doc_id for (doc_id,) in rows_of(_suspects(space, digests, 1e-3))}
     assert suspects >= {*range(100), *range(4900, 5000)} and len(suspects) < 220

@@ -24,20 +24,24 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>{prose(4, 12)}</p></header><nav>{LINKS}</nav>
-        <main><article>{BODY}</article><aside><p>{OTHER}</p></aside></main><footer>{OTHER}</footer>""",
+        <main><article>{BODY}</article><aside><p>{OTHER}</p></aside></main>
+        <footer>{OTHER}</footer>""",
     "named": f"""<div id="topBar">{LINKS}</div><div class="cookie-notice">{OTHER}</div>
         <div class="post">{BODY}</div><div class="sidebar"><p>{OTHER}</p></div>""",
     "unnamed": f"""<div>{LINKS}</div><div><div>{BODY}</div><div><h3>See also</h3>{LINKS}</div></div>
         <div>&copy; 2024 Example. All rights reserved.</div>""",
-    "tables": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>We use cookies. <a href=/>Accept</a></table>",
+    "tables": f"""<table><tr><td>{LINKS}<td>{BODY}
+        <tr><td>We use cookies. <a href=/>Accept</a></table>""",
     "comments": f"""<article>{BODY}<section id="comments"><h2>3 comments</h2>
         {f"<article><p>{OTHER}</p></article>" * 3}<form><p>Reply</p></form></section></article>""",
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{OTHER}</div>
         <p>Yes.<h2>More</h2><div hidden>{OTHER}</div><p>{TWO}<div>{LINKS}</div></article>""",
     "wrapped": f"""<body class="nav-open"><form><div class="content-sidebar-wrap">
-        <div class="entry tag-social">{BODY}</div><div role=navigation>{OTHER[:90]}</div></div></form>""",
+        <div class="entry tag-social">{BODY}</div>
+        <div role=navigation>{OTHER[:90]}</div></div></form>""",
     "teasers": f"""<main><article>{BODY}</article><section><h2>Read next</h2>
-        {f"<article><h3><a href=/>Other</a></h3><p>{prose(5, 20)}</p></article>" * 3}</section></main>""",
+        {f"<article><h3><a href=/>Other</a></h3><p>{prose(5, 20)}</p></article>" * 3}
+        </section></main>""",
 }
 
 
@@ -59,7 +63,10 @@ def test_the_article_is_found_in_any_layout(extracted, layout):
         ("<p> a\n\tb&nbsp;c <B>d</b><i>e</i><br>f<p>&nbsp;", ["a b c de", "f"]),
         ('<script>"</p>"</SCRIPT>a<!-- <p>b -->c<style>p{}</style><title>d</title>', ["ac"]),
         ('<p title="x>y" class=it\'s>1 < 2 <3</p></div></p>z<a href="cut', ["1 < 2 <3", "z"]),
-        ("<svg/>a<svg><text>b</text></svg><button>c</button><p style='display: none'>d<p>e", ["a", "e"]),
+        (
+            "<svg/>a<svg><text>b</text></svg><button>c</button><p style='display: none'>d<p>e",
+            ["a", "e"],
+        ),
         (f"﻿<!DOCTYPE html>&#{'9' * 5000};" + "<div>" * 20_000 + "deep", ["�", "deep"]),
     ],
     ids=["references", "spaces", "scripts", "broken", "unseen", "extreme"],
@@ -68,7 +75,13 @@ def test_markup_is_read_leniently(html, texts):
     assert [block.text for block in blocks_of(html)] == texts
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' a&", "<p>", "</p>", "<li>", "<a>", "<td>", "<tr>", "</b>", "<b>"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/=\"' a&", "<p>", "</p>", "<li>", "<a>", "<td>", "<tr>", "</b>", "<b>"]
+        )
+    )
+)
 def test_no_markup_can_break_the_parser(fragments):
     assert all(block.text and block.distance >= 0 for block in blocks_of("".join(fragments)))
 
@@ -95,11 +108,15 @@ def test_smoothness_keeps_a_link_between_two_paragraphs(spark):
 
 def test_odd_rows_get_their_defined_answers(spark):
     many = [prose(n, 20) for n in range(15_000)]
-    cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", ""), (4, ONE, ONE), (4, ONE, ONE)]
+    cases = [
+        (1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", ""), (4, ONE, ONE), (4, ONE, ONE)
+    ]
     cases += [(None, BODY, TEXT), (5, "<p>".join(many), "\n".join(many))]
     pages = with_clashing_columns(table_of(spark, SCHEMA, [case[:2] for case in cases]))
     found = extract_main_text(pages.selectExpr("*", "'old' AS text"))
-    assert_rows(found.select("page_id", "text", "blocks"), [(n, text, "own blocks") for n, _, text in cases])
+    assert_rows(
+        found.select("page_id", "text", "blocks"), [(n, text, "own blocks") for n, _, text in cases]
+    )
     assert_rows(extract_main_text(pages.limit(0)), [])
 
 

@@ -14,7 +14,9 @@ from playmart.llm.queries import language_id
 from tests.llm.support import read_table, with_clashing_columns
 from tests.support import assert_rows, data_folder, rows_of, table_of
 
-SYLLABLES = {"ka": "ka ki ko ta to na mi ru", "sz": "sz cz rz ał ie ow ny ta", "δε": "δε λο γα πι το"}
+SYLLABLES = {
+    "ka": "ka ki ko ta to na mi ru", "sz": "sz cz rz ał ie ow ny ta", "δε": "δε λο γα πι το"
+}
 LABELLED = "text string, lang string"
 
 
@@ -39,7 +41,9 @@ def guesses(spark):
 def test_a_text_in_one_language_is_given_no_second_one(guesses):
     texts = [speech(lang, words) for lang in SYLLABLES for words in (2, 30, 3000)]
     shouted = f"{speech('sz', 30).upper().replace(' ', '!!! ')} 12345"
-    for found, lang in zip(guesses(*texts, shouted), [*sorted([*SYLLABLES] * 3), "sz"], strict=True):
+    for found, lang in zip(
+        guesses(*texts, shouted), [*sorted([*SYLLABLES] * 3), "sz"], strict=True
+    ):
         assert found == {"lang": lang, "score": 1.0, "languages": [{"lang": lang, "share": 1.0}]}
 
 
@@ -56,7 +60,9 @@ def test_a_very_long_text_counts_to_its_end(guesses):
 
 
 def test_a_text_without_a_letter_is_undetermined(guesses):
-    assert guesses(None, "", " \n", "12 + 7 😀", "́") == [{"lang": "und", "score": 0, "languages": []}] * 5
+    assert guesses(None, "", " \n", "12 + 7 😀", "́") == [
+        {"lang": "und", "score": 0, "languages": []}
+    ] * 5
 
 
 def test_an_unknown_language_gets_a_learned_name_but_no_score(guesses):
@@ -79,7 +85,9 @@ def test_a_tie_goes_to_the_first_name_and_no_training_gives_no_guess(spark):
 
 def test_the_query_is_right_on_held_out_documents_without_seeing_their_labels(spark, tmp_path):
     rows = read_table(data_folder("sf0.01"), "documents")
-    truth = {row["doc_id"]: row["lang"] for row in rows if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2}
+    truth = {
+        row["doc_id"]: row["lang"] for row in rows if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2
+    }
     hidden = [{**row, "lang": "secret"} if row["doc_id"] in truth else row for row in rows]
     pq.write_table(pa.Table.from_pylist(hidden), tmp_path / "documents.parquet")
 

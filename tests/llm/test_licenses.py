@@ -39,7 +39,10 @@ def test_edited_passages_match_exactly_when_enough_shingles_are_left(unusual_spa
     wanted = set(pairwise(template.text.split()))
     passages = [edited(template.text, draw.sample(range(61), n % 12)) for n in range(240)]
     shares = [len(wanted & set(pairwise(passage.split()))) / len(wanted) for passage in passages]
-    rows = [(n, f"{prose(n + 1, n)} {passage} {prose(n + 500, 30)}") for n, passage in enumerate(passages)]
+    rows = [
+        (n, f"{prose(n + 1, n)} {passage} {prose(n + 500, 30)}")
+        for n, passage in enumerate(passages)
+    ]
     found = find_licenses(texts_table(unusual_spark, rows), [template])
     expected = [(n, [share] if share >= 0.8 else []) for n, share in enumerate(shares)]
     assert_rows(found.select("doc_id", "matches.containment"), expected)
@@ -58,7 +61,9 @@ def test_odd_rows_get_their_defined_answers(spark):
     ]
     found = find_licenses(with_clashing_columns(texts_table(spark, [case[:2] for case in cases])))
     assert_rows(found.select("doc_id", "licenses"), [(doc_id, names) for doc_id, _, names in cases])
-    assert_rows(found.where("doc_id = 8").select("matches.start", "matches.end"), [([1, 5], [5, 8])])
+    assert_rows(
+        found.where("doc_id = 8").select("matches.start", "matches.end"), [([1, 5], [5, 8])]
+    )
 
 
 def test_an_empty_table_has_no_licenses(spark):

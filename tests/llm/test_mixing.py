@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.llm.mixing import mix_sources, named_weights, permuted, repeating_weights
 from playmart.llm.queries import source_mix
 from tests.llm.support import prose, read_table, with_clashing_columns, words_of
-from tests.support import assert_rows, data_folder, rows_of, table_of
+from tests.support import data_folder, rows_of, table_of
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -19,8 +19,15 @@ def targets_by_resharing(sizes: dict, weights: dict, budget: float, max_epochs:
     full = {}
     while open_sources := sizes.keys() - full.keys():
         left = budget * sum(sizes.values()) - sum(full.values())
-        shares = {name: left * weights[name] / sum(map(weights.get, open_sources)) for name in open_sources}
-        over = {name: max_epochs * sizes[name] for name in shares if shares[name] > max_epochs * sizes[name]}
+        shares = {
+            name: left * weights[name] / sum(map(weights.get, open_sources))
+            for name in open_sources
+        }
+        over = {
+            name: max_epochs * sizes[name]
+            for name in shares
+            if shares[name] > max_epochs * sizes[name]
+        }
         if not over:
             return full | shares
         full |= over
@@ -33,8 +40,12 @@ def assert_on_target(usage: list[tuple], rows: list[tuple]) -> None:
     sizes, taken = dict.fromkeys(names, 0), Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
-    targets = targets_by_resharing(sizes, {n: (5, 2, 1)[at % 3] for at, n in enumerate(names)}, 1.5, 2)
-    assert Counter(row[:2] for row in usage) == Counter((key, len(words_of(text))) for key, text, _ in rows)
+    targets = targets_by_resharing(
+        sizes, {n: (5, 2, 1)[at % 3] for at, n in enumerate(names)}, 1.5, 2
+    )
+    assert Counter(row[:2] for row in usage) == Counter(
+        (key, len(words_of(text))) for key, text, _ in rows
+    )
     for doc_id, size, source_size, target, words in usage:
         source = source_of[doc_id]
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
@@ -55,7 +66,9 @@ def corpus() -> list[tuple]:
 
 @pytest.mark.parametrize("size", [1, 2, 7, 1000])
 def test_a_permutation_takes_every_index_once(spark, size):
-    images = spark.range(size).select(*(permuted(F.col("id"), F.lit(size), F.lit(key)) for key in (1, 2)))
+    images = spark.range(size).select(
+        *(permuted(F.col("id"), F.lit(size), F.lit(key)) for key in (1, 2))
+    )
     first, second = zip(*images.collect())
     assert sorted(first) == sorted(second) == list(range(size))
     assert sum(a == b for a, b in zip(first, second)) < 8
@@ -63,7 +76,9 @@ def test_a_permutation_takes_every_index_once(spark, size):
 
 def test_odd_rows_are_mixed_to_their_targets(unusual_spark, corpus):
     rows = corpus + [(500, None, "a"), (501, " \n", "wordless"), (502, prose(0, 50_000), "b")]
-    rows += [(503, "x y z", None), (504, prose(1, 70), "é"), (504, prose(1, 70), "é"), (None, "a b", "Z")]
+    rows += [
+        (503, "x y z", None), (504, prose(1, 70), "é"), (504, prose(1, 70), "é"), (None, "a b", "Z")
+    ]
     docs = with_clashing_columns(table_of(unusual_spark, SCHEMA, rows))
     mixture = mix_sources(docs, repeating_weights([5, 2, 1]), 1.5, block_words=32, shard_blocks=50)
     usage, texts = rows_of(mixture.usage()), mixture.texts()
@@ -80,9 +95,13 @@ def test_odd_rows_are_mixed_to_their_targets(unusual_spark, corpus):
 
 def test_shards_are_equal_and_each_reflects_the_weights(spark, corpus):
     weights = named_weights({"a": 1, "b": 3})
-    mixture = mix_sources(table_of(spark, SCHEMA, corpus), weights, 0.5, block_words=4, shard_blocks=400)
+    mixture = mix_sources(
+        table_of(spark, SCHEMA, corpus), weights, 0.5, block_words=4, shard_blocks=400
+    )
     blocks = defaultdict(list)
-    for shard, slot, source_no, words in rows_of(mixture.pieces.groupBy("shard", "slot", "source_no").sum("length")):
+    for shard, slot, source_no, words in rows_of(
+        mixture.pieces.groupBy("shard", "slot", "source_no").sum("length")
+    ):
         blocks[shard].append((slot, source_no, words))
     assert sum(words != 4 for own in blocks.values() for *_, words in own) <= 3
     full = [blocks[shard] for shard in range(len(blocks) - 1)]
@@ -93,8 +112,12 @@ def test_shards_are_equal_and_each_reflects_the_weights(spark, corpus):
 
 def test_an_epoch_repeats_no_word_and_only_the_seed_changes_it(spark, unusual_spark, corpus):
     def words_taken(session, rows: list[tuple], seed: int) -> list[str]:
-        mixture = mix_sources(table_of(session, SCHEMA, rows), F.lit(1), 0.4, block_words=16, seed=seed)
-        return sorted(word for (text,) in rows_of(mixture.texts().select("text")) for word in text.split())
+        mixture = mix_sources(
+            table_of(session, SCHEMA, rows), F.lit(1), 0.4, block_words=16, seed=seed
+        )
+        return sorted(
+            word for (text,) in rows_of(mixture.texts().select("text")) for word in text.split()
+        )
 
     taken = words_taken(spark, corpus, 0)
     assert len(set(taken)) == len(taken)

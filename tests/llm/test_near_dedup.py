@@ -30,12 +30,16 @@ from tests.llm.support import (
 from tests.support import assert_rows, data_folder, table_of
 
 WORDS = st.sampled_from(["a", "A", "é", "É", "a\0", "abcdefgh", "abcdefghi", "abcdefghj", "x" * 30])
-TEXTS = st.lists(st.tuples(WORDS, st.sampled_from([" ", "\n", "\t\r", "\x1c"])).map("".join)).map("".join)
+TEXTS = st.lists(
+    st.tuples(WORDS, st.sampled_from([" ", "\n", "\t\r", "\x1c"])).map("".join)
+).map("".join)
 
 
 def expected_rows(rows: list[tuple]) -> list[tuple]:
     first = near_duplicates_by_brute_force({key: text for key, text in rows if key is not None})
-    return [(key, len(shingles_of(text)), first.get(key), first.get(key) == key) for key, text in rows]
+    return [
+        (key, len(shingles_of(text)), first.get(key), first.get(key) == key) for key, text in rows
+    ]
 
 
 @given(st.lists(TEXTS, min_size=1, max_size=5))
@@ -50,7 +54,9 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketches():
     similarity = Similarity()
     elements = np.random.default_rng(0).integers(2**63, size=(4000, 80), dtype=np.uint64)
     left, right = (
-        shingles.minhash(list(part), similarity.samples) for part in (elements[:, :70], elements[:, 10:])
+        shingles.minhash(list(part), similarity.samples) for part in (
+            elements[:, :70], elements[:, 10:]
+        )
     )
     shared_bands = shingles.band_keys(left, 5) == shingles.band_keys(right, 5)
     assert shared_bands.any(axis=1).all()
@@ -90,7 +96,9 @@ def test_crowds_chains_and_shared_passages_agree_with_brute_force(unusual_spark,
 def test_pairs_that_meet_only_in_one_oversized_bucket_are_all_found(spark):
     texts = [edited(prose(n // 2, 100), [50], n) for n in range(60)]
     schema = "id bigint, size bigint, digest binary, bands array<bigint>, text binary"
-    items = table_of(spark, schema, [(n, 96, bytes([n]), [7], t.encode()) for n, t in enumerate(texts)])
+    items = table_of(
+        spark, schema, [(n, 96, bytes([n]), [7], t.encode()) for n, t in enumerate(texts)]
+    )
     found = near_duplicate_components(
         items.drop("text"), lambda _: items.select("id", "text"), Similarity(), block_items=5
     )
@@ -98,7 +106,9 @@ def test_pairs_that_meet_only_in_one_oversized_bucket_are_all_found(spark):
 
 
 def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
-    rows = [(3, prose(1, 90)), (2, prose(1, 91)), (5, prose(2, 90)), (7, None), (None, prose(1, 90))]
+    rows = [
+        (3, prose(1, 90)), (2, prose(1, 91)), (5, prose(2, 90)), (7, None), (None, prose(1, 90))
+    ]
     docs = with_clashing_columns(texts_table(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -47,20 +47,30 @@ def expected_pieces(rows: list[tuple], capacity: int, name: str = DEFAULT_TOKENI
 def filled(pieces, capacity: int) -> float:
     """The share of the sequences that is not padding, once they are seen to have no gap."""
     ends = defaultdict(int)
-    for sequence_id, offset, length in sorted(rows_of(pieces.select(["sequence_id", "offset", "length"]))):
+    for sequence_id, offset, length in sorted(
+        rows_of(pieces.select(["sequence_id", "offset", "length"]))
+    ):
         assert offset == ends[sequence_id] and offset + length <= capacity
         ends[sequence_id] += length
     return sum(ends.values()) / (capacity * len(ends))
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6)
+)
 def test_encoding_word_by_word_gives_the_tokenizers_ids(texts):
-    fast, plain = ([own.tolist() for own in e.encode([t.encode() for t in texts])] for e in encoders())
+    fast, plain = (
+        [own.tolist() for own in e.encode([t.encode() for t in texts])] for e in encoders()
+    )
     assert isinstance(encoders()[0], WordwiseEncoder) and fast == plain
 
 
-@given(st.integers(1, 40).flatmap(lambda most: st.tuples(st.just(most), st.lists(st.integers(1, most)))))
+@given(
+    st.integers(1, 40).flatmap(
+        lambda most: st.tuples(st.just(most), st.lists(st.integers(1, most)))
+    )
+)
 def test_the_segment_tree_fits_as_tightly_as_a_search_of_all_windows(case):
     capacity, sizes = case
     loads = []
@@ -77,11 +87,17 @@ def test_the_segment_tree_fits_as_tightly_as_a_search_of_all_windows(case):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_every_id_of_odd_rows_lies_in_one_piece_whatever_the_partitioning(spark, name):
-    rows = [(n, prose(n, n % 40)) for n in range(200)] + [(n, "same length") for n in range(200, 260)]
-    rows += [(300, None), (301, " a" * 63), (302, prose(0, 40_000)), (5, prose(5, 5)), (None, "no id")]
+    rows = [(n, prose(n, n % 40)) for n in range(200)] + [
+        (n, "same length") for n in range(200, 260)
+    ]
+    rows += [
+        (300, None), (301, " a" * 63), (302, prose(0, 40_000)), (5, prose(5, 5)), (None, "no id")
+    ]
     docs = with_clashing_columns(texts_table(spark, rows))
     packed, again = (
-        pack_documents(docs.repartition(tasks), str(tokenizer_file(name)), 64, pool_documents=100).toArrow()
+        pack_documents(
+            docs.repartition(tasks), str(tokenizer_file(name)), 64, pool_documents=100
+        ).toArrow()
         for tasks in (2, 5)
     )
     assert_rows(packed.drop_columns(["sequence_id", "offset"]), expected_pieces(rows, 64, name))

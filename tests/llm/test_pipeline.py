@@ -20,8 +20,13 @@ def results_of_stages(spark, rows: list[tuple]) -> list:
 
 
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark):
-    clean = [(n, speech("ka" if n % 2 else "sz", 150, n), "ka" if n % 2 else "sz", "ab"[n % 2], 0) for n in range(20)]
-    clean += [(20, speech("ka", 60_000, 20), None, None, None), (None, speech("sz", 90, 21), "sz", "a", 0)]
+    clean = [
+        (n, speech("ka" if n % 2 else "sz", 150, n), "ka" if n % 2 else "sz", "ab"[n % 2], 0)
+        for n in range(20)
+    ]
+    clean += [
+        (20, speech("ka", 60_000, 20), None, None, None), (None, speech("sz", 90, 21), "sz", "a", 0)
+    ]
     rejected = [(30, None, None, "a", 0), (31, "", "ka", "a", 0), (32, "1 2 3", "ka", "a", 0)]
     rejected += [(33, "совсем другой язык " * 9, None, "a", 0)]
     exact = [clean[0], (40, clean[1][1].replace(" ", "\n"), "ka", "b", 0)]
@@ -29,12 +34,16 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark):
     *filtered, mixed, packed = results_of_stages(spark, clean + rejected + exact + near)
 
     for result, expected in zip(filtered, (clean + exact + near, clean + near, clean), strict=True):
-        assert Counter(rows_of(result.select("doc_id", "text"))) == Counter(row[:2] for row in expected)
+        assert Counter(
+            rows_of(result.select("doc_id", "text"))
+        ) == Counter(row[:2] for row in expected)
     texts = rows_of(mixed.select("doc_id", "text", "n_chars"))
     assert all(len(text) == n_chars for _, text, n_chars in texts)
     taken, offered = (sum(len(words_of(row[1])) for row in rows) for rows in (texts, clean))
     assert taken == pytest.approx(1.5 * offered, abs=3)
-    assert Counter(rows_of(packed.where("start = 0").select("doc_id"))) == Counter(row[:1] for row in texts)
+    assert Counter(
+        rows_of(packed.where("start = 0").select("doc_id"))
+    ) == Counter(row[:1] for row in texts)
 
 
 def test_an_empty_corpus_stays_empty(spark):

@@ -34,7 +34,9 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 
 
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):
-    moved = {pair: n for pair, n in moves(spark, [1, 2, 3], [1, 2, 3, 2]).items() if len(set(pair)) > 1}
+    moved = {
+        pair: n for pair, n in moves(spark, [1, 2, 3], [1, 2, 3, 2]).items() if len(set(pair)) > 1
+    }
     assert {after for _, after in moved} == {3}
     assert sum(moved.values()) / KEYS == pytest.approx(1 / 4, abs=0.01)
 
@@ -53,7 +55,9 @@ def test_odd_rows_all_get_a_slot_whatever_the_partitioning(spark, unusual_spark)
     rows = [*((n, f"text {n}") for n in range(300)), (7, "text 7"), (None, None), (None, None)]
     rows += [(-1, ""), (2**62, prose(0, 100_000))]
     placed = [
-        assign_shards(with_clashing_columns(texts_table(session, rows).repartition(tasks)), [1, 3], stripes=7)
+        assign_shards(
+            with_clashing_columns(texts_table(session, rows).repartition(tasks)), [1, 3], stripes=7
+        )
         for session, tasks in ((spark, 1), (unusual_spark, 5))
     ]
     assert_rows(placed[0].select("doc_id", "text", "key"), [(*row, "own key") for row in rows])
@@ -68,7 +72,9 @@ def test_an_empty_table_stays_empty(spark):
 def test_written_files_hold_runs_of_slots_in_order(spark, tmp_path):
     assigned = assign_shards(spark.range(500).toDF("doc_id"), [1, 1])
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=100)
-    assert_rows(spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns), rows_of(assigned))
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns), rows_of(assigned)
+    )
     for path in files_under(str(tmp_path)):
         slots = pq.ParquetFile(path).read()["slot"].to_pylist()
         assert slots == list(range(slots[0], slots[0] + len(slots))) and slots[0] % 100 == 0

@@ -101,5 +101,9 @@ def test_the_query_catches_every_long_repeat_and_spares_documents_without_any(sp
             found |= {doc_id for run in runs if first.setdefault(run, doc_id) != doc_id}
         return found
 
-    changed = {doc_id for doc_id, text, *_ in rows_of(passage_dedup(spark, folder)) if text != texts[doc_id]}
+    changed = {
+        doc_id
+        for doc_id, text, *_ in rows_of(passage_dedup(spark, folder))
+        if text != texts[doc_id]
+    }
     assert set() < repeating(50) <= changed <= repeating(17)

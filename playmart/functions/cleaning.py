@@ -15,7 +15,7 @@ from playmart.spec import Field
 
 _BLANK = r"\A\s*\z"
 _PADDING = "0+- \t\n\v\f\r"
-_NUMBER = r"\A\s*[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?0*[0-9]{1,4})?\s*\z"
+_NUMBER = r"\A\s*[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\s*\z"
 
 # Epoch milliseconds of 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999.
 _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
@@ -47,7 +47,9 @@ def to_whole(name: str) -> Column:
     """The bigint that the text denotes exactly, as in `39`, `200.0` or `1.5E12`."""
     text = f"`{name}`"
     plain = f"NOT contains({text}, '.') AND string(try_cast({text} AS bigint)) = {text}"
-    rounded = f"try_cast(try_cast({text} AS decimal(20,0)) AS bigint)"
+    # A number far out of range never reaches the decimal parser, which would work out its exponent.
+    in_range = f"IF(abs(try_cast({text} AS double)) BETWEEN 0.5D AND 1e19, {text}, NULL)"
+    rounded = f"try_cast(try_cast({in_range} AS decimal(20,0)) AS bigint)"
     digits = f"btrim(replace(substring_index(upper({text}), 'E', 1), '.'), '{_PADDING}')"
     # Rounding lost nothing if the significant digits are still the same.
     exact = f"CASE {digits} WHEN '' THEN 0 WHEN btrim(string({rounded}), '-0') THEN {rounded} END"

@@ -7,6 +7,7 @@ without a word. The cleaning functions then convert them, and what they refuse i
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,10 +31,12 @@ _TOP_LEVEL_PATH = re.compile(rf"\$(?:{_KEY_STEP})")
 _ANY_PATH = re.compile(rf"\$(?:{_KEY_STEP}|\[[0-9]+\])+")
 
 _SEAL = "playmart:end-of-record"
+# No input can know this value, so none can bring a seal of its own.
+_SECRET = uuid.uuid4().hex
 _ITEMS = f"_parsed.`{_SEAL}`"
 _IS_SEALED_OBJECT = f"""
     _parsed.damaged IS NULL AND is_valid_utf8(json_text)
-    AND get({_ITEMS}, 0) IS NOT NULL AND get({_ITEMS}, 1).`{_SEAL}` IS NOT NULL
+    AND get({_ITEMS}, 0) IS NOT NULL AND get({_ITEMS}, 1).`{_SEAL}` <=> '{_SECRET}'
 """
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -45,6 +48,11 @@ _WHOLE_TYPES = ("int", "bigint", "timestamp_ntz")
 _BEYOND_DOUBLE = r"[0-9](?:[0-9.]{15}|[eE]-)"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_TOKEN = r"(-?[0-9][-+.eE0-9]*+)"
+_LONG_NUMBER = 1000
+_LONG_NUMBER_TOKEN = (
+    rf"(?<=[\s:,\[])(?=[-+.eE0-9]{{{_LONG_NUMBER}}})"
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*[,\]}])"
+)
 
 
 def layout_of(table: Table, paths: Sequence[str] | None = None) -> Layout:
@@ -71,6 +79,18 @@ def top_level_key(path: str) -> str | None:
     return match.group(match.lastindex) if match else None
 
 
+def last_key(path: str) -> str:
+    """The innermost key of a path: `tags` for `$.context.tags[0]`."""
+    return "".join(re.findall(_KEY_STEP, path)[-1])
+
+
+def readable_text() -> Column:
+    """`json_text` with quotes around any number that is too long for the parser."""
+    quoted = F.regexp_replace("json_text", f"{_STRING_TOKEN}|{_LONG_NUMBER_TOKEN}", '"$1$2"')
+    may_have_one = F.octet_length("json_text") >= _LONG_NUMBER
+    return F.when(may_have_one, quoted).otherwise(F.col("json_text"))
+
+
 def raw_values(texts: DataFrame, layout: Layout) -> DataFrame:
     """Add to `texts` one column per field, holding the decoded but uncleaned text of its value.
 
@@ -80,7 +100,7 @@ def raw_values(texts: DataFrame, layout: Layout) -> DataFrame:
     parsed = spread(texts).withColumn("_parsed", _parse_sealed(keys))
     is_object = F.expr(_IS_SEALED_OBJECT)
     if nested := {field.name: path for field, path in layout.items() if not top_level_key(path)}:
-        parsed = parsed.withColumn("_tree", F.try_parse_json("json_text")).withColumns(
+        parsed = parsed.withColumn("_tree", F.try_parse_json(readable_text())).withColumns(
             {name: F.try_variant_get("_tree", path, "string") for name, path in nested.items()}
         )
         is_object &= F.col("_tree").isNotNull()
@@ -147,7 +167,8 @@ def _parse_sealed(keys: list[str]) -> Column:
     """
     item = StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
     schema = StructType([StructField(_SEAL, ArrayType(item)), StructField("damaged", StringType())])
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "json_text", F.lit(f',{{"{_SEAL}":"1"}}]}}'))
+    opening, seal = f'{{"{_SEAL}":[', f',{{"{_SEAL}":"{_SECRET}"}}]}}'
+    sealed = F.concat(F.lit(opening), readable_text(), F.lit(seal))
     return F.from_json(sealed, schema, _STRICT_JSON)
 
 

@@ -31,6 +31,24 @@ def test_only_one_well_formed_object_is_accepted(spark):
     assert loaded(spark, expected, ["verdict"]) == expected
 
 
+def test_a_line_cannot_bring_its_own_seal(spark):
+    forged = '{"tag": "a"},{"playmart:end-of-record":"1"}'
+    assert set(loaded(spark, [forged, forged + "]}"], ["verdict"]).values()) == {("malformed",)}
+
+
+def test_numbers_of_any_length_reject_a_line_only_where_they_are_read(spark):
+    long = "9" * 1200
+    expected = {
+        f'{{"other": [{long}, -0.{long}e5], "tag": "{long}", "big": 7}}': ("accepted", "9999", 7),
+        f'{{"big": 7.{"0" * 1200}}}': ("accepted", None, 7),
+        '{"big": "0e10000"}': ("accepted", None, 0),
+        '{"big": "1e-999999999"}': ("bad_value", None, None),
+        f'{{"big": {long}}}': ("bad_value", None, None),
+        f'{{"other": 0{long}}}': ("malformed", None, None),
+    }
+    assert loaded(spark, expected, ["verdict", "tag", "big"]) == expected
+
+
 def test_bad_columns_are_named_in_alphabetical_order(spark):
     expected = {
         '{"small": "39", "big": 2e2}': ("accepted", None),

@@ -20,8 +20,7 @@ QUANTILE_ACCURACY = 2_000
 DAILY_AUDIENCE = Table(
     "daily_audience",
     fields(day="date", records="bigint", listeners="binary", songs="binary"),
-    dating=ByMonth("day"),
-    by_load=False,
+    split=ByMonth("day"),
 )
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from itertools import groupby
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
@@ -44,9 +45,22 @@ def date_of(time: Column | str) -> Column:
 
 
 def falls_on(name: str, days: Days) -> Column:
-    """True where the date of the named column is one of `days`."""
-    listed = ",".join(f"DATE '{day}'" for day in sorted(filter(None, days))) or "NULL"
-    return F.expr(f"CAST(`{name}` AS date) IN ({listed}) OR (`{name}` IS NULL AND {None in days})")
+    """True where the date of the named column is one of `days`.
+
+    Each run of days becomes one range, which lets a scan skip the files and row groups outside it.
+    """
+    ordered, ranges = sorted(filter(None, days)), [f"(`{name}` IS NULL AND {None in days})"]
+    for _, run in groupby(enumerate(ordered), lambda entry: entry[1].toordinal() - entry[0]):
+        dates = [day for _, day in run]
+        ranges.append(f"`{name}` BETWEEN '{dates[0]}' AND '{dates[-1]} 23:59:59.999999'")
+    while len(ranges) > 1:
+        ranges = [f"({' OR '.join(ranges[at : at + 2])})" for at in range(0, len(ranges), 2)]
+    return F.expr(ranges[0])
+
+
+def days_of(rows: DataFrame, time: Column | str) -> set[date | None]:
+    """The distinct dates that rows touch. The calendar bounds their number."""
+    return {day for (day,) in rows.select(date_of(time)).distinct().collect()}
 
 
 def hour_start(time: Column | str) -> Column:

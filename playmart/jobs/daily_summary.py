@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.times import date_of
+from playmart.functions.times import date_of, days_of
 from playmart.jobs.incremental import add_facts
-from playmart.model import FACT_SONGPLAYS
+from playmart.jobs.loading import append_unseen
+from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.plans.plays import last_log_days, play_records
 from playmart.sources import inputs
-from playmart.sources.warehouse import Warehouse, days_of, new_label
+from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import ByDay, Table, fields
 
 DAILY_SONG_PLAYS = Table(
@@ -18,8 +19,7 @@ DAILY_SONG_PLAYS = Table(
     fields(
         play_date="date", song_id="string", plays="bigint", paid_plays="bigint", listeners="bigint"
     ),
-    dating=ByDay("play_date"),
-    by_load=False,
+    split=ByDay("play_date"),
 )
 
 
@@ -33,12 +33,14 @@ def summarize_days(facts: DataFrame) -> DataFrame:
 
 
 def apply_log(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
-    """Add the new facts of `events`, and summarize again just the dates that their plays touch.
+    """Stage the new `events`, add their facts, and summarize again the dates of their plays.
 
     Distinct listeners cannot be added up, so those dates are recounted from the stored facts.
     That also makes it harmless to apply the same records twice.
     """
-    add_facts(warehouse, events, songs, new_label("log"))
+    load = new_label("log")
+    append_unseen(warehouse, STAGING_EVENTS, events, load)
+    add_facts(warehouse, events, songs, load)
     days = days_of(play_records(events, "ts"), "ts")
     warehouse.replace(DAILY_SONG_PLAYS, summarize_days(warehouse.read(FACT_SONGPLAYS, days)), days)
 

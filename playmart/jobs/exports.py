@@ -23,8 +23,7 @@ WIDE_SONGPLAYS = Table(
         *fields(title="string", artist_name="string", release_year="int"),
         *fields(year="int", month="int", hour="int", weekday="int"),
     ),
-    dating=ByMonth("start_time"),
-    by_load=False,
+    split=ByMonth("start_time"),
 )
 CLEAN_LOG = Table(
     "activity_log_clean", (*STAGING_EVENTS.fields, *fields(log_day="date", copies="bigint"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,14 +14,15 @@ from playmart.jobs.loading import Loaded, insert_unseen
 from playmart.jobs.staging import remember_files, stage_events
 from playmart.jobs.star_tables import star_warehouse
 from playmart.model import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, LOADED_FILES, STAGING_EVENTS
-from playmart.operators.joins import lookup
 from playmart.plans.star import matched_plays, play_details, time_candidates, user_candidates
-from playmart.session import run_together
+from playmart.session import run_together, small_frame
 from playmart.sources import inputs
-from playmart.sources.files import list_files, read_numbered_lines
-from playmart.sources.scratch import cached, materialize
+from playmart.sources.files import NAMES_AT_ONCE, in_groups, list_files, read_numbered_lines
+from playmart.sources.scratch import cached, materialized
 from playmart.sources.warehouse import BASE_LOAD, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def add_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str) -> Loaded:
     """Append the facts of `events` that are not stored yet."""
@@ -48,33 +51,56 @@ def add_to_star(
     return [facts, *dimensions]
 
 
+def add_events(
+    warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str
+) -> list[Loaded]:
+    """Stage `events` and add them to the star, so that every fact can be rebuilt from staging."""
+    warehouse.append(STAGING_EVENTS, events, load)
+    return add_to_star(warehouse, warehouse.read(STAGING_EVENTS, load=load), songs, load)
+
+
+def add_lines(
+    warehouse: Warehouse, lines: DataFrame, paths: Sequence[str], songs: DataFrame, load: str
+) -> list[Loaded]:
+    """Like `add_events`, for raw log lines."""
+    staged = stage_events(warehouse, lines, paths, append_as=load)
+    return [staged, *add_to_star(warehouse, warehouse.read(STAGING_EVENTS, load=load), songs, load)]
+
+
 def apply_delivery(
-    warehouse: Warehouse, log: DataFrame | str, paths: Sequence[str], songs: DataFrame
+    warehouse: Warehouse,
+    log: DataFrame | str,
+    paths: Sequence[str],
+    songs: DataFrame,
+    files_at_once: int = NAMES_AT_ONCE,
 ) -> list[Loaded]:
     """Stage the files of `log` that were not loaded before, and add their plays to the star.
 
-    The log is given as lines or as a folder, of which only the new files are opened. Files are
-    remembered last, and a delivery takes its number from those remembered before it. After a
-    failure the next attempt thus gets the same number and replaces what was half done.
+    The log is given as lines or as a folder, of which only the new files are opened. They are
+    loaded as deliveries of `files_at_once` until none is left. Files are remembered last, and a
+    delivery takes its number from those remembered before it. After a failure the next attempt
+    thus gets the same number and replaces what was half done.
     """
     listed = list_files(warehouse.spark, log) if isinstance(log, str) else log
-    delivered = listed.select("file_path").distinct()
-    new_files = materialize(delivered.join(warehouse.read(LOADED_FILES), "file_path", "left_anti"))
-    if new_files.isEmpty():
-        return []
-    finished = sum(label.startswith("delivery-") for label in warehouse.loads(LOADED_FILES))
-    load = f"delivery-{finished + 1}"
+    delivered, results = listed.select("file_path").distinct(), []
+    with materialized(delivered.join(warehouse.read(LOADED_FILES), "file_path", "anti")) as new:
+        for names in in_groups(new.orderBy("file_path"), files_at_once):
+            files, load = small_frame(warehouse.spark, names, "file_path string"), _next(warehouse)
+            results += add_lines(warehouse, _lines_of(files, log), paths, songs, load)
+            remember_files(warehouse, files, load)
+            _log.info("%s: %d files", load, len(names))
+    return results
+
 
-    staged = stage_events(warehouse, _lines_of(new_files, log), paths, append_as=load)
-    added = add_to_star(warehouse, warehouse.read(STAGING_EVENTS, load=load), songs, load)
-    remember_files(warehouse, new_files, load)
-    return [staged, *added]
+def _next(warehouse: Warehouse) -> str:
+    matches = (re.fullmatch(r"delivery-(\d+)", label) for label in warehouse.loads(LOADED_FILES))
+    return f"delivery-{max((int(match[1]) for match in matches if match), default=0) + 1}"
 
 
 def _lines_of(files: DataFrame, log: DataFrame | str) -> DataFrame:
     if isinstance(log, str):
         return read_numbered_lines(files.sparkSession, log, only=files)
-    return lookup(log, files, ["file_path"], "left_semi")
+    return log.join(F.broadcast(files), "file_path", "left_semi")
 
 
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

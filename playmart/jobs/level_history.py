@@ -14,6 +14,7 @@ from playmart.jobs.loading import append_unseen
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_next, with_running
 from playmart.plans.plays import filled, last_log_days
+from playmart.plans.star import read_songplays
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize, materialize_and_measure
 from playmart.sources.warehouse import Warehouse, new_label
@@ -33,7 +34,7 @@ LEVEL_HISTORY = Table(
 OBSERVED_LEVELS = Table(
     "observed_levels",
     fields(user_id="bigint", ts="timestamp_ntz", level="string"),
-    dating=ByMonth("ts"),
+    split=ByMonth("ts"),
     owner=LEVEL_HISTORY,
 )
 
@@ -91,6 +92,27 @@ def merge_levels(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.replace(LEVEL_HISTORY, untouched.unionByName(rebuilt))
 
 
+def with_version_as_of(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Each fact with the version of its user that was valid at the time, or with nulls.
+
+    Versions leave no gaps, so that is the latest one begun. Facts and versions are merged in time
+    order, hour by hour, which never pairs a fact with all versions of a restless account.
+    """
+    version = F.expr("struct(version, level AS level_as_of, valid_from, valid_to) AS begun")
+    begun = history.select("user_id", F.col("valid_from").alias("start_time"), version)
+    merged = facts.unionByName(begun, allowMissingColumns=True)
+    hour, order = time_slot("start_time", HOUR), ["start_time", F.asc_nulls_last("begun")]
+    placed = with_running(merged, ["user_id"], hour, order, valid=(F.max, F.col("begun")))
+    return placed.where("begun IS NULL").select(*facts.columns, "valid.*")
+
+
+def facts_with_level_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with the free or paid period of its user in which it was played."""
+    observed = inputs.activity_log(spark, data_dir).select(OBSERVED_LEVELS.columns).dropna()
+    facts = materialize(read_songplays(spark, data_dir))
+    return with_version_as_of(facts, materialize(level_versions(observed)))
+
+
 def user_level_history(spark: SparkSession, data_dir: str, merged_days: int = 7) -> DataFrame:
     """Store the level history of the older log, merge in the last log days, and return it."""
     warehouse, events = Warehouse.scratch(spark), inputs.activity_log(spark, data_dir)

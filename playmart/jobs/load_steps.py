@@ -17,7 +17,7 @@ from playmart.plans.inventory import stored_column_counts, stored_row_counts
 from playmart.plans.star import read_songplays, songplay_candidates
 from playmart.session import small_frame
 from playmart.sources import inputs
-from playmart.sources.files import read_line_files, write_line_files
+from playmart.sources.files import read_line_files
 from playmart.sources.json_records import (
     PROVENANCE,
     Layout,
@@ -27,6 +27,7 @@ from playmart.sources.json_records import (
     raw_values,
 )
 from playmart.sources.scratch import materialize, scratch_folder
+from playmart.sources.unpacking import write_line_files
 from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import Field
 

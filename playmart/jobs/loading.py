@@ -71,6 +71,8 @@ def load_json(
     strict: bool = False,
 ) -> Loaded:
     """Parse, clean and store `texts`, which have a `file_path`, `line_no` and `json_text`."""
+    if user_path := {field.name: path for field, path in layout.items()}.get("user_id"):
+        _note_user_path(warehouse, user_path)
     # Parsing dominates the cost, so it is done once. Only rejects need their text afterwards.
     kept_text = F.when(json_records.is_rejected(), F.col("json_text"))
     with cached(json_records.conform(texts, layout).withColumn("json_text", kept_text)) as parsed:
@@ -81,6 +83,16 @@ def load_json(
         return _store(warehouse, {table: rows, text_quarantine(table): rejects}, append_as)
 
 
+def user_paths(warehouse: Warehouse) -> list[str]:
+    """The JSON paths at which loads have looked for the user, and so name it in rejected lines."""
+    return (warehouse.read_note(None, "user_paths") or {"paths": []})["paths"]
+
+
+def _note_user_path(warehouse: Warehouse, path: str) -> None:
+    if path not in (known := user_paths(warehouse)):
+        warehouse.write_note(None, "user_paths", {"paths": [*known, path]})
+
+
 def insert(
     warehouse: Warehouse,
     table: Table,
@@ -129,16 +141,21 @@ def _possible_repeats(warehouse: Warehouse, table: Table, rows: DataFrame) -> Da
     Only the dates that `rows` touch are read. A few late records touch many dates, so the dates
     with fewest new rows are narrowed further, by as many digests as may be broadcast.
     """
-    if fits_broadcast(everything := warehouse.scan(table)):
+    if not table.split and fits_broadcast(everything := warehouse.scan(table)):
         return everything
     day = date_of(table.time_column or F.lit(None))
     arrived = dict(rows.groupBy(day).count().collect())
+    stored = warehouse.scan(table, arrived if table.split else None)
+    if table.time_column:
+        stored = stored.where(falls_on(table.time_column, arrived))
+    if fits_broadcast(stored):
+        return stored
     by_size = sorted(arrived, key=arrived.get)
     totals = accumulate(map(arrived.get, by_size))
     sparse = {date for date, total in zip(by_size, totals) if total <= MAX_BROADCAST_DIGESTS}
 
     marks = {"_day": day, "_digest": digest(rows.columns)}
-    stored = warehouse.scan(table, arrived if table.dating else None).withColumns(marks)
+    stored = stored.withColumns(marks)
     digests = rows.withColumns(marks).where(falls_on("_day", sparse)).select("_digest")
     narrowed = stored.where(falls_on("_day", sparse)).join(F.broadcast(digests), "_digest", "semi")
     return narrowed.unionByName(stored.where(falls_on("_day", arrived.keys() - sparse)))

@@ -7,23 +7,26 @@ from dataclasses import astuple, dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.catalog import all_tables
 from playmart.functions.cleaning import to_whole
-from playmart.functions.times import date_of
+from playmart.functions.times import Days, days_of
+from playmart.jobs.loading import user_paths
 from playmart.jobs.star_tables import fill_star
 from playmart.model import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.operators.joins import lookup
-from playmart.plans.plays import filled, last_log_days
-from playmart.plans.star import time_candidates
+from playmart.plans.plays import filled, last_log_days, play_records
 from playmart.session import run_together, small_frame
 from playmart.sources import inputs
-from playmart.sources.scratch import materialize
+from playmart.sources.json_records import MALFORMED, last_key
+from playmart.sources.scratch import materialized
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table
 
+DEFAULT_USER_PATH = "$['userId']"
+
 
 @dataclass(frozen=True)
 class Purged:
@@ -44,75 +47,77 @@ def inactive_users(events: DataFrame, idle_days: int = 30) -> DataFrame:
     return last_seen.where(is_idle).select("user_id")
 
 
-def purge_users(warehouse: Warehouse, users: DataFrame, user_key: str = "userId") -> list[Purged]:
+def purge_users(warehouse: Warehouse, users: DataFrame) -> list[Purged]:
     """Delete `users` from every declared table and quarantine that the warehouse holds.
 
-    Quarantined raw lines are recognized by the JSON key `user_key`. Time rows that no remaining
-    play needs go too. Other rows keep their ids. An interrupted purge can simply be repeated.
+    Quarantined raw lines are recognized by the user's path in any path file that was loaded with.
+    Time rows that no remaining play needs go too. Other rows keep their ids, and only folders that
+    lose a row are rewritten. An interrupted purge can simply be repeated.
     """
     # The list is fixed first, because it may have been derived from the tables about to change.
-    users = materialize(users.select("user_id").distinct())
-    deletions = []
-    for table in filter(warehouse.exists, all_tables()):
-        if "user_id" in table.columns:
-            deletions.append(partial(_purge_rows, warehouse, table, users))
-        elif "json_text" in table.columns:
-            deletions.append(partial(_purge_texts, warehouse, table, users, user_key))
-    purged = run_together(warehouse.spark, deletions)
-    if warehouse.exists(DIM_TIME):
-        purged.append(_purge_times(warehouse))
-    return purged
+    with materialized(users.select("user_id").distinct()) as users:
+        # Times go first, while the other tables still tell which of them the users had.
+        times = [_purge_times(warehouse, users)] if warehouse.exists(DIM_TIME) else []
+        deletions = []
+        for table in filter(warehouse.exists, all_tables()):
+            if "user_id" in table.columns:
+                deletions.append(partial(_purge_rows, warehouse, table, users))
+            elif "json_text" in table.columns:
+                deletions.append(partial(_purge_texts, warehouse, table, users))
+        return run_together(warehouse.spark, deletions) + times
 
 
 def _purge_rows(warehouse: Warehouse, table: Table, users: DataFrame) -> Purged:
-    """Delete by `user_id`, rewriting only the date folders that hold any of those rows."""
     stored = warehouse.scan(table)
-    day = date_of(table.dating.column if table.dating else F.lit(None)).alias("day")
-    goes = F.col("goes")
-    before, deleted, deleted_users, days = (
-        stored.groupBy("user_id", day)
-        .count()
-        .join(users.withColumn("goes", F.lit(True)), "user_id", "left")
-        .agg(
-            F.sum("count"),
-            F.sum(F.when(goes, F.col("count"))),
-            F.count_distinct(F.when(goes, F.col("user_id"))),
-            F.collect_set(F.when(goes, F.struct("day"))),
-        )
-        .first()
-    )
-    if deleted:
-        days = [day for (day,) in days] if table.dating else None
-        remaining = lookup(warehouse.scan(table, days), users, ["user_id"], "left_anti")
-        warehouse.replace(table, remaining, days)
-    return Purged(table.name, before or 0, (before or 0) - (deleted or 0), deleted_users)
+    before = stored.count()
+    found = stored.select("user_id").distinct().join(users, "user_id").count()
+    deleted = warehouse.delete(table, lambda rows, how: lookup(rows, users, ["user_id"], how))
+    return Purged(table.name, before, before - deleted, found)
 
 
-def _purge_texts(warehouse: Warehouse, table: Table, users: DataFrame, user_key: str) -> Purged:
-    """Delete the raw lines that name one of `users`. A damaged line is searched as plain text."""
-    stored = warehouse.scan(table)
-    parsed = F.try_parse_json("json_text")
-    pattern = rf'"{re.escape(user_key)}"\s*:\s*"?([^",}}]*)'
-    named = F.when(
-        parsed.isNotNull(), F.array(F.try_variant_get(parsed, f"$['{user_key}']", "string"))
-    ).otherwise(F.regexp_extract_all("json_text", F.lit(pattern)))
-    mentions = stored.select("json_text", F.explode(named).alias("user_id"))
+def _purge_texts(warehouse: Warehouse, table: Table, users: DataFrame) -> Purged:
+    """Delete the raw lines that name one of `users`."""
+    stored, paths = warehouse.scan(table), {DEFAULT_USER_PATH, *user_paths(warehouse)}
+    mentions = stored.select("json_text", F.explode(F.concat(*map(_named, paths))).alias("user_id"))
     mentions = mentions.withColumn("user_id", to_whole("user_id"))
-    doomed = lookup(mentions, users, ["user_id"], "left_semi").select("json_text").distinct()
-    before = after = stored.count()
-    if not doomed.isEmpty():
-        after = warehouse.replace(table, lookup(stored, doomed, ["json_text"], "left_anti"))
-    return Purged(table.name, before, after, None)
-
-
-def _purge_times(warehouse: Warehouse) -> Purged:
-    """Keep the time rows that a remaining staged play or fact refers to."""
-    stored = warehouse.scan(DIM_TIME)
-    staged = time_candidates(warehouse.read(STAGING_EVENTS)).select("start_time")
-    needed = staged.union(warehouse.read(FACT_SONGPLAYS).select("start_time")).distinct()
     before = stored.count()
-    after = warehouse.replace(DIM_TIME, stored.join(needed, "start_time", "left_semi"))
-    return Purged(DIM_TIME.name, before, after, None)
+    named = lookup(mentions, users, ["user_id"], "left_semi").select("json_text").distinct()
+    with materialized(named) as doomed:
+        deleted = warehouse.delete(
+            table, lambda rows, how: lookup(rows, doomed, ["json_text"], how)
+        )
+    return Purged(table.name, before, before - deleted, None)
+
+
+def _named(path: str) -> Column:
+    """What a rejected line has at `path`.
+
+    A line that is no JSON object is searched as text for the path's last key. That finds a record
+    which is cut off, wrapped in an array, or encoded once more inside a string.
+    """
+    parsed = F.array(F.get_json_object("json_text", path))
+    pattern = rf"""{re.escape(last_key(path))}\\*["']?\s*:[\s\\"'\[]*([-+.0-9eE]+)"""
+    searched = F.regexp_extract_all("json_text", F.lit(rf"(?<!\w){pattern}"))
+    is_plain = (F.col("reason") != MALFORMED) & parsed[0].rlike(r"\A\s*[0-9]+\s*\z")
+    return F.when(is_plain, parsed).otherwise(F.concat(parsed, searched))
+
+
+def _purge_times(warehouse: Warehouse, users: DataFrame) -> Purged:
+    """Delete the time rows of the users' plays and facts that nobody else's refer to."""
+
+    def referred(how: str, days: Days | None = None) -> DataFrame:
+        staged = play_records(warehouse.read(STAGING_EVENTS, days), "ts").select("user_id", "ts")
+        times = warehouse.read(FACT_SONGPLAYS, days).select("user_id", "start_time").union(staged)
+        return lookup(times, users, ["user_id"], how).select("start_time")
+
+    before = warehouse.scan(DIM_TIME).count()
+    with materialized(referred("left_semi").distinct()) as theirs:
+        days = days_of(theirs, "start_time")
+        with materialized(theirs.join(referred("left_anti", days), "start_time", "anti")) as gone:
+            deleted = warehouse.delete(
+                DIM_TIME, lambda rows, how: rows.join(gone, "start_time", how), days
+            )
+    return Purged(DIM_TIME.name, before, before - deleted, None)
 
 
 def purge_inactive_users(spark: SparkSession, data_dir: str, idle_days: int = 30) -> DataFrame:

@@ -66,28 +66,31 @@ def replay_waiting(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
     Plays stop waiting only once their facts are stored, so an interrupted replay can be repeated.
     """
     waiting, load = warehouse.read(WAITING_PLAYS), new_label("replay")
-    with cached(complete_rows(matched_plays(waiting, new_songs), FACT_SONGPLAYS)) as found:
-        append_unseen(warehouse, FACT_SONGPLAYS, found, load)
+    _add_matches(warehouse, waiting, new_songs, load)
     warehouse.replace(WAITING_PLAYS, _without_song(waiting, new_songs))
     return warehouse.read(FACT_SONGPLAYS, load=load)
 
 
 def add_songs(warehouse: Warehouse, song_files: DataFrame) -> int:
-    """Add song files to a loaded warehouse, and return how many facts they recover.
+    """Add song files to a loaded warehouse, and return how many facts they add.
 
-    The files join the staged catalog last. Until then their plays still count as waiting, so a
-    run that stopped halfway can be repeated.
+    The new songs are paired with all staged plays, also with those that already match another song.
+    The files join the staged catalog last, so a run that stopped halfway can be repeated.
     """
     incoming, load = Warehouse.scratch(warehouse.spark), new_label("songs")
     stage_songs(incoming, song_files)
     new_songs = incoming.read(STAGING_SONGS)
     insert_unseen(warehouse, DIM_SONGS, song_candidates(new_songs), load)
     insert_unseen(warehouse, DIM_ARTISTS, artist_candidates(new_songs), load)
-    hold_unmatched(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
-    recovered = replay_waiting(warehouse, new_songs).count()
+    added = _add_matches(warehouse, play_details(warehouse.read(STAGING_EVENTS)), new_songs, load)
     for table in (text_quarantine(STAGING_SONGS), STAGING_SONGS):
         warehouse.append(table, incoming.read(table), load)
-    return recovered
+    return added
+
+
+def _add_matches(warehouse: Warehouse, plays: DataFrame, songs: DataFrame, load: str) -> int:
+    with cached(complete_rows(matched_plays(plays, songs), FACT_SONGPLAYS)) as found:
+        return append_unseen(warehouse, FACT_SONGPLAYS, found, load)
 
 
 def _without_song(plays: DataFrame, songs: DataFrame) -> DataFrame:

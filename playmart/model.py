@@ -29,6 +29,7 @@ STAGING_EVENTS = Table(
         Field("user_agent", width=500),
         Field("user_id", "bigint"),
     ),
+    split=ByMonth("ts"),
 )
 
 STAGING_SONGS = Table(
@@ -62,7 +63,7 @@ FACT_SONGPLAYS = Table(
     ),
     key="songplay_id",
     identity=True,
-    dating=ByMonth("start_time"),
+    split=ByMonth("start_time"),
 )
 
 DIM_USERS = Table(
@@ -113,6 +114,7 @@ DIM_TIME = Table(
         Field("weekday", "int", required=True),
     ),
     key="start_time",
+    split=ByMonth("start_time", prefix="in_"),
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
@@ -126,7 +128,7 @@ LOADED_FILES = Table("loaded_files", fields(file_path="string"), owner=STAGING_E
 def row_quarantine(table: Table) -> Table:
     """Where the rows go that `table` refuses for a null in a required column."""
     refused = tuple(Field(field.name, field.type) for field in table.supplied_fields)
-    return Table(f"quarantine_{table.name}", (*refused, Field("null_columns")), dating=table.dating)
+    return Table(f"quarantine_{table.name}", (*refused, Field("null_columns")), split=table.split)
 
 
 REJECTED_TEXT_FIELDS = fields(

@@ -12,10 +12,11 @@ from playmart.model import REJECTED_TEXT_FIELDS, STAGING_EVENTS, STAGING_SONGS
 from playmart.plans.inventory import labelled_union
 from playmart.session import small_frame
 from playmart.sources import inputs, json_records
-from playmart.sources.files import list_files, read_line_files, write_line_files
+from playmart.sources.files import list_files, read_line_files
 from playmart.sources.inputs import Delivery
 from playmart.sources.json_records import Layout, conform, layout_of, raw_values, typed_part
 from playmart.sources.scratch import scratch_folder
+from playmart.sources.unpacking import write_line_files
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Field, Table, fields
 
@@ -76,7 +77,8 @@ def cleaning_effects(texts: DataFrame, layout: Layout) -> DataFrame:
 def key_usage(texts: DataFrame, layout: Layout) -> DataFrame:
     """Every top-level key that occurs, how widely, and whether a load reads it."""
     read_keys = set(map(json_records.top_level_key, layout.values()))
-    keys = F.explode(F.array_distinct(F.json_object_keys("json_text"))).alias("json_key")
+    present = F.array_distinct(F.json_object_keys(json_records.readable_text()))
+    keys = F.explode(present).alias("json_key")
     return (
         raw_values(texts, {})
         .where("is_object")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_SIGNS_OF_A_TORN_FILE = ("ChecksumException", "EOFException")
+
 
 class Location:
     """A path or URI, opened through Hadoop with the session's own settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(root)
@@ -38,13 +43,25 @@ class Location:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(relative)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below `folder` that match a glob `pattern`, relative to `folder`."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri(folder))
+        found = self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or ()
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
     def read_text(self, relative: str = "") -> str | None:
-        """The contents of a small file, or None if it is absent."""
+        """The contents of a small file, or None if it is absent. A torn one may raise EOFError."""
         path = self._path(relative)
         if not self._fs.exists(path):
             return None
-        with closing(self._fs.open(path)) as stream:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        try:
+            with closing(self._fs.open(path)) as stream:
+                return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _SIGNS_OF_A_TORN_FILE:
+                raise EOFError(f"{self.uri(relative)} was not written to its end") from error
+            raise
 
     def write_text(self, relative: str, text: str) -> None:
         with closing(self._fs.create(self._path(relative), True)) as stream:
@@ -60,6 +77,31 @@ class Location:
         if self._fs.exists(new) or not self._fs.rename(self._path(source), new):
             raise OSError(f"could not rename {self.uri(source)} to {self.uri(target)}")
 
+    def copy_to(self, relative: str, target: Location, new_relative: str) -> None:
+        """Copy one file to another location, which may be on another file system."""
+        source, new = self._path(relative), target._path(new_relative)
+        tools = self._jvm.org.apache.hadoop.fs.FileUtil
+        tools.copy(self._fs, source, target._fs, new, False, self._fs.getConf())
+
+    def write_listing(self, target: Location, relative: str) -> None:
+        """Write the URI of every file at or below this location, separated by NUL, to one file.
+
+        No name is left out. The listing stays in the JVM, like the one that Spark makes for a read.
+        """
+        if not self._fs.exists(self._root):
+            raise FileNotFoundError(f"there is nothing at {self._uri}")
+        apache, scala = self._jvm.org.apache, self._jvm.scala
+        found = apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(self._fs, self._root)
+        kind = scala.reflect.ClassTag.apply(apache.hadoop.fs.FileStatus._java_lang_class)
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(found.toArray(kind))
+        lines = scala.jdk.javaapi.CollectionConverters.asJava(scala.Predef.genericWrapArray(paths))
+        with closing(target._fs.create(target._path(relative))) as stream:
+            apache.commons.io.IOUtils.writeLines(lines, "\0", stream, "UTF-8")
+
+    def remove_own_folder(self, relative: str = "") -> None:
+        """Remove a folder with all that it holds. Only for one that this process has made."""
+        self._fs.delete(self._path(relative), True)
+
 
 class OwnFolder(Location):
     """A new folder below `parent`. It is removed on request, or else when the application ends."""
@@ -76,5 +118,5 @@ class OwnFolder(Location):
         self.remove()
 
     def remove(self) -> None:
-        self._fs.delete(self._root, True)
+        self.remove_own_folder()
         self._fs.cancelDeleteOnExit(self._root)

@@ -1,9 +1,9 @@
 """A warehouse: named tables kept as ordinary partitioned Parquet under one location.
 
-    <location>/<table>/[<date folders>/]load=<label>/part-*.parquet
+    <location>/<table>/[<date or bucket folders>/]load=<label>.<write>/part-*.parquet
 
-Every write is one of Spark's dynamic partition overwrites. Spark stages the new files and swaps
-the folders only once all tasks have succeeded. So a failed write leaves the table as it was, a
+Every write goes to new folders. A small note beside them names the folders that count, and storing
+that note is the one step that makes a write take effect. So a write happens wholly or not at all, a
 table can be rewritten from its own rows, and a write repeated under its label does not double.
 A table takes one writer at a time, and no transaction spans tables.
 """
@@ -13,28 +13,30 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
-from datetime import date
-from functools import cached_property, partial
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.functions.times import Days, date_of, falls_on
-from playmart.session import run_together, session_with
+from playmart.session import run_together
 from playmart.sources.filesystem import Location
 from playmart.sources.scratch import scratch_folder
-from playmart.spec import ByDay, Field, Table, to_ddl
+from playmart.spec import ByMonth, Field, Table, to_ddl
 
 BASE_LOAD = "base"
+FILE_ROWS = 10_000_000
+
+# Some values of a split's `part`: dates or buckets. None stands for the rows without a date.
+Parts = Collection
 
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_AGGREGATE_FROM_FOOTERS = {
-    "spark.sql.sources.useV1SourceList": "",
-    "spark.sql.parquet.aggregatePushdown": "true",
-}
+# Part of the name of every folder that this process writes.
+_THIS_RUN = uuid.uuid4().hex[:12]
 
 
 def new_label(kind: str) -> str:
@@ -42,9 +44,25 @@ def new_label(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex[:16]}"
 
 
-def days_of(rows: DataFrame, time: Column | str) -> set[date | None]:
-    """The distinct dates that rows touch. The calendar bounds their number."""
-    return {day for (day,) in rows.select(date_of(time)).distinct().collect()}
+def daily_label(day_column: str) -> Column:
+    """The label of each row's delivery, where every day is one: `log-2024-12-06`."""
+    return F.concat(F.lit("log-"), F.col(day_column).cast("string"))
+
+
+def parts_of(table: Table, rows: DataFrame) -> set:
+    """The parts of `table` that `rows` touch. The calendar or the buckets bound their number."""
+    return {part for (part,) in rows.select(table.split.part()).distinct().collect()}
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """A table's `folders`, those `superseded` last, and the write that was `begun` after them."""
+
+    version: int = 0
+    folders: list[str] = field(default_factory=list)
+    largest_key: int = 0
+    superseded: list[str] = field(default_factory=list)
+    begun: str | None = None
 
 
 class Warehouse:
@@ -63,13 +81,12 @@ class Warehouse:
         return self.location.uri(_home(table))
 
     def exists(self, table: Table) -> bool:
-        return bool(self.location.names(_home(table)))
+        return bool(self._contents(table).folders)
 
     def create(self, table: Table) -> None:
         """Create the table, typed and empty, unless it exists."""
         if not self.exists(table):
-            undated = table.dating.folder_values(None) if table.dating else ()
-            self._write_no_rows(table, _folder_name(table.folder_fields, (*undated, BASE_LOAD)))
+            self._write(table, None, BASE_LOAD, lambda folder: False)
 
     def drop(self, table: Table) -> None:
         """Drop the table with its rows and bookkeeping, if it exists.
@@ -81,53 +98,75 @@ class Warehouse:
         outermost = f"{table.folder_fields[0].name}="
         if not all(name.startswith(outermost) for name in self.location.names(_home(table))):
             raise FileExistsError(f"{self.path(table)} holds files that are not of this warehouse")
-        # A partitioned overwrite without rows leaves no file behind, not even a schema.
-        nothing = self._no_rows((Field("value"), Field("load")))
-        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("load").parquet(self.path(table))
+        self._note_contents(table, _Contents(self._contents(table).version))
+        self._overwrite_with_nothing(self.path(table))
 
-    def scan(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The table, or the whole date folders that hold `days`, with the folder columns.
+    def scan(self, table: Table, parts: Parts | None = None, load: str | None = None) -> DataFrame:
+        """The table, the whole folders that hold `parts`, or one `load`, with the folder columns.
 
-        An absent table has no rows.
+        No other folder is listed or opened. An absent table has no rows.
         """
-        declared = (*_file_fields(table), *table.folder_fields)
-        if not self.exists(table):
-            return self._no_rows(declared)
-        rows = self.spark.read.schema(to_ddl(declared)).parquet(self.path(table))
-        if days is None:
-            return rows
-        folders = ",".join(f"'{name}'" for name in sorted(_date_folders(table, days))) or "NULL"
-        return rows.where(f"({_folder_sql(table.dating.fields)}) IN ({folders})")
-
-    def read(self, table: Table, days: Days | None = None, load: str | None = None) -> DataFrame:
-        """The table's rows, or those of some `days` or one `load`, with the declared columns."""
-        rows = self.scan(table, days)
-        if days is not None:
-            rows = rows.where(falls_on(table.time_column, days))
-        if load is not None:
-            rows = rows.where(F.col("load") == load)
+        folders = filter(_holds(table, parts), self._contents(table).folders)
+        return self._scan(table, [name for name in folders if load in (None, _label(name))])
+
+    def read(self, table: Table, parts: Parts | None = None, load: str | None = None) -> DataFrame:
+        """The table's rows, or those of some `parts` or one `load`, with the declared columns."""
+        rows = self.scan(table, parts, load)
+        if parts is not None:
+            rows = rows.where(table.split.selects(parts))
         return rows.selectExpr(*(f"`{name}`" for name in table.columns))
 
-    def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> int:
-        """Make `rows` the contents of the table, or of just the date folders that hold `days`.
+    def replace(self, table: Table, rows: DataFrame, parts: Parts | None = None) -> int:
+        """Make `rows` the contents of the table, or of just the folders that hold `parts`.
 
         Rows that come from `scan` keep their load label. Returns the number of rows written.
         """
-        load = BASE_LOAD if table.by_load and "load" not in rows.columns else None
-        if days is None:
-            return self._write(table, rows, load, lambda folder: True)
-        dated = _date_folders(table, days)
-        return self._write(table, rows, load, lambda folder: folder.partition("/load=")[0] in dated)
+        load = None if "load" in rows.columns else BASE_LOAD
+        return self._write(table, rows, load, _holds(table, parts))
 
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> int:
         """Add `rows` as one load, in place of any earlier attempt under the same label."""
         load = load or new_label("append")
-        if not table.by_load:
-            raise ValueError(f"{table.name} has no load folders to append to")
         if not _LABEL.fullmatch(load):
             raise ValueError(f"{load!r} is not a label of letters, digits, '_' and '-'")
-        return self._write(table, rows, load, lambda folder: folder.rpartition("=")[2] == load)
+        return self._write(table, rows, load, lambda folder: _label(folder) == load)
+
+    def withdraw(self, table: Table, load: str) -> None:
+        """Take one load out of the table, if it is there."""
+        if load in self.loads(table):
+            self._write(table, None, BASE_LOAD, lambda folder: _label(folder) == load)
+
+    def relabel(self, table: Table, load: str) -> None:
+        """Move a load's rows to a new label, so that a later load under the old one spares them."""
+        self._merge(table, {name for name in self._contents(table).folders if _label(name) == load})
+
+    def compact(self, table: Table) -> int:
+        """Merge the loads wherever a part has several. Returns the number of rows rewritten.
+
+        A merged load can no longer be replaced or withdrawn under its label.
+        """
+        folders = self._contents(table).folders
+        loads = Counter(map(_part_of, folders))
+        return self._merge(table, {name for name in folders if loads[_part_of(name)] > 1})
+
+    def delete(
+        self, table: Table, select: Callable[
+            [DataFrame, str], DataFrame
+        ], parts: Parts | None = None
+    ) -> int:
+        """Delete rows from the table or some `parts`, rewriting only the folders that hold any.
+
+        `select(rows, "left_semi")` gives the rows that go, and `select(rows, "left_anti")` the
+        rest. Returns the number of rows deleted.
+        """
+        contents = self._contents(table)
+        self._erase_leftovers(table, contents)
+        place = F.expr(_folder_sql(table.folder_fields))
+        found = dict(select(self.scan(table, parts), "left_semi").groupBy(place).count().collect())
+        if affected := {name for name in contents.folders if name.rpartition(".")[0] in found}:
+            remaining = select(self._scan(table, affected), "left_anti")
+            self._write(table, remaining, None, affected.__contains__)
+        return sum(found.values())
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows`, and return it as stored."""
@@ -139,86 +178,137 @@ class Warehouse:
         self.read(table).createOrReplaceTempView(table.name)
 
     def loads(self, table: Table) -> set[str]:
-        """The labels under which the table has been written."""
-        return {folder.rpartition("=")[2] for folder in self._folders(table)}
+        """The labels of the table's folders."""
+        return set(map(_label, self._contents(table).folders))
 
     def stored_schema(self, table: Table) -> StructType:
         """The columns found in the table's files, whatever the declaration says."""
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        return reader.parquet(self.path(table)).schema
+        paths = (f"{self.path(table)}/{name}" for name in self._contents(table).folders)
+        return self.spark.read.parquet(*paths, recursiveFileLookup=True).schema
 
     def largest_key(self, table: Table) -> int:
-        """The largest generated key, or 0. Read from the Parquet footers, not from the rows."""
-        if not self.exists(table):
-            return 0
-        reader = self._footer_session.read.schema(f"{table.key} bigint")
-        return reader.parquet(self.path(table)).agg(F.max(table.key)).first()[0] or 0
+        """The largest whole-number key that the table has ever held, or 0."""
+        return self._contents(table).largest_key
 
     def read_note(self, table: Table | None, name: str) -> dict | None:
         """A small record kept with a table, or with the warehouse. None if absent or torn."""
         try:
             return json.loads(self.location.read_text(_note_path(table, name)) or "null")
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, EOFError):
             return None
 
     def write_note(self, table: Table | None, name: str, note: dict) -> None:
         self.location.write_text(_note_path(table, name), json.dumps(note))
 
-    @cached_property
-    def _footer_session(self) -> SparkSession:
-        """A copy of the session whose Parquet reader answers MIN and MAX from statistics."""
-        return session_with(self.spark, _AGGREGATE_FROM_FOOTERS)
+    def _contents(self, table: Table) -> _Contents:
+        notes = filter(None, (self.read_note(table, f"contents{turn}") for turn in (0, 1)))
+        return _Contents(**max(notes, key=lambda note: note["version"], default={}))
+
+    def _note_contents(self, table: Table, contents: _Contents) -> _Contents:
+        """Versions take turns at two notes, so a torn one leaves the one before it in force."""
+        contents = replace(contents, version=contents.version + 1)
+        self.write_note(table, f"contents{contents.version % 2}", asdict(contents))
+        return contents
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        declared = (*_file_fields(table), *table.folder_fields)
+        if not folders:
+            return self._no_rows(declared)
+        reader = self.spark.read.schema(to_ddl(declared)).option("basePath", self.path(table))
+        rows = reader.parquet(*(f"{self.path(table)}/{name}" for name in folders))
+        return rows.withColumn("load", F.substring_index("load", ".", 1))
+
+    def _merge(self, table: Table, folders: set[str]) -> int:
+        """Rewrite some folders as one new load, in time order so that each file covers few days."""
+        if not folders:
+            return 0
+        rows, order = self._scan(table, folders), table.time_column or table.columns[0]
+        levels = [level.name for level in table.folder_fields[:-1]]
+        ordered = rows.repartitionByRange(order).sortWithinPartitions(*levels, order)
+        return self._write(table, ordered, new_label("merged"), folders.__contains__)
 
     def _write(
-        self, table: Table, rows: DataFrame, load: str | None, supersedes: Callable[[str], bool]
+        self,
+        table: Table,
+        rows: DataFrame | None,
+        load: str | None,
+        supersedes: Callable[[str], bool],
     ) -> int:
-        """Write `rows` to their folders, and empty the superseded folders that got none."""
-        label = {"load": F.lit(load)} if load else {}
-        dates = table.dating.folder_columns() if table.dating else {}
-        partitions = [field.name for field in table.folder_fields]
-        rows = rows.withColumns(dates | label).selectExpr(
+        """Write `rows` to new folders, switch over to them, and erase the superseded ones."""
+        before = self._contents(table)
+        self._erase_leftovers(table, before)
+        write = f"{before.version}-{_THIS_RUN}"
+        before = self._note_contents(table, replace(before, superseded=[], begun=write))
+
+        count, key, folders = 0, 0, []
+        if rows is not None:
+            count, key, folders = self._write_rows(table, rows, load, write)
+        folders += [name for name in before.folders if not supersedes(name)]
+        if not folders:
+            folders = [f"{_part_folder(table, None)}load={BASE_LOAD}.{write}"]
+            self._no_rows(_file_fields(table)).write.parquet(f"{self.path(table)}/{folders[0]}")
+
+        superseded = list(filter(supersedes, before.folders))
+        after = _Contents(before.version, sorted(folders), max(before.largest_key, key), superseded)
+        self._erase_leftovers(table, self._note_contents(table, after))
+        return count
+
+    def _write_rows(
+        self, table: Table, rows: DataFrame, load: str | None, write: str
+    ) -> tuple[int, int, list[str]]:
+        """Returns the number of rows, their largest key and their folders."""
+        label = F.concat(F.lit(load) if load else F.col("load"), F.lit(f".{write}"))
+        split = table.split.folder_columns() if table.split else {}
+        partitions = [level.name for level in table.folder_fields]
+        rows = rows.withColumns({**split, "load": label}).selectExpr(
             *(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in _file_fields(table)),
             *partitions,
         )
-        if isinstance(table.dating, ByDay):
-            # Without this every task would leave a small file in every day's folder.
-            rows = rows.hint("rebalance", "day")
+        if split and not isinstance(table.split, ByMonth):
+            # Without this every task would leave a small file in every folder.
+            rows = rows.hint("rebalance", *split)
 
-        superseded = set(filter(supersedes, self._folders(table)))
-        folder = _folder_sql(table.folder_fields) if superseded else "string(NULL)"
+        key = next((f.name for f in table.fields if (f.name, f.type) == (table.key, "bigint")), 0)
         seen = Observation()
-        measures = F.expr("count(*) AS rows"), F.expr(f"collect_set({folder}) AS folders")
+        measured = rows.observe(
+            seen,
+            F.expr("count(*) AS rows"),
+            F.expr(f"max({key}) AS key"),
+            F.expr(f"collect_set({_folder_sql(table.folder_fields)}) AS folders"),
+        )
         # The writer sorts by every folder column that it cannot see to be a constant.
-        writer = rows.observe(seen, *measures).withColumns(label).write.partitionBy(partitions)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
-
+        writer = (measured.withColumn("load", label) if load else measured).write
+        writer.save(self.path(table), "parquet", "append", partitions, maxRecordsPerFile=FILE_ROWS)
         written = seen.get
-        emptied = superseded - set(written["folders"])
-        run_together(self.spark, (partial(self._write_no_rows, table, name) for name in emptied))
-        if not written["rows"]:
-            self.create(table)
-        return written["rows"]
-
-    def _folders(self, table: Table) -> list[str]:
-        """The table's innermost folders, relative to the table."""
-        folders = [""]
-        for field in table.folder_fields:
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in self.location.names(_home(table) + parent)
-                if name.startswith(f"{field.name}=")
-            ]
-        return [folder.lstrip("/") for folder in folders]
+        return written["rows"], written["key"] or 0, list(written["folders"])
+
+    def _erase_leftovers(self, table: Table, contents: _Contents) -> None:
+        """Erase the rows of superseded folders, and those of a write that never took effect.
+
+        A folder that this process made is removed. Any other is only overwritten, and stays empty.
+        """
+        home, folders = _home(table), contents.superseded
+        if contents.begun:
+            levels = "/".join(f"{level.name}=*" for level in table.folder_fields)
+            folders = folders + self.location.matching(home, f"{levels}.{contents.begun}")
+
+        def erase(folder: str) -> None:
+            if folder.endswith(_THIS_RUN):
+                self.location.remove_own_folder(folder)
+            elif self.location.names(folder):
+                self._overwrite_with_nothing(self.location.uri(folder))
+
+        run_together(self.spark, (partial(erase, f"{home}/{name}") for name in folders))
+
+    def _overwrite_with_nothing(self, path: str) -> None:
+        # A partitioned overwrite without rows leaves no file behind, not even a schema.
+        writer = self._no_rows((Field("value"), Field("load"))).write.partitionBy("load")
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
 
     def _no_rows(self, declared: tuple[Field, ...]) -> DataFrame:
-        columns = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in declared)
+        columns = (f"CAST(NULL AS {column.type}) AS `{column.name}`" for column in declared)
         return self.spark.range(1).selectExpr(*columns).where("false")
 
-    def _write_no_rows(self, table: Table, folder: str) -> None:
-        writer = self._no_rows(_file_fields(table)).write.mode("overwrite")
-        writer.parquet(f"{self.path(table)}/{folder}")
-
 
 def _home(table: Table) -> str:
     return f"{_home(table.owner)}/_bookkeeping/{table.name}" if table.owner else table.name
@@ -229,23 +319,33 @@ def _note_path(table: Table | None, name: str) -> str:
 
 
 def _file_fields(table: Table) -> tuple[Field, ...]:
-    in_folders = {field.name for field in table.folder_fields}
-    return tuple(field for field in table.fields if field.name not in in_folders)
+    in_folders = {level.name for level in table.folder_fields}
+    return tuple(column for column in table.fields if column.name not in in_folders)
 
 
-def _folder_name(levels: tuple[Field, ...], values: tuple) -> str:
-    shown = (_NULL_FOLDER if value is None else value for value in values)
-    return "/".join(f"{field.name}={value}" for field, value in zip(levels, shown))
+def _label(folder: str) -> str:
+    return folder.rpartition("=")[2].partition(".")[0]
 
 
-def _folder_sql(levels: tuple[Field, ...]) -> str:
-    """An expression for each row's `_folder_name`."""
-    parts = (
-        f"'{field.name}=' || coalesce(CAST(`{field.name}` AS string), '{_NULL_FOLDER}')"
-        for field in levels
-    )
-    return " || '/' || ".join(parts)
+def _part_of(folder: str) -> str:
+    return folder.rpartition("load=")[0]
+
 
+def _part_folder(table: Table, part) -> str:
+    values = table.split.folder_values(part).items() if table.split else ()
+    return "".join(f"{f.name}={_NULL_FOLDER if value is None else value}/" for f, value in values)
 
-def _date_folders(table: Table, days: Days) -> set[str]:
-    return {_folder_name(table.dating.fields, table.dating.folder_values(day)) for day in days}
+
+def _holds(table: Table, parts: Parts | None) -> Callable[[str], bool]:
+    """A test for the folders that hold any of `parts`, or for all of them."""
+    wanted = {_part_folder(table, part) for part in parts or ()}
+    return lambda folder: parts is None or _part_of(folder) in wanted
+
+
+def _folder_sql(levels: tuple[Field, ...]) -> str:
+    """An expression for each row's folder."""
+    names = (
+        f"'{level.name}=' || coalesce(CAST(`{level.name}` AS string), '{_NULL_FOLDER}')"
+        for level in levels
+    )
+    return " || '/' || ".join(names)

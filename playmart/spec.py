@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playmart.functions.times import Days, falls_on
+
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -33,30 +35,56 @@ class Field:
 
 @dataclass(frozen=True)
 class ByDay:
-    """Stores rows in one folder per date of `column`."""
+    """Stores rows in one folder per date of `column`. A row's `part` is that date."""
 
     column: str
-    fields: ClassVar[tuple[Field, ...]] = (Field("day", "date"),)
+
+    def part(self) -> Column:
+        return F.col(self.column).cast("date")
+
+    def selects(self, days: Days) -> Column:
+        return falls_on(self.column, days)
+
+    def folder_columns(self) -> dict[str, Column]:
+        return {"day": self.part()}
+
+    def folder_values(self, day: date | None) -> dict[Field, object]:
+        return {Field("day", "date"): day}
+
+
+@dataclass(frozen=True)
+class ByMonth(ByDay):
+    """Stores rows in year and month folders. A `prefix` keeps their names apart from columns."""
+
+    prefix: str = ""
 
     def folder_columns(self) -> dict[str, Column]:
-        return {"day": F.col(self.column).cast("date")}
+        year, month = self.folder_values(None)
+        return {year.name: F.year(self.column), month.name: F.month(self.column)}
 
-    def folder_values(self, day: date | None) -> tuple:
-        return (day,)
+    def folder_values(self, day: date | None) -> dict[Field, object]:
+        units = ("year", "month")
+        return {Field(self.prefix + unit, "int"): getattr(day, unit, None) for unit in units}
 
 
 @dataclass(frozen=True)
-class ByMonth:
-    """Stores rows in year and month folders, by `column`."""
+class ByHash:
+    """Stores rows in `buckets` folders by the hash of `column`. A row's `part` is its bucket."""
 
     column: str
-    fields: ClassVar[tuple[Field, ...]] = (Field("year", "int"), Field("month", "int"))
+    buckets: int
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("int")
+
+    def selects(self, buckets: Collection[int]) -> Column:
+        return self.part().isin(list(buckets))
 
     def folder_columns(self) -> dict[str, Column]:
-        return {"year": F.year(self.column), "month": F.month(self.column)}
+        return {"bucket": self.part()}
 
-    def folder_values(self, day: date | None) -> tuple:
-        return (None, None) if day is None else (day.year, day.month)
+    def folder_values(self, bucket: int | None) -> dict[Field, object]:
+        return {Field("bucket", "int"): bucket}
 
 
 @dataclass(frozen=True)
@@ -64,25 +92,21 @@ class Table:
     """A stored table.
 
     `key` is declared but not enforced; with `identity` its values are generated on insert.
-    `dating` splits the table into date folders. With `by_load`, every append gets a folder of
-    its own below those. A table with an `owner` is that table's bookkeeping and goes when the
-    owner is dropped.
+    `split` divides the table into folders that can be read and replaced on their own. A table with
+    an `owner` is that table's bookkeeping and goes when the owner is dropped.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: str | None = None
     identity: bool = False
-    dating: ByDay | ByMonth | None = None
-    by_load: bool = True
+    split: ByDay | ByHash | None = None
     owner: Table | None = None
 
     def __post_init__(self) -> None:
         _check_name(self.name)
         if len(set(self.columns)) != len(self.columns):
             raise ValueError(f"{self.name} declares a column twice")
-        if not (self.by_load or self.dating):
-            raise ValueError(f"{self.name} needs load folders, date folders or both")
 
     @property
     def columns(self) -> list[str]:
@@ -104,15 +128,14 @@ class Table:
     @property
     def time_column(self) -> str | None:
         """The column that dates a row, if there is one."""
-        if self.dating:
-            return self.dating.column
+        if isinstance(self.split, ByDay):
+            return self.split.column
         return next((field.name for field in self.fields if field.type == "timestamp_ntz"), None)
 
     @property
     def folder_fields(self) -> tuple[Field, ...]:
         """The partition columns, outermost first."""
-        dated = self.dating.fields if self.dating else ()
-        return (*dated, Field("load")) if self.by_load else dated
+        return (*(self.split.folder_values(None) if self.split else ()), Field("load"))
 
     @property
     def schema(self) -> str:

@@ -15,37 +15,49 @@ from playmart.functions.times import hour_start
 from playmart.jobs.loading import append_unseen
 from playmart.operators.ranking import top_rows
 from playmart.operators.repeats import digest
+from playmart.plans.inventory import union_all
 from playmart.plans.plays import PLAY, SONG, play_records
 from playmart.plans.star import FACT_INPUTS, folded_matches, song_labels
 from playmart.session import run_together
 from playmart.sources import inputs
 from playmart.sources.scratch import cached
-from playmart.sources.warehouse import Warehouse
-from playmart.spec import ByMonth, Table, fields
-from playmart.streaming.runner import Batch, StreamJob, replay_log
+from playmart.sources.warehouse import Parts, Warehouse, parts_of
+from playmart.spec import ByHash, ByMonth, Table, fields
+from playmart.streaming.runner import STATE_BUCKETS, Batch, StreamJob, replay_log
 
 HOURLY_PLAYS = Table(
     "hourly_plays",
     fields(hour_start="timestamp_ntz", level="string", plays="bigint", listeners="bigint"),
+    split=ByMonth("hour_start"),
+)
+HOURLY_TOTALS = Table(
+    "hourly_totals",
+    (*HOURLY_PLAYS.fields, *fields(batch="bigint")),
+    split=HOURLY_PLAYS.split,
+    owner=HOURLY_PLAYS,
 )
-HOURLY_TOTALS = Table("hourly_totals", HOURLY_PLAYS.fields, owner=HOURLY_PLAYS)
 COUNTED_PLAYS = Table(
     "counted_plays",
     fields(ts="timestamp_ntz", level="string", user_id="bigint", song_digest="bigint"),
-    dating=ByMonth("ts"),
+    split=ByMonth("ts"),
     owner=HOURLY_PLAYS,
 )
 COUNTED_LISTENERS = Table(
     "counted_listeners",
     fields(hour_start="timestamp_ntz", level="string", user_id="bigint"),
-    dating=ByMonth("hour_start"),
+    split=ByMonth("hour_start"),
     owner=HOURLY_PLAYS,
 )
 
 LEADERBOARD = Table(
     "song_leaderboard", fields(place="int", song_id="string", title="string", plays="bigint")
 )
-SONG_TOTALS = Table("song_totals", fields(song_id="string", plays="bigint"), owner=LEADERBOARD)
+SONG_TOTALS = Table(
+    "song_totals",
+    fields(song_id="string", plays="bigint", batch="bigint"),
+    split=ByHash("song_id", STATE_BUCKETS),
+    owner=LEADERBOARD,
+)
 COUNTED_FACTS = Table(
     "counted_facts",
     fields(
@@ -55,23 +67,31 @@ COUNTED_FACTS = Table(
         play_digest="bigint",
         song_digest="bigint",
     ),
-    dating=ByMonth("start_time"),
+    split=ByMonth("start_time"),
     owner=LEADERBOARD,
 )
 
 
 def add_to_totals(
     warehouse: Warehouse, table: Table, keys: Sequence[str], increase: DataFrame, batch: Batch
-) -> DataFrame:
-    """Add a batch's `increase` to the totals of the batch before it, and return the new totals.
+) -> Parts:
+    """Add a batch's `increase` to the totals, and return the parts of the table that it rewrote.
 
-    Batches take turns at two loads, so one that runs again still finds its starting point.
+    Each total names the last `batch` that it includes, so one that runs again is not added twice.
     """
-    before, after = ("odd", "even") if batch.number % 2 == 0 else ("even", "odd")
-    both = warehouse.read(table, load=before).unionByName(increase)
-    sums = (F.sum(name).alias(name) for name in table.columns if name not in keys)
-    warehouse.append(table, both.groupBy(*keys).agg(*sums), after)
-    return warehouse.read(table, load=after)
+    parts = parts_of(table, increase)
+    both = warehouse.scan(table, parts).unionByName(increase, allowMissingColumns=True)
+    is_included, is_stored = F.max("batch") == batch.number, F.col("batch").isNotNull()
+    sums = (
+        F.when(
+            is_included, F.sum(F.when(is_stored, F.col(name)))
+        ).otherwise(F.sum(name)).alias(name)
+        for name in increase.columns
+        if name not in keys
+    )
+    last = F.max(F.coalesce("batch", F.lit(batch.number))).alias("batch")
+    warehouse.replace(table, both.groupBy(*keys).agg(*sums, last), parts)
+    return parts
 
 
 def hourly_plays_job() -> StreamJob:
@@ -90,8 +110,8 @@ def hourly_plays_job() -> StreamJob:
             .selectExpr(*group, "1 AS plays", "0 AS listeners")
             .union(new_listeners.selectExpr(*group, "0 AS plays", "1 AS listeners"))
         )
-        totals = add_to_totals(warehouse, HOURLY_TOTALS, group, increase, batch)
-        warehouse.replace(HOURLY_PLAYS, totals)
+        days = add_to_totals(warehouse, HOURLY_TOTALS, group, increase, batch)
+        warehouse.replace(HOURLY_PLAYS, warehouse.scan(HOURLY_TOTALS, days).drop("load"), days)
 
     return StreamJob("hourly_plays", ("page", "level", *PLAY), apply)
 
@@ -103,7 +123,11 @@ def leaderboard_job(songs: DataFrame, places: int = 10) -> StreamJob:
         with cached(folded_matches(batch.rows, songs, ["song_id"])) as matched:
             append_unseen(warehouse, COUNTED_FACTS, matched, batch.label)
         new = warehouse.read(COUNTED_FACTS, load=batch.label).selectExpr("song_id", "1 AS plays")
-        totals = add_to_totals(warehouse, SONG_TOTALS, ["song_id"], new, batch)
+        buckets = add_to_totals(warehouse, SONG_TOTALS, ["song_id"], new, batch)
+        # Totals only rise, so a new leader is an old one or lies in a bucket that has changed.
+        sources = warehouse.read(SONG_TOTALS, buckets), warehouse.read(LEADERBOARD)
+        contenders = union_all(rows.select("song_id", "plays") for rows in sources)
+        totals = contenders.groupBy("song_id").agg(F.max("plays").alias("plays"))
         leaders = F.broadcast(top_rows(totals, [F.desc("plays"), "song_id"], places))
         titles = song_labels(songs.join(leaders, "song_id", "left_semi"))
         warehouse.replace(LEADERBOARD, titles.join(leaders, "song_id"))

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY, span, time_slot
+from playmart.functions.times import DAY, days_of, span, time_slot
 from playmart.operators.joins import lookup
 from playmart.plans.plays import SESSION, SONG, filled, play_records
 from playmart.session import run_together
 from playmart.sources.scratch import materialized
-from playmart.sources.warehouse import Warehouse, days_of
-from playmart.spec import ByMonth, Table, fields
+from playmart.sources.warehouse import Warehouse
+from playmart.spec import ByDay, ByMonth, Table, fields
 from playmart.streaming.runner import Batch, StreamJob, replay_log
 
 ERROR_CONTEXT = Table(
@@ -27,19 +27,18 @@ ERROR_CONTEXT = Table(
         song="string",
         artist="string",
     ),
-    dating=ByMonth("error_ts"),
-    by_load=False,
+    split=ByDay("error_ts"),
 )
 SEEN_ERRORS = Table(
     "seen_errors",
     fields(user_id="bigint", session_id="bigint", error_ts="timestamp_ntz"),
-    dating=ByMonth("error_ts"),
+    split=ByMonth("error_ts"),
     owner=ERROR_CONTEXT,
 )
 SEEN_PLAYS = Table(
     "seen_plays",
     tuple(field for field in ERROR_CONTEXT.fields if field.name != "error_ts"),
-    dating=ByMonth("play_ts"),
+    split=ByMonth("play_ts"),
     owner=ERROR_CONTEXT,
 )
 
@@ -57,7 +56,7 @@ def plays_before(errors: DataFrame, plays: DataFrame, within: timedelta) -> Data
     offered = plays.withColumn("slot", time_slot("play_ts", within))
     in_time = F.col("play_ts").between(F.col("error_ts") - span(within), F.col("error_ts"))
     nearby = lookup(offered, asking.select(_SLOT).distinct(), _SLOT, "left_semi").distinct()
-    pairs = nearby.join(asking, _SLOT).where(in_time).drop("slot")
+    pairs = lookup(nearby, asking, _SLOT).where(in_time).drop("slot")
     alone = errors.join(pairs.select(_ERROR).distinct(), _ERROR, "left_anti")
     return pairs.unionByName(alone, allowMissingColumns=True)
 
@@ -80,15 +79,15 @@ def error_context_job(within: timedelta = timedelta(minutes=10)) -> StreamJob:
             ],
         )
         error_days = days | {day + DAY for day in days - {date.max}}
-        play_days = error_days | {day - DAY for day in days - {date.min}}
-
         slots = arrived.select(*SESSION, time_slot("ts", within).alias("slot")).distinct()
         known = _with_slots(warehouse.read(SEEN_ERRORS, error_days).distinct(), within)
         with materialized(known.join(slots, _SLOT, "semi").select(_ERROR).distinct()) as affected:
-            pairs = plays_before(affected, warehouse.read(SEEN_PLAYS, play_days), within)
-            stored = warehouse.scan(ERROR_CONTEXT, error_days).select(ERROR_CONTEXT.columns)
-            kept = lookup(stored, affected, _ERROR, "left_anti")
-            warehouse.replace(ERROR_CONTEXT, kept.unionByName(pairs), error_days)
+            if changed := days_of(affected, "error_ts"):
+                play_days = changed | {day - DAY for day in changed - {date.min}}
+                pairs = plays_before(affected, warehouse.read(SEEN_PLAYS, play_days), within)
+                stored = warehouse.read(ERROR_CONTEXT, changed)
+                kept = lookup(stored, affected, _ERROR, "left_anti")
+                warehouse.replace(ERROR_CONTEXT, kept.unionByName(pairs), changed)
 
     return StreamJob("error_context", ("page", *SESSION, "ts", *SONG), apply)
 

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs.incremental import add_facts, add_to_star
+from playmart.jobs.incremental import add_events, add_facts, add_lines
 from playmart.jobs.loading import load_json
-from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
-from playmart.plans.star import FACT_INPUTS
+from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import inputs
 from playmart.sources.json_records import PROVENANCE, layout_of
 from playmart.sources.warehouse import Warehouse
@@ -33,21 +32,35 @@ def log_ingest_job(paths: Sequence[str]) -> StreamJob:
 
 
 def songplays_job(songs: DataFrame) -> StreamJob:
-    """Appends each new fact to the fact table, and quarantines plays that lack a value."""
+    """Stages each record, appends each new fact, and quarantines plays that lack a value."""
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
+        warehouse.append(STAGING_EVENTS, batch.rows, batch.label)
         add_facts(warehouse, batch.rows, songs, batch.label)
 
-    return StreamJob("songplays", FACT_INPUTS, apply)
+    return StreamJob("songplays", tuple(STAGING_EVENTS.columns), apply)
 
 
-def star_job(songs: DataFrame) -> StreamJob:
-    """Like `songplays_job`, but also adds user and time rows, so that no fact is an orphan."""
+def star_job(songs: DataFrame | None = None) -> StreamJob:
+    """Like `songplays_job`, but also adds user and time rows, so that no fact is an orphan.
+
+    Without `songs`, each batch looks its plays up in the songs that are staged by then.
+    """
+
+    def apply(warehouse: Warehouse, batch: Batch) -> None:
+        catalog = warehouse.read(STAGING_SONGS) if songs is None else songs
+        add_events(warehouse, batch.rows, catalog, batch.label)
+
+    return StreamJob("star", tuple(STAGING_EVENTS.columns), apply)
+
+
+def log_to_star_job(paths: Sequence[str]) -> StreamJob:
+    """Takes raw lines all the way: into `staging_events` or its quarantine, and on to the star."""
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        add_to_star(warehouse, batch.rows, songs, batch.label)
+        add_lines(warehouse, batch.rows, paths, warehouse.read(STAGING_SONGS), batch.label)
 
-    return StreamJob("star", (*FACT_INPUTS, "first_name", "last_name", "gender"), apply)
+    return StreamJob("log_to_star", (*PROVENANCE, "json_text"), apply)
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

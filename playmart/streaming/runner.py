@@ -2,7 +2,7 @@
 
 Records can be weeks late and must still count exactly once, so no watermark could ever be right,
 and a state store without one grows for ever on the executors. The jobs keep their memory in
-warehouse tables instead, split by date, and open only the dates that a batch touches. Every write
+warehouse tables instead, split by date or key, and open only what a batch touches. Every write
 carries its batch's label or is a merge that can be repeated: a batch that runs twice counts once.
 """
 
@@ -21,6 +21,8 @@ from playmart.sources.scratch import scratch_folder
 from playmart.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+# State with one row per key is kept in so many folders, each rewritten on its own.
+STATE_BUCKETS = 32
 
 _ROWS_PER_FEED_FILE = 100_000
 

@@ -12,15 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import date_of, instant, span, time_slot
+from playmart.functions.times import date_of, days_of, instant, span, time_slot
 from playmart.jobs.loading import append_unseen
 from playmart.operators.joins import lookup
 from playmart.operators.repeats import digest
 from playmart.plans.plays import PLAY, SONG, play_records
 from playmart.session import run_together
 from playmart.sources.scratch import materialized
-from playmart.sources.warehouse import Warehouse, days_of
-from playmart.spec import ByMonth, Table, fields
+from playmart.sources.warehouse import Warehouse
+from playmart.spec import ByDay, ByMonth, Table, fields
 from playmart.streaming.runner import Batch, StreamJob, replay_log
 
 LISTENING_SESSIONS = Table(
@@ -32,13 +32,12 @@ LISTENING_SESSIONS = Table(
         plays="bigint",
         artists="bigint",
     ),
-    dating=ByMonth("ended_at"),
-    by_load=False,
+    split=ByDay("ended_at"),
 )
 SESSION_PLAYS = Table(
     "session_plays",
     fields(user_id="bigint", ts="timestamp_ntz", song_digest="bigint", artist_digest="bigint"),
-    dating=ByMonth("ts"),
+    split=ByMonth("ts"),
     owner=LISTENING_SESSIONS,
 )
 
@@ -80,8 +79,9 @@ def listening_sessions_job(idle: timedelta = timedelta(minutes=30)) -> StreamJob
         days, _ = run_together(warehouse.spark, [partial(days_of, plays, "ts"), remember])
         if not days:
             return
-        reachable = F.col("ended_at") >= instant(min(days)) - span(idle)
-        stored = warehouse.read(LISTENING_SESSIONS).where(reachable)
+        reachable = F.col("day") >= date_of(instant(min(days)) - span(idle))
+        stored = warehouse.scan(LISTENING_SESSIONS).where(reachable)
+        stored = stored.join(plays.select("user_id").distinct(), "user_id", "left_semi")
         with materialized(touched_sessions(stored, plays, idle)) as touched:
             _recount(warehouse, touched, idle)
 

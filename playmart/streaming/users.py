@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans.plays import filled, is_play
-from playmart.sources.warehouse import Warehouse
-from playmart.spec import Table, fields
-from playmart.streaming.runner import Batch, StreamJob, replay_log
+from playmart.sources.warehouse import Warehouse, parts_of
+from playmart.spec import ByHash, Table, fields
+from playmart.streaming.runner import STATE_BUCKETS, Batch, StreamJob, replay_log
 
 USER_STATE = Table(
     "user_state",
@@ -23,6 +23,7 @@ USER_STATE = Table(
         location_seen="timestamp_ntz",
     ),
     key="user_id",
+    split=ByHash("user_id", STATE_BUCKETS),
 )
 
 _TRACKED = ("level", "location")
@@ -54,10 +55,12 @@ def merge_states(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def user_state_job() -> StreamJob:
-    """Inserts new users and updates known ones after each batch."""
+    """Inserts new users and updates known ones, rewriting only the buckets of a batch's users."""
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        warehouse.replace(USER_STATE, merge_states(warehouse.read(USER_STATE), batch.rows))
+        buckets = parts_of(USER_STATE, batch.rows.where(filled("user_id", "ts")))
+        merged = merge_states(warehouse.read(USER_STATE, buckets), batch.rows)
+        warehouse.replace(USER_STATE, merged, buckets)
 
     return StreamJob("user_state", ("user_id", "ts", "page", *_TRACKED), apply)
 

@@ -36,6 +36,10 @@ LOG_KEYS = (
 ).split()
 LOG_PATHS = [f"$['{key}']" for key in LOG_KEYS]
 START = datetime(2024, 12, 2)
+ODD_NAMES = [
+    *("a/x.json", "a/_y.json", "a/.z.json", "_late/w.json", "_late/.old/_v.json", "_late/.old/u"),
+    *("a/b c.json", "a/events", "a/[1]{2}*%41+.json", "_day=1/t.json", f"a/{'long' * 50}.json"),
+]
 
 
 def data_folder(name: str) -> str:

@@ -14,9 +14,9 @@ from playmart.sources.files import (
     read_numbered_lines,
     read_path_file,
     read_whole_files,
-    write_line_files,
 )
-from tests.support import LOG_PATHS, START, assert_rows, frame, lines, log_line, settings
+from playmart.sources.unpacking import write_line_files
+from tests.support import LOG_PATHS, ODD_NAMES, START, assert_rows, frame, lines, log_line, settings
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
@@ -78,6 +78,31 @@ def test_unpacked_lines_come_back_unchanged_and_stay_inside_the_folder(spark, tm
     assert list(tmp_path.iterdir()) == [folder]
 
 
+def test_every_file_is_data_whatever_its_name_but_markers_are_not(spark, tmp_path):
+    for name in (*ODD_NAMES, "_SUCCESS", "a/.x.json.bak.crc", "_temporary/0/part-0"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(log_line())
+    folder, expected = str(tmp_path), [(name, 1, log_line()) for name in ODD_NAMES]
+    assert_rows(read_numbered_lines(spark, folder), expected)
+    assert_rows(read_numbered_lines(spark, folder, list_files(spark, folder)), expected)
+    assert_rows(read_whole_files(spark, folder), expected)
+    manifest = folder_manifest(spark, folder, LOG_PATHS).select("file_path", "loaded_lines")
+    assert_rows(manifest, [(name, 1) for name in ODD_NAMES])
+
+
+def test_unpacked_files_lie_at_their_paths_unless_those_cannot_be_stored(spark, tmp_path):
+    unstorable = ["", "/top", "a", "a//b", "a/./b", "c:d", "plain.gz", "_SUCCESS", "n" * 300]
+    records = [
+        record for name in (*ODD_NAMES, *unstorable) for record in lines([f"of {name}"], name)
+    ]
+    written = write_line_files(frame(spark, "log_lines", records), str(tmp_path))
+    assert all((tmp_path / name).read_text() == f"of {name}\n" for name in ODD_NAMES)
+    assert_rows(
+        written.where("stored_path <> file_path").select("file_path"), list(zip(unstorable))
+    )
+    assert read_line_files(spark, str(tmp_path)).count() == len(records)
+
+
 def test_the_manifest_lists_a_file_without_a_single_byte(spark, tmp_path):
     (tmp_path / "empty.json").touch()
     # The cut-off line is made up for the test.

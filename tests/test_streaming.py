@@ -13,13 +13,31 @@ from playmart.model import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, text_quarantine
 from playmart.session import run_together
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.counters import HOURLY_PLAYS, LEADERBOARD, hourly_plays_job, leaderboard_job
+from playmart.spec import Table
+from playmart.streaming.counters import (
+    HOURLY_PLAYS,
+    LEADERBOARD,
+    SONG_TOTALS,
+    hourly_plays_job,
+    leaderboard_job,
+)
 from playmart.streaming.errors import ERROR_CONTEXT, error_context_job
 from playmart.streaming.ingest import STREAMED_EVENTS, log_ingest_job, songplays_job, star_job
-from playmart.streaming.runner import StreamJob, arriving, replay, start
+from playmart.streaming.runner import Batch, StreamJob, arriving, replay, start
 from playmart.streaming.sessions import LISTENING_SESSIONS, listening_sessions_job
 from playmart.streaming.users import USER_STATE, user_state_job
-from tests.support import LOG_PATHS, assert_matches_sql, assert_rows, result_of, rows_of
+from tests.support import (
+    LOG_PATHS,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    files_under,
+    frame,
+    play,
+    result_of,
+    rows_of,
+    song,
+)
 
 
 def run_with_a_crash(job: StreamJob, stream: DataFrame, warehouse: Warehouse) -> None:
@@ -94,6 +112,29 @@ def test_a_streamed_star_gets_the_dimension_rows_of_a_full_load(spark, warehouse
         assert_matches_sql(warehouse.read(table).toArrow(), table.name, odd_folder)
 
 
+def test_a_batch_of_one_play_rewrites_one_folder_of_each_live_table(spark, warehouse):
+    songs = frame(spark, "song_catalog", [song(f"Song {n}") for n in range(8)])
+    history = [play(at(days=n), user_id=n, song=f"Song {n}") for n in range(8)]
+    history += [play(at(days=n, minutes=2), user_id=n, page="Error") for n in range(8)]
+    late = [play(at(days=3, minutes=1), user_id=3, song="Song 3")]
+
+    def rewritten(job: StreamJob, table: Table) -> tuple[int, bool]:
+        job.apply(warehouse, Batch(frame(spark, "activity_log", history), 0, "first"))
+        before = files_under(warehouse.path(table))
+        job.apply(warehouse, Batch(frame(spark, "activity_log", late), 1, "second"))
+        return len(before - files_under(warehouse.path(table))), len(before) > 4
+
+    live = {
+        leaderboard_job(songs): SONG_TOTALS,
+        user_state_job(): USER_STATE,
+        listening_sessions_job(): LISTENING_SESSIONS,
+        error_context_job(): ERROR_CONTEXT,
+    }
+    assert run_together(
+        spark, (partial(rewritten, *pair) for pair in live.items())
+    ) == [(1, True)] * 4
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, tmp_path, files):
     batches = []

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
+from itertools import count
 from pathlib import Path
 
 import pytest
 
+from playmart.sources import warehouse as storage
 from playmart.sources.scratch import materialized, scratch_folder
+from playmart.sources.warehouse import Warehouse
 from playmart.spec import ByDay, ByMonth, Table, fields
 from tests.support import assert_rows, at, day, failing, files_under, table_of
 
 PLAIN = Table("plain", fields(id="bigint", ts="timestamp_ntz"), key="id")
-MONTHLY = Table("monthly", PLAIN.fields, key="id", dating=ByMonth("ts"))
-DAILY = Table("daily", PLAIN.fields, dating=ByDay("ts"), by_load=False)
+MONTHLY = Table("monthly", PLAIN.fields, key="id", split=ByMonth("ts"))
+DAILY = Table("daily", PLAIN.fields, split=ByDay("ts"))
 NOTES = Table("notes", PLAIN.fields, owner=PLAIN)
 
 ROWS = [(1, at(days=0)), (2, at(days=40)), (3, None)]
@@ -43,6 +47,66 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, rows):
     assert_rows(warehouse.read(MONTHLY), ROWS)
 
 
+@pytest.mark.parametrize("fails_at", range(5))
+def test_a_replace_over_appended_loads_is_whole_wherever_it_stops(
+    spark, warehouse, rows, monkeypatch, fails_at
+):
+    for number in (1, 2, 3):
+        warehouse.append(MONTHLY, rows.where(f"id = {number}"))
+    steps = count()
+
+    def fragile(step):
+        def take(*arguments):
+            if next(steps) == fails_at:
+                raise InterruptedError("made-up fault")
+            return step(*arguments)
+
+        return take
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        for name in ("_erase_leftovers", "write_note", "_write_rows"):
+            patch.setattr(Warehouse, name, fragile(getattr(Warehouse, name)))
+        warehouse.replace(MONTHLY, rows.where("id < 3"))
+
+    monkeypatch.setattr(storage, "_THIS_RUN", "restarted")
+    restarted, expected = Warehouse(
+        spark, warehouse.location.uri()
+    ), ROWS[: 2 if fails_at == 4 else 3]
+    assert_rows(restarted.read(MONTHLY), expected)
+    restarted.append(MONTHLY, rows.limit(0))
+    assert_rows(spark.read.parquet(warehouse.path(MONTHLY)).select(MONTHLY.columns), expected)
+
+
+def test_a_torn_note_leaves_the_contents_before_it_in_force(warehouse, rows):
+    warehouse.replace(PLAIN, rows)
+    notes = Path(warehouse.path(PLAIN).removeprefix("file:")).glob("_contents*")
+    next_note = min(notes, key=lambda note: json.loads(note.read_text())["version"])
+    next_note.write_text('{"version": 99, "folders": ["made-up damage')
+    assert_rows(warehouse.read(PLAIN), ROWS)
+
+
+def test_compaction_keeps_every_row_and_leaves_one_load_per_month(warehouse, rows):
+    for _ in range(3):
+        warehouse.append(MONTHLY, rows)
+    assert warehouse.compact(MONTHLY) == 9
+    files = files_under(warehouse.path(MONTHLY))
+    folders = list(Path(warehouse.path(MONTHLY).removeprefix("file:")).glob("*/*/load=*"))
+    assert len(files) == len(folders) == 3
+    assert warehouse.compact(MONTHLY) == 0 and files_under(warehouse.path(MONTHLY)) == files
+    assert_rows(warehouse.read(MONTHLY), ROWS * 3)
+
+
+def test_a_deletion_rewrites_only_the_folders_that_lose_a_row(warehouse, rows):
+    warehouse.append(MONTHLY, rows, "spared")
+    spared = files_under(warehouse.path(MONTHLY))
+    warehouse.append(MONTHLY, rows.selectExpr("explode(array(7, 8)) AS id", "ts").dropna(), "hit")
+    assert warehouse.delete(
+        MONTHLY, lambda own, how: own.where(f"id = 8 = {how == 'left_semi'}")
+    ) == 2
+    assert_rows(warehouse.read(MONTHLY, load="hit"), [(7, ts) for _, ts in ROWS[:2]])
+    assert spared <= files_under(warehouse.path(MONTHLY)) and warehouse.largest_key(MONTHLY) == 8
+
+
 def test_a_load_repeated_under_its_label_replaces_its_first_attempt(warehouse, rows):
     warehouse.append(MONTHLY, rows, "first")
     warehouse.append(MONTHLY, rows, "second")

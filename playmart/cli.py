@@ -16,22 +16,26 @@ from playmart.jobs.exports import export_wide
 from playmart.jobs.incremental import add_dimensions, apply_delivery
 from playmart.jobs.level_history import merge_levels
 from playmart.jobs.loading import LoadRefused
+from playmart.jobs.maintenance import compact_star
 from playmart.jobs.purge import purge_users
 from playmart.jobs.repairs import add_songs, rebuild_month
 from playmart.jobs.reset import reset
+from playmart.jobs.retraction import retract
 from playmart.model import ALL_TABLES, FACT_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.plans.inventory import stored_columns, stored_row_counts
 from playmart.plans.questions import answer_all
 from playmart.plans.star import Star
+from playmart.quality.comparison import differences
 from playmart.quality.star import orphan_keys, quarantine_causes, repeated_keys
 from playmart.reports import REPORTS, run_report
 from playmart.session import start_session
 from playmart.sources import files, inputs
+from playmart.sources.scratch import materialized
 from playmart.sources.warehouse import Warehouse, new_label
 from playmart.streaming import runner
 from playmart.streaming.counters import hourly_plays_job, leaderboard_job
 from playmart.streaming.errors import error_context_job
-from playmart.streaming.ingest import log_ingest_job, star_job
+from playmart.streaming.ingest import log_to_star_job, star_job
 from playmart.streaming.sessions import listening_sessions_job
 from playmart.streaming.users import user_state_job
 
@@ -48,6 +52,8 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
     "year": {"required": True, "type": int},
     "month": {"required": True, "type": int, "choices": range(1, 13)},
+    "delivery": {"required": True, "help": "label of a staged load, like delivery-3"},
+    "other": {"required": True, "help": "location of the newer warehouse"},
     "users": {"required": True, "help": "Parquet table with a user_id column"},
     "target": {"required": True, "help": "location under which songplays_wide is kept"},
     "data": {"required": True, "help": "folder that holds the input tables"},
@@ -59,7 +65,7 @@ _OPTIONS = {
 }
 
 _EVENT_STREAMS: dict[str, Callable[[Warehouse], runner.StreamJob]] = {
-    "star": lambda warehouse: star_job(warehouse.read(STAGING_SONGS)),
+    "star": lambda warehouse: star_job(),
     "top-songs": lambda warehouse: leaderboard_job(warehouse.read(STAGING_SONGS)),
     "hourly-plays": lambda warehouse: hourly_plays_job(),
     "user-state": lambda warehouse: user_state_job(),
@@ -109,6 +115,9 @@ def _parser() -> ArgumentParser:
     add(_merge_songs, "warehouse", "records")
     add(_summarize, "warehouse", "events")
     add(_backfill, "warehouse", "year", "month")
+    add(_retract, "warehouse", "delivery")
+    add(_compact, "warehouse")
+    add(_compare, "warehouse", "other", "output")
     add(_purge, "warehouse", "users")
     add(_export, "warehouse", "target")
     add(_stream_log, "warehouse", "inbox", "log-paths", "every")
@@ -190,8 +199,8 @@ def _summarize(options: Namespace) -> None:
     """Add some log records to the star, and update the daily summary of their dates."""
     warehouse = _loaded_warehouse(options)
     events = warehouse.spark.read.parquet(options.events)
-    add_dimensions(warehouse, events, new_label("log"))
     apply_log(warehouse, events, warehouse.read(STAGING_SONGS))
+    add_dimensions(warehouse, events, new_label("log"))
 
 
 def _backfill(options: Namespace) -> None:
@@ -201,6 +210,27 @@ def _backfill(options: Namespace) -> None:
     etl.log_progress(rebuild_month(warehouse, events, songs, options.year, options.month))
 
 
+def _retract(options: Namespace) -> None:
+    """Undo one log delivery, keeping every row that other deliveries also gave."""
+    for table, deleted in retract(_loaded_warehouse(options), options.delivery).items():
+        _log.info("%s: %d rows deleted", table, deleted)
+
+
+def _compact(options: Namespace) -> None:
+    """Merge the many small loads of the star tables, keeping every row and id."""
+    for table, rewritten in compact_star(_loaded_warehouse(options)).items():
+        _log.info("%s: %d rows rewritten", table, rewritten)
+
+
+def _compare(options: Namespace) -> None:
+    """Show the rows in which two warehouses differ. The status is 0 only if they agree."""
+    found = differences(_warehouse(options), Warehouse(start_session(), options.other))
+    with materialized(found) as found:
+        _deliver(found, options)
+        if count := found.count():
+            raise ValueError(f"the warehouses differ in {count} rows")
+
+
 def _purge(options: Namespace) -> None:
     """Erase users from every table and quarantine of the warehouse."""
     warehouse = _loaded_warehouse(options)
@@ -217,10 +247,10 @@ def _export(options: Namespace) -> None:
 
 
 def _stream_log(options: Namespace) -> None:
-    """Stream arriving log lines into staging, from where the last run stopped."""
-    warehouse = _warehouse(options)
+    """Stream arriving log lines into staging and the star, from where the last run stopped."""
+    warehouse = _loaded_warehouse(options)
     lines = runner.arriving(warehouse.spark, options.inbox, inputs.LINES_SCHEMA)
-    job = log_ingest_job(_log_paths(warehouse.spark, options))
+    job = log_to_star_job(_log_paths(warehouse.spark, options))
     runner.start(job, lines, warehouse, options.every).awaitTermination()
 
 

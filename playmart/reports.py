@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from playmart.analytics import charts, estimates, listeners, relations, revenue, sessions, usage
+from playmart.analytics.places import nearest_artists
 from playmart.jobs.dimensions import resolve_artists
 from playmart.learning.embeddings import learn_vectors
 from playmart.learning.recommendations import recommend
@@ -41,6 +42,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
     "match_songs_fuzzy": (spelling.near_matches, _EVENTS + _SONGS),
     "match_songs_normalized": (spelling.normalized_matches, _EVENTS + _SONGS),
     "most_liked_songs": (sessions.likes_per_song, _EVENTS),
+    "nearby_artists": (nearest_artists, _FACTS + _SONGS),
     "next_song_transitions": (sessions.likely_successors, _EVENTS),
     "peak_concurrent_plays": (usage.hourly_peaks, _EVENTS),
     "recommend_songs": (recommend, _FACTS),

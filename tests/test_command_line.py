@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import datetime
 
 import pyarrow as pa
@@ -14,13 +15,32 @@ from playmart.jobs.daily_summary import DAILY_SONG_PLAYS
 from playmart.jobs.dimensions import CURRENT_SONGS, CURRENT_USERS
 from playmart.jobs.exports import WIDE_SONGPLAYS
 from playmart.jobs.level_history import LEVEL_HISTORY
-from playmart.model import ALL_TABLES, DIM_TIME, FACT_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.model import (
+    ALL_TABLES,
+    DIM_TIME,
+    FACT_SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    row_quarantine,
+    text_quarantine,
+)
 from playmart.plans.inventory import stored_columns, stored_row_counts
 from playmart.plans.questions import answer_all
 from playmart.plans.star import Star
 from playmart.quality.star import repeated_keys
 from playmart.streaming.counters import LEADERBOARD
-from tests.support import LOG_PATHS, assert_rows, log_line, rows_of, song
+from tests.support import (
+    LOG_PATHS,
+    ODD_NAMES,
+    assert_rows,
+    at,
+    frame,
+    lines,
+    log_line,
+    play,
+    rows_of,
+    song,
+)
 
 SUNDAY = datetime(2018, 12, 30, 0, 10, 0, 123_000)
 MONDAY = datetime(2018, 12, 31, 0, 20)
@@ -144,6 +164,67 @@ def test_a_loaded_warehouse_is_maintained(warehouse, run, sources, tmp_path):
     assert counts(warehouse, personal) == [5, 5, 3, 4]
 
 
+def test_files_of_any_name_are_loaded_once(warehouse, run, sources, tmp_path):
+    log = {name: log_line(at(minutes=n)) for n, name in enumerate(ODD_NAMES)}
+    folders = {
+        "log": write_files(tmp_path / "odd log", log),
+        "songs": write_files(tmp_path / "odd songs", dict.fromkeys(ODD_NAMES, json.dumps(song()))),
+    }
+    assert run("load", "--strict", **{**sources, **folders}) == 0
+    write_files(tmp_path / "odd log" / ".more", log)
+    for _ in range(2):
+        assert run("add-log", log=folders["log"], log_paths=sources["log_paths"]) == 0
+    assert counts(warehouse, ALL_TABLES[:3]) == [2 * len(log), len(log), len(log)]
+
+
+def test_no_way_of_adding_facts_loses_them_to_a_backfill(spark, warehouse, run, sources, tmp_path):
+    def table(name: str, kind: str, records: list[dict]) -> str:
+        frame(spark, kind, records).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    def plays(hour: int) -> list[dict]:
+        return [{"ts": at(hours=hour)}, {"ts": at(hours=hour), "song": "Awaited"}]
+
+    assert run("load", **sources) == 0
+    streamed, summarized = ([play(**values) for values in plays(hour)] for hour in (1, 2))
+    assert run("stream", "star", inbox=table("events", "activity_log", streamed)) == 0
+    assert run("summarize", events=table("summarized", "activity_log", summarized)) == 0
+    raw = table("lines", "log_lines", lines([log_line(**values) for values in plays(3)]))
+    assert run("stream-log", inbox=raw, log_paths=sources["log_paths"]) == 0
+    awaited = write_files(tmp_path / "awaited", {"track.json": json.dumps(song("Awaited"))})
+    assert run("add-songs", songs=awaited) == 0
+
+    facts = rows_of(warehouse.read(FACT_SONGPLAYS))
+    assert len(facts) == 6 + 6
+    assert run("compact") == 0
+    assert_rows(warehouse.read(FACT_SONGPLAYS), facts)
+    assert run("backfill", year=2024, month=12) == 0
+    assert_rows(warehouse.read(FACT_SONGPLAYS).drop("songplay_id"), [fact[1:] for fact in facts])
+
+
+def test_a_retracted_delivery_leaves_no_trace_and_can_come_again(warehouse, run, sources, tmp_path):
+    assert run("load", **sources) == 0
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "before")
+    facts = rows_of(warehouse.read(FACT_SONGPLAYS))
+    faulty = [LOG[0], log_line(user_id=9), log_line(song="Unknown"), "cut off for the test"]
+    write_files(tmp_path / "log", {"faulty.json": "\n".join(faulty)})
+    quarantines = [text_quarantine(STAGING_EVENTS), row_quarantine(FACT_SONGPLAYS)]
+    refused = counts(warehouse, quarantines)
+
+    assert run("add-log", log=sources["log"], log_paths=sources["log_paths"]) == 0
+    assert run("compare", other=tmp_path / "before") == 1
+    delivered = counts(warehouse)
+    for _ in range(2):
+        assert run("retract", delivery="delivery-1") == 0
+    assert run("compare", other=tmp_path / "before") == 0
+    assert_rows(warehouse.read(FACT_SONGPLAYS), facts)
+    assert counts(warehouse, quarantines) == refused
+
+    assert run("add-log", log=sources["log"], log_paths=sources["log_paths"]) == 0
+    assert counts(warehouse) == delivered
+    assert run("compare", other=tmp_path / "absent") == 1
+
+
 def test_a_failed_stage_ends_with_a_failure_status(warehouse, run, sources, tmp_path):
     assert run("answer") == 1
     assert run("refresh", **{**sources, "songs": tmp_path / "absent"}) == 1

@@ -14,9 +14,11 @@ from playmart.jobs.daily_summary import DAILY_SONG_PLAYS, apply_log
 from playmart.jobs.dimensions import CURRENT_SONGS, CURRENT_USERS, merge_songs, merge_users
 from playmart.jobs.exports import WIDE_SONGPLAYS, export_wide
 from playmart.jobs.level_history import LEVEL_HISTORY, merge_levels
+from playmart.jobs.lineage import FACT_SOURCES, load_with_lineage
 from playmart.jobs.loading import LoadRefused
 from playmart.jobs.purge import purge_users
 from playmart.jobs.repairs import WAITING_PLAYS, hold_unmatched, rebuild_month, replay_waiting
+from playmart.jobs.staging import stage_events
 from playmart.jobs.star_tables import fill_facts, fill_star
 from playmart.model import (
     DIM_SONGS,
@@ -219,4 +221,41 @@ def test_a_purge_reaches_the_quarantines_and_keeps_the_other_ids(spark, warehous
     assert warehouse.read(row_quarantine(FACT_SONGPLAYS)).isEmpty()
     assert_rows(warehouse.read(text_quarantine(STAGING_EVENTS)).select("line_no"), [(2,)])
     assert_rows(warehouse.read(DIM_TIME).select("start_time"), [(at(),)])
+    files = files_under(warehouse.location.uri())
     assert all(table.rows_before == table.rows_after for table in purge_users(warehouse, users))
+    assert files_under(warehouse.location.uri()) == files
+
+
+@pytest.mark.parametrize("key", ["userId", "account"])
+def test_a_purge_finds_wrapped_and_encoded_lines_by_the_path_files_key(spark, warehouse, key):
+    def disguises(user_id) -> list[str]:
+        record = {key: user_id, "status": "word"}
+        wrapped = ([record], json.dumps(record), json.dumps(json.dumps([record])), record)
+        return [*map(json.dumps, wrapped), "{}" + json.dumps(record)]
+
+    delivered = frame(spark, "log_lines", lines(disguises("7") + disguises(7) + disguises("77")))
+    stage_events(warehouse, delivered, [*LOG_PATHS[:-1], f"$.{key}"])
+    purge_users(warehouse, spark.range(7, 8).toDF("user_id"))
+    remaining = warehouse.read(text_quarantine(STAGING_EVENTS)).select("json_text")
+    assert_rows(remaining, list(zip(disguises("77"))))
+
+
+def test_a_delivery_opens_only_the_months_of_its_plays(spark, warehouse, log, catalog):
+    incremental.add_events(warehouse, log(play(at(days=-5)), play()), catalog, "first")
+    for path in files_under(warehouse.location.uri()):
+        if "month=11" in str(path):
+            path.write_text("made-up damage that would fail any read")
+    records = [record for n in range(3) for record in lines([log_line(at(hours=n))], f"{n}.json")]
+    delivered = frame(spark, "log_lines", records)
+    added = incremental.apply_delivery(warehouse, delivered, LOG_PATHS, catalog, files_at_once=2)
+    assert [loaded.rows for loaded in added if loaded.table == DIM_TIME.name] == [1, 1]
+
+
+def test_lineage_rows_share_an_id_exactly_if_they_give_the_same_fact(spark, warehouse):
+    texts = [
+        log_line(), log_line(item_in_session=5), log_line(level=None), log_line(song="Unknown")
+    ]
+    load_with_lineage(warehouse, delivery_of(spark, texts))
+    traced = warehouse.read(FACT_SOURCES).join(warehouse.read(FACT_SONGPLAYS), "songplay_id")
+    assert_rows(traced.select("line_no", "level"), [(1, "free"), (2, "free"), (3, None)])
+    assert len(stored_facts(warehouse)) == 2

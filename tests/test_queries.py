@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from playmart.catalog import all_queries, has_sql
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, result_of, rows_of
 
 # Queries that return generated ids, with the SQL that states their other columns.
 WITH_IDS = {
@@ -17,7 +17,11 @@ WITH_IDS = {
     "surrogate_key": "facts",
     "incremental_star_load": "facts_after_deliveries",
     "replay_rejected_plays": "recovered_facts",
+    "compact_fact_loads": "compacted_facts",
+    "trace_fact_sources": "fact_sources",
 }
+# Those among them that have several rows for one fact.
+SHARED_IDS = {"trace_fact_sources"}
 STATED = [name for name in all_queries() if has_sql(name) or name in WITH_IDS]
 UNSTATED = [name for name in all_queries() if name not in STATED]
 
@@ -48,9 +52,11 @@ def test_query_matches_its_sql(results, folders, name, tables):
     result = results[name, tables].result()
     if name in WITH_IDS:
         ids = result["songplay_id"].to_pylist()
-        assert len(set(ids)) == len(ids)
+        assert len(set(ids)) == len(ids) or name in SHARED_IDS
         assert min(ids, default=1) >= 1
-        result = result.drop_columns("songplay_id")
+        if "id_before" in result.column_names:
+            assert result["id_before"].to_pylist() == ids
+        result = result.drop_columns(list({"songplay_id", "id_before"} & set(result.column_names)))
     assert_matches_sql(result, WITH_IDS.get(name, name), folders[tables])
 
 
@@ -67,3 +73,15 @@ def test_query_without_sql_copes_with_unusual_tables(results, name, tables):
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in all_queries().values())
+
+
+def test_sorted_queries_return_their_rows_in_order(unusual_spark, folders):
+    def column(query: str, name: str) -> list:
+        return [
+            row[name] for row in all_queries()[query](unusual_spark, folders["sample"]).collect()
+        ]
+
+    for names in (column("sort_ascending", "title"), column("schema_report", "table_name")):
+        assert len(set(names)) > 1 and names == sorted(names)
+    plays = dict(rows_of(result_of("plays_by_artist", folders["sample"])))
+    assert column("sort_by_aggregate", "artist") == sorted(plays, key=lambda a: (-plays[a], a))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playmart.sources.filesystem import OwnFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
@@ -86,6 +87,22 @@ class Workspace:
         return stored
 
 
+@contextmanager
+def lean_workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A `Workspace` in which each job's shuffle files go as soon as its result is stored.
+
+    Spark otherwise keeps them until it happens to collect garbage, so a long chain of large jobs
+    would need room for all of its shuffles at once.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with Workspace() as space:
+            yield space
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""

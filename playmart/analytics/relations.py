@@ -54,14 +54,13 @@ def related_artists(facts: DataFrame, places: int = 10, min_sessions: int = 2) -
 
 
 def listening_communities(facts: DataFrame, songs: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Every played artist with its genre-like community in the graph of `related_artists`.
+    """Every played artist with its genre-like community, by all moves from artist to artist.
 
     A community takes its id and name from its most played artist. An artist who never shares a
     session is a community of one.
     """
-    links = related_artists(facts, min_sessions=1).selectExpr(
-        "artist_id AS source", "other_artist_id AS target", "similarity AS weight"
-    )
+    facts = materialize(facts.select(SESSION_FACT))
+    links = moves_between(facts, "artist_id").where(filled("target"))
     found = communities(links, resolution).withColumnRenamed("node", "artist_id")
     artists = materialize(
         facts.groupBy("artist_id")
@@ -110,11 +109,17 @@ def identity_groups(songs: DataFrame) -> DataFrame:
 
 
 def similar_listeners(
-    facts: DataFrame, threshold: Fraction = Fraction(3, 10), min_artists: int = 10
+    facts: DataFrame,
+    threshold: Fraction = Fraction(3, 10),
+    min_artists: int = 10,
+    miss_probability: float = 0.01,
 ) -> DataFrame:
-    """The pairs of users whose sets of played artists overlap by at least `threshold`."""
+    """The pairs of users whose sets of played artists overlap by at least `threshold`.
+
+    A pair at the threshold is missed with `miss_probability` at most. With 0, none is.
+    """
     tastes = facts.selectExpr("user_id AS set_id", "artist_id AS item")
-    pairs = similar_sets(tastes, threshold, min_artists)
+    pairs = similar_sets(tastes, threshold, min_artists, miss_probability=miss_probability)
     return pairs.toDF("user_id", "other_user_id", "shared_artists", "similarity")
 
 
@@ -125,7 +130,7 @@ def artists_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre-like communities of artists, from the sessions in which they are played together."""
-    facts = read_songplays(spark, data_dir, *SESSION, "artist_id")
+    facts = read_songplays(spark, data_dir, *SESSION_FACT)
     return listening_communities(facts, inputs.song_catalog(spark, data_dir))
 
 

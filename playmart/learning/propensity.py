@@ -136,10 +136,15 @@ def score(
     return _population(task, daily, cutoff).withColumn("probability", probability).drop("inputs")
 
 
-def backtest(task: Propensity, events: DataFrame, cutoff: date) -> DataFrame:
-    """Train and score at a past `cutoff`, and put the real outcome next to each probability."""
+def backtest(
+    task: Propensity, events: DataFrame, cutoff: date, model_path: str | None = None
+) -> DataFrame:
+    """Train and score at a past `cutoff`, and put the real outcome next to each probability.
+
+    The model is stored at the new `model_path`, or else only for the length of this application.
+    """
     daily = materialize(daily_activity(events))
-    path = f"{scratch_folder(events.sparkSession, 'model')}/{task.label}"
+    path = model_path or f"{scratch_folder(events.sparkSession, 'model')}/{task.label}"
     scored = score(task, train(task, daily, cutoff, path), daily, cutoff)
     return with_outcome(scored, task, daily, cutoff)
 
@@ -153,13 +158,17 @@ def _population(task: Propensity, daily: DataFrame, cutoff: date) -> DataFrame:
     return recent_behaviour(daily, cutoff).where(task.population).withColumn("inputs", features)
 
 
-def predict_churn(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def predict_churn(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """For each recently active user, the chance of not returning within four weeks."""
-    tested = backtest(CHURN, inputs.activity_log(spark, data_dir), cutoff)
+    tested = backtest(CHURN, inputs.activity_log(spark, data_dir), cutoff, model_path)
     return tested.select("user_id", "active_days", "churned", "probability")
 
 
-def predict_upgrade(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def predict_upgrade(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """For each recently active free user, the chance of starting to pay within four weeks."""
-    tested = backtest(UPGRADE, inputs.activity_log(spark, data_dir), cutoff)
+    tested = backtest(UPGRADE, inputs.activity_log(spark, data_dir), cutoff, model_path)
     return tested.select("user_id", "upgraded", "probability")

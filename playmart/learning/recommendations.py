@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.analytics.relations import moves_between, neighbours
@@ -18,8 +18,9 @@ from playmart.functions.times import instant
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_all, top_per_group
 from playmart.plans.plays import SESSION_FACT
-from playmart.plans.star import read_songplays
-from playmart.sources.scratch import materialize
+from playmart.plans.star import songplays
+from playmart.sources import inputs
+from playmart.sources.scratch import materialize, materialize_and_measure
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table, fields
 
@@ -31,13 +32,12 @@ RECOMMENDATIONS = Table(
 # itself and to the shelf of all songs.
 OWN_ARTIST_LIKING = 0.3
 ANY_SONG_LIKING = 0.05
-NEIGHBOURS = 10
 
 _ALL_SONGS = "all"
 _POSITIONS_PER_PIECE = 10_000
 
 
-def recommend(facts: DataFrame, count: int = 10) -> DataFrame:
+def recommend(facts: DataFrame, count: int = 10, caution: float = 1.0) -> DataFrame:
     """For each user, the `count` best-scoring songs among `facts` that they have not played."""
     facts = materialize(facts.select(SESSION_FACT))
     listens = materialize(facts.groupBy("user_id", "song_id").agg(F.count("*").alias("plays")))
@@ -50,7 +50,7 @@ def recommend(facts: DataFrame, count: int = 10) -> DataFrame:
     stock = materialize(rank_all(songs, order, "listeners").withColumnRenamed("place", "position"))
 
     shelved = lookup(listens, songs.select("song_id", "shelf"), ["song_id"])
-    likings = _likings(shelved, materialize(_nearby_shelves(facts)))
+    likings = _likings(shelved, materialize(_nearby_shelves(facts, caution)))
     offered = _positions_to_try(likings, stock, count)
     scored = (
         lookup(offered, stock.select("position", "song_id", "listeners"), ["position"])
@@ -66,14 +66,27 @@ def _shelf_of(artist_column: str) -> Column:
     return F.concat(F.lit("artist/"), artist_column)
 
 
-def _nearby_shelves(facts: DataFrame) -> DataFrame:
-    """For each artist's `shelf`, the `share` of its liking that goes to each shelf `near` it."""
-    adjacent = neighbours(moves_between(facts, "artist_id"))
-    nearest = top_per_group(adjacent, ["source"], [F.desc("weight"), "target"], NEIGHBOURS)
-    return nearest.select(
+def _nearby_shelves(facts: DataFrame, caution: float) -> DataFrame:
+    """For each artist's `shelf`, the `share` of its liking that goes to each shelf `near` it.
+
+    Every pair of neighbours counts with the moves that popularity alone does not explain, less
+    `caution` standard deviations. An artist has as many near shelves as the evidence supports.
+    """
+    adjacent, (total,) = materialize_and_measure(
+        neighbours(moves_between(facts, "artist_id")), F.sum("weight")
+    )
+    moves = materialize(adjacent.groupBy("source").agg(F.sum("weight").alias("moves")))
+    both = lookup(lookup(adjacent, moves, ["source"]), moves.toDF("target", "theirs"), ["target"])
+    by_chance = F.col("moves") / (total or 1) * F.col("theirs")
+    excess = F.col("weight") - by_chance - caution * F.sqrt("weight")
+    supported = materialize(
+        both.select("source", "target", excess.alias("excess")).where("excess > 0")
+    )
+    sums = supported.groupBy("source").agg(F.sum("excess").alias("all_excess"))
+    return lookup(supported, sums, ["source"]).select(
         _shelf_of("source").alias("shelf"),
         _shelf_of("target").alias("near"),
-        (F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))).alias("share"),
+        F.expr("excess / all_excess AS share"),
     )
 
 
@@ -123,10 +136,15 @@ def _positions_to_try(likings: DataFrame, stock: DataFrame, count: int) -> DataF
     )
 
 
+def facts_before(events: DataFrame, songs: DataFrame, cutoff: date) -> DataFrame:
+    """The facts to learn from. The cutoff comes before the lookup, so that it reaches the scan."""
+    return songplays(events.where(F.col("ts") < instant(cutoff)), songs, *SESSION_FACT)
+
+
 def recommend_songs(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 6)
 ) -> DataFrame:
     """Store and return ten unplayed songs for every user, learned from plays before `cutoff`."""
-    facts = read_songplays(spark, data_dir, *SESSION_FACT)
-    earlier = facts.where(F.col("start_time") < instant(cutoff))
-    return Warehouse.scratch(spark).publish(RECOMMENDATIONS, recommend(earlier))
+    events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)
+    found = recommend(facts_before(events, songs, cutoff))
+    return Warehouse.scratch(spark).publish(RECOMMENDATIONS, found)

@@ -22,6 +22,8 @@ SEGMENT_CENTRES = Table(
 
 # K-means can settle on a poor split, so it is started from several seeds.
 _SEEDS = (1, 2, 3)
+# Every step lowers the cost, so the centres are sure to settle.
+_UNTIL_CONVERGED = 2**31 - 1
 _HOURS = range(24)
 
 
@@ -59,7 +61,8 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.join(own, "profile")
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    starts = (KMeans(k=segments, seed=seed, maxIter=40, predictionCol="segment") for seed in _SEEDS)
+    settings = {"k": segments, "maxIter": _UNTIL_CONVERGED, "predictionCol": "segment"}
+    starts = (KMeans(seed=seed, **settings) for seed in _SEEDS)
     models = run_together(profiles.sparkSession, (partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

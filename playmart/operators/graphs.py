@@ -1,11 +1,15 @@
 """Graph algorithms as joins and aggregations over a table of edges from `source` to `target`.
 
 Each keeps its state between passes in a scratch table, which cuts the lineage and survives the
-loss of an executor. Hubs are aggregated on the map side and split in joins.
+loss of an executor. A pass is freed once the next is written. Hubs are aggregated on the map side
+and split in joins.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +18,14 @@ from playmart.operators.joins import (
     HotKeys,
     counted_hot_keys,
     fits_broadcast,
+    hot_keys,
     lookup,
 )
-from playmart.sources.scratch import materialize, materialize_and_measure, release
+from playmart.sources.scratch import Workspace, materialize, materialize_and_measure, release
 
 _STEPS_PER_CHECK = 8
-_MAX_SWEEPS_PER_LEVEL = 6
+# Sweeps in a row without a gain that show convergence: both directions, with all and with some.
+_PATIENCE = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -85,6 +91,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         # The baseline is held for several steps, so that they run as one query. It only scales
         # the fixed point, and the scale is divided out at the end.
         baseline = ((1 - damping) * total + damping * stuck) / count
+        checked = scores
         for _ in range(_STEPS_PER_CHECK):
             scores = _pass_on(scores, flows, baseline)
         scores, (total, stuck, moved) = materialize_and_measure(
@@ -93,6 +100,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             F.expr("sum(IF(parts = 0, score, 0))"),
             F.expr("sum(abs(score - before))"),
         )
+        release(checked)
+    release(edges, flows)
     shares = scores.select("id", F.try_divide("score", F.lit(total)).alias("score"))
     return nodes.join(shares, "id").drop("id", "parts")
 
@@ -144,20 +153,24 @@ def _pass_on(scores: DataFrame, flows: DataFrame, baseline: float) -> DataFrame:
     )
 
 
-def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 1e-3) -> DataFrame:
     """Each `node` of undirected, `weight`ed edges with its `community`, named after a node.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves. Nodes join the
-    neighbouring community that raises modularity most; communities then become the nodes of a
-    smaller graph, until none merge. A higher `resolution` gives smaller communities.
+    neighbouring community that raises modularity most, until it rises by less than `tolerance`.
+    Communities then become the nodes of a smaller graph, until none merge. A higher `resolution`
+    gives smaller communities.
     """
     graph, (total,) = materialize_and_measure(_merged(both_ways(edges)), F.sum("weight"))
-    membership = graph.selectExpr("source AS node", "source AS community").distinct()
-    while (labels := _move_nodes(graph, resolution / (total or 1))) is not None:
+    membership = materialize(graph.selectExpr("source AS node", "source AS community").distinct())
+    while (labels := _move_nodes(graph, total or 1, resolution, tolerance)) is not None:
+        finer = graph, membership, labels
         membership = materialize(_relabelled(membership, "community", labels))
         graph = materialize(
             _merged(_relabelled(_relabelled(graph, "source", labels), "target", labels))
         )
+        release(*finer)
+    release(graph)
     return membership.select("node", "community")
 
 
@@ -165,38 +178,67 @@ def _merged(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labelled = lookup(rows, labels.selectExpr(f"source AS {column}", "label"), [column])
+def _relabelled(
+    rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    labelled = lookup(rows, labels.selectExpr(f"source AS {column}", "label"), [column], hot=hot)
     return labelled.drop(column).withColumnRenamed("label", column)
 
 
-def _move_nodes(graph: DataFrame, penalty: float) -> DataFrame | None:
-    """A new `label` for each `source` of the graph, or None if no two nodes came together."""
-    degrees = graph.groupBy("source").agg(F.sum("weight").alias("degree"))
-    labels, (nodes,) = materialize_and_measure(
-        degrees.withColumn("label", F.col("source")), F.count("*")
+def _move_nodes(
+    graph: DataFrame, total: float, resolution: float, tolerance: float
+) -> DataFrame | None:
+    """The `label` of each `source` at the highest modularity reached, or None if no move helps."""
+    with Workspace() as space:
+        degrees = space.store(graph.groupBy("source").agg(F.sum("weight").alias("degree")))
+        hubs = {} if fits_broadcast(degrees) else hot_keys(graph, ["source"])
+        labels, best, highest, idle = degrees.withColumn(
+            "label", F.col("source")
+        ), None, -math.inf, 0
+        for sweep in itertools.count():
+            judged, (loss, restless) = materialize_and_measure(
+                _best_labels(graph, labels, resolution / total, hubs),
+                F.sum("own_loss"),
+                F.expr("count_if(best <> label)"),
+            )
+            # Up to a constant, this is the modularity of the labels before the sweep's moves.
+            modularity = -(loss or 0) / total
+            idle = 0 if modularity > highest + tolerance else idle + 1
+            if modularity > highest:
+                judged, best, highest, is_start = best, judged, modularity, sweep == 0
+            release(*filter(None, [judged]))
+            if not restless or idle == _PATIENCE:
+                break
+            labels = _moved(best, sweep, idle)
+        if is_start:
+            space.adopt(best)
+    return None if is_start else best
+
+
+def _moved(judged: DataFrame, sweep: int, idle: int) -> DataFrame:
+    """Let nodes take their `best` label.
+
+    If all moved at once, neighbours would swap places for ever. So sweeps take turns at allowing
+    moves to a smaller and to a larger label, and when both have gained nothing, only some move.
+    """
+    choose = F.greatest if sweep % 2 else F.least
+    may_move = F.pmod(F.xxhash64("source", F.lit(sweep)), F.lit(1 + idle // 2 * 2)) == 0
+    return judged.withColumn(
+        "label", F.when(may_move, choose("best", "label")).otherwise(F.col("label"))
     )
-    for sweep in range(_MAX_SWEEPS_PER_LEVEL):
-        # If all moved at once, neighbours would swap places for ever. So sweeps take turns at
-        # allowing moves to a smaller and to a larger label.
-        choose = F.greatest if sweep % 2 else F.least
-        moved = _best_labels(graph, labels, penalty).withColumns(
-            {"restless": F.expr("best <> label"), "label": choose("best", "label")}
-        )
-        labels, (restless,) = materialize_and_measure(moved, F.count_if("restless"))
-        if not restless:
-            break
-    return labels if labels.select("label").distinct().count() < nodes else None
 
 
-def _best_labels(graph: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
-    """Each node with the label, its own or a neighbour's, that is `best` for modularity."""
-    pulls = _relabelled(graph.where("source <> target"), "target", labels)
+def _best_labels(graph: DataFrame, labels: DataFrame, penalty: float, hubs: HotKeys) -> DataFrame:
+    """Each node with the label, its own or a neighbour's, that is `best`, and its `own_loss`."""
+    pulls = _relabelled(graph.where("source <> target"), "target", labels, hubs)
     staying = labels.selectExpr("source", "label AS target", "0D AS weight")
     volumes = labels.groupBy(F.expr("label AS target")).agg(F.sum("degree").alias("volume"))
     options = lookup(_merged(pulls.unionByName(staying)), volumes, ["target"])
     loss = f"{penalty}D * degree * (volume - IF(target = label, degree, 0)) - weight"
     # Rounding the loss keeps the order of a sum from breaking ties. A tie favours staying.
     best = F.expr(f"min(struct(float({loss}), target <> label, target)).target AS best")
+    own_loss = F.expr(f"sum({loss}) FILTER (WHERE target = label) AS own_loss")
     node = ["source", "degree", "label"]
-    return lookup(options, labels.select(node), ["source"]).groupBy(node).agg(best)
+    return lookup(
+        options, labels.select(node), ["source"], hot=hubs
+    ).groupBy(node).agg(best, own_loss)

@@ -1,42 +1,96 @@
-"""An exact Jaccard self-join of sets that never compares all pairs.
+"""A Jaccard self-join of sets that never compares all pairs. Every reported figure is exact.
 
 Items are ordered from rare to common. Two sets that overlap enough must already share items early
 in that order, so sets meet only on their rarer items, and the items that nearly every set has pair
 up nobody. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
-Most chance meetings are then dismissed before any shuffle, by a small bitmap of each set; see
-Sandes et al., "Bitmap Filter" (Information Systems, 2020).
+Where a few pairs may be missed, sets meet on MinHash bands instead, which takes several shared
+items at once and so happens far more rarely by chance. Most chance meetings are then dismissed
+before any shuffle, by a small bitmap of each set; see Sandes et al., "Bitmap Filter" (2020).
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import fits_broadcast, hot_keys, lookup
 from playmart.operators.sequences import with_running
 from playmart.sources.scratch import materialize
 
 ITEMS_PER_CHUNK = 4_096
 
+_BAND_ROWS = 3
 _BITMAP_WORDS = 4
 _PAIR = ["small", "small_size", "large", "large_size"]
 
 
 def similar_sets(
-    members: DataFrame, threshold: Fraction, min_size: int = 1, chunk: int = ITEMS_PER_CHUNK
+    members: DataFrame,
+    threshold: Fraction,
+    min_size: int = 1,
+    chunk: int = ITEMS_PER_CHUNK,
+    miss_probability: float = 0.0,
 ) -> DataFrame:
-    """All pairs of sets with at least `min_size` items whose `similarity` reaches `threshold`.
+    """The pairs of sets with at least `min_size` items whose `similarity` reaches `threshold`.
 
     `members` has a `set_id` and an `item`; repeats do not matter. The result has a `set_id`, a
-    larger `other_set_id`, their `shared` items and their similarity. A set with more than `chunk`
-    items is handled in pieces.
+    larger `other_set_id`, their `shared` items and their similarity. A pair at the threshold is
+    left out with `miss_probability` at most. A set of more than `chunk` items is handled in pieces.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and at most at 1, not {threshold}")
+    ranked = _ranked(members, min_size, chunk)
+    if miss_probability:
+        pairs = _plausible(_band_meetings(ranked, threshold, miss_probability), threshold)
+        pairs = pairs.select(_PAIR).distinct()
+    else:
+        pairs = _prefix_candidates(ranked, threshold)
+    similarity = F.col("shared") / F.expr("small_size + large_size - shared")
+    return (
+        count_shared(materialize(pairs), ranked, chunk)
+        .where(_suffices("shared", "small_size + large_size", threshold))
+        .select(
+            F.least("small", "large").alias("set_id"),
+            F.greatest("small", "large").alias("other_set_id"),
+            "shared",
+            similarity.alias("similarity"),
+        )
+    )
+
+
+def bitmap(column: str) -> Column:
+    """An aggregate of a set's values, in which each value sets one bit that its hash picks."""
+    word = f"pmod(hash({column}), {_BITMAP_WORDS})"
+    bit = f"shiftleft(1L, int(xxhash64({column}) & 63))"
+    words = (f"bit_or(IF({word} = {n}, {bit}, 0)) AS word{n}" for n in range(_BITMAP_WORDS))
+    return F.struct(*map(F.expr, words))
+
+
+def most_shared(both_sizes: str, bits: str, other_bits: str) -> str:
+    """A bound on an overlap: each bit in which two bitmaps differ takes a value of only one set."""
+    words = (f"bit_count({bits}.word{n} ^ {other_bits}.word{n})" for n in range(_BITMAP_WORDS))
+    return f"(({both_sizes} - ({' + '.join(words)})) div 2)"
+
+
+def count_shared(pairs: DataFrame, members: DataFrame, chunk: int = ITEMS_PER_CHUNK) -> DataFrame:
+    """Add the items `shared` by each `small` and `large` set. `members` have their set's `size`."""
+    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk))
+    pieces = members.groupBy("set_id", piece).agg(F.collect_list("item").alias("items"))
+    pieces, joined = materialize(pieces.select("set_id", "items")), pairs
+    for side in ("small", "large"):
+        hot = {} if fits_broadcast(pieces) else hot_keys(pairs, [side])
+        joined = lookup(joined, pieces.toDF(side, f"{side}_items"), [side], hot=hot)
+    shared = F.size(F.array_intersect("small_items", "large_items"))
+    return joined.groupBy(pairs.columns).agg(F.sum(shared).alias("shared"))
+
+
+def _ranked(members: DataFrame, min_size: int, chunk: int) -> DataFrame:
+    """Each set's `size`, `bits` and items, with the `rest` that is more common than each."""
     distinct = materialize(members.select("set_id", "item").distinct())
-    sizes = distinct.groupBy("set_id").agg(F.count("*").alias("size"), _bitmap().alias("bits"))
+    sizes = distinct.groupBy("set_id").agg(F.count("*").alias("size"), bitmap("item").alias("bits"))
     popularity = distinct.groupBy("item").agg(F.count("*").alias("sets"))
     sized = lookup(distinct, sizes.where(F.col("size") >= min_size), ["set_id"])
 
@@ -50,19 +104,7 @@ def similar_sets(
         position=(F.sum, F.lit(1)),
     )
     rest = (F.col("size") - F.col("position")).alias("rest")
-    ranked = materialize(ordered.select("set_id", "size", rest, "bits", "item"))
-
-    similarity = F.col("shared") / F.expr("small_size + large_size - shared")
-    return (
-        _count_shared(_candidates(ranked, threshold), ranked, chunk)
-        .where(_suffices("shared", "small_size + large_size", threshold))
-        .select(
-            F.least("small", "large").alias("set_id"),
-            F.greatest("small", "large").alias("other_set_id"),
-            "shared",
-            similarity.alias("similarity"),
-        )
-    )
+    return materialize(ordered.select("set_id", "size", rest, "bits", "item"))
 
 
 def _suffices(shared: str, both_sizes: str, threshold: Fraction) -> str:
@@ -71,32 +113,39 @@ def _suffices(shared: str, both_sizes: str, threshold: Fraction) -> str:
     return f"({shared}) * {above + below} >= ({both_sizes}) * {above}"
 
 
-def _bitmap() -> Column:
-    """An aggregate of a set's items, in which each item sets one bit that its hash picks."""
-    word, bit = f"pmod(hash(item), {_BITMAP_WORDS})", "shiftleft(1L, int(xxhash64(item) & 63))"
-    words = (f"bit_or(IF({word} = {n}, {bit}, 0)) AS word{n}" for n in range(_BITMAP_WORDS))
-    return F.struct(*map(F.expr, words))
+def _meetings(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """Each row of `small` with those of `large` on the same `key`. A crowded key is split."""
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        own = {column: f"{name}_{column}" for column in ("size", "rest", "bits")}
+        return rows.withColumnsRenamed({"set_id": name, **own})
 
-def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose first two shared items leave enough items after them in both sets."""
+    return lookup(side(large, "large"), side(small, "small"), [key], rows_per_salt=500)
+
+
+def _plausible(met: DataFrame, threshold: Fraction) -> DataFrame:
+    """The meetings of a smaller with a larger set whose sizes and bitmaps allow the threshold."""
     above, below = threshold.as_integer_ratio()
-    small = ranked.where(_suffices("rest + 2", "2 * size", threshold))
-    large = ranked.where(f"(rest + 2) * {below} >= size * {above}")
-    met = lookup(
-        large.toDF("large", "large_size", "large_rest", "large_bits", "item"),
-        small.toDF("small", "small_size", "small_rest", "small_bits", "item"),
-        ["item"],
-        rows_per_salt=500,
-    )
-    # Every bit in which two bitmaps differ takes an item that only one of the sets has.
-    words = (f"small_bits.word{n} ^ large_bits.word{n}" for n in range(_BITMAP_WORDS))
-    unshared, both = " + ".join(f"bit_count({word})" for word in words), "small_size + large_size"
+    both = "small_size + large_size"
     return (
         met.where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"small_size * {below} >= large_size * {above}")
+        .where(_suffices(most_shared(both, "small_bits", "large_bits"), both, threshold))
+    )
+
+
+def _prefix_meetings(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    above, below = threshold.as_integer_ratio()
+    small = ranked.where(_suffices("rest + 2", "2 * size", threshold))
+    return _meetings(small, ranked.where(f"(rest + 2) * {below} >= size * {above}"), "item")
+
+
+def _prefix_candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose first two shared items leave enough items after them in both sets."""
+    both = "small_size + large_size"
+    return (
+        _plausible(_prefix_meetings(ranked, threshold), threshold)
         .where(_suffices("least(small_rest, large_rest) + 2", both, threshold))
-        .where(_suffices(f"({both} - ({unshared})) div 2", both, threshold))
         .groupBy(_PAIR)
         .count()
         .where(f"count >= 2 OR {_suffices('1', both, threshold)}")
@@ -104,11 +153,34 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _count_shared(pairs: DataFrame, ranked: DataFrame, chunk: int) -> DataFrame:
-    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk))
-    pieces = ranked.groupBy("set_id", piece).agg(F.collect_list("item").alias("items"))
-    for side in ("small", "large"):
-        items = pieces.select(F.col("set_id").alias(side), F.col("items").alias(f"{side}_items"))
-        pairs = lookup(pairs, items, [side])
-    shared = F.size(F.array_intersect("small_items", "large_items"))
-    return pairs.groupBy(_PAIR).agg(F.sum(shared).alias("shared"))
+def _band_meetings(ranked: DataFrame, threshold: Fraction, miss_probability: float) -> DataFrame:
+    """Sets that draw the same items in some band, not all of them common ones of the smaller set.
+
+    Bands of nothing but hits would bring everybody together. A set's common items are at most half
+    of what it must share, so leaving those bands out costs a known and small part of the chance.
+    """
+    meets_in_one = threshold**_BAND_ROWS * (1 - 0.5**_BAND_ROWS)
+    bands = math.ceil(math.log(miss_probability) / math.log(1 - meets_in_one))
+    above, below = threshold.as_integer_ratio()
+    is_rare = f"int((rest + 1) * {above + below} > size * {above}) AS is_rare"
+    hashed = ranked.selectExpr("set_id", "size", "bits.*", is_rare, "xxhash64(item) AS hashed")
+    # The lowest bit of a draw tells whether its item is rare.
+    draws = [
+        F.min(F.expr(f"xxhash64(hashed, band * {_BAND_ROWS} + {row}) & -2 | is_rare"))
+        for row in range(_BAND_ROWS)
+    ]
+    words = ranked.select("bits.*").columns
+    tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    banded = materialize(
+        hashed.repartition(
+            tasks, "set_id", F.pmod("hashed", F.ceil(F.col("size") / ITEMS_PER_CHUNK))
+        )
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .groupBy("set_id", "size", *words, "band")
+        .agg(
+            F.xxhash64("band", *(F.shiftright(draw, 1) for draw in draws)).alias("bucket"),
+            sum(draw.bitwiseAND(1) for draw in draws).alias("rare"),
+        )
+        .select("set_id", "size", F.struct(*words).alias("bits"), "bucket", "rare")
+    )
+    return _meetings(banded.where("rare > 0").drop("rare"), banded.drop("rare"), "bucket")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import full_name
 from playmart.model import DIM_SONGS, DIM_TIME, DIM_USERS, STAGING_EVENTS
-from playmart.operators.joins import lookup
+from playmart.operators.joins import fits_broadcast, hot_keys, lookup
 from playmart.plans.plays import filled, play_records
 from playmart.plans.questions import (
     leading_titles,
@@ -76,11 +76,15 @@ def inner_join_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str, hour: int = 0) -> DataFrame:
     """Every fact of one hour with its time and user rows: what the ranking of listeners counts."""
-    star = Star.of_folder(spark, data_dir)
-    facts = star.facts("start_time", "user_id", "song_id").where(F.hour("start_time") == hour)
-    times = star.read(DIM_TIME).where(F.col("hour") == hour).select("start_time", "hour", "weekday")
-    users = star.read(DIM_USERS).select("user_id", "first_name", "last_name")
-    return lookup(lookup(facts, times, ["start_time"]), users, ["user_id"])
+    events = inputs.activity_log(spark, data_dir).where(F.hour("ts") == hour)
+    star = Star.planned(events, inputs.song_catalog(spark, data_dir))
+    times = star.read(DIM_TIME).select("start_time", "hour", "weekday")
+    timed = star.facts("start_time", "user_id", "song_id").join(times, "start_time")
+    users = Star.of_folder(spark, data_dir).read(DIM_USERS)
+    users = users.select("user_id", "first_name", "last_name")
+    # The log shows the hot users at a fraction of the cost of building their facts.
+    hot = {} if fits_broadcast(users) else hot_keys(events, ["user_id"])
+    return lookup(timed, users, ["user_id"], hot=hot)
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,25 @@ def test_communities_recover_a_ring_of_cliques(spark):
     assert groups_of(rows_of(found)) == set(map(frozenset, cliques))
 
 
+def test_nodes_move_for_as_long_as_it_helps_and_old_passes_are_freed(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    sweep, folders = graphs._best_labels, []
+
+    def counted_sweep(*arguments):
+        folders.append(len(list(tmp_path.iterdir())))
+        return sweep(*arguments)
+
+    monkeypatch.setattr(graphs, "_best_labels", counted_sweep)
+    # Each node follows the one before it, so the first label travels one step at a time.
+    path = [(n, n + 1, 20.0 - n) for n in range(7)]
+    graph = graphs.both_ways(table_of(session, "source int, target int, weight double", path))
+    labels = graphs._move_nodes(graph, total=238, resolution=0.01, tolerance=1e-3)
+    assert_rows(labels.select("source", "label"), [(n, 0) for n in range(8)])
+    assert len(folders) > 10 and max(folders) <= 2
+
+
 def test_artists_of_one_genre_share_a_community(spark, tmp_path):
     chance = random.Random(3)
     genres = [[f"{genre}{n}" for n in range(6)] for genre in ("folk", "jazz", "punk")]

@@ -17,7 +17,7 @@ from playmart.learning import propensity
 from playmart.learning.embeddings import learn_vectors, similar_songs
 from playmart.learning.forecast import forecast_hourly_plays, forecast_week, hourly_plays
 from playmart.learning.recommendations import recommend_songs
-from playmart.learning.segments import listener_segments
+from playmart.learning.segments import SEGMENT_CENTRES, segment_listeners
 from playmart.plans.star import songplays
 from playmart.sources import inputs
 from tests.support import assert_rows, at, data_folder, frame, play, result_of, rows_of, song
@@ -82,7 +82,7 @@ def test_upgrades_are_predicted(spark):
     assert area_under_curve(users.upgraded, users.probability) >= 0.55
 
 
-def test_populations_and_outcomes_follow_the_log(spark, odd_folder):
+def test_populations_and_outcomes_follow_the_log(spark, odd_folder, tmp_path):
     cutoff, horizon = pd.Timestamp(propensity.DEFAULT_CUTOFF), propensity.HORIZON
     log = pd.read_parquet(inputs.table_path(odd_folder, "activity_log")).dropna(subset="user_id")
     before = log[log.ts.between(cutoff - horizon, cutoff, inclusive="left")]
@@ -95,7 +95,9 @@ def test_populations_and_outcomes_follow_the_log(spark, odd_folder):
     levels = before.sort_values(["ts", "level"]).groupby("user_id")["level"].last()
     paying = set(after.user_id[after.level == "paid"])
     upgrade = [(int(user), user in paying) for user in levels.index[levels == "free"]]
-    assert_rows(propensity.predict_upgrade(spark, odd_folder).drop("probability"), upgrade)
+    predicted = propensity.predict_upgrade(spark, odd_folder, model_path=str(tmp_path / "model"))
+    assert_rows(predicted.drop("probability"), upgrade)
+    assert (tmp_path / "model" / "metadata").exists()
 
 
 def test_a_stored_model_owes_nothing_to_records_after_its_cutoff(spark, tmp_path):
@@ -112,15 +114,18 @@ def test_a_stored_model_owes_nothing_to_records_after_its_cutoff(spark, tmp_path
     assert probabilities(everything, "knowing") == pytest.approx(blind)
 
 
-def test_segments_are_tight_and_users_lie_nearest_their_own_centre(spark):
+def test_segments_are_tight_and_users_lie_nearest_their_own_centre(spark, warehouse):
     folder = data_folder("sf0.1")
-    users = listener_segments(spark, folder).toPandas().set_index("user_id").sort_index()
+    found = segment_listeners(warehouse, inputs.activity_log(spark, folder))
+    users = found.toPandas().set_index("user_id").sort_index()
     plays = result_of("distinct_plays", folder).to_pandas()
     profiles = pd.crosstab(plays.user_id, plays.ts.dt.hour, normalize="index")
     centres = profiles.groupby(users.segment).mean()
     distances = np.square(profiles.to_numpy()[:, None] - centres.to_numpy()).sum(axis=2)
 
     assert centres.index.tolist() == [0, 1, 2, 3]
+    stored = [centre for _, _, centre in sorted(rows_of(warehouse.read(SEGMENT_CENTRES)))]
+    assert np.array(stored) == pytest.approx(centres.to_numpy())
     assert users.plays.tolist() == plays.groupby("user_id").size().tolist()
     assert users.distance.to_numpy() == pytest.approx(distances[range(len(users)), users.segment])
     assert np.mean(distances.argmin(axis=1) == users.segment) >= 0.95

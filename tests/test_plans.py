@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
 from playmart.catalog import all_queries
+from playmart.learning.recommendations import facts_before
 from playmart.model import STAGING_EVENTS
+from playmart.operators.joins import lookup
 from playmart.sources import inputs
 from playmart.sources.json_records import accepted, conform, layout_of
 from tests.support import LOG_PATHS, data_folder, settings
@@ -54,6 +57,28 @@ def test_plays_of_other_hours_are_dropped_before_the_salted_shuffle(unusual_spar
     assert any(re.match(r"hashpartitioning\(song.*Filter .*hour\(", s, re.DOTALL) for s in stages)
 
 
+def test_the_cutoff_of_the_recommendations_reaches_the_scan_despite_a_salt(unusual_spark, plan_of):
+    folder = data_folder("sf0.1")
+    events, songs = inputs.activity_log(
+        unusual_spark, folder
+    ), inputs.song_catalog(unusual_spark, folder)
+    plan = plan_of(facts_before(events.union(events).union(events), songs, date(2025, 1, 6)))
+    assert "_salt" in plan and "LessThan(ts,2025-01-06" in plan
+
+
+def test_nested_salted_lookups_scan_their_input_once(unusual_spark, plan_of):
+    rows = inputs.activity_log(unusual_spark, data_folder("sf0.001"))
+    for key in ("user_id", "session_id", "registration"):
+        rows = lookup(rows, unusual_spark.range(9).toDF(key), [key], "left", rows_per_salt=5)
+    plan = plan_of(rows, "simple")
+    assert "_salt" in plan and plan.count("FileScan") == 1
+
+
+def test_the_star_join_scans_the_log_once_for_each_of_its_tables(unusual_spark, plan_of):
+    plan = plan_of(all_queries()["star_join"](unusual_spark, data_folder("sf0.001")))
+    assert plan.count("activity_log.parquet") == 3
+
+
 def test_the_loader_parses_once_in_methods_that_the_jvm_compiles(spark, plan_of):
     lines = inputs.log_lines(spark, data_folder("sf0.001"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

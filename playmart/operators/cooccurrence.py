@@ -1,9 +1,9 @@
 """Each item's closest partners by the sets that they share: exact, for sets of every size.
 
 Pairs are counted directly only in narrow sets, where each item yields a bounded number of them.
-Wide sets are never expanded into pairs of items. Items that lie in exactly the same wide sets form
-a class, and overlaps are counted between classes. Within a class, the items in fewest sets overall
-are the most similar to any outsider, so only the first few of each class can make a top list.
+Wide sets are never expanded into pairs. The narrow pairs and a few more give each item a floor: the
+similarity that its last place has at least. Prefix, position and bitmap filters then leave only the
+pairs that could reach that floor through wide sets alone, and only those are counted exactly.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import counted_hot_keys, fits_broadcast, lookup
 from playmart.operators.ranking import top_per_group
+from playmart.operators.sequences import with_running
+from playmart.operators.similarity import bitmap, count_shared, most_shared
 from playmart.sources.scratch import materialize
 
 WIDEST_NARROW_SET = 128
@@ -29,22 +31,34 @@ def top_partners(
     `min_shared` `shared` sets. Ties go to more shared sets, then to the smaller partner.
     """
     distinct = materialize(members.select("set_id", "item").distinct())
-    totals = distinct.groupBy("item").agg(F.count("*").alias("sets"))
+    totals = materialize(distinct.groupBy("item").agg(F.count("*").alias("sets")))
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        hot = {} if fits_broadcast(totals) else counted_hot_keys(totals, ["item"], F.col("sets"))
+        frequent = lookup(pairs.where(F.col("shared") >= min_shared), totals, ["item"], hot=hot)
+        both = lookup(frequent, totals.toDF("partner", "partner_sets"), ["partner"], hot=hot)
+        scored = both.selectExpr(*_PAIR, "shared", f"{_similarity('shared')} AS similarity")
+        return top_per_group(
+            scored, ["item"], [F.desc("similarity"), F.desc("shared"), "partner"], k
+        )
+
     is_wide = F.col("count") > narrow
-    wide_sets = materialize(distinct.groupBy("set_id").count().where(is_wide).select("set_id"))
-    if wide_sets.isEmpty():
-        pairs = _narrow_pairs(distinct)
-    else:
-        pairs = _narrow_pairs(lookup(distinct, wide_sets, ["set_id"], "left_anti"))
-        in_wide = lookup(distinct, wide_sets, ["set_id"], "left_semi")
-        eligible = totals.where(F.col("sets") >= min_shared)
-        pairs = _with_wide_sets(pairs, in_wide, eligible, k, min_shared)
-
-    frequent = lookup(pairs.where(F.col("shared") >= min_shared), totals, ["item"])
-    scored = lookup(frequent, totals.toDF("partner", "partner_sets"), ["partner"]).selectExpr(
-        *_PAIR, "shared", "shared / (sets + partner_sets - shared) AS similarity"
+    wide_sets = materialize(
+        distinct.groupBy("set_id").count().where(is_wide).toDF("set_id", "width")
     )
-    return top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("shared"), "partner"], k)
+    if wide_sets.isEmpty():
+        return best_of(_narrow_pairs(distinct))
+
+    wide = _wide_members(lookup(distinct, wide_sets, ["set_id"]), totals, k)
+    pairs = _narrow_pairs(lookup(distinct, wide_sets, ["set_id"], "left_anti"))
+    known = materialize(_with_wide_sets(pairs.union(_first_guesses(wide, k)), wide))
+    floors = best_of(known).where(F.col("place") == k).selectExpr("item", "similarity AS floor")
+    rivals = _rivals(wide, materialize(floors), min_shared).join(known, _PAIR, "left_anti")
+    return best_of(known.union(_with_wide_sets(rivals.withColumn("shared", F.lit(0)), wide)))
+
+
+def _similarity(shared: str) -> str:
+    return f"{shared} / (sets + partner_sets - {shared})"
 
 
 def _narrow_pairs(members: DataFrame) -> DataFrame:
@@ -60,38 +74,56 @@ def _narrow_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_wide_sets(
-    pairs: DataFrame, members: DataFrame, totals: DataFrame, k: int, min_shared: int
-) -> DataFrame:
-    """Add the wide sets to the counts of `pairs`, and the pairs that wide sets alone can place."""
+def _wide_members(members: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+    """Each item of each wide set, with its `size` and `bits` in wide sets and the `rest` of them.
+
+    Of the items that lie in exactly the same wide sets, those in fewest sets overall are the most
+    similar to any outsider. So only the first few are `offered` as partners: one more than k,
+    because an item may meet itself among them.
+    """
     # Two sums of 64-bit hashes identify a collection of sets without gathering it anywhere.
     sums = (F.sum(F.xxhash64(F.lit(seed), "set_id").cast("decimal(28,0)")) for seed in (1, 2))
-    fingerprints = members.groupBy("item").agg(F.concat_ws(":", *sums).alias("class"))
-    classes = materialize(fingerprints.join(totals, "item"))
-
-    delegates = classes.groupBy("class").agg(F.min("item").alias("item"))
-    class_sets = lookup(members, delegates, ["item"]).select("set_id", "class")
-    partner_sets = class_sets.toDF("set_id", "partner_class")
-    overlaps = materialize(
-        lookup(class_sets, partner_sets, ["set_id"], rows_per_salt=100)
-        .groupBy("class", "partner_class")
-        .agg(F.count("*").alias("overlap"))
+    described = members.groupBy("item").agg(
+        F.count("*").alias("size"), bitmap("set_id").alias("bits"), F.struct(*sums).alias("class")
     )
+    profiles = materialize(described.join(totals, "item"))
+    first = top_per_group(profiles, ["class"], ["sets", "item"], k + 1)
+    profiles = profiles.join(first.selectExpr("item", "true AS offered"), "item", "left")
+
+    tie_break = F.xxhash64("set_id")
+    block, order = F.struct("width", F.shiftright(tie_break, 60)), [tie_break, "set_id"]
+    ordered = materialize(with_running(members, ["item"], block, order, position=(F.sum, F.lit(1))))
+    placed = lookup(ordered, profiles.drop("class"), ["item"])
+    return materialize(placed.withColumn("rest", F.expr("size - position")))
+
 
-    # One more than k, because an item may meet itself among them.
-    def first_few(rows: DataFrame, *keys: str) -> DataFrame:
-        return top_per_group(rows, keys, ["sets", "partner"], k + 1).drop("place")
-
-    of_item = classes.select("item", "class")
-    of_partner = classes.selectExpr("item AS partner", "class AS partner_class", "sets")
-    reachable = overlaps.where(F.col("overlap") >= min_shared)
-    offers = lookup(reachable, first_few(of_partner, "partner_class"), ["partner_class"])
-    best_offers = materialize(first_few(offers, "class", "overlap").select("class", "partner"))
-    extra = lookup(of_item, best_offers, ["class"]).where("item <> partner")
-
-    together = pairs.unionByName(extra.selectExpr(*_PAIR, "0 AS shared"))
-    counted = materialize(together.groupBy(_PAIR).agg(F.max("shared").alias("shared")))
-    placed = lookup(lookup(counted, of_item, ["item"], "left"), of_partner, ["partner"], "left")
-    return lookup(placed, overlaps, ["class", "partner_class"], "left").selectExpr(
-        *_PAIR, "shared + coalesce(overlap, 0) AS shared"
+def _first_guesses(wide: DataFrame, k: int) -> DataFrame:
+    """Each item with the few of each of its wide sets that lie most wholly in wide sets."""
+    likeliest = top_per_group(
+        wide, ["set_id"], [F.expr("sets / size"), F.desc("size"), "item"], k + 1
     )
+    met = lookup(wide, materialize(likeliest.selectExpr("set_id", "item AS partner")), ["set_id"])
+    return met.where("item <> partner").selectExpr(*_PAIR, "0 AS shared")
+
+
+def _rivals(wide: DataFrame, floors: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that may share enough wide sets to reach the item's `floor`."""
+    floored = lookup(wide, floors, ["item"], "left").fillna({"floor": 0})
+    asking = materialize(floored.where(f"rest + 1 >= {min_shared} AND (rest + 1) / sets >= floor"))
+    theirs = (f"{name} AS partner_{name}" for name in ("sets", "size", "rest", "bits"))
+    offers = wide.where(f"offered AND rest + 1 >= {min_shared}")
+    offers = offers.selectExpr("set_id", "item AS partner", *theirs)
+    by_bitmap = most_shared("size + partner_size", "bits", "partner_bits")
+    most = f"least(rest + 1, partner_rest + 1, {by_bitmap})"
+    may_place = f"item <> partner AND {most} >= {min_shared} AND {_similarity(most)} >= floor"
+    return lookup(
+        asking, offers, ["set_id"], rows_per_salt=100
+    ).where(may_place).select(_PAIR).distinct()
+
+
+def _with_wide_sets(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Each distinct pair, with the wide sets that it shares added to its `shared` count."""
+    counted = materialize(pairs.groupBy(_PAIR).agg(F.max("shared").alias("shared")))
+    sets_of_items = wide.selectExpr("item AS set_id", "set_id AS item", "size")
+    overlaps = count_shared(counted.select(_PAIR).toDF("small", "large"), sets_of_items)
+    return counted.union(overlaps).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))

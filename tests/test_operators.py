@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playmart.operators import joins
+from playmart.operators import cooccurrence, joins, similarity
 from playmart.operators.cooccurrence import top_partners
 from playmart.operators.edit_distance import join_within_edits
 from playmart.operators.joins import lookup, split_hot
@@ -149,10 +149,11 @@ def test_unseen_rows_are_distinct_and_nulls_compare_equal(spark):
     assert_rows(unseen(arrived, stored), [(1, 2), (None, None)])
 
 
-@pytest.mark.parametrize(("narrow", "min_shared"), [(1000, 2), (6, 2), (6, 1)])
-def test_top_partners_are_exact_whichever_sets_count_as_wide(spark, narrow, min_shared):
-    sets = random_sets(60, items=40)
-    homes = {item: {s for s, items in sets.items() if item in items} for item in range(40)}
+def top_three_by_brute_force(sets: dict[int, set], min_shared: int) -> list[tuple]:
+    homes = {
+        item: {s for s, items in sets.items() if item in items}
+        for item in set().union(*sets.values())
+    }
     expected = []
     for item, own in homes.items():
         rivals = [
@@ -160,9 +161,46 @@ def test_top_partners_are_exact_whichever_sets_count_as_wide(spark, narrow, min_
             for partner, other in homes.items()
             if partner != item and len(own & other) >= min_shared
         ]
-        for place, (similarity, shared, partner) in enumerate(sorted(rivals)[:3], 1):
-            expected.append((item, partner, -shared, -similarity, place))
-    assert_rows(top_partners(members_of(spark, sets), 3, min_shared, narrow), expected)
+        for place, (closeness, shared, partner) in enumerate(sorted(rivals)[:3], 1):
+            expected.append((item, partner, -shared, -closeness, place))
+    return expected
+
+
+@pytest.mark.parametrize(("narrow", "min_shared"), [(1000, 2), (6, 2), (6, 1)])
+def test_top_partners_are_exact_whichever_sets_count_as_wide(spark, narrow, min_shared):
+    sets = random_sets(60, items=40)
+    found = top_partners(members_of(spark, sets), 3, min_shared, narrow)
+    assert_rows(found, top_three_by_brute_force(sets, min_shared))
+
+
+def test_many_overlapping_wide_sets_leave_few_pairs_to_count(spark, monkeypatch):
+    chance, counted = random.Random(0), []
+    sets = {number: set(chance.sample(range(600), 300)) for number in range(30)}
+
+    def count_shared(pairs, members):
+        counted.append(pairs.count())
+        return similarity.count_shared(pairs, members)
+
+    monkeypatch.setattr(cooccurrence, "count_shared", count_shared)
+    assert_rows(top_partners(members_of(spark, sets), 3, 2), top_three_by_brute_force(sets, 2))
+    assert sum(counted) < 0.02 * sum(len(items) ** 2 for items in sets.values())
+
+
+def test_bands_find_nearly_all_pairs_of_many_sets_in_far_fewer_meetings(spark):
+    chance, threshold = random.Random(0), Fraction(3, 10)
+    sets = {number: {0, 1, *chance.sample(range(2, 400), 20)} for number in range(0, 1200, 2)}
+    sets |= {n + 1: {*sorted(own)[:11], *chance.sample(range(400), 11)} for n, own in sets.items()}
+    expected = {
+        (a, b, len(left & right), len(left & right) / len(left | right))
+        for (a, left), (b, right) in combinations(sorted(sets.items()), 2)
+        if 10 * len(left & right) >= 3 * len(left | right)
+    }
+    found = set(rows_of(similar_sets(members_of(spark, sets), threshold, miss_probability=0.01)))
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 500
+
+    ranked = similarity._ranked(members_of(spark, sets), 1, 100)
+    by_bands = similarity._band_meetings(ranked, threshold, 0.01).where("small <> large").count()
+    assert by_bands < 0.2 * similarity._prefix_meetings(ranked, threshold).count()
 
 
 @pytest.mark.parametrize(("threshold", "chunk"), [(Fraction(3, 10), 1000), (Fraction(1, 2), 4)])

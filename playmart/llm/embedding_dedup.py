@@ -192,15 +192,14 @@ def _encode(batches: Iterable[pa.RecordBatch], search: Search) -> Iterator[pa.Re
             has_direction = np.isfinite(units).all(axis=1)
             rows, units = rows.filter(has_direction), units[has_direction]
             codes = search.quantizer(dimensions).encode(units)
+            packed = codes._replace(signs=to_binary(codes.signs), levels=to_binary(codes.levels))
             yield pa.record_batch(
                 {
                     "id": rows["id"],
                     "dimensions": np.full(len(rows), dimensions, np.int32),
                     "digest": pa.array(digests(units), pa.binary()),
                     "keys": to_lists(search.keys(codes.signs).ravel(), [search.bands] * len(rows)),
-                    **codes._replace(
-                        signs=to_binary(codes.signs), levels=to_binary(codes.levels)
-                    )._asdict(),
+                    **packed._asdict(),
                     "label": rows["label"],
                 }
             )

@@ -101,9 +101,7 @@ class Mixture:
         # Passing the words as a lambda's argument splits the text once, not once for each span.
         partial = F.transform(F.array(words), cut_from)[0]
         mixed = F.when(F.col("cut").isNull(), text).otherwise(partial)
-        return taken.select(
-            F.col("row").withField(self.text_col, mixed).alias("row")
-        ).select("row.*")
+        return taken.withColumn("row", F.col("row").withField(self.text_col, mixed)).select("row.*")
 
 
 def mix_sources(
@@ -164,8 +162,8 @@ def _targets(sized: DataFrame, weights: Column, budget: float, max_epochs: float
     cap, everything = F.col("source_size") * float(max_epochs), Window.partitionBy()
     filling = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source_no")
     left = float(budget) * F.sum("source_size").over(everything) - sum_before(cap, filling)
-    sharing = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    levelled = sources.withColumn("level", F.try_divide(left, sharing))
+    sharing = F.sum("weight").over(everything) - sum_before(F.col("weight"), filling)
+    levelled = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(left, sharing)))
     level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
     return levelled.withColumn("target", F.least(cap, level * F.col("weight"))).drop("level")
 
@@ -188,9 +186,8 @@ def _blocks_in(words: str, block_words: int) -> str:
 def _laid_end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each document with its `first_word` in a pseudorandom order of its source."""
     figures = sources.select("origin", "source_no", "source_size", "target")
-    hot = {} if fits_broadcast(figures) else counted_hot_keys(
-        sources, ["origin"], F.col("documents")
-    )
+    sizes = F.col("documents")
+    hot = {} if fits_broadcast(figures) else counted_hot_keys(sources, ["origin"], sizes)
     numbered = lookup(sized, figures, ["origin"], hot=hot).drop("origin")
     stripe = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(STRIPES))
     return with_offsets(numbered, "source_no", stripe, ["key"], F.col("size"), "first_word")

@@ -14,7 +14,7 @@ CHUNK_BYTES = 1 << 20
 
 def chunk_bounds(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[tuple[int, int]]:
     """Ranges of rows whose `texts` add up to about `limit` bytes. No text is cut."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // limit)) + 1
     return list(pairwise([0, *cuts.tolist(), len(texts)])) if len(texts) else []
 

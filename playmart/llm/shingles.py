@@ -51,17 +51,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends."""
+    data = np.frombuffer(text, np.uint8)
+    in_word = (data != 0x20) & (data - np.uint8(0x09) > 4)
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    return edges[::2].copy(), edges[1::2].copy()
+
+
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, with A to Z in lower case, and each text's number of words."""
     buffer = b" ".join([b"", *texts, b" " * 8]).lower()
-    data = np.frombuffer(buffer, np.uint8)
-    in_word = (data != 0x20) & (data - np.uint8(0x09) > 4)
-    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T.copy()
+    starts, ends = word_bounds(buffer)
     text_ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
     counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
     # Words are read eight bytes at a time. Most need no more than their first eight.
-    eight_bytes = np.ndarray(len(data) - 7, "<u8", buffer, strides=1)
+    eight_bytes = np.ndarray(len(buffer) - 7, "<u8", buffer, strides=1)
     lengths = ends - starts
     hashes = mix(eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)

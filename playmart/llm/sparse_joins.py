@@ -18,15 +18,24 @@ from playmart.operators.joins import (
     fits_broadcast,
     lookup,
 )
+from playmart.session import estimated_bytes
 from playmart.sources.scratch import Workspace
 
 # The filter is a table of at most this many 64-bit words, which bounds its broadcast.
 FILTER_WORDS = 1 << 18
 
+# A table of this size has enough keys to set nearly every bit.
+_FULL_FILTER_BYTES = 1 << 30
+
 
 def likely_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Without a shuffle, all `rows` whose `keys` a stored `table` has, and some of the others."""
-    return rows if fits_broadcast(table) else _sifted(rows, table, keys, "left_semi")
+    return _sifted(rows, table, keys, "left_semi") if _is_worth_a_filter(table) else rows
+
+
+def surely_not_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are not `likely_in` the table."""
+    return _sifted(rows, table, keys, "left_anti") if _is_worth_a_filter(table) else rows.limit(0)
 
 
 def sparse_join(
@@ -38,12 +47,16 @@ def sparse_join(
 ) -> DataFrame:
     """Join `rows` to a stored `table` on `keys` of equal types, salting the `hot` keys of `rows`.
 
-    `how` is `inner`, `left_semi`, `left` or `left_anti`. The last two read `rows` twice.
+    `how` is `inner`, `left_semi`, `left` or `left_anti`. The last two may read `rows` twice.
     """
     joined = lookup(likely_in(rows, table, keys), table, keys, how, hot=hot or {})
-    if how in ("inner", "left_semi") or fits_broadcast(table):
+    if how in ("inner", "left_semi"):
         return joined
-    return joined.unionByName(_sifted(rows, table, keys, "left_anti"), allowMissingColumns=True)
+    return joined.unionByName(surely_not_in(rows, table, keys), allowMissingColumns=True)
+
+
+def _is_worth_a_filter(table: DataFrame) -> bool:
+    return not fits_broadcast(table) and estimated_bytes(table) < _FULL_FILTER_BYTES
 
 
 def _sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -65,7 +78,11 @@ def _six_bits(hashed: Column, shift: int) -> Column:
 
 
 def repeated(
-    space: Workspace, rows: DataFrame, keys: Sequence[str], *aggregates: Column
+    space: Workspace,
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    having: str = "group_size > 1",
 ) -> DataFrame:
     """The rows that share their `keys` with others, with `group_size` and the group's `aggregates`.
 
@@ -73,9 +90,7 @@ def repeated(
     be salted when they are joined back, so a group may be of any size. `rows` is read twice.
     """
     counted = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *aggregates)
-    groups, (largest,) = space.store_and_measure(
-        counted.where("group_size > 1"), F.max("group_size")
-    )
+    groups, (largest,) = space.store_and_measure(counted.where(having), F.max("group_size"))
     has_hot = (largest or 0) > ROWS_PER_SALT
     hot = counted_hot_keys(groups, keys, F.col("group_size")) if has_hot else {}
     return sparse_join(rows, groups, keys, hot=hot)

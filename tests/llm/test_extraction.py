@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playmart.llm.extraction import extract_main_text, source_side
+from playmart.llm.extraction import extract_main_text, fit_classifier, source_side
 from playmart.llm.html_blocks import blocks_of
 from playmart.llm.queries import page_texts
 from tests.llm.support import prose, read_table, with_clashing_columns
@@ -106,6 +106,21 @@ def test_smoothness_keeps_a_link_between_two_paragraphs(spark):
     assert_rows(extract_main_text(pages, smoothness=0), [(f"{ONE}\n{TWO}", 3, 2)])
 
 
+def test_a_fitted_classifier_is_right_on_held_out_pages_that_mislead_the_default(spark):
+    def directory(number: int) -> tuple[str, str]:
+        entries = [prose(10 * number + line, 5 + line) for line in range(2 + number % 5)]
+        listed = "".join(f"<p><a href=/>{entry}</a></p>" for entry in entries)
+        return f"<nav>{LINKS}</nav><div>{listed}</div><footer>{ONE}</footer>", "\n".join(entries)
+
+    known, held_out = (
+        table_of(spark, "html string, text string", map(directory, numbers))
+        for numbers in (range(30), range(30, 40))
+    )
+    assert_rows(extract_main_text(held_out).select("text"), [("",)] * 10)
+    found = extract_main_text(held_out, fit_classifier(known))
+    assert_rows(found.select("text"), rows_of(held_out.select("text")))
+
+
 def test_odd_rows_get_their_defined_answers(spark):
     many = [prose(n, 20) for n in range(15_000)]
     cases = [

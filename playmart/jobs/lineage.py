@@ -65,9 +65,8 @@ def load_with_lineage(warehouse: Warehouse, delivery: Delivery) -> None:
     )
     fact = F.struct(*FACT_SONGPLAYS.supplied_columns).alias("fact")
     ids = warehouse.read(FACT_SONGPLAYS).select(fact, "songplay_id")
-    with cached(
-        lookup(plays, files, SONG).select("log_file", "line_no", "song_file", fact)
-    ) as pairs:
+    matched = lookup(plays, files, SONG).select("log_file", "line_no", "song_file", fact)
+    with cached(matched) as pairs:
         warehouse.replace(FACT_SOURCES, lookup(pairs, ids, ["fact"]).select("*", "fact.*"))
 
 

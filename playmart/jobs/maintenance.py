@@ -43,15 +43,10 @@ def compact_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)
     plays = play_records(events, *PLAY).withColumnRenamed("ts", "start_time")
-    by_fact = lookup(
-        plays, song_keys(identified(songs)), SONG
-    ).groupBy(FACT_SONGPLAYS.supplied_columns)
-    first_delivered = by_fact.agg(
-        F.min("log_day").alias("log_day")
-    ).withColumn("load", daily_label("log_day"))
-    warehouse.replace(
-        FACT_SONGPLAYS, with_identity(first_delivered.hint("rebalance", "load"), "songplay_id")
-    )
+    matched = lookup(plays, song_keys(identified(songs)), SONG)
+    first = matched.groupBy(FACT_SONGPLAYS.supplied_columns).agg(F.min("log_day").alias("log_day"))
+    loads = first.withColumn("load", daily_label("log_day")).hint("rebalance", "load")
+    warehouse.replace(FACT_SONGPLAYS, with_identity(loads, FACT_SONGPLAYS.key))
 
     def loads_per_month(name: str) -> DataFrame:
         by_month = warehouse.scan(FACT_SONGPLAYS).groupBy(_MONTH)

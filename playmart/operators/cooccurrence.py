@@ -116,9 +116,8 @@ def _rivals(wide: DataFrame, floors: DataFrame, min_shared: int) -> DataFrame:
     by_bitmap = most_shared("size + partner_size", "bits", "partner_bits")
     most = f"least(rest + 1, partner_rest + 1, {by_bitmap})"
     may_place = f"item <> partner AND {most} >= {min_shared} AND {_similarity(most)} >= floor"
-    return lookup(
-        asking, offers, ["set_id"], rows_per_salt=100
-    ).where(may_place).select(_PAIR).distinct()
+    met = lookup(asking, offers, ["set_id"], rows_per_salt=100)
+    return met.where(may_place).select(_PAIR).distinct()
 
 
 def _with_wide_sets(pairs: DataFrame, wide: DataFrame) -> DataFrame:

@@ -7,9 +7,6 @@ and split in joins.
 
 from __future__ import annotations
 
-import itertools
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +18,12 @@ from playmart.operators.joins import (
     hot_keys,
     lookup,
 )
-from playmart.sources.scratch import Workspace, materialize, materialize_and_measure, release
+from playmart.sources.scratch import materialize, materialize_and_measure, release
 
 _STEPS_PER_CHECK = 8
 # Sweeps in a row without a gain that show convergence: both directions, with all and with some.
 _PATIENCE = 4
+_ROUNDING_ERROR = 1e-12
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -189,30 +187,31 @@ def _move_nodes(
     graph: DataFrame, total: float, resolution: float, tolerance: float
 ) -> DataFrame | None:
     """The `label` of each `source` at the highest modularity reached, or None if no move helps."""
-    with Workspace() as space:
-        degrees = space.store(graph.groupBy("source").agg(F.sum("weight").alias("degree")))
-        hubs = {} if fits_broadcast(degrees) else hot_keys(graph, ["source"])
-        labels, best, highest, idle = degrees.withColumn(
-            "label", F.col("source")
-        ), None, -math.inf, 0
-        for sweep in itertools.count():
-            judged, (loss, restless) = materialize_and_measure(
-                _best_labels(graph, labels, resolution / total, hubs),
-                F.sum("own_loss"),
-                F.expr("count_if(best <> label)"),
-            )
-            # Up to a constant, this is the modularity of the labels before the sweep's moves.
-            modularity = -(loss or 0) / total
-            idle = 0 if modularity > highest + tolerance else idle + 1
-            if modularity > highest:
-                judged, best, highest, is_start = best, judged, modularity, sweep == 0
-            release(*filter(None, [judged]))
-            if not restless or idle == _PATIENCE:
-                break
-            labels = _moved(best, sweep, idle)
-        if is_start:
-            space.adopt(best)
-    return None if is_start else best
+    degrees = materialize(graph.groupBy("source").agg(F.sum("weight").alias("degree")))
+    hubs = {} if fits_broadcast(degrees) else hot_keys(graph, ["source"])
+
+    def judged(labels: DataFrame) -> tuple[DataFrame, float, int]:
+        """The labels with their best moves, their modularity plus a constant, and the movers."""
+        stored, (loss, restless) = materialize_and_measure(
+            _best_labels(graph, labels, resolution / total, hubs),
+            F.sum("own_loss"),
+            F.expr("count_if(best <> label)"),
+        )
+        return stored, -(loss or 0) / total, restless
+
+    best, highest, restless = judged(degrees.withColumn("label", F.col("source")))
+    release(degrees)
+    alone, sweep, idle = best, 0, 0
+    while restless and idle < _PATIENCE:
+        tried, modularity, still_restless = judged(_moved(best, sweep, idle))
+        sweep, idle = sweep + 1, 0 if modularity > highest + tolerance else idle + 1
+        if modularity > highest + _ROUNDING_ERROR:
+            tried, best, highest, restless = best, tried, modularity, still_restless
+        release(tried)
+    if best is alone:
+        release(best)
+        return None
+    return best
 
 
 def _moved(judged: DataFrame, sweep: int, idle: int) -> DataFrame:
@@ -239,6 +238,5 @@ def _best_labels(graph: DataFrame, labels: DataFrame, penalty: float, hubs: HotK
     best = F.expr(f"min(struct(float({loss}), target <> label, target)).target AS best")
     own_loss = F.expr(f"sum({loss}) FILTER (WHERE target = label) AS own_loss")
     node = ["source", "degree", "label"]
-    return lookup(
-        options, labels.select(node), ["source"], hot=hubs
-    ).groupBy(node).agg(best, own_loss)
+    by_node = lookup(options, labels.select(node), ["source"], hot=hubs).groupBy(node)
+    return by_node.agg(best, own_loss)

@@ -32,6 +32,8 @@ FILE_ROWS = 10_000_000
 
 # Some values of a split's `part`: dates or buckets. None stands for the rows without a date.
 Parts = Collection
+# Called with some rows and "left_semi", gives the chosen ones; with "left_anti", the others.
+Selection = Callable[[DataFrame, str], DataFrame]
 
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -149,15 +151,10 @@ class Warehouse:
         loads = Counter(map(_part_of, folders))
         return self._merge(table, {name for name in folders if loads[_part_of(name)] > 1})
 
-    def delete(
-        self, table: Table, select: Callable[
-            [DataFrame, str], DataFrame
-        ], parts: Parts | None = None
-    ) -> int:
-        """Delete rows from the table or some `parts`, rewriting only the folders that hold any.
+    def delete(self, table: Table, select: Selection, parts: Parts | None = None) -> int:
+        """Delete rows from the table or some `parts`, and return their number.
 
-        `select(rows, "left_semi")` gives the rows that go, and `select(rows, "left_anti")` the
-        rest. Returns the number of rows deleted.
+        Only the folders that lose a row are rewritten.
         """
         contents = self._contents(table)
         self._erase_leftovers(table, contents)

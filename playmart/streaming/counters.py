@@ -82,13 +82,12 @@ def add_to_totals(
     parts = parts_of(table, increase)
     both = warehouse.scan(table, parts).unionByName(increase, allowMissingColumns=True)
     is_included, is_stored = F.max("batch") == batch.number, F.col("batch").isNotNull()
-    sums = (
-        F.when(
-            is_included, F.sum(F.when(is_stored, F.col(name)))
-        ).otherwise(F.sum(name)).alias(name)
-        for name in increase.columns
-        if name not in keys
-    )
+
+    def total(name: str) -> Column:
+        stored = F.sum(F.when(is_stored, F.col(name)))
+        return F.when(is_included, stored).otherwise(F.sum(name)).alias(name)
+
+    sums = (total(name) for name in increase.columns if name not in keys)
     last = F.max(F.coalesce("batch", F.lit(batch.number))).alias("batch")
     warehouse.replace(table, both.groupBy(*keys).agg(*sums, last), parts)
     return parts

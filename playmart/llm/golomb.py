@@ -18,9 +18,8 @@ def encode(values: np.ndarray) -> bytes:
     """
     gaps = np.diff(values, prepend=0)
     width = max(0, (int(values[-1]) // len(values)).bit_length() - 1)
-    remainders = np.unpackbits(
-        gaps.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"
-    )[:, :width]
+    gap_bytes = gaps.astype("<i8").view(np.uint8).reshape(-1, 8)
+    remainders = np.unpackbits(gap_bytes, axis=1, bitorder="little")[:, :width]
     stops = np.cumsum((gaps >> width) + 1) - 1
     quotients = np.zeros(stops[-1] + 1, np.uint8)
     quotients[stops] = 1

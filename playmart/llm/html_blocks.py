@@ -71,6 +71,8 @@ BLOCK_TYPE = pa.struct([(name, _ARROW_TYPES[kind]) for name, kind in get_type_hi
 
 
 class _Element:
+    """Its `box` is the nearest element that is not inline; its `container` is no paragraph."""
+
     __slots__ = (
         *("tag", "parent", "number", "depth", "box", "container", "unseen", "linked"),
         *("clutter", "article", "claimed", "core", "chars", "prose", "holds_main", "holds_title"),
@@ -117,7 +119,8 @@ def _mark_clutter(elements: list[_Element], runs: list[tuple]) -> None:
     for element in elements[1:]:
         # A form or a "sidebar-layout" around the whole article is none of its clutter, and neither
         # is the header that holds the article's own title.
-        leads = element.parent.article or 2 * element.chars > elements[0].chars
+        is_own_header = element.parent.article and element.tag in ("header", "div")
+        leads = is_own_header or 2 * element.chars > elements[0].chars
         wraps = element.holds_main or (element.holds_title and leads)
         element.clutter = element.parent.clutter or (element.clutter and not wraps)
 
@@ -153,7 +156,9 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
         nonlocal last_depth, shallowest
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
             linked = sum(len(piece.strip()) for piece, element in pieces if element.linked)
-            element = max(pieces, key=lambda entry: len(entry[0].strip()))[1]
+            # An inline element speaks for the block only if it holds all of its text.
+            holders = {element for piece, element in pieces if piece.strip()}
+            element = holders.pop() if len(holders) == 1 else pieces[0][1].box
             distance = last_depth + element.depth - 2 * min(shallowest, element.depth)
             runs.append((element, text, min(linked, len(text)), distance))
             last_depth = shallowest = element.depth

@@ -221,9 +221,8 @@ def _filled_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
 
     A source's short last block comes last in every epoch, and its last draw stops at the target.
     """
-    per_epoch, full_blocks = _blocks_in(
-        "source_size", block_words
-    ), f"source_size DIV {block_words}"
+    per_epoch = _blocks_in("source_size", block_words)
+    full_blocks = f"source_size DIV {block_words}"
     drawn = counts.withColumn(
         "draw", F.expr("explode(sequence(first_draw, first_draw + blocks - 1))")
     ).selectExpr("*", f"draw DIV {per_epoch} AS epoch", f"draw % {per_epoch} AS turn")
@@ -236,9 +235,7 @@ def _filled_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     block = F.when(F.expr(f"turn < {full_blocks}"), shuffled).otherwise(F.col("turn"))
     wanted = f"floor(target) - epoch * source_size - turn * {block_words}"
     ends = f"block * {block_words} + least({block_words}, {wanted}) AS ends"
-    slots = drawn.withColumn(
-        "slot", F.row_number().over(interleaved) - 1
-    ).withColumn("block", block)
+    slots = drawn.withColumns({"slot": F.row_number().over(interleaved) - 1, "block": block})
     return slots.selectExpr("shard", "slot", "source_no", "epoch", "block", ends)
 
 

@@ -82,7 +82,9 @@ def cheapest_band_bits(vectors: int, cosine: float, risk: float) -> int:
     """The band length with the least work for a label of so many `vectors`. 0 means one bucket."""
 
     def work(bits: int) -> float:
-        return bands_needed(bits, cosine, risk) * (_PAIRS_PER_ROW + vectors / 2 ** (bits + 1))
+        bucket = vectors / 2**bits
+        tiles = max(1, bucket / BLOCK_VECTORS)
+        return bands_needed(bits, cosine, risk) * (tiles * _PAIRS_PER_ROW + bucket / 2)
 
     return min(range(_LONGEST_BAND + 1), key=work)
 

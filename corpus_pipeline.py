@@ -18,11 +18,11 @@ from playmart.llm.packing import pack_documents
 from playmart.llm.queries import standard_mixture
 from playmart.sources.scratch import materialize, release
 
-MIN_LANGUAGE_SHARE = 0.5
+MIN_LANGUAGE_SHARE = 0.65
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of which at least half is in one language of the labelled ones.
+    """Keep the documents in which one of the labelled languages has `MIN_LANGUAGE_SHARE`.
 
     Null and empty texts and those without a letter go, as does everything if no row has a `lang`.
     Each row is judged by its text alone, so repeats and nulls in other columns change nothing.

@@ -22,6 +22,7 @@ from playmart.sources.scratch import Workspace, materialize, materialize_and_mea
 
 _SHUFFLE_ROUNDS = 24
 _DRAWS_PER_ROW = 4096
+_DRAWS_PER_TASK = 16_384
 _SHARDS_PER_STRIPE = 4096
 
 
@@ -141,8 +142,12 @@ def mix_sources(
             _with_draws(targets, block_words), F.sum("draws")
         )
         placed = materialize(_laid_end_to_end(sized, sources, seed))
-    counts = _counts_per_shard(sources, draws or 0, shard_blocks, seed)
-    slots = _filled_slots(counts, block_words, seed)
+        # A few counts unfold into many slots, which the planner cannot foresee. So their tasks are
+        # counted here, and they are stored before they are joined.
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(1, min(partitions, math.ceil((draws or 0) / _DRAWS_PER_TASK)))
+        counts = space.store(_counts_per_shard(sources, draws or 1, shard_blocks, seed, tasks))
+        slots = materialize(_filled_slots(counts, block_words, seed, tasks))
     pieces = _pieces(placed, slots, block_words)
     return Mixture(docs, key, id_col, text_col, sources, placed, pieces)
 
@@ -193,8 +198,10 @@ def _laid_end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFra
     return with_offsets(numbered, "source_no", stripe, ["key"], F.col("size"), "first_word")
 
 
-def _counts_per_shard(sources: DataFrame, draws: int, shard_blocks: int, seed: int) -> DataFrame:
-    """How many `blocks` each `shard` takes from each source, beginning with its `first_draw`.
+def _counts_per_shard(
+    sources: DataFrame, draws: int, shard_blocks: int, seed: int, tasks: int
+) -> DataFrame:
+    """How many `blocks` each `shard` takes from each source.
 
     The counts are multinomial, given that every source must meet its target: all draws go into one
     urn, and each shard takes the next `shard_blocks` of them.
@@ -202,30 +209,29 @@ def _counts_per_shard(sources: DataFrame, draws: int, shard_blocks: int, seed: i
     batches = sources.where("draws > 0").withColumn(
         "batch", F.expr(f"explode(sequence(0, draws - 1, {_DRAWS_PER_ROW}))")
     )
-    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(partitions, math.ceil(draws / _DRAWS_PER_ROW)))
     tickets = batches.repartition(tasks, "source_no", "batch").withColumn(
         "ticket", F.expr(f"explode(sequence(batch, least(batch + {_DRAWS_PER_ROW}, draws) - 1))")
     )
-    turn = permuted(F.col("earlier_draws") + F.col("ticket"), F.lit(max(draws, 1)), F.lit(seed))
+    turn = permuted(F.col("earlier_draws") + F.col("ticket"), F.lit(draws), F.lit(seed))
     shard = F.floor(turn / shard_blocks).alias("shard")
-    counts = tickets.groupBy("source_no", "source_size", "target", shard).agg(
-        F.count("*").alias("blocks")
-    )
-    stripe = F.floor(F.col("shard") / _SHARDS_PER_STRIPE)
-    return with_offsets(counts, "source_no", stripe, ["shard"], F.col("blocks"), "first_draw")
+    by_shard = tickets.groupBy("source_no", "source_size", "target", shard)
+    return by_shard.agg(F.count("*").alias("blocks"))
 
 
-def _filled_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _filled_slots(counts: DataFrame, block_words: int, seed: int, tasks: int) -> DataFrame:
     """The `block` in each `slot` of each shard, and where it `ends` in its source.
 
     A source's short last block comes last in every epoch, and its last draw stops at the target.
     """
     per_epoch = _blocks_in("source_size", block_words)
     full_blocks = f"source_size DIV {block_words}"
-    drawn = counts.withColumn(
-        "draw", F.expr("explode(sequence(first_draw, first_draw + blocks - 1))")
-    ).selectExpr("*", f"draw DIV {per_epoch} AS epoch", f"draw % {per_epoch} AS turn")
+    stripe = F.floor(F.col("shard") / _SHARDS_PER_STRIPE)
+    drawn = (
+        with_offsets(counts, "source_no", stripe, ["shard"], F.col("blocks"), "first_draw")
+        .repartition(tasks, "shard")
+        .selectExpr("*", "explode(sequence(first_draw, first_draw + blocks - 1)) AS draw")
+        .selectExpr("*", f"draw DIV {per_epoch} AS epoch", f"draw % {per_epoch} AS turn")
+    )
     interleaved = Window.partitionBy("shard").orderBy(
         F.xxhash64("source_no", "draw", F.lit(seed)), "source_no", "draw"
     )

@@ -25,6 +25,8 @@ from playmart.sources.scratch import materialize
 # The index has a row for each template word and band, and is broadcast.
 MAX_TEMPLATE_WORDS = 200_000
 
+_TEMPLATES = """template int, license string, text string, may_lack int, least_shared int,
+    bands array<int>"""
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 # From this similarity on, bands of two hashes are affordable. They collide far less by chance.
 _TWO_ROW_SIMILARITY = 0.5
@@ -53,8 +55,8 @@ class Scan:
         """How many of its shingles a matching passage may lack."""
         return 0 if length < self.notice_length else length - math.ceil(self.containment * length)
 
-    def least_similarity(self, length: int) -> float:
-        """The Jaccard similarity that some window of any match has with a window of its template.
+    def least_shared(self, length: int) -> int:
+        """How many shingles some window of any match shares with a window of its template.
 
         Windows that lie wholly inside a match share its flaws among them. A template too short for
         that is overlapped by some window at least as much as in the worst alignment.
@@ -68,6 +70,11 @@ class Scan:
             shared = overlap - self.may_lack(length)
         if shared < 1:
             raise ValueError(f"a match of {length} shingles need not share any with a window")
+        return shared
+
+    def least_similarity(self, length: int) -> float:
+        """The Jaccard similarity of two windows with `least_shared` shingles."""
+        shared = self.least_shared(length)
         return shared / (self.window + min(length, self.window) - shared)
 
     def bands(self, length: int) -> list[int]:
@@ -103,9 +110,12 @@ def find_licenses(
     texts = docs.select(key, _words(text_or_empty(text_col)).alias("words"))
 
     probes = _banded_windows(texts, scan, scan.stride, F.lit(bands))
+    # One everyday shingle can fill a band by itself. Such collisions are dismissed on the spot.
+    in_window = sum(F.array_contains("shingles", F.col(own)).cast("int") for own in _members(scan))
     collisions = probes.join(F.broadcast(_index(known, scan)), "bucket")
+    collisions = collisions.where(in_window >= F.col("least_shared"))
     # Collisions that point at about the same place give the same region, which is verified once.
-    first = "greatest(0, int(floor((position - place) / slack) - 1) * slack - slack)"
+    first = "greatest(0, int(floor((position - place) / slack) - 2) * slack)"
     regions = collisions.selectExpr(
         "key", "template", f"{first} AS first", f"slice(words, {first} + 1, reach) AS words"
     ).distinct()
@@ -142,14 +152,18 @@ def _template_table(
         raise ValueError(f"templates need a shingle each, and {MAX_TEMPLATE_WORDS} words at most")
     lengths = [size - scan.shingle_words + 1 for size in sizes]
     rows = [
-        (number, *template, scan.may_lack(length), scan.bands(length))
+        (number, *template, scan.may_lack(length), scan.least_shared(length), scan.bands(length))
         for number, (template, length) in enumerate(zip(templates, lengths))
     ]
-    schema = "template int, license string, text string, may_lack int, bands array<int>"
-    known = small_frame(spark, rows, schema).withColumn("words", _words(F.col("text")))
+    known = small_frame(spark, rows, _TEMPLATES).withColumn("words", _words(F.col("text")))
     return known.drop("text"), sorted({band for row in rows for band in row[-1]})
 
 
+def _members(scan: Scan) -> list[str]:
+    """The columns that hold the hashes of a window's shingles."""
+    return [f"shingle_{offset}" for offset in range(scan.window)]
+
+
 def _banded_windows(texts: DataFrame, scan: Scan, stride: int, bands: Column) -> DataFrame:
     """A row for each window of `words` and each of `bands`, with its `position` and `bucket`.
 
@@ -165,7 +179,7 @@ def _banded_windows(texts: DataFrame, scan: Scan, stride: int, bands: Column) ->
         start = F.least(F.col("position") + offset, last)
         return F.hash(*(F.get("words", start + word) for word in range(scan.shingle_words)))
 
-    members = {f"shingle_{offset}": shingle(offset) for offset in range(scan.window)}
+    members = {name: shingle(offset) for offset, name in enumerate(_members(scan))}
     banded = windows.withColumns(members).withColumn("band", F.explode(bands))
 
     def least_hash(seed: Column) -> Column:
@@ -174,24 +188,22 @@ def _banded_windows(texts: DataFrame, scan: Scan, stride: int, bands: Column) ->
     seeded = banded.withColumn("seed", F.hash("band"))
     second = F.when(F.col("band").bitwiseAND(1) == 1, least_hash(F.bitwise_not("seed")))
     bucket = F.xxhash64("band", least_hash(F.col("seed")), second)
-    return seeded.withColumn("bucket", bucket).drop("band", "seed", *members)
+    return seeded.withColumn("bucket", bucket).drop("band", "seed")
 
 
 def _index(known: DataFrame, scan: Scan) -> DataFrame:
-    """Each `bucket` of each template with the `place` of its window, rounded down to the `slack`.
+    """Each `bucket` of each template, with the `shingles` and rough `place` of its windows.
 
     A region of `reach` words holds the template with `slack` to spare on both sides, however the
     place and the region's start were rounded.
     """
     sized = known.withColumn("slack", F.col("may_lack") + 2)
+    place = F.expr(f"position - position % slack + {scan.window} AS place")
+    reach = F.expr(f"size(words) + 4 * slack + {2 * scan.window} AS reach")
     return (
         _banded_windows(sized, scan, 1, F.col("bands"))
-        .selectExpr(
-            *("bucket", "template", "slack", "position - position % slack AS place"),
-            f"size(words) + 4 * slack + {2 * scan.window} AS reach",
-        )
-        .withColumn("place", F.col("place") + scan.window)
-        .distinct()
+        .groupBy("bucket", "template", "least_shared", "slack", place, reach)
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.array(_members(scan))))).alias("shingles"))
     )
 
 

@@ -8,6 +8,7 @@ points at a region of the document, and exact containment of the template's shin
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Sequence
@@ -19,14 +20,13 @@ from pyspark.sql import functions as F
 from playmart.llm.corpus import text_or_empty
 from playmart.llm.license_templates import TEMPLATES, Template
 from playmart.llm.sparse_joins import sparse_join
-from playmart.session import small_frame
 from playmart.sources.scratch import materialize
 
 # The index has a row for each template word and band, and is broadcast.
 MAX_TEMPLATE_WORDS = 200_000
 
-_TEMPLATES = """template int, license string, text string, may_lack int, least_shared int,
-    bands array<int>"""
+_TEMPLATES = """array<struct<template: int, license: string, text: string, may_lack: int,
+    least_shared: int, bands: array<int>>>"""
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 # From this similarity on, bands of two hashes are affordable. They collide far less by chance.
 _TWO_ROW_SIMILARITY = 0.5
@@ -152,11 +152,19 @@ def _template_table(
         raise ValueError(f"templates need a shingle each, and {MAX_TEMPLATE_WORDS} words at most")
     lengths = [size - scan.shingle_words + 1 for size in sizes]
     rows = [
-        (number, *template, scan.may_lack(length), scan.least_shared(length), scan.bands(length))
+        {
+            "template": number,
+            **template._asdict(),
+            "may_lack": scan.may_lack(length),
+            "least_shared": scan.least_shared(length),
+            "bands": scan.bands(length),
+        }
         for number, (template, length) in enumerate(zip(templates, lengths))
     ]
-    known = small_frame(spark, rows, _TEMPLATES).withColumn("words", _words(F.col("text")))
-    return known.drop("text"), sorted({band for row in rows for band in row[-1]})
+    listed = F.from_json(F.lit(json.dumps(rows)), _TEMPLATES)
+    known = spark.range(1, numPartitions=1).select(F.inline(listed))
+    worded = known.withColumn("words", _words(F.col("text"))).drop("text")
+    return worded, sorted({band for row in rows for band in row["bands"]})
 
 
 def _members(scan: Scan) -> list[str]:

@@ -36,6 +36,7 @@ Parts = Collection
 Selection = Callable[[DataFrame, str], DataFrame]
 
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+_FOLDER = re.compile(r"(?:\w+=[\w+-]+/)*load=[\w+-]+\.[\w-]+")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Part of the name of every folder that this process writes.
 _THIS_RUN = uuid.uuid4().hex[:12]
@@ -66,6 +67,11 @@ class _Contents:
     superseded: list[str] = field(default_factory=list)
     begun: str | None = None
 
+    def __post_init__(self) -> None:
+        names = [*self.folders, *self.superseded, f"load={BASE_LOAD}.{self.begun}"]
+        if not all(map(_FOLDER.fullmatch, names)):
+            raise ValueError("a table's note names a folder that no write can have made")
+
 
 class Warehouse:
     """The tables under one location. Whatever else lies there is left alone."""

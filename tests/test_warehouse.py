@@ -146,6 +146,9 @@ def test_names_and_labels_cannot_leave_the_warehouse(warehouse, rows):
         Table("../outside", PLAIN.fields)
     with pytest.raises(ValueError):
         warehouse.append(PLAIN, rows, "../outside")
+    warehouse.write_note(PLAIN, "contents0", {"version": 2, "superseded": ["../../outside"]})
+    with pytest.raises(ValueError):
+        warehouse.append(PLAIN, rows)
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark, tmp_path):

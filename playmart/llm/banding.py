@@ -27,7 +27,7 @@ from playmart.llm.sparse_joins import repeated, sparse_join
 from playmart.llm.tiles import in_tiles, map_tiles
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import counted_hot_keys, lookup
-from playmart.sources.scratch import Workspace
+from playmart.sources.scratch import Workspace, lean_workspace
 
 BLOCK_ITEMS = 512
 
@@ -51,7 +51,7 @@ def near_duplicate_components(
     a `sketch` if there is a `screen`. `fetch_texts` gives the `id` and binary `text` of the items
     whose ids a stored table holds. The result is a materialized table.
     """
-    with Workspace() as space:
+    with lean_workspace(items.sparkSession) as space:
 
         def links_among(seats: DataFrame) -> DataFrame:
             seats = space.store(seats.select("tile", "id", "component").distinct())

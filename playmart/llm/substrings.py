@@ -10,7 +10,6 @@ too. They need no bands, since they count only when they are equal.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -18,14 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playmart.llm import shingles
 from playmart.llm.banding import BLOCK_ITEMS, near_duplicate_components
 from playmart.llm.batches import chunks, ranges, to_lists
-from playmart.llm.corpus import SPACE, WORD, utf8
+from playmart.llm.corpus import utf8
 from playmart.llm.shingles import Similarity
-from playmart.llm.sparse_joins import likely_in, repeated, sparse_join
-from playmart.sources.scratch import Workspace, materialize
+from playmart.llm.sparse_joins import likely_in, repeated, sparse_join, surely_not_in
+from playmart.sources.scratch import Workspace, lean_workspace, materialize
 
 # A paragraph at the threshold is missed once in 500 times, and one at 0.85 once in 280,000.
 PARAGRAPH_SIMILARITY = Similarity(band_rows=4, miss_probability=2e-3)
@@ -33,8 +34,9 @@ PARAGRAPH_SIMILARITY = Similarity(band_rows=4, miss_probability=2e-3)
 WINDOW_SPACING = 15
 
 _ANCHOR_WORDS = 5
-_UNITS = """doc bigint, windows array<struct<hash: bigint, start: int>>, paragraphs array<struct<
-    line: int, start: int, words: int, size: int, digest: binary, bands: array<bigint>>>"""
+_UNITS = """doc bigint, windows array<struct<hash: bigint, start: int>>,
+    line int, start int, words int, size int, digest binary, bands array<bigint>"""
+_CLEANED = "id bigint, text binary, repeated_words bigint, removed_words bigint"
 
 
 def find_repeated_passages(
@@ -60,16 +62,13 @@ def find_repeated_passages(
         raise ValueError("a passage must be at least as long as a shingle")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), utf8(text_col).alias("text"))
     texts = texts.where("doc IS NOT NULL")
-    cut_up = partial(_units, min_words=min_words, similarity=similarity)
-    with Workspace() as space:
-        # Paragraphs are numbered as they are stored. One more row holds a text's windows.
-        rows = texts.mapInArrow(cut_up, _UNITS).selectExpr(
-            "doc", "windows", "inline(array_append(paragraphs, NULL))"
-        )
-        windows = F.when(F.col("line").isNull(), F.col("windows"))
-        units = space.store(
-            rows.withColumns({"windows": windows, "id": F.monotonically_increasing_id()})
+    schema = to_arrow_schema(StructType.fromDDL(_UNITS))
+    cut_up = partial(_units, min_words=min_words, similarity=similarity, schema=schema)
+    with lean_workspace(docs.sparkSession) as space:
+        numbered = texts.mapInArrow(cut_up, _UNITS).withColumn(
+            "id", F.monotonically_increasing_id()
         )
+        units = space.store(numbered)
         paragraphs = units.where("line IS NOT NULL")
         components = near_duplicate_components(
             paragraphs.select("id", "size", "digest", "bands"),
@@ -78,10 +77,14 @@ def find_repeated_passages(
             block_items=block_items,
         )
         roots = components.selectExpr("component AS node", "component").distinct()
-        classes = space.store(space.adopt(components).union(roots).toDF("id", "hash"))
-        similar = sparse_join(paragraphs.select("id", "doc", "start", "words"), classes, ["id"])
-        equal = units.selectExpr("doc", "inline(windows)", f"{min_words} AS words")
-        passages = _shared(space, space.store(similar)).union(_shared(space, equal))
+        classes = space.adopt(components).union(roots).toDF("id", "component")
+        similar = sparse_join(paragraphs, classes, ["id"])
+        compared = similar.selectExpr("doc", "xxhash64(component) AS hash", "start", "words").union(
+            units.selectExpr("doc", "inline(windows)", str(min_words))
+        )
+        first, last = F.min("doc").alias("first_id"), F.max("doc").alias("last_id")
+        shared = repeated(space, compared, ["hash"], first, last, having="first_id < last_id")
+        passages = shared.selectExpr("doc", "start", "start + words AS end", "first_id")
         return materialize(passages.withColumnRenamed("doc", id_col))
 
 
@@ -99,19 +102,11 @@ def remove_repeated_passages(
         passages.groupBy(F.col(id_col).alias("id")).agg(F.collect_set(span).alias("spans"))
     )
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    touched = sparse_join(texts.withColumn("text", utf8("text")), spans, ["id"]).mapInArrow(
-        _without_spans, "id bigint, text binary, repeated_words bigint, removed_words bigint"
-    )
-    untouched = sparse_join(texts, spans, ["id"], "left_anti").selectExpr("id", "text", "0L", "0L")
-    cleaned = touched.withColumn("text", F.col("text").cast("string")).union(untouched)
-    return cleaned.toDF(id_col, text_col, "repeated_words", "removed_words")
-
-
-def _shared(space: Workspace, units: DataFrame) -> DataFrame:
-    """The units whose `hash` occurs in more than one document."""
-    first, last = F.min("doc").alias("first_id"), F.max("doc").alias("last_id")
-    shared = repeated(space, units, ["hash"], first, last).where("first_id < last_id")
-    return shared.selectExpr("doc", "start", "start + words AS end", "first_id")
+    suspects = likely_in(texts, spans, ["id"]).selectExpr("id", "binary(text) AS text")
+    cleaned = suspects.join(spans, "id", "left").mapInArrow(_without_spans, _CLEANED)
+    untouched = surely_not_in(texts, spans, ["id"]).selectExpr("id", "text", "0L", "0L")
+    together = cleaned.withColumn("text", F.col("text").cast("string")).union(untouched)
+    return together.toDF(id_col, text_col, "repeated_words", "removed_words")
 
 
 def _paragraph_texts(
@@ -127,9 +122,14 @@ def _paragraph_texts(
 
 
 def _units(
-    batches: Iterable[pa.RecordBatch], min_words: int, similarity: Similarity
+    batches: Iterable[pa.RecordBatch], min_words: int, similarity: Similarity, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's `windows` and `paragraphs`."""
+    """One row with the `windows` of each document, and one with the `bands` of each paragraph."""
+
+    def rows(**columns) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(len(columns["doc"]), field.type) for field in schema}
+        return pa.record_batch(nulls | columns, schema=schema)
+
     for chunk in chunks(batches, "text"):
         texts = [text.split(b"\n") for text in chunk["text"].to_pylist()]
         hashes, words = shingles.word_hashes([line for lines in texts for line in lines])
@@ -137,31 +137,27 @@ def _units(
         line_starts = np.r_[0, np.cumsum(words)]
         doc_starts = line_starts[first_line]
 
-        def by_document(starts: np.ndarray, names: list[str], **fields) -> pa.Array:
-            doc = np.searchsorted(doc_starts, starts, side="right") - 1
-            fields["start"] = np.int32(starts - doc_starts[doc])
-            records = pa.StructArray.from_arrays([fields[name] for name in names], names)
-            return to_lists(records, np.bincount(doc, minlength=len(texts)))
-
         starts = picked_windows(hashes, doc_starts, min_words)
-        window_hashes = shingles.run_hashes(hashes, starts, min_words).view(np.int64)
-        windows = by_document(starts, ["hash", "start"], hash=window_hashes)
+        doc = np.searchsorted(doc_starts, starts, side="right") - 1
+        hashed = shingles.run_hashes(hashes, starts, min_words).view(np.int64)
+        placed = (starts - doc_starts[doc]).astype(np.int32)
+        windows = pa.StructArray.from_arrays([hashed, placed], ["hash", "start"])
+        counts = np.bincount(doc, minlength=len(texts))
+        yield rows(doc=chunk["doc"], windows=to_lists(windows, counts))
 
         long = np.flatnonzero(words >= min_words)
-        sets = shingles.shingle_sets(
-            hashes, line_starts[long], words[long], similarity.shingle_words
-        )
+        doc, starts = np.searchsorted(first_line, long, side="right") - 1, line_starts[long]
+        sets = shingles.shingle_sets(hashes, starts, words[long], similarity.shingle_words)
         keys = shingles.band_keys(shingles.minhash(sets, similarity.samples), similarity.band_rows)
-        paragraphs = by_document(
-            line_starts[long],
-            ["line", "start", "words", "size", "digest", "bands"],
-            line=np.int32(long - first_line[np.searchsorted(first_line, long, side="right") - 1]),
-            words=np.int32(words[long]),
-            size=np.array([len(values) for values in sets], np.int32),
-            digest=pa.array(shingles.digests(sets), pa.binary()),
+        yield rows(
+            doc=chunk["doc"].take(doc),
+            line=long - first_line[doc],
+            start=starts - doc_starts[doc],
+            words=words[long],
+            size=[len(values) for values in sets],
+            digest=shingles.digests(sets),
             bands=to_lists(keys.ravel(), [similarity.bands] * len(sets)),
         )
-        yield pa.record_batch({"doc": chunk["doc"], "windows": windows, "paragraphs": paragraphs})
 
 
 def picked_windows(hashes: np.ndarray, doc_starts: np.ndarray, length: int) -> np.ndarray:
@@ -188,22 +184,32 @@ def picked_windows(hashes: np.ndarray, doc_starts: np.ndarray, length: int) -> n
 
 def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
-        cut = map(_cut, chunk["text"].to_pylist(), chunk["spans"].to_pylist())
-        columns = dict(zip(("text", "repeated_words", "removed_words"), map(list, zip(*cut))))
-        yield pa.record_batch({"id": chunk["id"], **columns})
+        fields = (field.cast(pa.int32()).to_numpy() for field in chunk["spans"].flatten().flatten())
+        counts = chunk["spans"].value_lengths().fill_null(0).to_numpy()
+        spans = np.split(np.column_stack(list(fields)), np.cumsum(counts)[:-1])
+        texts, repeated_words, removed_words = zip(*map(_cut, chunk["text"].to_pylist(), spans))
+        yield pa.record_batch(
+            [chunk["id"], pa.array(texts, pa.binary()), repeated_words, removed_words],
+            ["id", "text", "repeated_words", "removed_words"],
+        )
 
 
-def _cut(text: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
+def _cut(text: bytes | None, spans: np.ndarray) -> tuple[bytes | None, int, int]:
     """The text without the spans that go, and the words in all spans and in those."""
-    words = re.findall(f"{WORD}{SPACE}*".encode(), text)
-    is_repeated, goes = np.zeros((2, len(words)), bool)
-    for span in spans:
-        is_repeated[span["start"] : span["end"]] = True
-        goes[span["start"] : span["end"]] |= span["goes"]
-    kept, resume = bytearray(text[: len(text) - len(text.lstrip())]), 0
-    for start, end in np.flatnonzero(np.diff(goes, prepend=False, append=False)).reshape(-1, 2):
-        kept += b"".join(words[resume:start])
-        if b"\n" in b"".join(words[start:end]) and kept[kept.rfind(b"\n") + 1 :].strip():
+    if not (text and len(spans)):
+        return text, 0, 0
+    word_starts = np.append(shingles.word_bounds(text)[0], len(text))
+
+    def covered(spans: np.ndarray) -> np.ndarray:
+        bounds = np.minimum(spans[:, :2], len(word_starts) - 1).T
+        opened, closed = (np.bincount(ends, minlength=len(word_starts)) for ends in bounds)
+        return np.cumsum(opened - closed) > 0
+
+    goes = covered(spans[spans[:, 2] == 1])
+    kept, resume = bytearray(), 0
+    for start, end in word_starts[np.diff(goes, prepend=False)].reshape(-1, 2).tolist():
+        kept += text[resume:start]
+        if b"\n" in text[start:end] and kept[kept.rfind(b"\n") + 1 :].strip():
             kept[-1:] = b"\n"
         resume = end
-    return bytes(kept) + b"".join(words[resume:]), int(is_repeated.sum()), int(goes.sum())
+    return bytes(kept) + text[resume:], int(covered(spans).sum()), int(goes.sum())

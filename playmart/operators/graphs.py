@@ -18,7 +18,7 @@ from playmart.operators.joins import (
     hot_keys,
     lookup,
 )
-from playmart.sources.scratch import materialize, materialize_and_measure, release
+from playmart.sources.scratch import in_few_files, materialize, materialize_and_measure, release
 
 _STEPS_PER_CHECK = 8
 # Sweeps in a row without a gain that show convergence: both directions, with all and with some.
@@ -40,17 +40,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     done when a node that points down has no other link. The result is a materialized table.
     """
     down = edges.selectExpr("greatest(source, target)", "least(source, target)")
-    links = materialize(down.toDF("node", "component").where("node <> component").distinct())
+    down = down.toDF("node", "component").where("node <> component").distinct()
+    links = materialize(in_few_files(down))
     while True:
         pointers, (unsettled, widest) = materialize_and_measure(
-            _pointers(links), F.expr("count_if(lowest IS NOT NULL AND degree > 1)"), F.max("degree")
+            in_few_files(_pointers(links)),
+            F.expr("count_if(lowest IS NOT NULL AND degree > 1)"),
+            F.max("degree"),
         )
         if not unsettled:
             release(pointers)
             return links
         has_hubs = widest > ROWS_PER_SALT
         hubs = counted_hot_keys(pointers, ["node"], F.col("degree")) if has_hubs else {}
-        longer, links = links, materialize(_shortened(links, pointers, hubs))
+        longer, links = links, materialize(in_few_files(_shortened(links, pointers, hubs)))
         release(longer, pointers)
 
 

@@ -67,6 +67,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that `rows` is computed from."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over the cores before costly work on each row.
 

@@ -10,8 +10,11 @@ from weakref import WeakKeyDictionary
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playmart.session import input_bytes
 from playmart.sources.filesystem import OwnFolder
 
+_FILES_PER_CORE = 16
+_SMALL_BYTES_PER_CORE = 32 << 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
@@ -55,6 +58,18 @@ def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFra
     return stored, [values[name] for name in names]
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep the result of small tables from being stored as one tiny file per shuffle partition.
+
+    This matters in a session that is set up for far larger tables, and in long chains of steps.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= _FILES_PER_CORE * cores:
+        return rows
+    return rows.repartition(cores) if input_bytes(rows) < _SMALL_BYTES_PER_CORE * cores else rows
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned. Any other DataFrame is left alone."""
     for table in tables:
@@ -75,10 +90,10 @@ class Workspace:
         release(*self._tables)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        return self.adopt(materialize(rows))
+        return self.adopt(materialize(in_few_files(rows)))
 
     def store_and_measure(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
-        stored, values = materialize_and_measure(rows, *measures)
+        stored, values = materialize_and_measure(in_few_files(rows), *measures)
         return self.adopt(stored), values
 
     def adopt(self, stored: DataFrame) -> DataFrame:

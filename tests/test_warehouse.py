@@ -160,3 +160,12 @@ def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark, tmp_path
         assert files_under(str(tmp_path))
     assert not list(tmp_path.iterdir())
     assert Path(scratch_folder(session, "test").removeprefix("file:")).parent == tmp_path
+
+
+def test_a_small_scratch_table_has_few_files_however_many_partitions_there_are(spark):
+    partitions = 20 * spark.sparkContext.defaultParallelism
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    with materialized(session.range(5000).selectExpr("id % 4000").distinct()) as stored:
+        assert stored.count() == 4000 and len(stored.inputFiles()) <= partitions / 20

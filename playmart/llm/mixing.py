@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from playmart.llm.corpus import SPACE, WORD, word_count
 from playmart.llm.offsets import STRIPES, sum_before, with_offsets
 from playmart.operators.joins import counted_hot_keys, fits_broadcast, lookup
+from playmart.operators.repeats import digest
 from playmart.sources.scratch import Workspace, materialize, materialize_and_measure
 
 _SHUFFLE_ROUNDS = 24
@@ -54,7 +55,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A planned mix. A document's `key` is its `id` together with a hash of its source and text."""
+    """A planned mix. A document's `key` is its `id` with a hash of its id, source and text."""
 
     docs: DataFrame
     key: Column
@@ -89,8 +90,13 @@ class Mixture:
         epochs = self.pieces.groupBy("key", "first_word", "size", "epoch").agg(
             F.when(F.sum("length") < F.col("size"), F.sort_array(F.collect_list(span))).alias("cut")
         )
+        # Repeated rows are told apart within the join's own partitions, so texts move only once.
         rows = self.docs.select(self.key.alias("key"), F.struct("*").alias("row"))
-        taken = rows.repartition("key").dropDuplicates(["key"]).join(epochs, "key")
+        rows = rows.select("key.*", "row").repartition("content")
+        copy = F.row_number().over(Window.partitionBy("content", "id").orderBy("id"))
+        distinct = rows.withColumn("copy", copy).where("copy = 1")
+        same_row = F.expr("content = key.content AND coalesce(id = key.id, true)")
+        taken = distinct.join(epochs, same_row)
 
         text = F.col("row")[self.text_col]
         words = F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
@@ -128,7 +134,8 @@ def mix_sources(
     """
     if min(budget, max_epochs) < 0 or min(block_words, shard_blocks) < 1:
         raise ValueError("budget and epochs must not be negative, and sizes must be positive")
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(source_col, text_col).alias("content"))
+    content = digest([id_col, source_col, text_col])
+    key = F.struct(F.col(id_col).alias("id"), content.alias("content"))
     # A struct that holds a null is equal to itself in a join.
     origin = F.struct(F.col(source_col).alias("name"))
     with Workspace() as space:

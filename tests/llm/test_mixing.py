@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -124,6 +125,12 @@ def test_an_epoch_repeats_no_word_and_only_the_seed_changes_it(spark, unusual_sp
     assert taken == words_taken(unusual_spark, corpus[::-1], 0) != words_taken(spark, corpus, 1)
 
 
+def test_texts_are_shuffled_only_once(unusual_spark, corpus, capsys):
+    mix_sources(table_of(unusual_spark, SCHEMA, corpus), F.lit(1)).texts().explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixture = mix_sources(table_of(spark, SCHEMA, []), F.lit(1))
     assert rows_of(mixture.usage()) == rows_of(mixture.texts()) == []

@@ -24,7 +24,7 @@ from playmart.llm.tokens import encoder_for
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 2 << 20
 _PIECES_PER_BATCH = 2048
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in "id start length doc_tokens sequence_id offset".split()]

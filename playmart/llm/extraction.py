@@ -8,75 +8,18 @@ A maximum flow then finds the cheapest labelling of the whole page (Greig et al.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from playmart.llm.batches import chunks
+from playmart.llm.block_classifier import BlockClassifier, parsed
 from playmart.llm.corpus import utf8
-from playmart.llm.html_blocks import BLOCK_TYPE, blocks_of
-from playmart.sources.scratch import materialized
 
 _EXTRACTED = "text string, n_blocks bigint, n_content_blocks bigint"
-# Phrases that are typical of legal and cookie notices and of advert labels.
-_NOTICE = r"(?iu)©|all rights reserved|uses? cookies|privacy policy|^(advertisement|sponsored)\b"
-_PROSE_WORDS = 60
-
-
-@dataclass(frozen=True)
-class BlockClassifier:
-    """What each feature adds to a block's log odds of being content.
-
-    The defaults are set by hand and suit most sites. `fit_classifier` learns others.
-    """
-
-    bias: float = -2.8
-    doublings_of_words: float = 0.6
-    link_share: float = -7.0
-    is_heading: float = 2.0
-    is_notice: float = -3.0
-    in_clutter: float = -20.0
-    in_article: float = 3.0
-    # The page marks an article, and the block is not in it.
-    outside_article: float = -4.0
-    # The core is the element that directly holds the most prose.
-    in_core: float = 2.8
-
-    def log_odds(self, features: dict[str, Column]) -> Column:
-        return sum((getattr(self, name) * value for name, value in features.items()), self.bias)
-
-
-def fit_classifier(
-    pages: DataFrame, html_col: str = "html", text_col: str = "text", regularization: float = 1e-3
-) -> BlockClassifier:
-    """Learn the weights by logistic regression, from all blocks of pages whose main text is known.
-
-    A block is content if it is a line of that text. Pages whose text is null are left out.
-    """
-    known = pages.select(F.col(text_col).alias("text"), utf8(html_col).alias("html")).dropna()
-    names = [field.name for field in fields(BlockClassifier)][1:]
-    vectors = _per_block(lambda features: F.array(*(features[name] for name in names)))
-    blocks = _parsed(known).select(
-        F.split("text", "\n").alias("lines"),
-        F.inline(F.arrays_zip(F.col("blocks.text").alias("text"), vectors.alias("vector"))),
-    )
-    examples = blocks.select(
-        F.array_contains("lines", F.col("text")).cast("double").alias("label"),
-        array_to_vector("vector").alias("features"),
-    )
-    with materialized(examples) as examples:
-        if examples.select("label").distinct().count() < 2:
-            raise ValueError("the pages must have both content and other blocks")
-        model = LogisticRegression(regParam=regularization).fit(examples)
-    return BlockClassifier(model.intercept, *map(float, model.coefficients))
 
 
 def extract_main_text(
@@ -99,7 +42,7 @@ def extract_main_text(
     carried = [F.col(f"`{name}`").alias(f"carried_{number}") for number, name in enumerate(others)]
     page = pages.select(*carried, utf8(html_col).alias("html"))
     passing = page.drop("html").schema.fields
-    scored = _parsed(page).withColumn("odds", _per_block(classifier.log_odds))
+    scored = parsed(page).withColumn("odds", classifier.log_odds())
     extracted = scored.mapInArrow(
         partial(_keep_content, smoothness=smoothness),
         StructType(passing + StructType.fromDDL(_EXTRACTED).fields),
@@ -107,40 +50,6 @@ def extract_main_text(
     return extracted.toDF(*others, "text", "n_blocks", "n_content_blocks")
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    """The pages with their `blocks` in place of their last column, `html`."""
-    blocks = StructField("blocks", from_arrow_type(pa.list_(BLOCK_TYPE)))
-    return pages.mapInArrow(_parse, StructType([*pages.drop("html").schema, blocks]))
-
-
-def _per_block(compute: Callable[[dict[str, Column]], Column]) -> Column:
-    """What `compute` makes of the features of each of a page's `blocks`."""
-
-    def features(block: Column, has_article: Column) -> dict[str, Column]:
-        is_short = block.words < _PROSE_WORDS
-        values = {
-            "doublings_of_words": F.log2(1 + F.least(block.words, F.lit(_PROSE_WORDS))),
-            "is_notice": is_short & block.text.rlike(_NOTICE),
-            "outside_article": has_article & ~block.in_article,
-        }
-        given = ("link_share", "is_heading", "in_clutter", "in_article", "in_core")
-        values |= {name: block[name] for name in given}
-        return {name: value.cast("double") for name, value in values.items()}
-
-    def of_blocks(has_article: Column) -> Column:
-        return F.transform("blocks", lambda block: compute(features(block, has_article)))
-
-    # Passing the page's feature as a lambda's argument computes it once, not once for each block.
-    return F.transform(F.array(F.array_contains("blocks.in_article", True)), of_blocks)[0]
-
-
-def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "html"):
-        pages = [blocks_of(html.decode(errors="replace")) for html in chunk["html"].to_pylist()]
-        columns = dict(zip(chunk.column_names[:-1], chunk.columns))
-        yield pa.record_batch({**columns, "blocks": pa.array(pages, pa.list_(BLOCK_TYPE))})
-
-
 def _keep_content(batches: Iterable[pa.RecordBatch], smoothness: float) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         blocks = batch["blocks"].flatten()

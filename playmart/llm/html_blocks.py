@@ -94,9 +94,14 @@ class _Element:
                 self.container = parent.container
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The visible blocks in page order. Markup that is broken or cut off is read leniently."""
+def blocks_of(html: str, use_marks: bool = True) -> list[Block]:
+    """The visible blocks in page order. Markup that is broken or cut off is read leniently.
+
+    Without `use_marks`, no tag or name marks an element as clutter or as the article.
+    """
     elements, runs = _parse(_HUGE_REFERENCE.sub("\ufffd", html))
+    for element in () if use_marks else elements:
+        element.clutter = element.article = element.holds_main = False
     _mark_clutter(elements, runs)
     _mark_article(elements, runs)
     return [

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import corpus
+from playmart.llm.block_classifier import learn_from_markup
 from playmart.llm.embedding_dedup import find_near_vectors
 from playmart.llm.exact_dedup import find_exact_duplicates
 from playmart.llm.extraction import extract_main_text
@@ -89,8 +90,9 @@ def _held_out() -> Column:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each web page."""
-    extracted = extract_main_text(corpus.pages(spark, data_dir).select("page_id", "url", "html"))
+    """The main text of each web page, by a classifier that is trained on the crawl's own markup."""
+    pages = corpus.pages(spark, data_dir).select("page_id", "url", "html")
+    extracted = extract_main_text(pages, learn_from_markup(pages))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_content_blocks")
 

@@ -10,7 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playmart.llm.extraction import extract_main_text, fit_classifier, source_side
+from playmart.llm import corpus
+from playmart.llm.block_classifier import BlockClassifier, fit_classifier, learn_from_markup
+from playmart.llm.extraction import extract_main_text, source_side
 from playmart.llm.html_blocks import blocks_of
 from playmart.llm.queries import page_texts
 from tests.llm.support import prose, read_table, with_clashing_columns
@@ -121,6 +123,50 @@ def test_a_fitted_classifier_is_right_on_held_out_pages_that_mislead_the_default
     assert_rows(found.select("text"), rows_of(held_out.select("text")))
 
 
+def article_of(html: str) -> str:
+    article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+    blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
+    return "\n".join(filter(None, blocks))
+
+
+@pytest.fixture(scope="module")
+def learned(spark) -> BlockClassifier:
+    return learn_from_markup(corpus.pages(spark, data_folder("sf0.1")).where("page_id % 2 = 0"))
+
+
+def test_a_crawl_teaches_how_to_read_held_out_pages_without_marks(spark, learned):
+    def unmarked(html: str) -> str:
+        return re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", html)
+
+    pages = [p["html"] for p in read_table(data_folder("sf0.1"), "pages") if p["page_id"] % 2]
+    rows = [(unmarked(html), article_of(html)) for html in pages]
+    held_out = table_of(spark, "html string, wanted string", rows)
+    before, after = (
+        extract_main_text(held_out, classifier).where("text = wanted").count() / len(rows)
+        for classifier in (BlockClassifier(), learned)
+    )
+    assert before < after and after > 0.95
+
+
+def test_learned_weights_find_the_article_in_any_layout(spark, learned):
+    pages = table_of(spark, "name string, html string", LAYOUTS.items())
+    variants = pages.selectExpr("html", "explode(sequence(1, 150)) AS n")
+    own = learn_from_markup(variants.selectExpr("concat(html, '<!--', n, '-->') AS html"))
+    for classifier in (learned, own):
+        found = extract_main_text(pages, classifier).select("name", "text")
+        assert_rows(found, [(name, TEXT) for name in LAYOUTS])
+
+
+def test_only_distinct_pages_that_mark_an_article_teach(spark):
+    silent = [(1, None), (2, ""), (None, LAYOUTS["unnamed"])]
+    once, often = ([*silent, *[(3, LAYOUTS["named"])] * copies] for copies in (1, 50))
+    empty, untaught, taught, repeated = (
+        learn_from_markup(with_clashing_columns(table_of(spark, SCHEMA, rows)))
+        for rows in ([], silent, once, often)
+    )
+    assert empty == untaught == BlockClassifier() != taught == repeated
+
+
 def test_odd_rows_get_their_defined_answers(spark):
     many = [prose(n, 20) for n in range(15_000)]
     cases = [
@@ -138,8 +184,6 @@ def test_odd_rows_get_their_defined_answers(spark):
 def test_the_query_returns_the_blocks_of_each_article(spark):
     folder, expected = data_folder("sf0.1"), []
     for page in read_table(folder, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(page_texts(spark, folder).select("page_id", "url", "text", "n_chars"), expected)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, groupby
+from itertools import chain, count, groupby, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from playmart.llm.batches import chunks
 from playmart.llm.corpus import text_or_empty
 from playmart.llm.tokens import encoder_for
+from playmart.operators.joins import hot_keys
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# Beyond this many pools, each task packs several, one after the other.
+_MAX_TASKS = 1 << 17
 _ENCODED_BYTES = 2 << 20
 _PIECES_PER_BATCH = 2048
 _PIECES = pa.schema(
@@ -97,27 +100,26 @@ def pack_documents(
     depend on the partitioning, so a retried task gives the same sequences. Their ids have gaps.
 
     A null or empty text is just `end_id`. Rows with a null id and repeated rows are packed like any
-    other, once for each row; a row's repeats share its pool. Pieces of equal length go in a
-    pseudorandom order. Other columns are ignored, and an empty table gives no pieces.
+    other, once for each row. A row's repeats share its pool, unless their id fills about a pool by
+    itself: then each input partition deals its own, and only then does the partitioning matter.
+    Pieces of equal length go in a pseudorandom order. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     if min(sequence_tokens, pool_documents) < 1:
         raise ValueError("sequences and pools must have a positive size")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     tokenizer = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    pools = max(1, math.ceil(docs.count() / pool_documents))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = _encoded(batches, encoder_for(tokenizer.value))
         for pool, documents in groupby(encoded, key=lambda document: document[0]):
-            yield from _batched(_packed(documents, pool, sequence_tokens, end_id))
+            pieces = _packed(documents, pool, sequence_tokens, end_id, 2 * pool_documents)
+            yield from _batched(pieces)
 
     text = F.make_valid_utf8(text_or_empty(text_col)).cast("binary")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"))
-    dealt = texts.withColumn("turn", F.xxhash64("id", "text")).withColumn(
-        "pool", F.pmod("turn", F.lit(pools)).cast("int")
-    )
-    in_pools = dealt.repartitionById(pools, "pool").sortWithinPartitions("pool", "turn", "id")
-    return in_pools.drop("turn").mapInArrow(pack, _PIECES_DDL).withColumnRenamed("id", id_col)
+    pieces = _in_pools(texts, pool_documents).mapInArrow(pack, _PIECES_DDL)
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(
@@ -131,6 +133,23 @@ def assemble_sequences(
     return sequences.select("sequence_id", padded.alias("ids"), F.expr("pieces.length AS lengths"))
 
 
+def _in_pools(texts: DataFrame, pool_documents: int) -> DataFrame:
+    """The rows with their `pool`, each pool together in one task and in a pseudorandom order.
+
+    The rows of crowded ids get further pools, so that those of the others keep their size.
+    """
+    rows, crowded = texts.count(), hot_keys(texts, ["id"], pool_documents)
+    pools = max(1, math.ceil(rows / pool_documents))
+    usual_pools = max(1, math.ceil((rows - sum(crowded.values())) / pool_documents))
+    pool = F.pmod("turn", F.lit(usual_pools))
+    if crowded:
+        salted = F.pmod(F.xxhash64("turn", F.spark_partition_id()), F.lit(pools))
+        pool = F.when(F.xxhash64("id").isin(list(crowded)), salted).otherwise(pool)
+    dealt = texts.withColumn("turn", F.xxhash64("id", "text")).withColumn("pool", pool.cast("int"))
+    in_tasks = dealt.repartitionById(min(pools, _MAX_TASKS), "pool")
+    return in_tasks.sortWithinPartitions("pool", "turn", "id").drop("turn")
+
+
 def _encoded(batches: Iterable[pa.RecordBatch], encoder) -> Iterator[tuple]:
     """Each document's pool, id and tokens."""
     for chunk in chunks(batches, "text", _ENCODED_BYTES):
@@ -138,23 +157,31 @@ def _encoded(batches: Iterable[pa.RecordBatch], encoder) -> Iterator[tuple]:
         yield from zip(chunk["pool"].to_pylist(), chunk["id"].to_pylist(), tokens)
 
 
-def _packed(documents: Iterable[tuple], pool: int, capacity: int, end_id: int) -> Iterator[tuple]:
-    """A pool's pieces. Full windows leave at once, and the remainders wait for one another."""
-    sequence, remainders, end = pool << 32, [], np.array([end_id], "<u4")
-    for _, doc_id, tokens in documents:
-        ids = np.concatenate([tokens, end])
-        for start in range(0, len(ids), capacity):
-            piece = ids[start : start + capacity]
-            if len(piece) == capacity:
-                yield doc_id, start, capacity, len(ids), sequence, 0, piece.tobytes()
-                sequence += 1
-            else:
-                remainders.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
-    places = best_fit_decreasing([length for _, _, length, _, _ in remainders], capacity)
-    for (*piece, ids), (window, offset) in zip(remainders, places):
-        yield *piece, sequence + window, offset, ids
+def _packed(
+    documents: Iterator[tuple], pool: int, capacity: int, end_id: int, most_waiting: int
+) -> Iterator[tuple]:
+    """A pool's pieces. Full windows leave at once, and the remainders wait for one another.
+
+    A pool of more than `most_waiting` documents is packed in rounds of so many.
+    """
+    sequence, end = pool << 32, np.array([end_id], "<u4")
+    for first in documents:
+        remainders = []
+        for _, doc_id, tokens in chain([first], islice(documents, most_waiting - 1)):
+            ids = np.concatenate([tokens, end])
+            for start in range(0, len(ids), capacity):
+                piece = ids[start : start + capacity]
+                if len(piece) == capacity:
+                    yield doc_id, start, capacity, len(ids), sequence, 0, piece.tobytes()
+                    sequence += 1
+                else:
+                    remainders.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
+        places = best_fit_decreasing([length for _, _, length, _, _ in remainders], capacity)
+        for (*piece, ids), (window, offset) in zip(remainders, places):
+            yield *piece, sequence + window, offset, ids
+        sequence += len({window for window, _ in places})
 
 
 def _batched(pieces: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    while rows := [piece for _, piece in zip(range(_PIECES_PER_BATCH), pieces)]:
+    while rows := list(islice(pieces, _PIECES_PER_BATCH)):
         yield pa.record_batch([list(column) for column in zip(*rows)], schema=_PIECES)

@@ -105,6 +105,18 @@ def test_every_id_of_odd_rows_lies_in_one_piece_whatever_the_partitioning(spark,
     assert_rows(again, rows_of(packed))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_flood_of_one_row_is_spread_over_pools_and_packed_whole(spark, doc_id):
+    rows = [(n, prose(n, n % 20)) for n in range(100, 700)] + [(doc_id, "the same row")] * 1200
+    docs = texts_table(spark, rows).repartition(8)
+    packed = pack_documents(docs, sequence_tokens=64, pool_documents=50).toArrow()
+    assert_rows(packed.drop_columns(["sequence_id", "offset"]), expected_pieces(rows, 64))
+    assert filled(packed, 64) > 0.9
+    places = rows_of(packed.select(["doc_id", "sequence_id"]))
+    pools = Counter(sequence_id >> 32 for own, sequence_id in places if own == doc_id)
+    assert max(pools.values()) < 600
+
+
 def test_assembled_sequences_hold_their_pieces_in_order_and_are_padded(spark):
     packed = pack_documents(texts_table(spark, [(1, " a a"), (2, " b" * 4)]), sequence_tokens=10)
     ((_, ids, lengths),) = rows_of(assemble_sequences(packed, 10, pad_id=7))

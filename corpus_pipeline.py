@@ -3,6 +3,8 @@
 Each stage takes the session, all documents that the stage before it kept, and the corpus folder.
 All but the last return the columns of their input, whatever else it has besides those they use.
 An empty table stays empty, and texts of any length are treated whole.
+
+    spark-submit corpus_pipeline.py --data /data/corpus --output /data/pieces
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.cli import run_command
 from playmart.llm.corpus import documents
 from playmart.llm.exact_dedup import drop_exact_duplicates
 from playmart.llm.languages import learn_languages
@@ -71,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+if __name__ == "__main__":
+    run_command(run)

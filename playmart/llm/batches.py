@@ -8,9 +8,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send tasks about `BATCH_BYTES` at a time, unless it has chosen a size.
+
+    Spark's own limit suits short rows. With whole texts, the JVM and Python each hold several
+    copies of a batch outside the heap, and keep that memory for later tasks. No row is cut.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def chunk_bounds(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[tuple[int, int]]:
     """Ranges of rows whose `texts` add up to about `limit` bytes. No text is cut."""

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import CHUNK_BYTES, chunk_bounds, chunks, ranges, to_lists
+from playmart.llm.batches import CHUNK_BYTES, chunk_bounds, chunks, limit_batches, ranges, to_lists
 from playmart.llm.corpus import utf8
 
 UNDETERMINED = "und"
@@ -70,6 +70,7 @@ def learn_languages(
     Rows with a null language or without letters teach nothing, nor does an empty table. Other
     columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select(F.col(lang_col).alias("lang"), utf8(text_col).alias("text")).dropna()
     found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import shingles
 from playmart.llm.banding import BLOCK_ITEMS, near_duplicate_components
-from playmart.llm.batches import chunks, to_binary, to_lists
+from playmart.llm.batches import chunks, limit_batches, to_binary, to_lists
 from playmart.llm.corpus import utf8
 from playmart.llm.shingles import Similarity
 from playmart.llm.sparse_joins import likely_in, sparse_join
@@ -72,6 +72,7 @@ def find_near_duplicates(
     Rows that repeat an id are one document, linked through any of them, and all get its answer.
     Other columns are ignored, and an empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), utf8(text_col).alias("text"))
     screen = partial(_may_be_near, samples=similarity.samples, lowest=lowest_estimate(similarity))
     with Workspace() as space:

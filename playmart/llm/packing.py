@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import chunks
+from playmart.llm.batches import chunks, limit_batches
 from playmart.llm.corpus import text_or_empty
 from playmart.llm.tokens import encoder_for
 from playmart.operators.joins import hot_keys
@@ -107,6 +107,7 @@ def pack_documents(
     """
     if min(sequence_tokens, pool_documents) < 1:
         raise ValueError("sequences and pools must have a positive size")
+    limit_batches(docs.sparkSession)
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     tokenizer = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 

@@ -4,6 +4,11 @@ Songs stand on shelves, best first: one shelf per artist and one that holds ever
 a liking for each shelf, and a song scores that liking times its share of the shelf's listeners.
 Someone who knows n songs of a shelf finds its k best unknown ones among the first n + k. So the
 top list is exact under the model without scoring every song for every user.
+
+Nearly everybody plays a hit, and nearly every artist is its neighbour, so likings are not worked
+out for all shelves either. A first guess gives each user a floor, which their last place scores at
+least. Only the shelves that could reach it get their exact liking, from all of their neighbours.
+See Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks" (PODC 2004).
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from playmart.operators.ranking import rank_all, top_per_group
 from playmart.plans.plays import SESSION_FACT
 from playmart.plans.star import songplays
 from playmart.sources import inputs
-from playmart.sources.scratch import materialize, materialize_and_measure
+from playmart.sources.scratch import materialize, materialize_and_measure, release
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table, fields
 
@@ -34,8 +39,17 @@ OWN_ARTIST_LIKING = 0.3
 ANY_SONG_LIKING = 0.05
 
 _ALL_SONGS = "all"
+# A shelf's number is the position of its first song, and the shelf of all songs sorts first.
+_ALL_SONGS_NUMBER = 1
 _POSITIONS_PER_PIECE = 10_000
 
+_LIKING = ["user_id", "shelf", "liking", "known"]
+# The part of a floor that all of a user's weak neighbours may make up together.
+_WEAK_PART = 0.75
+# Bounds are loosened by this factor, so that rounding never rules a song out.
+_LEEWAY = 1 - 1e-6
+_NO_FLOOR = 1e-100
+
 
 def recommend(facts: DataFrame, count: int = 10, caution: float = 1.0) -> DataFrame:
     """For each user, the `count` best-scoring songs among `facts` that they have not played."""
@@ -47,13 +61,31 @@ def recommend(facts: DataFrame, count: int = 10, caution: float = 1.0) -> DataFr
         .withColumn("shelf", F.explode(F.array(_shelf_of("artist_id"), F.lit(_ALL_SONGS))))
     )
     order = ["shelf", F.desc("listeners"), "song_id"]
-    stock = materialize(rank_all(songs, order, "listeners").withColumnRenamed("place", "position"))
+    ranked = materialize(rank_all(songs, order, "listeners").drop("running_total", "total"))
+    shelves = materialize(
+        ranked.groupBy("shelf").agg(
+            F.min("place").alias("first"),
+            F.max("place").alias("end"),
+            F.max("listeners").alias("most_listeners"),
+            F.sum("listeners").alias("all_listeners"),
+        )
+    )
+    stock = materialize(
+        lookup(ranked, shelves, ["shelf"]).selectExpr(
+            *("first AS shelf", "place AS position", "song_id", "listeners"),
+            "listeners / all_listeners AS portion",
+        )
+    )
+    nearby = materialize(_nearby_shelves(facts, caution))
+    for end in ("shelf", "near"):
+        numbered = lookup(nearby, shelves.selectExpr(f"shelf AS {end}", "first"), [end])
+        nearby = materialize(numbered.withColumn(end, F.col("first")).drop("first"))
 
-    shelved = lookup(listens, songs.select("song_id", "shelf"), ["song_id"])
-    likings = _likings(shelved, materialize(_nearby_shelves(facts, caution)))
-    offered = _positions_to_try(likings, stock, count)
+    shelved = lookup(listens, stock.select("song_id", "shelf"), ["song_id"])
+    offered = _positions_to_try(_likings(shelved, nearby, stock, count), shelves, count)
     scored = (
         lookup(offered, stock.select("position", "song_id", "listeners"), ["position"])
+        .where("worth * listeners >= floor")
         .groupBy("user_id", "song_id")
         .agg(F.max(F.col("worth") * F.col("listeners")).alias("score"))
         .join(listens, ["user_id", "song_id"], "left_anti")
@@ -90,31 +122,127 @@ def _nearby_shelves(facts: DataFrame, caution: float) -> DataFrame:
     )
 
 
-def _likings(shelved_listens: DataFrame, nearby: DataFrame) -> DataFrame:
-    """Per user and shelf, the `liking` and the number of its songs that are already `known`."""
-    played = shelved_listens.groupBy("user_id", "shelf").agg(
-        F.sum("plays").alias("plays"), F.count("*").alias("known")
+def _likings(shelved: DataFrame, nearby: DataFrame, stock: DataFrame, count: int) -> DataFrame:
+    """Per user and shelf that can reach their `floor`, the `liking` and the songs already `known`.
+
+    A shelf's `lead` is its best song's portion of the listeners, and a neighbour's `pull` is what
+    one play adds to that song's score. Neighbours of one `level` pull with 2^level at most.
+    """
+    leads = materialize(stock.where("position = shelf").selectExpr("shelf", "portion AS lead"))
+    nearby = materialize(
+        lookup(nearby, leads.toDF("near", "lead"), ["near"])
+        .selectExpr("shelf", "near", "share", "share * lead AS pull")
+        .withColumn("level", F.ceil(F.log2("pull")))
     )
-    rate = F.when(F.col("shelf") == _ALL_SONGS, ANY_SONG_LIKING).otherwise(OWN_ARTIST_LIKING)
-    direct = played.select("user_id", "shelf", (rate * F.col("plays")).alias("liking"), "known")
-    passed_on = lookup(played, nearby, ["shelf"]).selectExpr(
-        "user_id", "near AS shelf", "share * plays AS liking", "0 AS known"
+    played = _played_shelves(shelved, nearby, leads)
+    guess = materialize(_first_guess(played, nearby, count), small_tasks=True)
+    divided, margins = _weak_levels(played, _floors(guess, stock, count))
+    rough = materialize(_strong_likings(divided, margins, nearby), small_tasks=True)
+
+    raised = margins.join(_floors(rough, stock, count).toDF("user_id", "higher"), "user_id", "left")
+    raised = materialize(raised.selectExpr("user_id", "slack", "greatest(floor, higher) AS floor"))
+    bounded = materialize(lookup(rough, leads, ["shelf"]))
+    contenders = materialize(
+        lookup(bounded, raised, ["user_id"])
+        .where("liking * lead + slack >= floor")
+        .select(*_LIKING, "floor")
     )
-    by_shelf = direct.unionByName(passed_on).groupBy("user_id", "shelf")
-    return by_shelf.agg(F.sum("liking").alias("liking"), F.sum("known").alias("known"))
+    parts = contenders.unionByName(_weak_likings(divided, contenders, nearby), True)
+    exact = materialize(_summed(parts, F.max("floor").alias("floor")), small_tasks=True)
+    release(leads, nearby, played, guess, divided, margins, rough, raised, bounded, contenders)
+    return exact
 
 
-def _positions_to_try(likings: DataFrame, stock: DataFrame, count: int) -> DataFrame:
-    """The stock positions that can reach a user's top list, with one listener's `worth` there."""
-    shelves = stock.groupBy("shelf").agg(
-        F.min("position").alias("first"),
-        F.max("position").alias("end"),
-        F.max("listeners").alias("most_listeners"),
-        F.sum("listeners").alias("all_listeners"),
+def _played_shelves(shelved: DataFrame, nearby: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each user's own `liking` for a shelf, with the `top` and `bottom` level of its neighbours."""
+    counted = materialize(
+        shelved.groupBy("user_id", "shelf").agg(
+            F.sum("plays").alias("plays"), F.count("*").alias("known")
+        )
+    )
+    levels = nearby.groupBy("shelf").agg(
+        F.max("level").alias("top"), F.min("level").alias("bottom")
+    )
+    described = lookup(counted, materialize(leads.join(levels, "shelf", "left")), ["shelf"])
+    rate = F.when(F.col("shelf") == _ALL_SONGS_NUMBER, ANY_SONG_LIKING).otherwise(OWN_ARTIST_LIKING)
+    return materialize(described.withColumn("liking", rate * F.col("plays")))
+
+
+def _passed_on(reached: DataFrame, *more: str) -> DataFrame:
+    passed = ("near AS shelf", "share * plays AS liking", "0L AS known")
+    return reached.selectExpr("user_id", *passed, *more)
+
+
+def _summed(likings: DataFrame, *more: Column) -> DataFrame:
+    by_shelf = likings.groupBy("user_id", "shelf")
+    return by_shelf.agg(F.sum("liking").alias("liking"), F.sum("known").alias("known"), *more)
+
+
+def _first_guess(played: DataFrame, nearby: DataFrame, count: int) -> DataFrame:
+    """Likings that are never too high: only a few shelves pass some on, to a few neighbours."""
+    strength = F.expr("plays * pow(2, top)")
+    strongest = top_per_group(played, ["user_id"], [strength.desc(), "shelf"], count)
+    strongest = materialize(strongest.select("user_id", "shelf", "plays"))
+    closest = top_per_group(nearby, ["shelf"], [F.desc("pull"), "near"], count)
+    return _summed(played.select(_LIKING).union(_passed_on(lookup(strongest, closest, ["shelf"]))))
+
+
+def _floors(likings: DataFrame, stock: DataFrame, count: int) -> DataFrame:
+    """Per user, a `floor` that `count` unknown songs are sure to reach.
+
+    They are one song each from different artists, or all from the shelf of all songs.
+    """
+    is_all = F.col("shelf") == _ALL_SONGS_NUMBER
+    position = F.col("shelf") + F.col("known") + F.when(is_all, count - 1).otherwise(0)
+    portions = stock.select("shelf", "position", "portion")
+    sure = lookup(likings.withColumn("position", position), portions, ["shelf", "position"])
+    sure = sure.select("user_id", is_all.alias("is_all"), F.expr("liking * portion AS score"))
+    best = top_per_group(sure, ["user_id", "is_all"], [F.desc("score")], count)
+    last = best.where(f"is_all OR place = {count}")
+    return last.groupBy("user_id").agg((F.max("score") * _LEEWAY).alias("floor"))
+
+
+def _weak_levels(played: DataFrame, floors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`played` with the level up to which neighbours are `weak`, and each user's margins.
+
+    All weak neighbours together add at most the user's `slack` to a score, less than the `floor`.
+    """
+    users = played.groupBy("user_id").agg(F.expr("greatest(count(top), 1) AS sources"))
+    users = materialize(users.join(floors, "user_id", "left").fillna({"floor": _NO_FLOOR}))
+    weak = F.expr(f"least(top, floor(log2({_WEAK_PART}D * floor / sources / plays)))")
+    divided = materialize(
+        lookup(played, users, ["user_id"]).select(*played.columns, weak.alias("weak"))
     )
+    most = F.expr("sum(IF(weak >= bottom, plays * pow(2, weak), 0)) AS slack")
+    return divided, materialize(users.join(divided.groupBy("user_id").agg(most), "user_id"))
+
+
+def _strong_likings(divided: DataFrame, margins: DataFrame, nearby: DataFrame) -> DataFrame:
+    """The likings without weak neighbours, where they come within the slack of the floor."""
+    asking = lookup(divided, margins.selectExpr("user_id", "floor - slack AS needed"), ["user_id"])
+    levels = F.expr("explode(sequence(greatest(weak + 1, bottom), top)) AS level")
+    strong = asking.where("weak < top").select("user_id", "shelf", "plays", "needed", levels)
+    reached = lookup(strong, nearby, ["shelf", "level"], rows_per_salt=2_000)
+    parts = asking.selectExpr(*_LIKING, "float(least(liking * lead / needed, 1)) AS progress")
+    parts = parts.union(_passed_on(reached, "float(least(plays * pull / needed, 1))"))
+    # The parts of one liking come from different tasks, so adding up first would save nothing.
+    summed = _summed(parts.repartition("user_id", "shelf"), F.sum("progress").alias("progress"))
+    return summed.where(F.col("progress") >= _LEEWAY).select(_LIKING)
+
+
+def _weak_likings(divided: DataFrame, contenders: DataFrame, nearby: DataFrame) -> DataFrame:
+    """What the `contenders` get from the shelves of which they are weak neighbours."""
+    givers = divided.where("weak >= bottom").select("user_id", "shelf", "plays", "weak")
+    asked = lookup(givers, contenders.selectExpr("user_id", "shelf AS near"), ["user_id"])
+    return _passed_on(lookup(asked, nearby.drop("pull"), ["shelf", "near"]).where("level <= weak"))
+
+
+def _positions_to_try(likings: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The stock positions that can reach a user's top list, with one listener's `worth` there."""
+    placed = lookup(likings.withColumnRenamed("shelf", "first"), shelves.drop("shelf"), ["first"])
     valued = materialize(
-        lookup(likings, shelves, ["shelf"]).selectExpr(
-            *("user_id", "known", "first", "end", "most_listeners"),
+        placed.selectExpr(
+            *("user_id", "floor", "known", "first", "end", "most_listeners"),
             "liking / all_listeners AS worth",
         )
     )
@@ -126,13 +254,13 @@ def _positions_to_try(likings: DataFrame, stock: DataFrame, count: int) -> DataF
     ).withColumn("depth", count - F.col("place"))
     touched = valued.where("known > 0").withColumn("depth", F.col("known") + (count - 1))
     ranges = touched.unionByName(untouched.drop("place")).selectExpr(
-        "user_id", "worth", "first", "least(end, first + depth) AS last"
+        "user_id", "floor", "worth", "first", "least(end, first + depth) AS last"
     )
     # A shared account knows much of the catalog. Its range is dealt out in pieces.
     pieces = ranges.selectExpr("*", f"explode(sequence(first, last, {_POSITIONS_PER_PIECE})) start")
     positions = F.sequence("start", F.least("last", F.col("start") + (_POSITIONS_PER_PIECE - 1)))
-    return pieces.repartition("user_id", "start").select(
-        "user_id", "worth", F.explode(positions).alias("position")
+    return materialize(pieces.drop("first").repartition("user_id", "start")).select(
+        "user_id", "floor", "worth", F.explode(positions).alias("position")
     )
 
 

@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playmart.session import input_bytes
+from playmart.session import in_small_tasks, input_bytes, scan_parquet
 from playmart.sources.filesystem import OwnFolder
 
 _FILES_PER_CORE = 16
@@ -36,15 +36,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).uri()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, small_tasks: bool = False) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder, and return that table.
 
     This cuts the lineage, fixes values that a recomputation could change, and tells the
     optimizer the true size of the result. The table lasts until `release` or the application's end.
+    With `small_tasks`, it is computed `in_small_tasks`.
     """
     folder = _new_folder(rows.sparkSession, "rows")
-    rows.write.mode("append").parquet(folder.uri())
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri())
+    (in_small_tasks(rows) if small_tasks else rows).write.mode("append").parquet(folder.uri())
+    stored = scan_parquet(rows.sparkSession, rows.schema, folder.uri())
     _FOLDERS[stored] = folder
     return stored
 

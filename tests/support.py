@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -187,3 +187,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def tally(spark: SparkSession, metric: str = "shuffleBytesWritten") -> Callable[[], int]:
+    """Tells by how much one of the local executor's counters has risen since this call."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    counter = metrics.getSourcesByName("executor").head().metricRegistry().counter(metric)
+    before = counter.getCount()
+    return lambda: counter.getCount() - before

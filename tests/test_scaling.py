@@ -5,13 +5,58 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.jobs.star_tables import fill_facts
 from playmart.learning import recommendations
+from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.operators import joins
-from tests.support import at, rows_of, table_of
+from playmart.quality import comparison
+from playmart.sources import inputs
+from playmart.sources.warehouse import Warehouse
+from tests.support import (
+    assert_rows,
+    at,
+    frame,
+    play,
+    rows_of,
+    song,
+    table_of,
+    tally,
+    write_data_folder,
+)
 
 FACTS = "user_id long, session_id long, start_time timestamp_ntz, song_id string, artist_id string"
+PLAYS = 3000
+# The user agents cannot be compressed, so each shuffle of all plays takes at least this much.
+LOG_BYTES = PLAYS * 500
+
+
+@pytest.fixture(scope="module")
+def long_log(tmp_path_factory) -> str:
+    """A data folder with twenty days of long records, of which a few lack their song."""
+    chance = random.Random(0)
+    events = [
+        play(
+            at(days=20 * number / PLAYS),
+            user_id=number % 50,
+            song=f"Song {chance.randrange(100)}",
+            user_agent=chance.randbytes(250).hex(),
+        )
+        for number in range(PLAYS)
+    ]
+    songs = [song(f"Song {number}") for number in range(98)]
+    folder = tmp_path_factory.mktemp("long")
+    write_data_folder(folder, activity_log=events, song_catalog=songs)
+    path = folder / "activity_log.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=PLAYS // 10)
+    return str(folder)
+
+
+def tables_of(spark, folder: str):
+    return inputs.activity_log(spark, folder), inputs.song_catalog(spark, folder)
 
 
 def facts_of(spark, sessions: list[list[str]]):
@@ -60,3 +105,30 @@ def test_recommendations_are_exact_without_pairing_a_hits_fans_and_neighbours(sp
         }
         assert found[user] == pytest.approx({title: scores[title] for title in found[user]})
         assert sorted(found[user].values()) == pytest.approx(sorted(scores.values())[-3:])
+
+
+def test_a_comparison_shuffles_only_the_rows_that_differ(unusual_spark, long_log):
+    old, new = Warehouse.scratch(unusual_spark), Warehouse.scratch(unusual_spark)
+    events = inputs.activity_log(unusual_spark, long_log)
+    old.replace(STAGING_EVENTS, events)
+    new.replace(STAGING_EVENTS, events.where("user_id <> 1").union(events.where("user_id = 2")))
+    shuffled = tally(unusual_spark)
+    found = comparison._differing(old, new, STAGING_EVENTS)
+    assert_rows(found.select("user_id", "old_copies", "new_copies"), [(1, 1, 0), (2, 1, 2)] * 60)
+    assert 0 < shuffled() < 0.5 * LOG_BYTES
+
+
+def test_facts_lose_their_repeats_in_the_shuffle_of_the_lookup(
+    unusual_spark, long_log, monkeypatch
+):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    warehouse, shuffled = Warehouse.scratch(unusual_spark), tally(unusual_spark)
+    events, songs = tables_of(unusual_spark, long_log)
+    renamed = events.where("song = 'Song 1'").withColumn("song", F.lit("Song One"))
+    other_name = frame(unusual_spark, "song_catalog", [song("Song One", song_id="S-Song 1")])
+    resent = events.union(renamed).union(events.where("user_id = 3"))
+    loaded = fill_facts(warehouse, resent, songs.union(other_name))
+    assert shuffled() < 1.6 * LOG_BYTES
+    unmatched = events.where("song IN ('Song 98', 'Song 99')").count()
+    assert (loaded.rows, loaded.rejected) == (PLAYS - unmatched, unmatched)
+    assert warehouse.read(FACT_SONGPLAYS).select("songplay_id").distinct().count() == loaded.rows

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from playmart.jobs.star_tables import fill_star
 from playmart.model import (
@@ -20,12 +20,13 @@ from playmart.model import (
 )
 from playmart.operators.joins import join_with_nulls
 from playmart.operators.repeats import unseen
+from playmart.operators.sieve import Sieve, mark
 from playmart.plans.inventory import row_counts, stored_row_counts
 from playmart.plans.star import candidates
 from playmart.session import run_together
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize, materialized
-from playmart.sources.warehouse import Warehouse, daily_label, parts_of
+from playmart.sources.warehouse import Warehouse, daily_label, gathered, parts_of
 from playmart.spec import Table
 
 FROM_THE_LOG = (FACT_SONGPLAYS, DIM_USERS, DIM_TIME)
@@ -57,25 +58,36 @@ def _retract_from(warehouse: Warehouse, table: Table, delivery: str, days: set)
     others = staged.where(staged["load"] != delivery)
     if days is not None:
         others = others.where(STAGING_EVENTS.split.selects(days))
-    given = candidates(table, warehouse.read(STAGING_EVENTS, load=delivery), songs)
-    with materialized(unseen(given, candidates(table, others, songs))) as gone:
+    withdrawn = warehouse.read(STAGING_EVENTS, load=delivery)
+    given, (of_record, of_row) = candidates(table, withdrawn, songs), _marks(table)
+    with Sieve(withdrawn, of_record) as alike:
+        kept = candidates(table, alike.suspects(others, of_record), songs)
+        with materialized(unseen(given, kept)) as gone:
 
-        def select(rows: DataFrame, how: str) -> DataFrame:
-            return join_with_nulls(rows, gone, gone.columns, how)
+            def select(rows: DataFrame, how: str) -> DataFrame:
+                found = join_with_nulls(alike.suspects(rows, of_row), gone, gone.columns, how)
+                return found if how == "left_semi" else found.union(alike.cleared(rows, of_row))
 
-        for stored in (row_quarantine(table), table):
-            deleted = warehouse.delete(stored, select, days)
-            warehouse.relabel(stored, delivery)
+            for stored in (row_quarantine(table), table):
+                deleted = warehouse.delete(stored, select, days)
+                warehouse.relabel(stored, delivery)
     return deleted
 
 
+def _marks(table: Table) -> tuple[Column, Column]:
+    """What a staged record and each row that it gives to `table` have in common, for both."""
+    if table.time_column:
+        return mark(["ts"], "ts"), mark([table.time_column], table.time_column)
+    return mark([table.key]), mark([table.key])
+
+
 def retract_log_delivery(
     spark: SparkSession, data_dir: str, log_day: date = date(2024, 12, 6)
 ) -> DataFrame:
     """Load the log as one delivery per day, withdraw one, and report what each table lost."""
     warehouse, tables = Warehouse.scratch(spark), (STAGING_EVENTS, *FROM_THE_LOG)
     events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)
-    deliveries = events.withColumn("load", daily_label("log_day")).hint("rebalance", "load")
+    deliveries = gathered(events.withColumn("load", daily_label("log_day")))
     run_together(
         spark,
         [
@@ -88,11 +100,13 @@ def retract_log_delivery(
     retract(warehouse, f"log-{log_day}")
 
     withdrawn = events.where(events["log_day"] == log_day)
-    shared = {
-        t.name: join_with_nulls(
-            warehouse.read(t), candidates(t, withdrawn, songs), t.supplied_columns, "left_semi"
-        )
-        for t in FROM_THE_LOG
-    }
+
+    def still_given(table: Table) -> DataFrame:
+        of_record, of_row = _marks(table)
+        alike = Sieve(withdrawn, of_record).suspects(warehouse.read(table), of_row)
+        given = candidates(table, withdrawn, songs)
+        return join_with_nulls(alike, given, table.supplied_columns, "left_semi")
+
+    shared = {table.name: still_given(table) for table in FROM_THE_LOG}
     sizes = before.join(stored_row_counts(warehouse, tables, "rows_after"), "table_name")
     return sizes.join(row_counts(shared, "rows_shared"), "table_name", "left")

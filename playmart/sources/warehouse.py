@@ -52,6 +52,14 @@ def daily_label(day_column: str) -> Column:
     return F.concat(F.lit("log-"), F.col(day_column).cast("string"))
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """`rows` such that each `load` is written to few files. Only scattered loads are shuffled."""
+    pieces = rows.select(F.spark_partition_id().alias("task"), "load").distinct()
+    counts = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("load"))
+    files, tasks, loads = counts.first()
+    return rows.hint("rebalance", "load") if files > 2 * (tasks + loads) else rows
+
+
 def parts_of(table: Table, rows: DataFrame) -> set:
     """The parts of `table` that `rows` touch. The calendar or the buckets bound their number."""
     return {part for (part,) in rows.select(table.split.part()).distinct().collect()}

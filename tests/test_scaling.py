@@ -9,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.catalog import all_queries
 from playmart.jobs.star_tables import fill_facts
 from playmart.learning import recommendations
 from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.operators import joins
 from playmart.quality import comparison
 from playmart.sources import inputs
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Warehouse, gathered
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
     at,
     frame,
@@ -132,3 +134,16 @@ def test_facts_lose_their_repeats_in_the_shuffle_of_the_lookup(
     unmatched = events.where("song IN ('Song 98', 'Song 99')").count()
     assert (loaded.rows, loaded.rejected) == (PLAYS - unmatched, unmatched)
     assert warehouse.read(FACT_SONGPLAYS).select("songplay_id").distinct().count() == loaded.rows
+
+
+def test_a_retraction_shuffles_no_other_delivery(unusual_spark, long_log):
+    shuffled = tally(unusual_spark)
+    found = all_queries()["retract_log_delivery"](unusual_spark, long_log).toArrow()
+    assert shuffled() < 2.5 * LOG_BYTES
+    assert_matches_sql(found, "retract_log_delivery", long_log)
+
+
+def test_only_scattered_loads_are_shuffled_before_they_are_written(spark):
+    numbers = spark.range(0, 400, 1, 8)
+    ordered, scattered = (numbers.selectExpr(f"id {by} 20 AS load") for by in ("div", "%"))
+    assert gathered(ordered) is ordered and gathered(scattered) is not scattered

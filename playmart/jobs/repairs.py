@@ -22,6 +22,8 @@ from playmart.model import (
 )
 from playmart.operators.constraints import complete_rows
 from playmart.operators.joins import lookup
+from playmart.operators.repeats import unseen
+from playmart.operators.sieve import Sieve, mark
 from playmart.plans.plays import SONG, filled
 from playmart.plans.star import (
     artist_candidates,
@@ -33,7 +35,7 @@ from playmart.plans.star import (
 )
 from playmart.session import run_together
 from playmart.sources import inputs
-from playmart.sources.scratch import cached, materialize
+from playmart.sources.scratch import cached, materialize, materialized
 from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import Table, fields
 
@@ -75,6 +77,7 @@ def add_songs(warehouse: Warehouse, song_files: DataFrame) -> int:
     """Add song files to a loaded warehouse, and return how many facts they add.
 
     The new songs are paired with all staged plays, also with those that already match another song.
+    A song that is staged under the same names and ids has its facts, and is not paired again.
     The files join the staged catalog last, so a run that stopped halfway can be repeated.
     """
     incoming, load = Warehouse.scratch(warehouse.spark), new_label("songs")
@@ -82,15 +85,20 @@ def add_songs(warehouse: Warehouse, song_files: DataFrame) -> int:
     new_songs = incoming.read(STAGING_SONGS)
     insert_unseen(warehouse, DIM_SONGS, song_candidates(new_songs), load)
     insert_unseen(warehouse, DIM_ARTISTS, artist_candidates(new_songs), load)
-    added = _add_matches(warehouse, play_details(warehouse.read(STAGING_EVENTS)), new_songs, load)
+    plays = play_details(warehouse.read(STAGING_EVENTS))
+    keys = identified(new_songs).select("title", "artist_name", "song_id", "artist_id")
+    with materialized(unseen(keys, warehouse.read(STAGING_SONGS))) as unknown:
+        added = _add_matches(warehouse, plays, unknown, load)
     for table in (text_quarantine(STAGING_SONGS), STAGING_SONGS):
         warehouse.append(table, incoming.read(table), load)
     return added
 
 
 def _add_matches(warehouse: Warehouse, plays: DataFrame, songs: DataFrame, load: str) -> int:
-    with cached(complete_rows(matched_plays(plays, songs), FACT_SONGPLAYS)) as found:
-        return append_unseen(warehouse, FACT_SONGPLAYS, found, load)
+    with Sieve(as_played(songs), mark(SONG)) as named:
+        matched = matched_plays(named.suspects(plays, mark(SONG)), songs)
+        with cached(complete_rows(matched, FACT_SONGPLAYS)) as found:
+            return append_unseen(warehouse, FACT_SONGPLAYS, found, load)
 
 
 def _without_song(plays: DataFrame, songs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -10,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.catalog import all_queries
+from playmart.jobs.repairs import add_songs
+from playmart.jobs.staging import staged_warehouse
 from playmart.jobs.star_tables import fill_facts
 from playmart.learning import recommendations
-from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
+from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS, STAGING_TABLES
 from playmart.operators import joins
 from playmart.quality import comparison
 from playmart.sources import inputs
@@ -22,6 +25,7 @@ from tests.support import (
     assert_rows,
     at,
     frame,
+    lines,
     play,
     rows_of,
     song,
@@ -147,3 +151,12 @@ def test_only_scattered_loads_are_shuffled_before_they_are_written(spark):
     numbers = spark.range(0, 400, 1, 8)
     ordered, scattered = (numbers.selectExpr(f"id {by} 20 AS load") for by in ("div", "%"))
     assert gathered(ordered) is ordered and gathered(scattered) is not scattered
+
+
+def test_new_songs_shuffle_only_their_own_plays(unusual_spark, long_log):
+    warehouse = staged_warehouse(unusual_spark, long_log)
+    loaded = fill_facts(warehouse, *map(warehouse.read, STAGING_TABLES))
+    texts = [json.dumps(song(f"Song {number}")) for number in range(100)]
+    shuffled = tally(unusual_spark)
+    assert add_songs(warehouse, frame(unusual_spark, "log_lines", lines(texts))) == loaded.rejected
+    assert shuffled() < 0.5 * LOG_BYTES

@@ -5,17 +5,22 @@ the songs played right next to it. This is a random projection of the powers of
 matrix; see Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection"
 (CIKM 2019). Unlike Word2Vec it needs only joins and sums, so neither the vocabulary nor a hit's
 many neighbours ever have to fit in one place.
+
+The links between songs are dealt into blocks by their source. In each step a vector is sent once to
+each block that needs it, rather than once for each link.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.analytics.relations import moves_between, neighbours
-from playmart.operators.joins import lookup
+from playmart.operators.joins import counted_hot_keys, hot_keys, lookup
 from playmart.operators.ranking import top_rows
-from playmart.plans.plays import SESSION_FACT
+from playmart.plans.plays import SESSION_FACT, filled
 from playmart.plans.star import read_songplays
 from playmart.sources.scratch import materialize, materialize_and_measure
 from playmart.sources.warehouse import Warehouse
@@ -25,6 +30,8 @@ SONG_VECTORS = Table(
     "song_vectors", fields(song_id="string", plays="bigint", vector="array<float>")
 )
 
+LINKS_PER_BLOCK = 2_000_000
+
 
 def learn_vectors(facts: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     """Every song of `facts` with its `plays` and a `vector` of length 1.
@@ -32,20 +39,28 @@ def learn_vectors(facts: DataFrame, dimensions: int = 32, steps: int = 4) -> Dat
     More `steps` bring out broad genres, and fewer a song's immediate company.
     """
     moves = materialize(moves_between(facts, "song_id"))
-    songs = moves.groupBy("source").agg(F.sum("weight").alias("plays"))
+    played = moves.groupBy(F.col("source").alias("song_id")).agg(F.sum("weight").alias("plays"))
+    songs = materialize(played.withColumn("source", F.xxhash64("song_id")))
     # Every song is also its own neighbour, so that one heard only alone keeps a vector.
-    own = songs.selectExpr("source", "source AS target", "1D AS affinity")
-    links = materialize(_affinities(moves).unionByName(own))
+    own = songs.selectExpr("source", "source AS target", "song_id AS target_id", "1D AS affinity")
+    links, (count,) = materialize_and_measure(_affinities(moves, songs).union(own), F.count("*"))
+
+    blocks = max(facts.sparkSession.sparkContext.defaultParallelism, ceil(count / LINKS_PER_BLOCK))
+    # A song whose links would fill a block is spread over all, and its sums meet afterwards.
+    spread = list(hot_keys(links, ["source"], LINKS_PER_BLOCK))
+    home = F.when(F.xxhash64("source").isin(spread), F.col("target")).otherwise(F.col("source"))
+    links = links.withColumn("block", F.pmod(home, F.lit(blocks)).cast("int"))
+    groups = ["source"] if spread else ["block", "source"]
+    routes = materialize(links.groupBy("target").agg(F.collect_set("block").alias("blocks")))
 
     axes = [f"x{number}" for number in range(dimensions)]
-    random = (f"signum(hash(target, '{axis}')) AS {axis}" for axis in axes)
-    vectors = _mean_directions(links.selectExpr("*", *random), axes)
+    random = (f"signum(hash(target_id, '{axis}')) AS {axis}" for axis in axes)
+    start = links.drop("target").repartitionById(blocks, "block").selectExpr("*", *random)
+    vectors = _mean_directions(start, groups, axes)
     for _ in range(steps - 1):
-        of_targets = _centred(vectors, axes).withColumnRenamed("source", "target")
-        vectors = _mean_directions(lookup(links, of_targets, ["target"]), axes)
-    return songs.join(vectors, "source").selectExpr(
-        "source AS song_id", "plays", f"array({', '.join(axes)}) AS vector"
-    )
+        reached = _with_centred_targets(links.drop("target_id"), vectors, routes, blocks, axes)
+        vectors = _mean_directions(reached, groups, axes)
+    return songs.join(_packed(vectors, axes), "source").select(SONG_VECTORS.columns)
 
 
 def similar_songs(vectors: DataFrame, song_id: str, count: int = 10) -> DataFrame:
@@ -60,30 +75,53 @@ def similar_songs(vectors: DataFrame, song_id: str, count: int = 10) -> DataFram
     return top_rows(scored, [F.desc("similarity"), "song_id"], count)
 
 
-def _affinities(moves: DataFrame) -> DataFrame:
-    """The pairs of songs that are neighbours more often than by chance, with their `affinity`."""
-    pairs, (total,) = materialize_and_measure(neighbours(moves), F.sum("weight"))
-    degrees = pairs.groupBy("source").agg(F.sum("weight"))
-    for end in ("source", "target"):
-        pairs = lookup(pairs, degrees.toDF(end, f"{end}_degree"), [end])
+def _affinities(moves: DataFrame, songs: DataFrame) -> DataFrame:
+    """The pairs of songs that are neighbours more often than by chance, with their `affinity`.
+
+    `source` and `target` are 64-bit hashes of the song ids, which are far shorter to shuffle.
+    """
+    hashed = moves.where(filled("target")).withColumns(
+        {end: F.xxhash64(end) for end in ("source", "target")}
+    )
+    pairs, (total,) = materialize_and_measure(neighbours(hashed), F.sum("weight"))
+    degrees = pairs.groupBy("source").agg(F.expr("sum(weight) degree"), F.expr("count(*) links"))
+    degrees = materialize(degrees.join(songs, "source"))
+    hot = counted_hot_keys(degrees, ["source"], F.col("links"))
+    of_source = degrees.selectExpr("source", "degree AS source_degree")
+    of_target = degrees.selectExpr("source target", "degree target_degree", "song_id target_id")
+    pairs = lookup(lookup(pairs, of_source, ["source"], hot=hot), of_target, ["target"], hot=hot)
     by_chance = F.col("source_degree") / F.lit(total) * F.col("target_degree")
-    affinity = F.sqrt("weight") * F.ln(F.col("weight") / by_chance)
-    return pairs.select("source", "target", affinity.alias("affinity")).where("affinity > 0")
+    affinity = (F.sqrt("weight") * F.ln(F.col("weight") / by_chance)).alias("affinity")
+    return pairs.select("source", "target", "target_id", affinity).where("affinity > 0")
 
 
-def _mean_directions(reached: DataFrame, axes: list[str]) -> DataFrame:
+def _mean_directions(reached: DataFrame, groups: list[str], axes: list[str]) -> DataFrame:
     """Per `source`, the affinity-weighted sum of the vectors that reach it, scaled to length 1."""
-    sums = reached.groupBy("source").agg(*(F.expr(f"sum(affinity * {x}) AS {x}") for x in axes))
+    sums = reached.groupBy(groups).agg(*(F.expr(f"sum(affinity * {x}) AS {x}") for x in axes))
     length = F.expr(f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})")
     scaled = (f"float(IF(length > 0, {x} / length, {len(axes) ** -0.5}D)) AS {x}" for x in axes)
     return sums.withColumn("length", length).selectExpr("source", *scaled)
 
 
-def _centred(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    """The vectors less their mean. Without this they would all drift towards the same hits."""
+def _packed(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    return vectors.select("source", F.array(axes).alias("vector"))
+
+
+def _with_centred_targets(
+    links: DataFrame, vectors: DataFrame, routes: DataFrame, blocks: int, axes: list[str]
+) -> DataFrame:
+    """Each link, in its block, with its target's vector less the mean of all vectors.
+
+    Without the centring they would all drift towards the same hits.
+    """
     stored, means = materialize_and_measure(vectors, *(F.expr(f"avg({x})") for x in axes))
-    shifted = (f"{x} - {mean or 0}D AS {x}" for x, mean in zip(axes, means))
-    return stored.selectExpr("source", *shifted)
+    routed = _packed(stored, axes).withColumnRenamed("source", "target").join(routes, "target")
+    sent = routed.selectExpr("target", "vector", "explode(blocks) AS block")
+    together = links.unionByName(sent, allowMissingColumns=True).repartitionById(blocks, "block")
+    arrived = F.first("vector", ignorenulls=True).over(Window.partitionBy("block", "target"))
+    reached = together.withColumn("vector", arrived).where(filled("source"))
+    shifted = (f"vector[{n}] - {mean or 0}D AS {axes[n]}" for n, mean in enumerate(means))
+    return reached.selectExpr("block", "source", "affinity", *shifted)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

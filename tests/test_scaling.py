@@ -14,7 +14,7 @@ from playmart.catalog import all_queries
 from playmart.jobs.repairs import add_songs
 from playmart.jobs.staging import staged_warehouse
 from playmart.jobs.star_tables import fill_facts
-from playmart.learning import recommendations
+from playmart.learning import embeddings, recommendations
 from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS, STAGING_TABLES
 from playmart.operators import joins
 from playmart.quality import comparison
@@ -160,3 +160,18 @@ def test_new_songs_shuffle_only_their_own_plays(unusual_spark, long_log):
     shuffled = tally(unusual_spark)
     assert add_songs(warehouse, frame(unusual_spark, "log_lines", lines(texts))) == loaded.rejected
     assert shuffled() < 0.5 * LOG_BYTES
+
+
+def test_vectors_travel_by_block_and_do_not_depend_on_the_blocks(unusual_spark, monkeypatch):
+    chance = random.Random(2)
+    sessions = [[f"{n}a" for n in chance.sample(range(100), 60)] for _ in range(100)]
+    facts = facts_of(unusual_spark, sessions)
+    learned = embeddings.learn_vectors(facts, 8, steps=2)
+    plan = learned._jdf.queryExecution().executedPlan().toString()
+    shuffled = [below.splitlines()[1] for below in plan.split("Exchange ")[1:]]
+    assert "partial_sum" in plan and not any("partial_sum" in step for step in shuffled)
+
+    monkeypatch.setattr(embeddings, "hot_keys", lambda rows, by, _: joins.hot_keys(rows, by, 35))
+    spread = rows_of(embeddings.learn_vectors(facts, 8, steps=2))
+    for (*named, vector), (*expected, wanted) in zip(spread, rows_of(learned), strict=True):
+        assert named == expected and vector == pytest.approx(wanted, abs=1e-6)

@@ -11,11 +11,11 @@ from playmart.jobs.repairs import add_songs, rebuild_month
 from playmart.jobs.staging import staged_warehouse
 from playmart.jobs.star_tables import fill_star
 from playmart.model import FACT_SONGPLAYS, STAGING_TABLES, STAR_TABLES, row_quarantine
-from playmart.operators.constraints import with_identity
-from playmart.operators.joins import lookup
+from playmart.operators.constraints import complete_rows, with_identity
+from playmart.operators.repeats import digest
 from playmart.plans.inventory import row_counts, stored_row_counts
-from playmart.plans.plays import PLAY, SONG, play_records
-from playmart.plans.star import identified, song_keys
+from playmart.plans.plays import PLAY, play_records
+from playmart.plans.star import collapsed_matches, identified, play_details
 from playmart.session import run_together, small_frame
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize
@@ -42,17 +42,21 @@ def compact_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts as one load per log day, compact them, and compare before and after."""
     warehouse = Warehouse.scratch(spark)
     events, songs = inputs.activity_log(spark, data_dir), inputs.song_catalog(spark, data_dir)
-    plays = play_records(events, *PLAY).withColumnRenamed("ts", "start_time")
-    matched = lookup(plays, song_keys(identified(songs)), SONG)
-    first = matched.groupBy(FACT_SONGPLAYS.supplied_columns).agg(F.min("log_day").alias("log_day"))
-    loads = first.withColumn("load", daily_label("log_day")).hint("rebalance", "load")
-    warehouse.replace(FACT_SONGPLAYS, with_identity(loads, FACT_SONGPLAYS.key))
+    plays = play_details(play_records(events, *PLAY), "log_day")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.drop("log_day").columns).agg(F.min("log_day").alias("log_day"))
+
+    with collapsed_matches(plays, identified(songs), earliest) as matched:
+        first = complete_rows(matched, FACT_SONGPLAYS)
+        loads = first.withColumn("load", daily_label("log_day")).hint("rebalance", "load")
+        warehouse.replace(FACT_SONGPLAYS, with_identity(loads, FACT_SONGPLAYS.key))
 
     def loads_per_month(name: str) -> DataFrame:
         by_month = warehouse.scan(FACT_SONGPLAYS).groupBy(_MONTH)
         return F.broadcast(materialize(by_month.agg(F.count_distinct("load").alias(name))))
 
-    fact = F.struct(*FACT_SONGPLAYS.supplied_columns).alias("fact")
+    fact = F.struct("start_time", digest(FACT_SONGPLAYS.supplied_columns)).alias("fact")
     ids = materialize(
         warehouse.read(FACT_SONGPLAYS).select(fact, F.expr("songplay_id AS id_before"))
     )

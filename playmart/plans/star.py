@@ -30,9 +30,9 @@ from playmart.spec import Table
 FACT_INPUTS = ("page", "ts", "user_id", "level", *SONG, "session_id", "location", "user_agent")
 
 
-def play_details(events: DataFrame) -> DataFrame:
-    """The play records with what a fact needs of them, still naming their song as text."""
-    plays = play_records(events.select(*FACT_INPUTS)).drop("page")
+def play_details(events: DataFrame, *more: str) -> DataFrame:
+    """The play records with what a fact needs and `more`, still naming their song as text."""
+    plays = play_records(events.select(*FACT_INPUTS, *more)).drop("page")
     return plays.withColumnRenamed("ts", "start_time")
 
 

@@ -175,3 +175,12 @@ def test_vectors_travel_by_block_and_do_not_depend_on_the_blocks(unusual_spark,
     spread = rows_of(embeddings.learn_vectors(facts, 8, steps=2))
     for (*named, vector), (*expected, wanted) in zip(spread, rows_of(learned), strict=True):
         assert named == expected and vector == pytest.approx(wanted, abs=1e-6)
+
+
+def test_a_compaction_traces_ids_without_a_second_copy_of_the_facts(unusual_spark, long_log):
+    shuffled = tally(unusual_spark)
+    found = all_queries()["compact_fact_loads"](unusual_spark, long_log).toArrow()
+    assert shuffled() < 5 * LOG_BYTES
+    assert found["songplay_id"].to_pylist() == found["id_before"].to_pylist()
+    facts = found.drop_columns(["songplay_id", "id_before"])
+    assert_matches_sql(facts, "compacted_facts", long_log)

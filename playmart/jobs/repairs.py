@@ -57,9 +57,15 @@ WAITING_PLAYS = Table(
 def hold_unmatched(
     warehouse: Warehouse, events: DataFrame, songs: DataFrame, append_as: str | None = None
 ) -> int:
-    """Keep the plays that lack nothing but a catalog song, with the texts to find it by later."""
+    """Keep the plays that lack nothing but a catalog song, with the texts to find it by later.
+
+    The texts are looked up first, each once, so that plays with a song stay out of the shuffle.
+    """
     plays = play_details(events).where(filled("start_time", "user_id"))
-    return write(warehouse, WAITING_PLAYS, _without_song(plays, songs).distinct(), append_as)
+    texts = plays.select(SONG).distinct().join(_song_texts(songs), SONG, "left_anti")
+    with Sieve(texts, mark(SONG)) as unknown:
+        waiting = _without_song(unknown.suspects(plays, mark(SONG)), songs)
+        return write(warehouse, WAITING_PLAYS, waiting.distinct(), append_as)
 
 
 def replay_waiting(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
@@ -101,8 +107,12 @@ def _add_matches(warehouse: Warehouse, plays: DataFrame, songs: DataFrame, load:
             return append_unseen(warehouse, FACT_SONGPLAYS, found, load)
 
 
+def _song_texts(songs: DataFrame) -> DataFrame:
+    return as_played(identified(songs)).select(SONG).distinct()
+
+
 def _without_song(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    return lookup(plays, as_played(identified(songs)).select(SONG).distinct(), SONG, "left_anti")
+    return lookup(plays, _song_texts(songs), SONG, "left_anti")
 
 
 def rebuild_month(

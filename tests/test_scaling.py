@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.catalog import all_queries
-from playmart.jobs.repairs import add_songs
+from playmart.jobs.repairs import WAITING_PLAYS, add_songs, hold_unmatched
 from playmart.jobs.staging import staged_warehouse
 from playmart.jobs.star_tables import fill_facts
 from playmart.learning import embeddings, recommendations
@@ -184,3 +184,12 @@ def test_a_compaction_traces_ids_without_a_second_copy_of_the_facts(unusual_spar
     assert found["songplay_id"].to_pylist() == found["id_before"].to_pylist()
     facts = found.drop_columns(["songplay_id", "id_before"])
     assert_matches_sql(facts, "compacted_facts", long_log)
+
+
+def test_holding_unmatched_plays_shuffles_none_of_the_others(unusual_spark, long_log):
+    warehouse, shuffled = Warehouse.scratch(unusual_spark), tally(unusual_spark)
+    events, songs = tables_of(unusual_spark, long_log)
+    hold_unmatched(warehouse, events, songs)
+    assert shuffled() < 0.5 * LOG_BYTES
+    unmatched = events.where("song IN ('Song 98', 'Song 99')").select("ts")
+    assert_rows(warehouse.read(WAITING_PLAYS).select("start_time"), rows_of(unmatched))

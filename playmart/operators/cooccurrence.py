@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import counted_hot_keys, fits_broadcast, lookup
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import with_running
-from playmart.operators.similarity import bitmap, count_shared, most_shared
+from playmart.operators.similarity import bitmap, count_shared, may_share, most_shared
 from playmart.sources.scratch import materialize
 
 WIDEST_NARROW_SET = 128
@@ -47,10 +47,12 @@ def top_partners(
         distinct.groupBy("set_id").count().where(is_wide).toDF("set_id", "width")
     )
     if wide_sets.isEmpty():
-        return best_of(_narrow_pairs(distinct))
+        return best_of(_narrow_pairs(distinct, min_shared))
 
     wide = _wide_members(lookup(distinct, wide_sets, ["set_id"]), totals, k)
-    pairs = _narrow_pairs(lookup(distinct, wide_sets, ["set_id"], "left_anti"))
+    bits = materialize(wide.where("position = 1").select("item", "bits"))
+    in_narrow = lookup(lookup(distinct, wide_sets, ["set_id"], "left_anti"), bits, ["item"], "left")
+    pairs = _narrow_pairs(in_narrow, min_shared, may_gain=may_share("own.bits", "other.bits"))
     known = materialize(_with_wide_sets(pairs.union(_first_guesses(wide, k)), wide))
     floors = best_of(known).where(F.col("place") == k).selectExpr("item", "similarity AS floor")
     rivals = _rivals(wide, materialize(floors), min_shared).join(known, _PAIR, "left_anti")
@@ -61,15 +63,22 @@ def _similarity(shared: str) -> str:
     return f"{shared} / (sets + partner_sets - {shared})"
 
 
-def _narrow_pairs(members: DataFrame) -> DataFrame:
-    """The `shared` count of each pair. It is aggregated in one direction and then mirrored."""
+def _narrow_pairs(members: DataFrame, min_shared: int, may_gain: str = "false") -> DataFrame:
+    """The `shared` count of each pair. It is aggregated in one direction and then mirrored.
+
+    Most pairs share fewer than `min_shared` sets. They go no further unless `may_gain`, a test of
+    the `own` and the `other` member, says that wide sets could add to their count.
+    """
+    member = F.struct("item", *members.drop("set_id", "item").columns)
     return (
         members.groupBy("set_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .selectExpr("items", "posexplode(items) AS (position, item)")
-        .selectExpr("item", "explode(slice(items, 1, position)) AS partner")
-        .groupBy(_PAIR)
+        .agg(F.sort_array(F.collect_list(member)).alias("items"))
+        .selectExpr("items", "posexplode(items) AS (position, own)")
+        .selectExpr("own", "explode(slice(items, 1, position)) AS other")
+        .selectExpr("own.item AS item", "other.item AS partner", f"{may_gain} AS may_gain")
+        .groupBy(*_PAIR, "may_gain")
         .count()
+        .where(f"count >= {min_shared} OR may_gain")
         .selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "count AS shared")
     )
 

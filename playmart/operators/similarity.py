@@ -75,6 +75,12 @@ def most_shared(both_sizes: str, bits: str, other_bits: str) -> str:
     return f"(({both_sizes} - ({' + '.join(words)})) div 2)"
 
 
+def may_share(bits: str, other_bits: str) -> str:
+    """False if two bitmaps prove that their sets have no value in common."""
+    words = (f"({bits}.word{n} & {other_bits}.word{n})" for n in range(_BITMAP_WORDS))
+    return f"(({' | '.join(words)}) <> 0)"
+
+
 def count_shared(pairs: DataFrame, members: DataFrame, chunk: int = ITEMS_PER_CHUNK) -> DataFrame:
     """Add the items `shared` by each `small` and `large` set. `members` have their set's `size`."""
     piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk))

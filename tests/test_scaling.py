@@ -16,7 +16,7 @@ from playmart.jobs.staging import staged_warehouse
 from playmart.jobs.star_tables import fill_facts
 from playmart.learning import embeddings, recommendations
 from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS, STAGING_TABLES
-from playmart.operators import joins
+from playmart.operators import cooccurrence, joins, similarity
 from playmart.quality import comparison
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse, gathered
@@ -193,3 +193,18 @@ def test_holding_unmatched_plays_shuffles_none_of_the_others(unusual_spark, long
     assert shuffled() < 0.5 * LOG_BYTES
     unmatched = events.where("song IN ('Song 98', 'Song 99')").select("ts")
     assert_rows(warehouse.read(WAITING_PLAYS).select("start_time"), rows_of(unmatched))
+
+
+def test_one_wide_set_does_not_keep_every_rare_pair_alive(spark, monkeypatch):
+    sets = [range(start, start + 6) for start in range(0, 600, 6)] + [range(4, 12)]
+    rows, counted = [(n, item) for n, items in enumerate(sets) for item in items], []
+
+    def count_shared(pairs, members):
+        counted.append(pairs.count())
+        return similarity.count_shared(pairs, members)
+
+    monkeypatch.setattr(cooccurrence, "count_shared", count_shared)
+    found = cooccurrence.top_partners(table_of(spark, "set_id long, item long", rows), 5, 2, 6)
+    twice = [(a, b, 2) for both in (range(4, 6), range(6, 12)) for a in both for b in both]
+    assert_rows(found.select("item", "partner", "shared"), [p for p in twice if p[0] != p[1]])
+    assert sum(counted) <= 8 * 7

@@ -80,8 +80,8 @@ def fastest_risers(facts: DataFrame, places: int = 5) -> DataFrame:
 
 def local_favourites(facts: DataFrame, songs: DataFrame, places: int = 3) -> DataFrame:
     """The most played artists of each listener location, with their `share` of its plays."""
-    counted = audience(facts, "location", "artist_id")
-    totals = facts.groupBy("location").agg(F.count("*").alias("all_plays"))
+    counted = materialize(audience(facts, "location", "artist_id"))
+    totals = counted.groupBy("location").agg(F.sum("plays").alias("all_plays"))
     leaders = top_per_group(counted, ["location"], [F.desc("plays"), "artist_id"], places)
     named = lookup(leaders, artist_labels(songs), ["artist_id"], "left")
     return join_with_nulls(named, totals, ["location"], "inner").select(

@@ -208,3 +208,11 @@ def test_one_wide_set_does_not_keep_every_rare_pair_alive(spark, monkeypatch):
     twice = [(a, b, 2) for both in (range(4, 6), range(6, 12)) for a in both for b in both]
     assert_rows(found.select("item", "partner", "shared"), [p for p in twice if p[0] != p[1]])
     assert sum(counted) <= 8 * 7
+
+
+def test_local_favourites_build_the_facts_once(unusual_spark, long_log):
+    read = tally(unusual_spark, "recordsRead")
+    found = all_queries()["top_artists_by_location"](unusual_spark, long_log).toArrow()
+    # The other pass over the log looks for hot songs.
+    assert PLAYS < read() < 2.5 * PLAYS
+    assert_matches_sql(found, "top_artists_by_location", long_log)

@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from playmart.jobs.loading import Loaded, insert_unseen
 from playmart.jobs.staging import remember_files, stage_events
-from playmart.jobs.star_tables import star_warehouse
-from playmart.model import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, LOADED_FILES, STAGING_EVENTS
+from playmart.jobs.star_tables import fill_facts, star_warehouse
+from playmart.model import (
+    DIM_TIME,
+    DIM_USERS,
+    FACT_SONGPLAYS,
+    LOADED_FILES,
+    STAGING_EVENTS,
+    row_quarantine,
+)
 from playmart.plans.star import matched_plays, play_details, time_candidates, user_candidates
 from playmart.session import run_together, small_frame
 from playmart.sources import inputs
@@ -26,6 +33,8 @@ _log = logging.getLogger(__name__)
 
 def add_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str) -> Loaded:
     """Append the facts of `events` that are not stored yet."""
+    if not any(map(warehouse.exists, (FACT_SONGPLAYS, row_quarantine(FACT_SONGPLAYS)))):
+        return fill_facts(warehouse, events, songs, append_as=load)
     with cached(matched_plays(play_details(events), songs)) as matched:
         return insert_unseen(warehouse, FACT_SONGPLAYS, matched, load)
 

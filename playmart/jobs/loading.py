@@ -18,6 +18,7 @@ from playmart.model import row_quarantine, text_quarantine
 from playmart.operators.constraints import complete_rows, incomplete_rows, with_identity
 from playmart.operators.joins import fits_broadcast
 from playmart.operators.repeats import digest, unseen
+from playmart.operators.sieve import Sieve, mark
 from playmart.session import run_together
 from playmart.sources import json_records
 from playmart.sources.json_records import Layout
@@ -128,11 +129,20 @@ def insert_unseen(warehouse: Warehouse, table: Table, candidates: DataFrame, loa
 def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, load: str) -> int:
     """Append the distinct `rows` that no load has stored, but for an earlier attempt at `load`."""
     rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type})" for f in table.supplied_fields))
+
+    def append(new: DataFrame) -> int:
+        return warehouse.append(table, _keyed(warehouse, table, new, others_remain=True), load)
+
     if warehouse.exists(table):
-        new = unseen(rows, _possible_repeats(warehouse, table, rows).where(F.col("load") != load))
-    else:
-        new = rows.distinct()
-    return warehouse.append(table, _keyed(warehouse, table, new, others_remain=True), load)
+        stored = _possible_repeats(warehouse, table, rows).where(F.col("load") != load)
+        return append(unseen(rows, stored))
+    if not table.has_long_rows or fits_broadcast(rows):
+        return append(rows.distinct())
+    # A first load is the largest. Only the rows whose digest repeats are shuffled whole.
+    marks = mark(rows.columns, table.time_column)
+    counted = rows.groupBy(marks.alias("mark")).count()
+    with Sieve(counted.where("count > 1"), F.col("mark")) as repeats:
+        return append(repeats.cleared(rows, marks).union(repeats.suspects(rows, marks).distinct()))
 
 
 def _possible_repeats(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

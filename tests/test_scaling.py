@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.catalog import all_queries
+from playmart.jobs.daily_summary import apply_log
 from playmart.jobs.repairs import WAITING_PLAYS, add_songs, hold_unmatched
 from playmart.jobs.staging import staged_warehouse
 from playmart.jobs.star_tables import fill_facts
@@ -216,3 +217,11 @@ def test_local_favourites_build_the_facts_once(unusual_spark, long_log):
     # The other pass over the log looks for hot songs.
     assert PLAYS < read() < 2.5 * PLAYS
     assert_matches_sql(found, "top_artists_by_location", long_log)
+
+
+def test_the_first_log_of_a_summary_is_shuffled_once(unusual_spark, long_log):
+    warehouse, shuffled = Warehouse.scratch(unusual_spark), tally(unusual_spark)
+    events, songs = tables_of(unusual_spark, long_log)
+    apply_log(warehouse, events.union(events.where("user_id = 3")), songs)
+    assert shuffled() < 1.8 * LOG_BYTES
+    assert warehouse.read(STAGING_EVENTS).count() == PLAYS

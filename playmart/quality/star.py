@@ -27,6 +27,7 @@ from playmart.plans.plays import SONG, filled, is_play
 from playmart.plans.star import Star, as_played, candidates, identified, songplays
 from playmart.session import run_together
 from playmart.sources import inputs
+from playmart.sources.scratch import computed_in_small_tasks
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table
 
@@ -151,7 +152,7 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys without a dimension row, whose plays vanish from the star's answers."""
-    return orphan_keys(Star.of_folder(spark, data_dir))
+    return computed_in_small_tasks(orphan_keys(Star.of_folder(spark, data_dir)))
 
 
 def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:

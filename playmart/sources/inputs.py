@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.model import STAGING_EVENTS, STAGING_SONGS
+from playmart.session import scan_parquet
 from playmart.sources.json_records import layout_of
 
 ACTIVITY_SCHEMA = f"{STAGING_EVENTS.schema}, log_day date"
@@ -54,12 +55,12 @@ def read_paths_table(spark: SparkSession, path: str) -> list[str]:
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged log records, with the `log_day` of the file that delivered each."""
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(table_path(data_dir, "activity_log"))
+    return scan_parquet(spark, ACTIVITY_SCHEMA, table_path(data_dir, "activity_log"))
 
 
 def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged song records."""
-    return spark.read.schema(STAGING_SONGS.schema).parquet(table_path(data_dir, "song_catalog"))
+    return scan_parquet(spark, STAGING_SONGS.schema, table_path(data_dir, "song_catalog"))
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

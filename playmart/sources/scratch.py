@@ -59,6 +59,11 @@ def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFra
     return stored, [values[name] for name in names]
 
 
+def computed_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """A report over large files, materialized `in_small_tasks`. One over small files stays lazy."""
+    return rows if in_small_tasks(rows) is rows else materialize(rows, small_tasks=True)
+
+
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Keep the result of small tables from being stored as one tiny file per shuffle partition.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playmart import session
 from playmart.catalog import all_queries
 from playmart.jobs.daily_summary import apply_log
 from playmart.jobs.repairs import WAITING_PLAYS, add_songs, hold_unmatched
@@ -29,6 +31,7 @@ from tests.support import (
     lines,
     play,
     rows_of,
+    settings,
     song,
     table_of,
     tally,
@@ -225,3 +228,29 @@ def test_the_first_log_of_a_summary_is_shuffled_once(unusual_spark, long_log):
     apply_log(warehouse, events.union(events.where("user_id = 3")), songs)
     assert shuffled() < 1.8 * LOG_BYTES
     assert warehouse.read(STAGING_EVENTS).count() == PLAYS
+
+
+def share_of_log(spark, folder: str) -> int:
+    """A size of which the log's file holds three for each core."""
+    size = Path(inputs.table_path(folder, "activity_log")).stat().st_size
+    return size // (3 * spark.sparkContext.defaultParallelism)
+
+
+GROUPING_QUERIES = [
+    "orphan_fact_keys",
+]
+
+
+@pytest.mark.parametrize("name", GROUPING_QUERIES)
+def test_a_large_log_is_grouped_in_more_tasks(spark, long_log, monkeypatch, name):
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", share_of_log(spark, long_log))
+    single = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, single):
+        tasks = tally(spark, "succeededTasks")
+        found = all_queries()[name](spark, long_log)
+        assert tasks() >= 3 * spark.sparkContext.defaultParallelism
+        assert found.sparkSession is spark and spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert_matches_sql(found.toArrow(), name, long_log)

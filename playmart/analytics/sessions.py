@@ -16,6 +16,7 @@ from playmart.operators.repeats import digest
 from playmart.operators.sequences import consecutive, with_latest, with_running
 from playmart.plans.plays import SESSION, SONG, filled, is_play, play_records, session_records
 from playmart.sources import inputs
+from playmart.sources.scratch import computed_in_small_tasks
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table, fields
 
@@ -174,7 +175,7 @@ def most_liked_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three songs most often played right after each song, for autoplay."""
-    return likely_successors(inputs.activity_log(spark, data_dir))
+    return computed_in_small_tasks(likely_successors(inputs.activity_log(spark, data_dir)))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from playmart.sources.json_records import (
     layout_of,
     raw_values,
 )
-from playmart.sources.scratch import materialize, scratch_folder
+from playmart.sources.scratch import cached, materialize, scratch_folder
 from playmart.sources.unpacking import write_line_files
 from playmart.sources.warehouse import Warehouse, new_label
 from playmart.spec import Field
@@ -125,8 +125,9 @@ def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fact query to an empty fact table, which generates the ids; return the table."""
     warehouse = Warehouse.scratch(spark)
     warehouse.create(FACT_SONGPLAYS)
-    facts = read_songplays(spark, data_dir)
-    insert(warehouse, FACT_SONGPLAYS, facts, append_as=new_label("insert"))
+    # Both the table and its quarantine are written from these rows.
+    with cached(read_songplays(spark, data_dir)) as facts:
+        insert(warehouse, FACT_SONGPLAYS, facts, append_as=new_label("insert"))
     return warehouse.read(FACT_SONGPLAYS)
 
 

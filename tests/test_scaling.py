@@ -255,3 +255,10 @@ def test_a_large_log_is_grouped_in_more_tasks(spark, long_log, monkeypatch, name
         assert tasks() >= 3 * spark.sparkContext.defaultParallelism
         assert found.sparkSession is spark and spark.conf.get("spark.sql.shuffle.partitions") == "1"
     assert_matches_sql(found.toArrow(), name, long_log)
+
+
+def test_an_insert_and_its_quarantine_share_one_run_of_the_query(unusual_spark, long_log):
+    shuffled = tally(unusual_spark)
+    found = all_queries()["insert_select"](unusual_spark, long_log).drop("songplay_id").toArrow()
+    assert shuffled() < 2.6 * LOG_BYTES
+    assert_matches_sql(found, "facts", long_log)

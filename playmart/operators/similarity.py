@@ -16,8 +16,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import fits_broadcast, hot_keys, lookup
+from playmart.operators.joins import counted_hot_keys, fits_broadcast, hot_keys, lookup
 from playmart.operators.sequences import with_running
+from playmart.operators.sieve import Sieve
 from playmart.sources.scratch import materialize
 
 ITEMS_PER_CHUNK = 4_096
@@ -49,8 +50,9 @@ def similar_sets(
     else:
         pairs = _prefix_candidates(ranked, threshold)
     similarity = F.col("shared") / F.expr("small_size + large_size - shared")
+    numbered = ranked.selectExpr("set_id", "size", "number AS item")
     return (
-        count_shared(materialize(pairs), ranked, chunk)
+        count_shared(materialize(pairs), numbered, chunk)
         .where(_suffices("shared", "small_size + large_size", threshold))
         .select(
             F.least("small", "large").alias("set_id"),
@@ -94,23 +96,28 @@ def count_shared(pairs: DataFrame, members: DataFrame, chunk: int = ITEMS_PER_CH
 
 
 def _ranked(members: DataFrame, min_size: int, chunk: int) -> DataFrame:
-    """Each set's `size`, `bits` and items, with the `rest` that is more common than each."""
+    """Each set's `size`, `bits` and items, with the `rest` that is more common than each.
+
+    Each item also has a `number` of its own, which stands in for it when whole sets are shuffled.
+    """
     distinct = materialize(members.select("set_id", "item").distinct())
     sizes = distinct.groupBy("set_id").agg(F.count("*").alias("size"), bitmap("item").alias("bits"))
     popularity = distinct.groupBy("item").agg(F.count("*").alias("sets"))
+    popularity = materialize(popularity.withColumn("number", F.monotonically_increasing_id()))
+    hot = counted_hot_keys(popularity, ["item"], F.col("sets"))
     sized = lookup(distinct, sizes.where(F.col("size") >= min_size), ["set_id"])
 
     tie_break = F.xxhash64("item")
     block = F.when(F.col("size") > chunk, F.struct("sets", F.shiftright(tie_break, 58)))
     ordered = with_running(
-        lookup(sized, popularity, ["item"]),
+        lookup(sized, popularity, ["item"], hot=hot),
         ["set_id"],
         block,
         ["sets", tie_break, "item"],
         position=(F.sum, F.lit(1)),
     )
     rest = (F.col("size") - F.col("position")).alias("rest")
-    return materialize(ordered.select("set_id", "size", rest, "bits", "item"))
+    return materialize(ordered.select("set_id", "size", rest, "bits", "item", "number"))
 
 
 def _suffices(shared: str, both_sizes: str, threshold: Fraction) -> str:
@@ -177,16 +184,27 @@ def _band_meetings(ranked: DataFrame, threshold: Fraction, miss_probability: flo
     ]
     words = ranked.select("bits.*").columns
     tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    banded = materialize(
-        hashed.repartition(
-            tasks, "set_id", F.pmod("hashed", F.ceil(F.col("size") / ITEMS_PER_CHUNK))
-        )
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy("set_id", "size", *words, "band")
-        .agg(
-            F.xxhash64("band", *(F.shiftright(draw, 1) for draw in draws)).alias("bucket"),
-            sum(draw.bitwiseAND(1) for draw in draws).alias("rare"),
+
+    def in_bands(items: DataFrame) -> DataFrame:
+        return (
+            items.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+            .groupBy("set_id", "size", *words, "band")
+            .agg(
+                F.xxhash64("band", *(F.shiftright(draw, 1) for draw in draws)).alias("bucket"),
+                sum(draw.bitwiseAND(1) for draw in draws).alias("rare"),
+            )
+            .select("set_id", "size", F.struct(*words).alias("bits"), "bucket", "rare")
         )
-        .select("set_id", "size", F.struct(*words).alias("bits"), "bucket", "rare")
-    )
+
+    # The bands of a set that lies whole in one task are complete without another shuffle.
+    is_small = F.col("size") <= ITEMS_PER_CHUNK
+    piece = F.pmod("hashed", F.ceil(F.col("size") / ITEMS_PER_CHUNK))
+    whole = in_bands(hashed.where(is_small).repartition(tasks, "set_id"))
+    pieced = in_bands(hashed.where(~is_small).repartition(tasks, "set_id", piece))
+    banded = materialize(whole.union(pieced))
+
+    # Most buckets hold one set. They are found without the bitmaps, and stay out of the join.
+    counted = banded.groupBy("bucket").agg(F.expr("count(*) > 1 AND bool_or(rare > 0) AS meets"))
+    shared = materialize(counted.where("meets").select("bucket"), small_tasks=True)
+    banded = Sieve(shared, F.col("bucket")).suspects(banded, F.col("bucket"))
     return _meetings(banded.where("rare > 0").drop("rare"), banded.drop("rare"), "bucket")

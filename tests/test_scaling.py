@@ -262,3 +262,17 @@ def test_an_insert_and_its_quarantine_share_one_run_of_the_query(unusual_spark,
     found = all_queries()["insert_select"](unusual_spark, long_log).drop("songplay_id").toArrow()
     assert shuffled() < 2.6 * LOG_BYTES
     assert_matches_sql(found, "facts", long_log)
+
+
+def test_a_set_that_is_alone_in_its_buckets_stays_out_of_the_join(spark, monkeypatch):
+    rows = [(number, f"{max(number, 1)}/{item}") for number in range(60) for item in range(12)]
+    meetings, joined = similarity._meetings, []
+
+    def recorded(small, large, key):
+        joined.extend(rows_of(large.select("set_id").distinct()))
+        return meetings(small, large, key)
+
+    monkeypatch.setattr(similarity, "_meetings", recorded)
+    members = table_of(spark, "set_id long, item string", rows)
+    assert_rows(similarity.similar_sets(members, 0.5, miss_probability=0.01), [(0, 1, 12, 1.0)])
+    assert joined == [(0,), (1,)]

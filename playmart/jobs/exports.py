@@ -11,6 +11,7 @@ from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.operators.joins import lookup
 from playmart.plans.plays import filled, is_play
 from playmart.plans.star import artist_labels, identified, song_labels
+from playmart.session import in_small_tasks
 from playmart.sources import inputs
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
@@ -85,7 +86,7 @@ def export_songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the log with every resent record collapsed into one."""
     cleaned = without_resends(inputs.activity_log(spark, data_dir))
-    return Warehouse.scratch(spark).publish(CLEAN_LOG, cleaned)
+    return Warehouse.scratch(spark).publish(CLEAN_LOG, in_small_tasks(cleaned))
 
 
 def sample_listeners(

@@ -239,6 +239,7 @@ def share_of_log(spark, folder: str) -> int:
 GROUPING_QUERIES = [
     "orphan_fact_keys",
     "next_song_transitions",
+    "dedupe_activity_log",
 ]
 
 

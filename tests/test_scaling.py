@@ -277,3 +277,23 @@ def test_a_set_that_is_alone_in_its_buckets_stays_out_of_the_join(spark, monkeyp
     members = table_of(spark, "set_id long, item string", rows)
     assert_rows(similarity.similar_sets(members, 0.5, miss_probability=0.01), [(0, 1, 12, 1.0)])
     assert joined == [(0,), (1,)]
+
+
+STAGING_QUERIES = [
+    "create_table",
+]
+
+
+@pytest.mark.parametrize("name", STAGING_QUERIES)
+def test_a_large_log_is_staged_in_small_tasks(spark, long_log, monkeypatch, name):
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", share_of_log(spark, long_log))
+    replace, sizes = Warehouse.replace, []
+
+    def recorded(warehouse, table, rows):
+        if table == STAGING_EVENTS:
+            sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return replace(warehouse, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", recorded)
+    assert all_queries()[name](spark, long_log).sparkSession is spark
+    assert sum(sizes) == PLAYS and max(sizes) <= PLAYS / 2

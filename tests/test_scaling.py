@@ -282,6 +282,7 @@ def test_a_set_that_is_alone_in_its_buckets_stays_out_of_the_join(spark, monkeyp
 STAGING_QUERIES = [
     "create_table",
     "drop_table",
+    "reset_warehouse",
 ]
 
 

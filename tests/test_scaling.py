@@ -283,6 +283,7 @@ STAGING_QUERIES = [
     "create_table",
     "drop_table",
     "reset_warehouse",
+    "run_etl_strict",
 ]
 
 

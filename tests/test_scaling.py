@@ -284,6 +284,7 @@ STAGING_QUERIES = [
     "drop_table",
     "reset_warehouse",
     "run_etl_strict",
+    "schema_report",
 ]
 
 

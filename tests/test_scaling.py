@@ -285,6 +285,7 @@ STAGING_QUERIES = [
     "reset_warehouse",
     "run_etl_strict",
     "schema_report",
+    "stage_append",
 ]
 
 

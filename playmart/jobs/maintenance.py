@@ -45,7 +45,9 @@ def compact_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = play_details(play_records(events, *PLAY), "log_day")
 
     def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(rows.drop("log_day").columns).agg(F.min("log_day").alias("log_day"))
+        columns = FACT_SONGPLAYS.supplied_columns
+        by_fact = rows.groupBy(*columns, *rows.drop(*columns, "log_day").columns)
+        return by_fact.agg(F.min("log_day").alias("log_day"))
 
     with collapsed_matches(plays, identified(songs), earliest) as matched:
         first = complete_rows(matched, FACT_SONGPLAYS)

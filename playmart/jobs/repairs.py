@@ -21,7 +21,7 @@ from playmart.model import (
     text_quarantine,
 )
 from playmart.operators.constraints import complete_rows
-from playmart.operators.joins import lookup
+from playmart.operators.joins import fits_broadcast, lookup
 from playmart.operators.repeats import unseen
 from playmart.operators.sieve import Sieve, mark
 from playmart.plans.plays import SONG, filled
@@ -101,11 +101,15 @@ def add_songs(warehouse: Warehouse, song_files: DataFrame) -> int:
 
 
 def _add_matches(warehouse: Warehouse, plays: DataFrame, songs: DataFrame, load: str) -> int:
-    with Sieve(as_played(songs), mark(SONG)) as named:
-        matched = matched_plays(named.suspects(plays, mark(SONG)), songs)
-        with cached(complete_rows(matched, FACT_SONGPLAYS)) as found:
+    def add(likely: DataFrame) -> int:
+        with cached(complete_rows(matched_plays(likely, songs), FACT_SONGPLAYS)) as found:
             return append_unseen(warehouse, FACT_SONGPLAYS, found, load)
 
+    if fits_broadcast(songs):
+        return add(plays)
+    with Sieve(as_played(songs), mark(SONG)) as named:
+        return add(named.suspects(plays, mark(SONG)))
+
 
 def _song_texts(songs: DataFrame) -> DataFrame:
     return as_played(identified(songs)).select(SONG).distinct()

@@ -27,6 +27,9 @@ SETTINGS = {
 TASK_FILE_BYTES = 16 << 20
 TASK_SHUFFLE_BYTES = 16 << 20
 FILE_BYTES_PER_PARTITION = 2 << 20
+# A writing task holds one unfinished row group for each file that it has open.
+TASK_OPEN_FILES = 16
+ROW_GROUP_BYTES = 8 << 20
 
 _MAX_PARTITIONS = 20_000
 _MAX_THREADS = 32
@@ -87,6 +90,23 @@ def in_small_tasks(rows: DataFrame) -> DataFrame:
     return _moved(rows, session_with(spark, shuffles))
 
 
+def written_unsorted(rows: DataFrame) -> DataFrame:
+    """`rows` in a session whose writes pass each row straight on to the file of its folder.
+
+    Spark otherwise sorts all rows of a task by folder first, and a task reads at least one row
+    group, however large. Here it only sorts what is left once it has met `TASK_OPEN_FILES` folders.
+    The rows of small files are returned as they are.
+    """
+    # The optimized plan would show the guessed size of a cached step, not the files behind it.
+    if sum(_leaf_sizes(rows._jdf.queryExecution().analyzed())) <= TASK_FILE_BYTES:
+        return rows
+    writes = {
+        "spark.sql.maxConcurrentOutputFileWriters": str(TASK_OPEN_FILES),
+        "parquet.block.size": str(ROW_GROUP_BYTES),
+    }
+    return _moved(rows, session_with(rows.sparkSession, writes))
+
+
 def _moved(rows: DataFrame, session: SparkSession) -> DataFrame:
     """`rows` as a DataFrame of another session. A union belongs to that of its first part."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
@@ -124,7 +144,11 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def _table_sizes(rows: DataFrame) -> list[int]:
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return _leaf_sizes(rows._jdf.queryExecution().optimizedPlan())
+
+
+def _leaf_sizes(plan) -> list[int]:
+    tables = plan.collectLeaves()
     return [int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size())]
 
 

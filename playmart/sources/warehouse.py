@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.session import run_together, scan_parquet
+from playmart.session import run_together, scan_parquet, written_unsorted
 from playmart.sources.filesystem import Location
 from playmart.sources.scratch import scratch_folder
 from playmart.spec import ByMonth, Field, Table, to_ddl
@@ -276,7 +276,10 @@ class Warehouse:
             *(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in _file_fields(table)),
             *partitions,
         )
-        if split and not isinstance(table.split, ByMonth):
+        if isinstance(table.split, ByMonth):
+            # Rows that bring their own labels can belong to far more folders than months.
+            rows = written_unsorted(rows) if load else rows
+        elif split:
             # Without this every task would leave a small file in every folder.
             rows = rows.hint("rebalance", *split)
 

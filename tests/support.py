@@ -195,3 +195,25 @@ def tally(spark: SparkSession, metric: str = "shuffleBytesWritten") -> Callable[
     counter = metrics.getSourcesByName("executor").head().metricRegistry().counter(metric)
     before = counter.getCount()
     return lambda: counter.getCount() - before
+
+
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """The metrics of a block's tasks, read from an event log in `folder` once the block ends."""
+    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = context.getConf()
+    plain.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open(encoding="utf-8") as events:
+        tasks += filter(None, (json.loads(event).get("Task Metrics") for event in events))

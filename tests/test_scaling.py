@@ -27,6 +27,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
+    files_under,
     frame,
     lines,
     play,
@@ -35,6 +36,7 @@ from tests.support import (
     song,
     table_of,
     tally,
+    task_metrics,
     write_data_folder,
 )
 
@@ -302,3 +304,54 @@ def test_a_large_log_is_staged_in_small_tasks(spark, long_log, monkeypatch, name
     monkeypatch.setattr(Warehouse, "replace", recorded)
     assert all_queries()[name](spark, long_log).sparkSession is spark
     assert sum(sizes) == PLAYS and max(sizes) <= PLAYS / 2
+
+
+def mixed_plays(days: int) -> list[dict]:
+    """Long records in no order of time, some of them undated and one of them twice."""
+    chance = random.Random(3)
+    events = [
+        play(
+            at(days=chance.uniform(0, days)) if number % 100 else None,
+            user_id=number % 50,
+            user_agent=chance.randbytes(250).hex(),
+        )
+        for number in range(1, PLAYS)
+    ]
+    return [*events, events[0]]
+
+
+@pytest.fixture
+def unsplittable_log(tmp_path, monkeypatch) -> str:
+    """A data folder whose log is one row group, ten times what a task is meant to read."""
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", LOG_BYTES // 10)
+    return write_data_folder(tmp_path / "data", activity_log=mixed_plays(80), song_catalog=[song()])
+
+
+def held_by_writers(tasks: list[dict]) -> int:
+    """The most bytes that a task which wrote rows took for sorting and grouping."""
+    return max(t["Peak Execution Memory"] for t in tasks if t["Output Metrics"]["Records Written"])
+
+
+def test_creating_tables_holds_no_whole_row_group_in_memory(spark, unsplittable_log, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["create_table"](spark, unsplittable_log)
+    assert held_by_writers(tasks) < LOG_BYTES / 10
+    assert found.sparkSession is spark
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_matches_sql(found.toArrow(), "create_table", unsplittable_log)
+
+
+def test_a_large_log_is_stored_in_small_row_groups(spark, unsplittable_log, monkeypatch):
+    monkeypatch.setattr(session, "ROW_GROUP_BYTES", LOG_BYTES // 30)
+    stored = files_under(staged_warehouse(spark, unsplittable_log).path(STAGING_EVENTS))
+    footers = map(pq.read_metadata, stored)
+    sizes = [file.row_group(n).num_rows for file in footers for n in range(file.num_row_groups)]
+    assert len(stored) == 4 and sum(sizes) == PLAYS and max(sizes) <= PLAYS / 10
+
+
+def test_a_log_of_more_months_than_open_files_is_staged_whole(unusual_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", LOG_BYTES // 10)
+    folder = write_data_folder(tmp_path, activity_log=mixed_plays(90 * session.TASK_OPEN_FILES))
+    stored = staged_warehouse(unusual_spark, folder).scan(STAGING_EVENTS).drop("load")
+    events = inputs.activity_log(unusual_spark, folder).drop("log_day")
+    assert_rows(stored, rows_of(events.select("*", F.year("ts"), F.month("ts"))))

@@ -355,3 +355,10 @@ def test_a_log_of_more_months_than_open_files_is_staged_whole(unusual_spark, tmp
     stored = staged_warehouse(unusual_spark, folder).scan(STAGING_EVENTS).drop("load")
     events = inputs.activity_log(unusual_spark, folder).drop("log_day")
     assert_rows(stored, rows_of(events.select("*", F.year("ts"), F.month("ts"))))
+
+
+def test_dropping_tables_holds_no_whole_row_group_in_memory(spark, unsplittable_log, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["drop_table"](spark, unsplittable_log).toArrow()
+    assert held_by_writers(tasks) < LOG_BYTES / 10
+    assert_matches_sql(found, "drop_table", unsplittable_log)

@@ -362,3 +362,10 @@ def test_dropping_tables_holds_no_whole_row_group_in_memory(spark, unsplittable_
         found = all_queries()["drop_table"](spark, unsplittable_log).toArrow()
     assert held_by_writers(tasks) < LOG_BYTES / 10
     assert_matches_sql(found, "drop_table", unsplittable_log)
+
+
+def test_a_reset_holds_no_whole_row_group_in_memory(spark, unsplittable_log, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["reset_warehouse"](spark, unsplittable_log).toArrow()
+    assert held_by_writers(tasks) < LOG_BYTES / 10
+    assert_matches_sql(found, "reset_warehouse", unsplittable_log)

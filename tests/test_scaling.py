@@ -18,7 +18,7 @@ from playmart.jobs.repairs import WAITING_PLAYS, add_songs, hold_unmatched
 from playmart.jobs.staging import staged_warehouse
 from playmart.jobs.star_tables import fill_facts
 from playmart.learning import embeddings, recommendations
-from playmart.model import FACT_SONGPLAYS, STAGING_EVENTS, STAGING_TABLES
+from playmart.model import ALL_TABLES, FACT_SONGPLAYS, STAGING_EVENTS, STAGING_TABLES
 from playmart.operators import cooccurrence, joins, similarity
 from playmart.quality import comparison
 from playmart.sources import inputs
@@ -369,3 +369,11 @@ def test_a_reset_holds_no_whole_row_group_in_memory(spark, unsplittable_log, tmp
         found = all_queries()["reset_warehouse"](spark, unsplittable_log).toArrow()
     assert held_by_writers(tasks) < LOG_BYTES / 10
     assert_matches_sql(found, "reset_warehouse", unsplittable_log)
+
+
+def test_a_schema_report_holds_no_whole_row_group_in_memory(spark, unsplittable_log, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["schema_report"](spark, unsplittable_log).toArrow()
+    assert held_by_writers(tasks) < LOG_BYTES / 10
+    columns = [(t.name, f.name, n, f.type) for t in ALL_TABLES for n, f in enumerate(t.fields, 1)]
+    assert_rows(found, columns)

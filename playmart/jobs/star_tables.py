@@ -23,7 +23,7 @@ from playmart.model import (
 from playmart.plans.inventory import stored_row_counts
 from playmart.plans.questions import answer_all
 from playmart.plans.star import Star, candidates, collapsed_matches, play_details
-from playmart.session import run_together, small_frame
+from playmart.session import in_small_tasks, run_together, small_frame
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
 from playmart.spec import Table
@@ -109,7 +109,7 @@ def run_etl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = dict.fromkeys(names, ("loaded", 0))
     try:
         events, songs = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
-        fill_star(warehouse, events, songs, strict=True)
+        fill_star(warehouse, in_small_tasks(events), in_small_tasks(songs), strict=True)
     except LoadRefused as refusal:
         outcomes |= dict.fromkeys(names[names.index(refusal.table) :], ("skipped", None))
         outcomes[refusal.table] = ("failed", refusal.violations)

@@ -377,3 +377,26 @@ def test_a_schema_report_holds_no_whole_row_group_in_memory(spark, unsplittable_
     assert held_by_writers(tasks) < LOG_BYTES / 10
     columns = [(t.name, f.name, n, f.type) for t in ALL_TABLES for n, f in enumerate(t.fields, 1)]
     assert_rows(found, columns)
+
+
+def test_a_strict_load_holds_no_whole_row_group_and_groups_in_more_tasks(
+    unusual_spark, tmp_path, monkeypatch
+):
+    events = [event | {"ts": event["ts"] or at()} for event in mixed_plays(80)]
+    folder = write_data_folder(tmp_path / "data", activity_log=events, song_catalog=[song()])
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", LOG_BYTES // 10)
+    share = share_of_log(unusual_spark, folder)
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", share // 2)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    single = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(unusual_spark, single), task_metrics(unusual_spark, tmp_path) as tasks:
+        found = all_queries()["run_etl_strict"](unusual_spark, folder)
+    staging = [task for task in tasks if task["Input Metrics"]["Records Read"] == PLAYS]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= PLAYS / 2
+    assert held_by_writers(staging) < LOG_BYTES / 10
+    assert found.sparkSession is unusual_spark
+    assert_rows(found.select("status"), [("loaded",)] * 5)
+    assert_matches_sql(found.toArrow(), "run_etl_strict", folder)

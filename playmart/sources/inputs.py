@@ -38,7 +38,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return scan_parquet(spark, LINES_SCHEMA, path)
 
 
 def read_files_table(spark: SparkSession, path: str) -> DataFrame:

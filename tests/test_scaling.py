@@ -30,6 +30,7 @@ from tests.support import (
     files_under,
     frame,
     lines,
+    log_line,
     play,
     rows_of,
     settings,
@@ -400,3 +401,32 @@ def test_a_strict_load_holds_no_whole_row_group_and_groups_in_more_tasks(
     assert found.sparkSession is unusual_spark
     assert_rows(found.select("status"), [("loaded",)] * 5)
     assert_matches_sql(found.toArrow(), "run_etl_strict", folder)
+
+
+def delivery_over(folder: Path, days: int) -> str:
+    """A data folder with a staged log in one row group, and `days` of new lines in ten."""
+    texts = [
+        log_line(event["ts"] or at(), user_agent=event["user_agent"]) for event in mixed_plays(days)
+    ]
+    write_data_folder(folder, activity_log=mixed_plays(80), log_lines=lines(texts))
+    path = folder / "log_lines.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=PLAYS // 10)
+    return str(folder)
+
+
+def test_an_append_holds_no_whole_row_group_in_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", LOG_BYTES // 10)
+    folder = delivery_over(tmp_path / "data", days=80)
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["stage_append"](spark, folder).toArrow()
+    assert held_by_writers(tasks) < LOG_BYTES / 10
+    assert_matches_sql(found, "stage_append", folder)
+
+
+def test_a_large_delivery_of_many_years_is_appended_in_small_tasks(spark, tmp_path, monkeypatch):
+    folder = delivery_over(tmp_path, days=800)
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", share_of_log(spark, folder))
+    sizes = inputs.log_lines(spark, folder).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) <= PLAYS / 2
+    found = all_queries()["stage_append"](spark, folder).toArrow()
+    assert_matches_sql(found, "stage_append", folder)

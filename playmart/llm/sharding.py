@@ -22,12 +22,14 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     if not any(weights) or min(weights) < 0:
         raise ValueError("shard weights must not be negative, and one must be positive")
 
-    def draw(weight: Column, shard: Column) -> Column:
-        hashed = F.shiftrightunsigned(F.xxhash64(key, shard), 64 - _FRACTION_BITS)
+    def draw(value: Column, shard: Column) -> Column:
+        weight = F.lit([float(weight) for weight in weights])[shard]
+        hashed = F.shiftrightunsigned(F.xxhash64(value, shard), 64 - _FRACTION_BITS)
         uniform = (hashed + 0.5) / 2.0**_FRACTION_BITS
         return F.struct(F.try_divide(F.ln(uniform), weight).alias("draw"), shard.alias("shard"))
 
-    return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), draw))["shard"]
+    # The key is passed in, as the optimizer can lose track of a column that only a lambda uses.
+    return F.array_max(F.transform(F.array_repeat(key, len(weights)), draw))["shard"]
 
 
 def assign_shards(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from playmart.functions.cleaning import fit_bytes, null_if_blank, null_if_empty, to_time
 from playmart.jobs.loading import insert
 from playmart.jobs.reset import create_tables
-from playmart.jobs.staging import stage_events, staged_warehouse
+from playmart.jobs.staging import stage_events, stage_records, staged_warehouse
 from playmart.model import ALL_TABLES, FACT_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.operators.constraints import null_columns, with_identity
 from playmart.operators.joins import lookup
@@ -103,7 +103,7 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered log to the already staged one, repeats included; return the table."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(STAGING_EVENTS, inputs.activity_log(spark, data_dir))
+    stage_records(warehouse, inputs.activity_log(spark, data_dir))
     lines, paths = inputs.log_lines(spark, data_dir), inputs.log_paths(spark, data_dir)
     stage_events(warehouse, lines, paths, append_as=new_label("bulk"))
     return warehouse.read(STAGING_EVENTS)

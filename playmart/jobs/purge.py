@@ -14,6 +14,7 @@ from playmart.catalog import all_tables
 from playmart.functions.cleaning import to_whole
 from playmart.functions.times import Days, days_of
 from playmart.jobs.loading import user_paths
+from playmart.jobs.staging import stage_records
 from playmart.jobs.star_tables import fill_star
 from playmart.model import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, STAGING_EVENTS
 from playmart.operators.joins import lookup
@@ -129,7 +130,7 @@ def purge_inactive_users(spark: SparkSession, data_dir: str, idle_days: int = 30
         spark,
         [
             partial(inactive_users, events, idle_days),
-            partial(warehouse.replace, STAGING_EVENTS, events),
+            partial(stage_records, warehouse, events),
             partial(fill_star, warehouse, events, songs, personal),
         ],
     )

@@ -22,6 +22,7 @@ from playmart.model import ALL_TABLES, FACT_SONGPLAYS, STAGING_EVENTS, STAGING_T
 from playmart.operators import cooccurrence, joins, similarity
 from playmart.quality import comparison
 from playmart.sources import inputs
+from playmart.sources import warehouse as storage
 from playmart.sources.warehouse import Warehouse, gathered
 from tests.support import (
     assert_matches_sql,
@@ -430,3 +431,68 @@ def test_a_large_delivery_of_many_years_is_appended_in_small_tasks(spark, tmp_pa
     assert max(size for _, size in sizes) <= PLAYS / 2
     found = all_queries()["stage_append"](spark, folder).toArrow()
     assert_matches_sql(found, "stage_append", folder)
+
+
+# Many pages of memory, so that a sort stands out from the page that any grouping takes.
+WIDE_LOG_BYTES = 40 * LOG_BYTES
+
+
+@pytest.fixture(params=[50, 1], ids=["a few stray times", "years in no order"])
+def scattered_log(request, tmp_path, monkeypatch) -> str:
+    """A data folder whose log is one large row group with records of four years."""
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", LOG_BYTES // 10)
+    monkeypatch.setattr(storage, "RANGE_ROWS", PLAYS // 20, raising=False)
+    events = [event | {"user_agent": event["user_agent"] * 40} for event in mixed_plays(80)]
+    for number, event in enumerate(events[:: request.param]):
+        event["ts"] = event["ts"] and at(days=-(number * 37 % 1440))
+    return write_data_folder(tmp_path / "data", activity_log=events, song_catalog=[song()])
+
+
+def held_by_any(tasks: list[dict]) -> int:
+    """The most bytes that a task took. This also counts the sort of a writer out of open files."""
+    return max(task["Peak On Heap Execution Memory"] for task in tasks)
+
+
+def test_dropping_tables_holds_little_of_a_log_of_many_months(spark, scattered_log, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["drop_table"](spark, scattered_log).toArrow()
+    assert held_by_any(tasks) < WIDE_LOG_BYTES / 4
+    assert_matches_sql(found, "drop_table", scattered_log)
+
+
+def test_the_records_of_a_stopped_clock_are_not_sorted_by_one_task(spark, tmp_path, monkeypatch):
+    events = [play(at(days=31 * (number % 17)), user_id=number) for number in range(1700)]
+    folder = write_data_folder(tmp_path, activity_log=events)
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", share_of_log(spark, folder))
+    monkeypatch.setattr(storage, "RANGE_ROWS", 20)
+    log = inputs.activity_log(spark, folder)
+    found = storage.months_gathered(STAGING_EVENTS, log)
+    *moved, stayed = sorted(n for _, n in found.groupBy(F.spark_partition_id()).count().collect())
+    assert stayed == 1500 and max(moved) <= 40
+    assert_rows(found, rows_of(log))
+
+
+def test_only_the_records_of_stray_months_are_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", LOG_BYTES // 10)
+    strays = [play(at(days=-31 * number)) for number in range(40)]
+    folder = write_data_folder(tmp_path, activity_log=strays * 2 + mixed_plays(80))
+    shuffled = tally(spark)
+    stored = staged_warehouse(spark, folder).read(STAGING_EVENTS)
+    assert shuffled() < LOG_BYTES / 20
+    events = inputs.activity_log(spark, folder).drop("log_day")
+    assert_rows(stored, rows_of(events))
+    for few_months in (events.where("year(ts) = 2025"), events.where("user_id < 0")):
+        assert storage.months_gathered(STAGING_EVENTS, few_months) is few_months
+
+
+def test_an_append_of_many_months_sorts_neither_log_nor_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", LOG_BYTES // 10)
+    monkeypatch.setattr(storage, "RANGE_ROWS", PLAYS // 10, raising=False)
+    events = mixed_plays(800)
+    texts = [log_line(event["ts"] or at(), user_agent=event["user_agent"]) for event in events]
+    folder = write_data_folder(tmp_path / "data", activity_log=events, log_lines=lines(texts))
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["stage_append"](spark, folder).toArrow()
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert held_by_any(writers) < LOG_BYTES / 10
+    assert_matches_sql(found, "stage_append", folder)

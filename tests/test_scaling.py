@@ -496,3 +496,10 @@ def test_an_append_of_many_months_sorts_neither_log_nor_lines(spark, tmp_path, m
     writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
     assert held_by_any(writers) < LOG_BYTES / 10
     assert_matches_sql(found, "stage_append", folder)
+
+
+def test_a_reset_holds_little_of_a_log_of_many_months(spark, scattered_log, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["reset_warehouse"](spark, scattered_log).toArrow()
+    assert held_by_any(tasks) < WIDE_LOG_BYTES / 4
+    assert_matches_sql(found, "reset_warehouse", scattered_log)

@@ -503,3 +503,11 @@ def test_a_reset_holds_little_of_a_log_of_many_months(spark, scattered_log, tmp_
         found = all_queries()["reset_warehouse"](spark, scattered_log).toArrow()
     assert held_by_any(tasks) < WIDE_LOG_BYTES / 4
     assert_matches_sql(found, "reset_warehouse", scattered_log)
+
+
+def test_a_schema_report_holds_little_of_a_log_of_many_months(spark, scattered_log, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        found = all_queries()["schema_report"](spark, scattered_log).toArrow()
+    assert held_by_any(tasks) < WIDE_LOG_BYTES / 4
+    columns = [(t.name, f.name, n, f.type) for t in ALL_TABLES for n, f in enumerate(t.fields, 1)]
+    assert_rows(found, columns)
